@@ -1,0 +1,53 @@
+"""Arranging rows into files so that Parquet's minimum and maximum values let readers skip most of them."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from finloom.functions.columns import quoted
+
+MAX_RANK_BITS = 10
+SAMPLE_PER_RANK = 32
+
+
+def fingerprint(rows: DataFrame) -> Row:
+    """A row count and a sum of row hashes: equal for two tables with the same rows in any order."""
+    # Hashes skip nulls, so which values are null is hashed too.
+    values = [F.col(quoted(name)) for name in rows.columns]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("hashes")).first()
+
+
+def cluster_by_range(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """``files`` partitions of about equal size, sorted by ``columns``. End with a unique one to split hot keys."""
+    return rows.repartitionByRange(files, *columns).sortWithinPartitions(*columns)
+
+
+def cluster_by_z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """``files`` partitions of about equal size, each covering a narrow range of every one of ``columns``.
+
+    A value is replaced by its rank among quantiles, which evens out skew and serves any sortable type.
+    Rows are then sorted by their ranks' interleaved bits. The quantiles come from a sample of fixed
+    size; they shape the layout but decide nothing about which rows are kept.
+    """
+    bits = min(math.ceil(math.log2(files) / len(columns)) + 2, MAX_RANK_BITS, 62 // len(columns))
+    sample = rows.select(*columns).orderBy(F.rand(seed=0)).limit(SAMPLE_PER_RANK * 2**bits).collect()
+    keyed = rows.withColumn("_z", F.lit(0).cast("bigint"))
+    for axis, column in enumerate(columns):
+        values = sorted(row[axis] for row in sample if row[axis] is not None)
+        if not values:
+            continue
+        lowest_of_rank = F.lit([values[rank * len(values) // 2**bits] for rank in range(2**bits)])
+        # A binary search among the quantiles finds the rank one bit at a time, from the highest.
+        keyed = keyed.withColumn("_rank", F.lit(0))
+        for bit in reversed(range(bits)):
+            reaches = F.when(F.col(column) >= lowest_of_rank[F.col("_rank") + 2**bit], 1).otherwise(0)
+            keyed = keyed.withColumns(
+                {
+                    "_rank": F.col("_rank") + reaches * 2**bit,
+                    "_z": F.col("_z") + reaches.cast("bigint") * 2 ** (bit * len(columns) + axis),
+                }
+            )
+    return cluster_by_range(keyed.drop("_rank"), ["_z", *columns], files).drop("_z")
