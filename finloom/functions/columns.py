@@ -1,6 +1,6 @@
-"""Helpers for naming columns and for evaluating a costly expression only once."""
+"""Names, literals, arrays, and ways to evaluate a costly expression only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: object) -> str:
+    """``value`` as an SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.expr(f"array({', '.join(map(sql_text, values))})")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if lambdas in ``body`` read it often."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -28,3 +38,19 @@ def computed_once(value: Column) -> Column:
 def present(*values: Column) -> Column:
     """An array of those ``values`` that are not null, in order."""
     return F.array_compact(F.array(*values))
+
+
+def occurrences(values: Column) -> Column:
+    """A map from each of the non-null ``values`` to how often it occurs: the lengths of their sorted runs."""
+
+    def run_ends(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
+        return F.array_compact(places)
+
+    def run_lengths(ordered: Column, ends: Column) -> Column:
+        return F.map_from_arrays(
+            F.transform(ends, lambda end: ordered[end]),
+            F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1))),
+        )
+
+    return bind(F.sort_array(values), lambda ordered: bind(run_ends(ordered), lambda ends: run_lengths(ordered, ends)))

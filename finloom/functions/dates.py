@@ -22,8 +22,3 @@ def parse_instant(text: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The day in UTC on which ``instant`` falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
-
-
-def quarter_number(year: Column, quarter: Column) -> Column:
-    """Quarters counted without a break between years."""
-    return year.cast("bigint") * 4 + quarter - 1

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import bind
+from finloom.functions.columns import text_array
 
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
-TERM_CHARACTER = r"[\p{L}\p{N}]"
+TERM = r"[\p{L}\p{N}]+"
 # Who spoke on a call and when, as in [CFO, 00:12:34].
 CITATION = r"\[[A-Za-z ]+, [0-9]{2}:[0-9]{2}:[0-9]{2}\]"
 
@@ -53,12 +53,12 @@ def word_count(text: Column) -> Column:
 
 def terms(text: Column) -> Column:
     """The lower-cased runs of Unicode letters and digits. Null has none."""
-    return F.transform(find_all(or_empty(text), TERM_CHARACTER + "+"), lambda run: F.lower(run))
+    return F.transform(find_all(or_empty(text), TERM), lambda run: F.lower(run))
 
 
 def term_total(text: Column) -> Column:
     """The number of ``terms``, repeats included."""
-    return F.regexp_count(or_empty(text), F.lit(TERM_CHARACTER + "+"))
+    return F.regexp_count(or_empty(text), F.lit(TERM))
 
 
 def term_set(text: Column) -> Column:
@@ -68,28 +68,12 @@ def term_set(text: Column) -> Column:
 
 def has_any(found: Column, wanted: tuple[str, ...]) -> Column:
     """Whether the array ``found`` holds one of the ``wanted`` terms."""
-    return F.arrays_overlap(found, F.lit(list(wanted)))
+    return F.arrays_overlap(found, text_array(wanted))
 
 
-def term_counts(text: Column) -> Column:
-    """A map from each term to how often it occurs. Runs of the sorted terms are measured: no shuffle."""
-
-    def run_ends(ordered: Column) -> Column:
-        last_of_run = F.transform(
-            ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
-        )
-        return F.array_compact(last_of_run)
-
-    def run_lengths(ordered: Column, ends: Column) -> Column:
-        return F.map_from_arrays(
-            F.transform(ends, lambda end: ordered[end]),
-            F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1))),
-        )
-
-    return bind(
-        F.sort_array(terms(text)),
-        lambda ordered: bind(run_ends(ordered), lambda ends: run_lengths(ordered, ends)),
-    )
+def term_hashes(text: Column) -> Column:
+    """The ``terms`` as 64-bit hashes, which sort, compare and join several times faster than texts."""
+    return F.transform(find_all(or_empty(text), TERM), lambda run: F.xxhash64(F.lower(run)))
 
 
 def sections(text: Column) -> Column:

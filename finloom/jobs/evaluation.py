@@ -23,7 +23,9 @@ def grade_memos(memos: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def evaluate_answers(answers: DataFrame, questions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``answer_scores``, which is returned, and ``answer_report`` with passes and failures per question."""
-    scores = score_answers(answers, questions).select("output_id", "question_id", "groundedness", "correctness", "passed")
+    scores = score_answers(answers, questions).select(
+        "output_id", "question_id", "groundedness", "correctness", "passed"
+    )
     stored = warehouse.replace("answer_scores", scores)
     warehouse.replace("answer_report", question_report(stored))
     return stored

@@ -69,7 +69,9 @@ def merge_download(
     normalized, before = normalize_bars(bars, days), store.read()
     store.merge(attach_fundamentals(newest_bars(normalized), companies), partial(replace_rows, keys=PRICE_KEY))
     existing = before.select(*PRICE_KEY, F.lit("replaced").alias("outcome"))
-    outcomes = normalized.select(*PRICE_KEY).distinct().join(existing, PRICE_KEY, "left").fillna({"outcome": "inserted"})
+    outcomes = (
+        normalized.select(*PRICE_KEY).distinct().join(existing, PRICE_KEY, "left").fillna({"outcome": "inserted"})
+    )
     marked = store.read().join(outcomes, PRICE_KEY, "left").fillna({"outcome": "kept"})
     return marked.select(*before.columns, "outcome")
 

@@ -19,7 +19,13 @@ log = logging.getLogger(__name__)
 Task = Callable[[Landing, Warehouse], Mapping[str, DataFrame]]
 TASKS: dict[str, Task] = {"finance_etl": run_medallion, "filing_extraction": extract_filings}
 REPORT = pa.schema(
-    {"table_name": pa.string(), "task_no": pa.int32(), "task": pa.string(), "row_count": pa.int64(), "status": pa.string()}
+    {
+        "table_name": pa.string(),
+        "task_no": pa.int32(),
+        "task": pa.string(),
+        "row_count": pa.int64(),
+        "status": pa.string(),
+    }
 )
 
 
@@ -42,7 +48,9 @@ def run_daily_refresh(
         done = {}
 
     def note(task: str, status: str, error: str | None = None) -> None:
-        record.append({"task": task, "status": status, "error": error, "at": datetime.now(UTC).isoformat(), "done": done})
+        record.append(
+            {"task": task, "status": status, "error": error, "at": datetime.now(UTC).isoformat(), "done": done}
+        )
         log.info("Task %s: %s", task, status)
 
     for name in [name for name in tasks if name not in done]:

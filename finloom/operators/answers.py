@@ -32,7 +32,9 @@ def score_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """
     said, expected = F.col("_said"), F.col("_expected")
     asked = answers.join(questions.select("question_id", "question", "expected_answer"), "question_id", "left")
-    with_terms = asked.withColumns({"_said": term_set(F.col("response")), "_expected": term_set(F.col("expected_answer"))})
+    with_terms = asked.withColumns(
+        {"_said": term_set(F.col("response")), "_expected": term_set(F.col("expected_answer"))}
+    )
     overlap = 2 * F.size(F.array_intersect(said, expected))
     scored = with_terms.withColumns(
         {
@@ -89,7 +91,9 @@ def _counted_votes(ratings: Column) -> Column:
         )
 
     def last_of_each(by_voter: Column) -> Column:
-        return F.filter(by_voter, lambda cast, at: ~(cast["voter"] == F.get(by_voter, at + 1)["voter"]).eqNullSafe(True))
+        return F.filter(
+            by_voter, lambda cast, at: ~(cast["voter"] == F.get(by_voter, at + 1)["voter"]).eqNullSafe(True)
+        )
 
     votes = F.filter(F.transform(F.coalesce(ratings, F.array()), vote), lambda cast: cast["rating"].isin("good", "bad"))
     return bind(F.sort_array(votes), last_of_each)

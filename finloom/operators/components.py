@@ -1,7 +1,10 @@
 """Connected components of an undirected graph."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +17,45 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
 
 
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the node with the lowest lot that those edges lead to."""
+    for batch in batches:
+        nodes, lots = pa.concat_arrays(batch.columns[:2]).dictionary_encode(), np.concatenate(batch.columns[2:])
+        ends = np.asarray(nodes.indices)
+        lot = np.empty(len(nodes.dictionary), np.int64)
+        lot[ends] = lots
+        parent = list(range(len(lot)))
+
+        def root(node: int) -> int:
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for edge in ends.reshape(2, -1).T.tolist():
+            low, high = sorted(map(root, edge), key=lot.__getitem__)
+            parent[high] = low
+        roots = [root(node) for node in range(len(lot))]
+        yield pa.record_batch({"node": nodes.dictionary, "choice": nodes.dictionary.take(roots), "lot": lot[roots]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that ``edges`` (two columns) join to another.
 
-    Each step merges every node into the member of its neighbourhood with the lowest hash, and goes on
-    with the edges between what was merged (Bögeholz, Brand and Todor, 2020). The graph never grows and
-    is gone after logarithmically many steps, however long its chains. A component's name is one of its
-    nodes.
+    In each step the nodes draw lots, every node is merged into the lowest that it reaches within a batch
+    of edges, and the edges between what was merged remain (after Bögeholz, Brand and Todor, 2020). The
+    graph never grows and is gone after logarithmically many steps, however long its chains. A
+    component's name is one of its nodes.
     """
     edges, merges = edges.toDF("node", "neighbor"), []
+    node_type = edges.schema["node"].dataType.simpleString()
     for step in count():
         edges = materialize(edges.where(F.col("node") != F.col("neighbor")).distinct())
         if edges.isEmpty():
             break
-        ends = [F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name")) for end in edges.columns]
-        choices = edges.select(F.least(*ends).alias("choice"), F.explode(F.array(*edges.columns)).alias("node"))
-        merged = materialize(choices.groupBy("node").agg(F.min("choice")["name"].alias("component")))
+        drawn = edges.select("*", *(F.xxhash64(F.lit(step), end).alias(f"{end}_lot") for end in edges.columns))
+        choices = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, choice {node_type}, lot bigint")
+        merged = materialize(choices.groupBy("node").agg(F.min_by("choice", "lot").alias("component")))
         merges.append(merged)
         edges = _renamed(_renamed(edges, "node", merged), "neighbor", merged)
 

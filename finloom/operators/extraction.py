@@ -147,7 +147,11 @@ def propose_fields(documents: DataFrame, min_share: float = 0.2) -> DataFrame:
     found = (
         votes.withColumn("vote", vote.otherwise("string"))
         .groupBy("doc_type", "field_name")
-        .agg(F.least(*tallies)["kind"].alias("field_type"), F.count("*").alias("doc_count"), F.max("label").alias("label"))
+        .agg(
+            F.least(*tallies)["kind"].alias("field_type"),
+            F.count("*").alias("doc_count"),
+            F.max("label").alias("label"),
+        )
     )
     share = (F.col("doc_count") / F.col("count")).alias("doc_share")
     shares = lookup_join(found, documents.groupBy("doc_type").count(), ["doc_type"])

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finloom.functions.dates import quarter_number
 from finloom.functions.money import restated_unit, to_millions
 from finloom.operators.versions import dedup_by_key
 
@@ -66,5 +65,5 @@ def shifted(value: Column | str, quarters: int, series: Sequence[str] = ("ticker
 
     A series has one row per quarter, so the calendar bounds its window.
     """
-    in_time = Window.partitionBy(*series).orderBy(quarter_number(F.col("fiscal_year"), F.col("fiscal_quarter")))
+    in_time = Window.partitionBy(*series).orderBy(F.expr("fiscal_year * 4L + fiscal_quarter"))
     return F.first(value).over(in_time.rangeBetween(quarters, quarters))

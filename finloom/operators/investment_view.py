@@ -74,7 +74,9 @@ def _evidence(calls: DataFrame) -> DataFrame:
         .groupBy("doc_id", "kind")
         .agg(F.struct(F.count("*").alias("count"), F.min("quoted")["text"].alias("first")).alias("tally"))
     )
-    return tallies.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("kind", "tally"))).alias("evidence"))
+    return tallies.groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("kind", "tally"))).alias("evidence")
+    )
 
 
 def _view_by_rules(calls: DataFrame) -> DataFrame:
@@ -96,7 +98,10 @@ def _view_by_rules(calls: DataFrame) -> DataFrame:
         F.when(good + bad == 0, "The call gives no ground to change a position."),
     )
     risks = [
-        F.when(count(topic) > 0, F.struct((-count(topic)).alias("most_first"), fill(topic + ": {}", first(topic)).alias("text")))
+        F.when(
+            count(topic) > 0,
+            F.struct((-count(topic)).alias("most_first"), fill(topic + ": {}", first(topic)).alias("text")),
+        )
         for topic in RISK_TOPICS
     ]
     return calls.drop("text").join(_evidence(calls), "doc_id", "left").withColumns(

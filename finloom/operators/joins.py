@@ -17,6 +17,8 @@ from finloom.functions.columns import quoted
 from finloom.session import materialize, shuffle_width
 
 BROADCAST_BYTES = 32 * 2**20
+# Tiles are dealt to tasks by hash, which only evens out if there are several per task.
+TILES_PER_TASK = 4
 TILE = ["_left_shard", "_right_shard"]
 
 
@@ -48,17 +50,30 @@ def lookup_join(
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that gives every task about the same number of output rows.
 
-    A key whose output exceeds one task's share is cut into a grid of tiles, mostly along its larger side.
-    Fewer keys than tasks can exceed that share, which bounds the list of hot keys that is broadcast.
     Both inputs are read twice, so pass scans or materialized rows.
     """
-    keys, tasks = list(keys), shuffle_width(left.sparkSession)
-    hot = F.broadcast(_hot_keys(left, right, keys, tasks, keep_unmatched=how == "left"))
-    left_tiles, right_tiles = tile(left.join(hot, keys, "left"), right.join(hot, keys, "left"))
+    left_tiles, right_tiles = tile_hot_keys(left, right, keys, keep_unmatched=how == "left")
+    return join_tiles(left_tiles, right_tiles, keys, how)
+
+
+def tile_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], keep_unmatched: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each key whose pairs exceed one tile's share into a grid of tiles, mostly along its larger side.
+
+    Only a few keys per task can exceed that share, which bounds the list of hot keys that is broadcast.
+    """
+    keys, shares = list(keys), shuffle_width(left.sparkSession) * TILES_PER_TASK
+    hot = F.broadcast(_hot_keys(left, right, keys, shares, keep_unmatched))
+    return tile(left.join(hot, keys, "left"), right.join(hot, keys, "left"))
+
+
+def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tiled sides by shuffling both, since a broadcast would leave a hot key where it was read."""
     on = [*keys, *TILE]
     if how == "inner":
-        left_tiles, right_tiles = left_tiles.repartition(tasks, *on), right_tiles.repartition(tasks, *on)
-    return left_tiles.join(right_tiles.hint("merge"), on, how).drop(*TILE)
+        left, right = (side.repartition(shuffle_width(side.sparkSession), *on) for side in (left, right))
+    return left.join(right.hint("merge"), on, how).drop(*TILE)
 
 
 def tile(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,14 +97,14 @@ def tile(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     return place(left, "left", "right"), place(right, "right", "left")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, keep_unmatched: bool) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], shares: int, keep_unmatched: bool) -> DataFrame:
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     sizes = sides.groupBy(*keys).agg(
         F.count_if("_is_left").cast("double").alias("_lefts"),
         F.greatest(F.count_if(~F.col("_is_left")), F.lit(int(keep_unmatched))).alias("_rights"),
     )
     output = F.col("_lefts") * F.col("_rights")
-    tiles = F.ceil(F.try_divide(output * tasks, sizes.agg(F.sum(output)).scalar()))
+    tiles = F.ceil(F.try_divide(output * shares, sizes.agg(F.sum(output)).scalar()))
     hot = sizes.withColumn("_tiles", tiles).where(F.col("_tiles") > 1)
     # A left row must meet all its partners in one tile if it is to be kept when it has none.
     square = F.ceil(F.sqrt(F.try_divide(F.col("_tiles") * F.col("_lefts"), F.col("_rights"))))

@@ -18,8 +18,9 @@ from finloom.operators.questions import ROUTES
 
 HOLD_OUT_EVERY = 5
 MIN_TRAINING_ANSWERS = 20
-ROUTER_FEATURES = 2**14
-TRAINING_PASSES = 30
+ROUTER_FEATURES = 2**13
+TRAINING_PASSES = 20
+TRAINING_ROWS_PER_TASK = 50_000
 # Sums over tasks finish in any order, which moves the last bits of a fitted model; these places are stable.
 PROBABILITY_PLACES = 6
 
@@ -32,6 +33,11 @@ def _labelled(examples: DataFrame, held_out: bool) -> DataFrame:
     return examples.where((F.col("held_out") == held_out) & F.col("label").isNotNull())
 
 
+def _fit(learner: LogisticRegression, training: DataFrame, count: int) -> LogisticRegressionModel:
+    """Labelled rows are a thin share of their table; packing them spares every pass many near-empty tasks."""
+    return learner.fit(training.repartition(count // TRAINING_ROWS_PER_TASK + 1))
+
+
 def question_examples(questions: DataFrame) -> DataFrame:
     """Every question with its ``label`` and, as ``features``, its terms, pairs of terms and % signs."""
 
@@ -44,7 +50,8 @@ def question_examples(questions: DataFrame) -> DataFrame:
     examples = questions.select(
         "question_id",
         _held_out("question_id"),
-        F.when(place > 0, place - 1.0).alias("label"),
+        # Declared, so that the model knows all three routes even if the labels lack one.
+        F.when(place > 0, place - 1.0).alias("label", metadata={"ml_attr": {"type": "nominal", "vals": ROUTES}}),
         F.concat(bind(terms(text), with_pairs), find_all(text, "%")).alias("cues"),
     )
     hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=ROUTER_FEATURES, binary=True)
@@ -61,7 +68,7 @@ def fit_router(examples: DataFrame) -> LogisticRegressionModel | None:
     learner = LogisticRegression(
         family="multinomial", regParam=max(4 / count, 1e-4), standardization=False, maxIter=TRAINING_PASSES
     )
-    return learner.fit(training)
+    return _fit(learner, training, count)
 
 
 def predict_routes(examples: DataFrame, router: LogisticRegressionModel | None) -> DataFrame:
@@ -114,9 +121,10 @@ def answer_examples(answers: DataFrame, questions: DataFrame) -> DataFrame:
 def fit_answer_model(examples: DataFrame) -> LogisticRegressionModel | None:
     """A model learned from the ``answer_examples`` with a verdict that are not held out; None if too few."""
     training = _labelled(examples, held_out=False)
-    if training.count() < MIN_TRAINING_ANSWERS:
+    count = training.count()
+    if count < MIN_TRAINING_ANSWERS:
         return None
-    return LogisticRegression(family="binomial", regParam=0.01, maxIter=TRAINING_PASSES).fit(training)
+    return _fit(LogisticRegression(family="binomial", regParam=0.01, maxIter=TRAINING_PASSES), training, count)
 
 
 def predict_answer_quality(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -124,7 +132,9 @@ def predict_answer_quality(examples: DataFrame, model: LogisticRegressionModel |
     if model is None:
         return examples.withColumn("p_good", F.lit(None).cast("double"))
     # Written out, because a freshly fitted two-class model holds its session, which tasks cannot be sent.
-    products = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    products = F.zip_with(
+        vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight
+    )
     margin = F.aggregate(products, F.lit(model.intercept), lambda total, product: total + product)
     return examples.withColumn("p_good", F.round(1 / (1 + F.exp(-margin)), PROBABILITY_PLACES))
 

@@ -45,7 +45,9 @@ def check_guidelines(memos: DataFrame) -> DataFrame:
     """For each memo, whether it keeps each of the ``GUIDELINES``, and whether it ``passed`` them all."""
     memo = or_empty(F.col("response"))
     divided = memos.select(
-        "output_id", memo.alias("memo"), *(F.regexp_extract(memo, _section_pattern(n), 1).alias(f"s{n}") for n in range(1, 7))
+        "output_id", memo.alias("memo"), *(
+            F.regexp_extract(memo, _section_pattern(n), 1).alias(f"s{n}") for n in range(1, 7)
+        )
     )
     memo, flags = F.col("memo"), F.col("s6")
     uncited_figure = rf"(?md)^(?!.*{CITATION}).*[0-9]"
@@ -84,7 +86,9 @@ def verify_citations(memos: DataFrame, documents: DataFrame) -> DataFrame:
             find_all(line, CITATION), lambda cited: F.struct(cited.alias("citation"), figures(line).alias("claimed"))
         )
 
-    claims = memos.select("output_id", "doc_id", F.inline_outer(F.flatten(F.transform(lines(F.col("response")), claims_on))))
+    claims = memos.select(
+        "output_id", "doc_id", F.inline_outer(F.flatten(F.transform(lines(F.col("response")), claims_on)))
+    )
     counted = lookup_join(claims, spoken, key).groupBy("output_id").agg(
         F.count("citation").cast("int").alias("citations"),
         F.count("spoken").cast("int").alias("found_citations"),
@@ -140,7 +144,9 @@ def judge_memos(memos: DataFrame, documents: DataFrame, model: TextModel | None
     """
     judged = _judge_by_rules(memos, documents)
     if model is not None:
-        texts = memos.select("output_id", "doc_id", "response").join(documents.select("doc_id", "text"), "doc_id", "left")
+        texts = memos.select("output_id", "doc_id", "response").join(
+            documents.select("doc_id", "text"), "doc_id", "left"
+        )
         prompt = fill(JUDGE_PROMPT, F.col("reasoning"), or_empty(F.col("response")), or_empty(F.col("text")))
         judged = (
             judged.join(texts, "output_id")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finloom.functions.columns import text_array
 from finloom.functions.formatting import fill, fixed_point, percent, plain_decimal
 from finloom.functions.text import has_any, sentences, terms, word_count, words
 from finloom.operators.earnings import GUIDED_METRICS, SCORED_METRICS, earnings_scorecard, segment_mix, signal_flags
@@ -17,7 +18,7 @@ from finloom.operators.guidance import guidance_issues, guidance_math, last_revi
 from finloom.operators.joins import lookup_join
 from finloom.operators.ordering import top_per_key
 from finloom.operators.transcripts import THEMES, transcript_themes
-from finloom.session import materialize
+from finloom.session import materialize_all
 
 LISTED_SEGMENTS = 6
 LISTED_GUIDANCE = 4
@@ -66,7 +67,8 @@ Money is in USD millions, EPS per share and margins in percent.
 
 
 def _stated(template: str, *values: Column) -> Column:
-    return fill(template, *(F.coalesce(value.cast("string"), F.lit("null")) for value in values))
+    """Like ``fill``, but a missing value reads null."""
+    return F.format_string(template.replace("%", "%%").replace("{}", "%s"), *values)
 
 
 def _first_words(text: Column, limit: int) -> Column:
@@ -81,17 +83,20 @@ def _joined(order: Column | str, text: Column, separator: str = "\n") -> Column:
 
 
 def _labelled(name: Column, labels: dict[str, str]) -> Column:
-    return F.coalesce(*(F.when(name == key, label) for key, label in labels.items()), _first_words(name, NAME_WORDS))
+    known = F.map_from_arrays(text_array(labels), text_array(labels.values()))
+    return F.coalesce(known[name], _first_words(name, NAME_WORDS))
 
 
 def _scorecard_part(scorecard: DataFrame) -> DataFrame:
     item, verdict, label = F.col("line_item"), F.col("verdict"), F.col("label")
     actual, yearly = plain_decimal(F.col("reported")), percent(F.col("yoy_pct"))
     expected = F.coalesce(plain_decimal(F.col("consensus")), F.lit("NA"))
-    row = _stated("| {} | {} | {} | {} | {} | {} |", label, actual, expected, verdict, yearly, percent(F.col("qoq_pct")))
+    row = _stated(
+        "| {} | {} | {} | {} | {} | {} |", label, actual, expected, verdict, yearly, percent(F.col("qoq_pct"))
+    )
     lines = scorecard.withColumn("label", _labelled(item, LINE_ITEMS)).withColumns(
         {
-            "place": F.array_position(F.lit(list(LINE_ITEMS)), item),
+            "place": F.array_position(text_array(LINE_ITEMS), item),
             "row": row,
             "headline": _stated("{}, {} YoY", actual, yearly),
         }
@@ -125,7 +130,9 @@ def _segment_part(mix: DataFrame) -> DataFrame:
 def _guidance_part(guidance: DataFrame) -> DataFrame:
     """Keyed by the quarter before the guided one, which is the quarter of the call that discusses it."""
     metric = F.col("metric")
-    margin = F.when(metric == "operating_margin", _stated("; margin effect {} points", plain_decimal(F.col("margin_effect"))))
+    margin = F.when(
+        metric == "operating_margin", _stated("; margin effect {} points", plain_decimal(F.col("margin_effect")))
+    )
     bullet = _stated(
         "- {}: midpoint {}, implying {} YoY, {} QoQ; against prior guidance {}, against consensus {}{}",
         _labelled(metric, METRIC_LABELS),
@@ -136,11 +143,15 @@ def _guidance_part(guidance: DataFrame) -> DataFrame:
         plain_decimal(F.col("gap_to_consensus")),
         margin.otherwise(""),
     )
-    leading = top_per_key(guidance, QUARTER, [~metric.isin(*METRIC_LABELS), metric.desc()], LISTED_GUIDANCE + 1, "place")
+    leading = top_per_key(
+        guidance, QUARTER, [~metric.isin(*METRIC_LABELS), metric.desc()], LISTED_GUIDANCE + 1, "place"
+    )
     line = F.when(F.col("place") <= LISTED_GUIDANCE, bullet).otherwise("- Further guidance is not listed")
     year, quarter = F.col("fiscal_year"), F.col("fiscal_quarter")
     listed = leading.groupBy(*QUARTER).agg(_joined("place", line).alias("guidance"))
-    return listed.withColumns({"fiscal_year": year - (quarter == 1).cast("int"), "fiscal_quarter": (quarter + 2) % 4 + 1})
+    return listed.withColumns(
+        {"fiscal_year": year - (quarter == 1).cast("int"), "fiscal_quarter": (quarter + 2) % 4 + 1}
+    )
 
 
 def _flag_part(flags: DataFrame) -> DataFrame:
@@ -162,7 +173,9 @@ def _flag_part(flags: DataFrame) -> DataFrame:
 def _commentary_part(calls: DataFrame) -> DataFrame:
     """Per call, one cited sentence for each theme. Management's first remark is preferred to an analyst's."""
     citation = F.col("citation")
-    preference = F.struct(word_count(citation) > NAME_WORDS + 1, citation.rlike("(?i)analyst"), "line_no", "citation", "remark")
+    preference = F.struct(
+        word_count(citation) > NAME_WORDS + 1, citation.rlike("(?i)analyst"), "line_no", "citation", "remark"
+    )
     chosen = transcript_themes(calls).groupBy("doc_id").agg(
         F.count("*").alias("themed_remarks"),
         *(F.min(F.when(F.col("theme") == theme, preference)).alias(theme) for theme in THEMES),
@@ -183,17 +196,19 @@ def build_memos(calls: DataFrame, facts: DataFrame) -> DataFrame:
     Each section is reduced to one text per quarter before it meets the calls, so calls that share a
     quarter share the work.
     """
-    current = materialize(current_facts(facts))
-    last_guidance = materialize(last_revisions(guidance_issues(facts)))
-    parts = [
+    current, last_guidance, commentary = materialize_all(
+        current_facts(facts), last_revisions(guidance_issues(facts)), _commentary_part(calls)
+    )
+    parts = materialize_all(
         _scorecard_part(earnings_scorecard(current)),
         _segment_part(segment_mix(current)),
         _guidance_part(guidance_math(last_guidance, current)),
         _flag_part(signal_flags(current, last_guidance)),
-    ]
-    quarters = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    quarters = quarters.groupBy(*QUARTER).agg(*(F.max(name).alias(name) for name in quarters.columns if name not in QUARTER))
-    gathered = lookup_join(calls.select("doc_id", *QUARTER), quarters, QUARTER).join(_commentary_part(calls), "doc_id", "left")
+    )
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    contents = [F.max(name).alias(name) for name in stacked.columns if name not in QUARTER]
+    with_figures = lookup_join(calls.select("doc_id", *QUARTER), stacked.groupBy(*QUARTER).agg(*contents), QUARTER)
+    gathered = with_figures.join(commentary, "doc_id", "left")
 
     def or_else(name: str, text: str) -> Column:
         return F.coalesce(name, F.lit(text))

@@ -131,7 +131,9 @@ def nearest_vectors(
     probing = materialize(members.withColumn("cells", nearest_cells(F.col("embedding"), centres, probes)))
     pairs = _search_cells(probing, size, limit + 1)
     best = top_per_key(pairs, ["vec_id"], [F.desc("score"), "neighbor_id"], limit + 1, "place")
-    found = best.groupBy("vec_id").agg(F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "score"))).alias("found"))
+    found = best.groupBy("vec_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "score"))).alias("found")
+    )
     shared = distinct.select("vec_id", "value_hash").join(found, "vec_id").drop("vec_id")
     others = F.slice(F.filter("found", lambda hit: hit["neighbor_id"] != F.col("vec_id")), 1, limit)
     return (

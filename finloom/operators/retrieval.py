@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.text import term_counts
+from finloom.functions.columns import occurrences
+from finloom.functions.text import term_hashes
 from finloom.operators.documents import chunk_documents, latest_documents
-from finloom.operators.joins import salted_join
+from finloom.operators.joins import TILE, join_tiles, salted_join, tile_hot_keys
 from finloom.operators.ordering import top_per_key
-from finloom.session import concurrently, materialize, shuffle_width
+from finloom.session import materialize, materialize_all, shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +27,15 @@ SEARCH_QUALITY = 0.87
 def _counted(rows: DataFrame, text: str, side: str) -> DataFrame:
     """``rows`` with ``text`` replaced by its term counts and their squared length, named after ``side``."""
     squares = F.aggregate(F.map_values(side), F.lit(0.0), lambda total, count: total + F.pow(count, 2))
-    return rows.withColumn(side, term_counts(F.col(text))).withColumn(f"{side}_squares", squares).drop(text)
+    return (
+        rows.withColumn(side, occurrences(term_hashes(F.col(text)))).withColumn(f"{side}_squares", squares).drop(text)
+    )
 
 
 def _count_both(questions: DataFrame, chunks: DataFrame) -> list[DataFrame]:
     asked = _counted(questions.select("question_id", "question"), "question", "asked")
     held = _counted(chunks.drop("word_offset", "word_count"), "chunk_text", "held")
-    return concurrently(questions.sparkSession, [lambda: materialize(asked), lambda: materialize(held)])
+    return materialize_all(asked, held)
 
 
 def _postings(counted: DataFrame, side: str, *keys: str) -> DataFrame:
@@ -69,8 +72,9 @@ def company_hits(
     and a company that many questions name is spread over many tasks.
     """
     asked, held = _count_both(questions, passages)
-    wanted = _postings(mentions.join(asked.hint("merge"), "question_id"), "asked", "question_id", "ticker")
-    matches = salted_join(wanted, _postings(held, "held", "ticker", *PASSAGE), ["ticker", "term"])
+    mentions, tiled = tile_hot_keys(mentions, held, ["ticker"])
+    wanted = _postings(mentions.join(asked.hint("merge"), "question_id"), "asked", *mentions.columns)
+    matches = join_tiles(wanted, _postings(tiled, "held", "ticker", *PASSAGE, *TILE), ["term", "ticker"])
     scored = _sum_matches(matches).withColumn("score", F.round("score", 6)).where(F.col("score") >= min_score)
     return _best(scored, limit).join(held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE)
 
@@ -99,12 +103,16 @@ def _champion_hits(asked: DataFrame, held: DataFrame, depth: int, limit: int) ->
     champions = top_per_key(weights, ["term"], [F.desc("weight"), *PASSAGE], depth, "place")
     champions = materialize(champions.select("term", *PASSAGE).hint("shuffle_hash").join(held, PASSAGE))
     pairs = salted_join(asked.withColumn("term", F.explode(F.map_keys("asked"))), champions, ["term"])
-    product = F.aggregate(
-        F.array_intersect(F.map_keys("held"), F.map_keys("asked")),
-        F.lit(0.0),
-        lambda total, term: total + F.col("asked")[term].cast("double") * F.col("held")[term],
+    shared = F.col("shared")
+    product = F.col("asked")[shared].cast("bigint") * F.col("held")[shared]
+    # A pair arrives whole through each of the lists that it is on, so its sum is divided by their number.
+    score = _cosine(F.sum(product) / F.count_if(shared == F.col("term")))
+    scored = (
+        pairs.withColumn("shared", F.explode(F.array_intersect(F.map_keys("held"), F.map_keys("asked"))))
+        .groupBy("question_id", *PASSAGE, "section", "asked_squares", "held_squares")
+        .agg(score.alias("score"))
     )
-    return _best(pairs.select("question_id", *PASSAGE, "section", _cosine(product).alias("score")).distinct(), limit)
+    return _best(scored.drop("asked_squares", "held_squares"), limit)
 
 
 def _total_score(hits: DataFrame) -> float:

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -55,6 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results side by side."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return concurrently(spark, [table.checkpoint for table in tables])
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism

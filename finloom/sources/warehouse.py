@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from finloom.functions.columns import quoted
+from finloom.functions.columns import quoted, sql_text
 from finloom.session import concurrently
 from finloom.sources.location import Journal, Location
 
@@ -21,10 +21,6 @@ VERSION_PREFIX = "version-"
 INVENTORY = pa.schema({"table_name": pa.string(), "row_count": pa.int64(), "error": pa.string()})
 
 
-def _sql_text(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """A schema that jobs write their tables to. It is created if it is missing.
 
@@ -36,7 +32,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, folder: str | None = None):
         self.spark = spark
         self.schema = ".".join(quoted(part) for part in schema.split("."))
-        placement = f"LOCATION {_sql_text(Location(spark, folder))}" if folder else ""
+        placement = f"LOCATION {sql_text(Location(spark, folder))}" if folder else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} {placement}")
         self.folder = Location(spark, folder or spark.catalog.getDatabase(self.schema).locationUri)
         for name in self.folder.names():
@@ -111,7 +107,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({entry['columns']}) USING parquet "
-            f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {_sql_text(entry['folder'])}"
+            f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_text(entry['folder'])}"
         )
         if keys:
             self.spark.catalog.recoverPartitions(table)

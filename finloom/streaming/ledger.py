@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from finloom.jobs.ledger import BudgetStore
 from finloom.operators import budget, pnl
 from finloom.operators.versions import add_totals
+from finloom.session import spread
 from finloom.sources.incremental import AppendTable, MergeTable
 from finloom.sources.location import Location
 from finloom.streaming.job import StreamJob
@@ -26,7 +27,7 @@ class PnlStream(StreamJob):
         self.gold = MergeTable(folder / "pnl_gold", ["period"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.bronze.append(batch, batch_id)
+        self.bronze.append(spread(batch), batch_id)
         if not self.silver.holds(batch_id):
             dropped = Observation()
             self.silver.append(pnl.silver(self.bronze.read_batch(batch_id), dropped), batch_id)

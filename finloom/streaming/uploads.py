@@ -105,7 +105,9 @@ class CsvMergeStream(StreamJob):
         # One task reads a file from start to end, so these numbers follow the order within each file.
         with cached(batch.withColumn(RECORD, about.withField("position", F.monotonically_increasing_id()))) as numbered:
             records = match_batch_headers(self.landing, numbered)
-            rejected = records.select(f"{RECORD}.path", reason.alias("rejected_by"), record_text(records).alias("raw_text"))
+            rejected = records.select(
+                f"{RECORD}.path", reason.alias("rejected_by"), record_text(records).alias("raw_text")
+            )
             accepted = records.where(reason.isNull()).select(
                 *field_names(batch), *(about[name].alias(name) for name in (*version, "position"))
             )

@@ -2,6 +2,8 @@
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,9 +15,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from finloom.session import build_session
 from finloom.sources.tables import SCHEMAS
 
 
+def local_session(scratch: Path) -> SparkSession:
+    """A small session. Its time zone is far from UTC, so that any dependence on it shows."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.driver.memory": "4g",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[4]", settings)
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
@@ -48,6 +64,19 @@ def land(root: Path, files: Mapping[str, str | bytes], modified_at: datetime | N
             os.utime(root / name, (modified_at.timestamp(),) * 2)
 
 
+def read_records(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def count_terms(text: str | None) -> Counter:
+    return Counter(run.lower() for run in re.findall(r"[^\W_]+", text or ""))
+
+
+def cosine(left: Counter, right: Counter) -> float:
+    product = sum(count * right[term] for term, count in left.items() if term in right)
+    return product and product / math.hypot(*left.values()) / math.hypot(*right.values())
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -77,7 +106,9 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
 
     def order(row: tuple) -> list:
         exact = [(value is not None, value) for at, value in enumerate(row) if at not in doubles]
-        return exact + [(True, f"{row[at] + 0.0:.7e}") if row[at] is not None else (False, "") for at in sorted(doubles)]
+        return exact + [
+            (True, f"{row[at] + 0.0:.7e}") if row[at] is not None else (False, "") for at in sorted(doubles)
+        ]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert _same(got, wanted), f"{got} != {wanted} (of {len(actual)} and {len(expected)} rows)"
