@@ -20,7 +20,7 @@ from finloom.streaming.documents import ExtractionStream, IndexStream, published
 from finloom.streaming.job import StreamJob
 from finloom.streaming.ledger import BudgetStream, BudgetTotalsStream, PnlStream
 from finloom.streaming.trades import DailyPriceStream, MessageStream
-from finloom.streaming.uploads import LOAN_TYPES, CsvMergeStream, TypedCsvStream
+from finloom.streaming.uploads import LOAN_TYPES, LOANS, CsvMergeStream, TypedCsvStream
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -86,7 +86,7 @@ def _open_stream(name: str, source: str, target: Location) -> tuple[StreamJob, D
     if name == "reports":
         return ExtractionStream(target), published_reports(landing)
     if name == "loan-uploads":
-        job = TypedCsvStream(target, landing, "csv/treasury_loans_raw", LOAN_TYPES)
+        job = TypedCsvStream(target, landing, LOANS, LOAN_TYPES)
     else:
         job = CsvMergeStream(target, landing)
     return job, job.arrivals()

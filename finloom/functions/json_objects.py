@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finloom.functions.columns import bind, quoted
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 END_MARK = "_end_of_text"
 
 
@@ -15,15 +15,19 @@ def parse_object(text: Column, members: Iterable[str]) -> Column:
     """The named top-level members as variants; null unless ``text`` is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first element
-    of an array, and must be followed directly by a mark derived from the text itself.
+    of an array, and must be followed directly by a mark derived from the text itself. It also reads past
+    a broken member, which only shows in its column for corrupt records.
     """
     mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]}"))
     fields = "".join(f"{quoted(name)} variant, " for name in members)
-    return bind(
-        F.from_json(wrapped, f"array<struct<{fields}{END_MARK} bigint>>", STRICT),
-        lambda values: F.when(F.get(values, 1)[END_MARK] == mark, F.get(values, 0)),
-    )
+
+    def sole_object(parsed: Column) -> Column:
+        first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        return F.when(parsed["damage"].isNull() & (second[END_MARK] == mark), first)
+
+    schema = f"items array<struct<{fields}{END_MARK} bigint>>, damage string"
+    return bind(F.from_json(wrapped, schema, STRICT), sole_object)
 
 
 def typed_member(member: Column, data_type: str) -> Column:

@@ -94,7 +94,7 @@ def figures(line: Column) -> Column:
 
 def spelling_form(text: Column) -> Column:
     """The ASCII letters and digits of ``text`` in lower case, by which spellings are compared."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return F.lower(F.regexp_replace(text, r"\P{Alnum}", ""))
 
 
 def file_name(path: Column) -> Column:

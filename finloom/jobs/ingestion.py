@@ -1,7 +1,7 @@
 """Landing uploads as tables.
 
-A landing folder holds CSV data sets under ``csv/<name>/``, text files under ``text/`` and documents
-under ``docs/<type>/``.
+A landing folder holds CSV data sets as ``csv/<name>/*.csv`` or ``csv/<name>.csv``, text files under
+``text/`` and documents under ``docs/<type>/``.
 """
 
 import re
@@ -10,25 +10,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from finloom.functions.columns import quoted
 from finloom.functions.text import folder_name
 from finloom.operators.expectations import stamp_lineage
 from finloom.operators.uploads import column_profile, infer_types, record_shape, text_stats
 from finloom.session import concurrently, materialize
-from finloom.sources.csv_files import (
-    MAX_LAYOUTS,
-    RECORD,
-    column_names,
-    distinct_layouts,
-    field_names,
-    match_headers,
-    read_csv_records,
-    read_headers,
-    read_raw_csv,
-    record_text,
-    scan_csv,
-)
+from finloom.sources.csv_files import RECORD, CsvFiles, field_names, read_headers, read_raw_csv, record_text
+from finloom.sources.incremental import empty_table
 from finloom.sources.landing import Landing
 from finloom.sources.warehouse import Warehouse
 
@@ -39,6 +29,8 @@ DATA_SETS = {
     "treasury_loans_raw": ("Loan_Id", "Lender", "Currency", "Principal", "Rate_Pct", "Maturity", "Secured"),
     "customer_product_dim_raw": ("Customer", "Customer_Name", "Industry", "Product", "Product_Family"),
 }
+MAX_DATA_SETS = 1_000
+QUARANTINE = "path string, shape string, raw_text string"
 TEXT_BYTES = 1_000_000
 
 
@@ -48,7 +40,7 @@ def ingest_csv_tables(
     """Replace one all-text table per data set. Nothing is cleaned, so any later rule can be applied again."""
 
     def ingest(name: str) -> DataFrame:
-        return warehouse.replace(name, read_raw_csv(landing, f"csv/{name}", data_sets[name]))
+        return warehouse.replace(name, read_raw_csv(landing, landing.data_set(name), data_sets[name]))
 
     return dict(zip(data_sets, concurrently(landing.spark, [partial(ingest, name) for name in data_sets])))
 
@@ -73,7 +65,7 @@ def sync_csv_folder(
     landing: Landing, warehouse: Warehouse, data_set: str = "budget_vs_actual_raw", table: str = "budget_live"
 ) -> DataFrame:
     """Make ``table`` mirror a folder whose files people edit and remove, which a file stream would not notice."""
-    records = read_csv_records(landing, f"csv/{data_set}", DATA_SETS.get(data_set, ()))
+    records = CsvFiles(landing, landing.data_set(data_set)).by_name(DATA_SETS.get(data_set, ()))
     return warehouse.replace(table, stamp_lineage(records, F.col(RECORD)["path"], f"sync_{table}").drop(RECORD))
 
 
@@ -86,10 +78,8 @@ def run_ingestion(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def infer_csv_types(landing: Landing, folder: str = "") -> DataFrame:
     """The type of each column in every folder of CSV files at or under ``folder``."""
-    headers = materialize(read_headers(landing, landing.paths(folder, ".csv")))
-    widest = headers.agg(F.max_by("header", F.size("header"))).first()[0] or [""]
-    records = scan_csv(landing, folder, column_names(widest))
-    return infer_types(records, headers, folder_name(F.col("path")).alias("folder"))
+    files = CsvFiles(landing, folder, materialize(read_headers(landing, landing.paths(folder, ".csv"))))
+    return infer_types(files.by_position(), files.headers, folder_name(F.col("path")).alias("folder"))
 
 
 def quarantine_records(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -100,15 +90,13 @@ def quarantine_records(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """
     headers = materialize(read_headers(landing, landing.paths("csv", ".csv")))
     home = F.substring_index("path", "/", 2)
-    folders = [row[0] for row in headers.select(home).distinct().limit(MAX_LAYOUTS + 1).collect()]
+    folders = [row[0] for row in headers.select(home).distinct().limit(MAX_DATA_SETS + 1).collect()]
     tables = {re.sub(r"[^a-z0-9]", "_", folder.removeprefix("csv/").lower()) + "_good": folder for folder in folders}
-    if not 0 < len(tables) == len(folders) <= MAX_LAYOUTS:
-        raise ValueError(f"Expected 1 to {MAX_LAYOUTS} data sets with distinct names under {landing.root}/csv")
+    if not len(tables) == len(folders) <= MAX_DATA_SETS:
+        raise ValueError(f"Expected at most {MAX_DATA_SETS} data sets with distinct names under {landing.root}/csv")
 
     def sort_out(table: str, folder: str) -> DataFrame:
-        own_headers = headers.where(home == folder)
-        layouts = distinct_layouts(own_headers) or [[""]]
-        records = match_headers(scan_csv(landing, folder, column_names(layouts[0])), own_headers, layouts)
+        records = CsvFiles(landing, folder, headers.where(home == folder)).by_name()
         is_good = record_shape() == "good"
         judged = records.select(
             *map(quoted, field_names(records)),
@@ -120,10 +108,11 @@ def quarantine_records(landing: Landing, warehouse: Warehouse) -> DataFrame:
         staged = warehouse.stage(table, judged, ["record_shape"])
         warehouse.publish(table, staged / "record_shape=good", judged.drop("_raw_text", "record_shape").schema)
         stored = landing.spark.read.schema(judged.schema).parquet(staged.pattern)
-        return stored.select("_path", "record_shape", "_raw_text").toDF("path", "shape", "raw_text")
+        return stored.select("_path", "record_shape", "_raw_text")
 
     sorted_out = concurrently(landing.spark, [partial(sort_out, *entry) for entry in tables.items()])
-    records, shape = reduce(DataFrame.union, sorted_out), F.col("shape")
+    records = reduce(DataFrame.union, sorted_out, empty_table(landing.spark, StructType.fromDDL(QUARANTINE)))
+    shape = F.col("shape")
     warehouse.replace("csv_quarantine", records.where(shape != "good"))
     every_file = records.unionByName(headers.select("path"), allowMissingColumns=True)
     return every_file.groupBy("path").agg(

@@ -29,7 +29,8 @@ def build_silver(bronze: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, di
 
 def run_medallion(landing: Landing, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace ``pnl_bronze``, ``pnl_silver`` and ``pnl_gold`` from the uploaded files, each from the one before."""
-    bronze = warehouse.replace("pnl_bronze", read_bronze_csv(landing, "csv/pnl_raw", DATA_SETS["pnl_raw"]))
+    uploaded = read_bronze_csv(landing, landing.data_set("pnl_raw"), DATA_SETS["pnl_raw"])
+    bronze = warehouse.replace("pnl_bronze", uploaded)
     silver, _ = build_silver(bronze, warehouse)
     return {"pnl_bronze": bronze, "pnl_silver": silver, "pnl_gold": warehouse.replace("pnl_gold", pnl.gold(silver))}
 
@@ -46,7 +47,7 @@ def build_clean_gold(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def enrich_from_master(raw: DataFrame, landing: Landing) -> DataFrame:
     """The silver rows with names, industries and product families from the uploaded master."""
-    master = read_raw_csv(landing, f"csv/{CUSTOMER_MASTER}", DATA_SETS[CUSTOMER_MASTER])
+    master = read_raw_csv(landing, landing.data_set(CUSTOMER_MASTER), DATA_SETS[CUSTOMER_MASTER])
     return pnl.with_customer_master(pnl.silver(raw).select("line_id", "customer", "product", "revenue_amount"), master)
 
 

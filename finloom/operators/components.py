@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from finloom.session import materialize
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its ``component`` in ``names``, if it has one."""
     joined = rows.join(names.toDF(column, "_new_name"), column, "left")
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
@@ -57,10 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, choice {node_type}, lot bigint")
         merged = materialize(choices.groupBy("node").agg(F.min_by("choice", "lot").alias("component")))
         merges.append(merged)
-        edges = _renamed(_renamed(edges, "node", merged), "neighbor", merged)
+        edges = relabel(relabel(edges, "node", merged), "neighbor", merged)
 
     # Later steps have fewer nodes, so names are handed down from the last step to the first.
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        components = _renamed(merged, "component", components)
+        components = relabel(merged, "component", components)
     return components

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,20 +130,18 @@ def price_volume_fx(current: DataFrame) -> DataFrame:
         .dropna()
     )
 
-    def effect(moved: int) -> Column:
-        product = (F.col(factors[moved]) - F.col(earlier[moved])).cast("double")
-        for name in factors[:moved] + earlier[moved + 1 :]:
-            product *= F.col(name).cast("double")
-        return product / MILLION
+    def millions(*parts: Column) -> Column:
+        return reduce(operator.mul, (part.cast("double") for part in parts)) / MILLION
 
-    effects = pairs.select(
+    (units, price, rate), (old_units, old_price, old_rate) = map(F.col, factors), map(F.col, earlier)
+    return pairs.select(
         *QUARTER,
         "segment",
-        effect(0).alias("volume_effect"),
-        effect(1).alias("price_effect"),
-        effect(2).alias("fx_effect"),
+        millions(units - old_units, old_price, old_rate).alias("volume_effect"),
+        millions(units, price - old_price, old_rate).alias("price_effect"),
+        millions(units, price, rate - old_rate).alias("fx_effect"),
+        (millions(units, price, rate) - millions(old_units, old_price, old_rate)).alias("total_change"),
     )
-    return effects.withColumn("total_change", F.col("volume_effect") + F.col("price_effect") + F.col("fx_effect"))
 
 
 def unit_economics(current: DataFrame) -> DataFrame:

@@ -1,30 +1,21 @@
-"""Answering research questions from figures and cited passages."""
+"""Gathering the figures and citations that an assistant needs to answer a research question."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import bind, present
-from finloom.functions.formatting import fill, fixed_point, plain_decimal
-from finloom.functions.models import TextModel, generate
-from finloom.functions.text import or_empty, sentences, term_set
+from finloom.functions.columns import present
 from finloom.operators.filings import latest_filings
 from finloom.operators.joins import lookup_join
-from finloom.session import materialize
-
-DECLINED = "I can only answer questions about the covered companies, and this one names none of them."
-ANSWER_INSTRUCTION = (
-    "Answer the question from the evidence alone, keeping each bracketed source beside what it supports. "
-    "If the evidence does not settle the question, say so."
-)
 
 
 def company_figures(prices: DataFrame, filings: DataFrame, companies: DataFrame) -> DataFrame:
     """Per ticker: its highest close, and the revenue and debt of its latest filing."""
     peaks = prices.groupBy(F.col("company_name").alias("ticker")).agg(F.max("price_close").alias("max_close"))
-    return peaks.join(latest_filings(filings, companies, "total_revenue", "long_term_debt"), "ticker", "full")
+    filed = latest_filings(filings, companies, "total_revenue", "long_term_debt").drop("filing_id", "fiscal_year")
+    return peaks.join(filed, "ticker", "full")
 
 
-def evidence_packs(routes: DataFrame, mentions: DataFrame, figures: DataFrame, hits: DataFrame) -> DataFrame:
+def evidence_packs(routes: DataFrame, figures: DataFrame, mentions: DataFrame, hits: DataFrame) -> DataFrame:
     """Per question and company: the figures and citations that its route calls for, and the ``sources`` used.
 
     A question that names no company keeps one row, without evidence.
@@ -46,85 +37,3 @@ def evidence_packs(routes: DataFrame, mentions: DataFrame, figures: DataFrame, h
         F.when(F.size("citations") > 0, "documents"),
     )
     return packs.withColumn("sources", sources)
-
-
-def _closest_sentence(passage: Column, question: Column) -> Column:
-    """The sentence that shares the most letters' worth of terms with the question, so small words count little."""
-
-    def ranked(asked: Column, sentence: Column, at: Column) -> Column:
-        shared = F.length(F.array_join(F.array_intersect(term_set(sentence), asked), ""))
-        return F.struct((-shared).alias("most_first"), at.alias("at"), sentence.alias("sentence"))
-
-    def best(asked: Column) -> Column:
-        return F.array_min(F.transform(sentences(passage), lambda sentence, at: ranked(asked, sentence, at)))
-
-    return bind(term_set(question), best)["sentence"]
-
-
-def _quotations(questions: DataFrame, hits: DataFrame, passages: DataFrame) -> DataFrame:
-    texts = hits.join(passages.select("doc_id", "chunk_no", "chunk_text"), ["doc_id", "chunk_no"])
-    quotation = fill(
-        '"{}" [{} {}:{}, {}]',
-        _closest_sentence(F.col("chunk_text"), F.col("question")),
-        F.col("doc_type"),
-        F.col("doc_id"),
-        F.col("chunk_no"),
-        F.coalesce("section", F.lit("opening lines")),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "quotation")))["quotation"]
-    return (
-        texts.join(questions.select("question_id", "question"), "question_id")
-        .withColumn("quotation", quotation)
-        .groupBy("question_id", "ticker")
-        .agg(F.array_join(in_order, " ").alias("quotations"))
-    )
-
-
-def cited_answers(
-    questions: DataFrame, packs: DataFrame, hits: DataFrame, passages: DataFrame, model: TextModel | None = None
-) -> DataFrame:
-    """A prose ``answer`` for every question, with a paragraph per company and a source for every statement.
-
-    ``status`` is ``answered``, ``not_found`` or ``declined``. The answer states the evidence; it draws no
-    conclusion unless a ``model`` is given to rewrite it. The model never sees a question without evidence.
-    """
-
-    def filed(label: str, figure: str) -> Column:
-        year = or_empty(fill(" in fiscal {}", F.col("fiscal_year")))
-        return fill(label + " was ${} million{} [filing {}].", plain_decimal(F.col(figure)), year, F.col("filing_id"))
-
-    paragraph = F.concat_ws(
-        " ",
-        fill("{}:", F.col("ticker")),
-        fill("The highest close on record is ${} [prices].", fixed_point(F.col("max_close"), 2, grouped=True)),
-        filed("Total revenue", "total_revenue"),
-        filed("Long-term debt", "long_term_debt"),
-        F.when(F.size("citations") > 0, fill("Its latest documents say: {}", F.col("quotations"))),
-        F.when(F.size("sources") == 0, "The sources hold nothing on this."),
-    )
-    gathered = (
-        packs.join(_quotations(questions, hits, passages), ["question_id", "ticker"], "left")
-        .groupBy("question_id", "route")
-        .agg(
-            F.sort_array(F.collect_list("ticker")).alias("tickers"),
-            F.array_join(F.sort_array(F.collect_list(paragraph)), "\n\n").alias("answer"),
-            F.sort_array(F.flatten(F.collect_list("citations"))).alias("citations"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("sources"),
-        )
-    )
-    out_of_scope = F.size("tickers") == 0
-    answers = gathered.withColumns(
-        {
-            "answer": F.when(out_of_scope, DECLINED).otherwise(F.col("answer")),
-            "status": F.when(out_of_scope, "declined").when(F.size("sources") == 0, "not_found").otherwise("answered"),
-        }
-    )
-    return answers if model is None else _rewritten(materialize(answers), questions, model)
-
-
-def _rewritten(answers: DataFrame, questions: DataFrame, model: TextModel) -> DataFrame:
-    has_evidence = F.col("status") == "answered"
-    prompt = fill(ANSWER_INSTRUCTION + "\n\nQuestion: {}\n\nEvidence:\n{}", F.col("question"), F.col("answer"))
-    asked = answers.where(has_evidence).join(questions.select("question_id", "question"), "question_id")
-    rewritten = asked.withColumn("answer", F.coalesce(generate(prompt, model), "answer"))
-    return answers.where(~has_evidence).unionByName(rewritten.drop("question"))

@@ -33,9 +33,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has at most one row per key, to every one of ``rows``.
+    """A left or inner join of many ``rows`` to a ``lookup`` that is usually, but not always, small.
 
     The lookup is computed once and measured. Within ``broadcast_bytes`` it is broadcast, and ``rows``
     are not shuffled at all. Beyond that, hot keys are salted.
@@ -43,8 +43,8 @@ def lookup_join(
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(rows, lookup, keys, "left")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,7 +65,7 @@ def tile_hot_keys(
     """
     keys, shares = list(keys), shuffle_width(left.sparkSession) * TILES_PER_TASK
     hot = F.broadcast(_hot_keys(left, right, keys, shares, keep_unmatched))
-    return tile(left.join(hot, keys, "left"), right.join(hot, keys, "left"))
+    return tile(null_safe_join(left, hot, keys, "left"), null_safe_join(right, hot, keys, "left"))
 
 
 def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -99,15 +99,16 @@ def tile(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], shares: int, keep_unmatched: bool) -> DataFrame:
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    # Rows without a partner, such as those with a null key, still have to be shuffled somewhere.
     sizes = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").cast("double").alias("_lefts"),
-        F.greatest(F.count_if(~F.col("_is_left")), F.lit(int(keep_unmatched))).alias("_rights"),
+        F.greatest(F.count_if("_is_left"), F.lit(1)).cast("double").alias("_lefts"),
+        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_rights"),
     )
     output = F.col("_lefts") * F.col("_rights")
-    tiles = F.ceil(F.try_divide(output * shares, sizes.agg(F.sum(output)).scalar()))
+    tiles = F.ceil(output * shares / sizes.agg(F.sum(output)).scalar())
     hot = sizes.withColumn("_tiles", tiles).where(F.col("_tiles") > 1)
     # A left row must meet all its partners in one tile if it is to be kept when it has none.
-    square = F.ceil(F.sqrt(F.try_divide(F.col("_tiles") * F.col("_lefts"), F.col("_rights"))))
+    square = F.ceil(F.sqrt(F.col("_tiles") * F.col("_lefts") / F.col("_rights")))
     left_shards = F.col("_tiles") if keep_unmatched else F.least("_tiles", square)
     return hot.select(
         *keys, left_shards.alias("_left_shards"), F.ceil(F.col("_tiles") / left_shards).alias("_right_shards")

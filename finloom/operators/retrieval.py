@@ -46,15 +46,15 @@ def _cosine(product: Column) -> Column:
     return product / F.sqrt(F.col("asked_squares") * F.col("held_squares"))
 
 
-def _sum_matches(matches: DataFrame) -> DataFrame:
+def _sum_matches(matches: DataFrame, *kept: str) -> DataFrame:
     """The ``score`` of each question and passage, from the postings that they share."""
-    pairs = matches.groupBy("question_id", *PASSAGE, "asked_squares", "held_squares")
+    pairs = matches.groupBy("question_id", *kept, *PASSAGE, "asked_squares", "held_squares")
     scored = pairs.agg(_cosine(F.sum(F.col("asked_count").cast("bigint") * F.col("held_count"))).alias("score"))
-    return scored.select("question_id", *PASSAGE, "score")
+    return scored.drop("asked_squares", "held_squares")
 
 
-def _best(scored: DataFrame, limit: int) -> DataFrame:
-    return top_per_key(scored, ["question_id"], [F.desc("score"), *PASSAGE], limit, "hit_rank")
+def _best(scored: DataFrame, limit: int, *within: str) -> DataFrame:
+    return top_per_key(scored, ["question_id", *within], [F.desc("score"), *PASSAGE], limit, "hit_rank")
 
 
 def current_passages(documents: DataFrame) -> DataFrame:
@@ -64,19 +64,27 @@ def current_passages(documents: DataFrame) -> DataFrame:
 
 
 def company_hits(
-    questions: DataFrame, mentions: DataFrame, passages: DataFrame, limit: int = HITS, min_score: float = MIN_SCORE
+    questions: DataFrame,
+    mentions: DataFrame,
+    passages: DataFrame,
+    limit: int = HITS,
+    min_score: float = MIN_SCORE,
+    per_company: bool = False,
 ) -> DataFrame:
     """Exactly the best of ``current_passages`` for each question, among the companies that it mentions.
 
     Questions meet passages in an inverted index on company and term, so only shared terms cost anything,
-    and a company that many questions name is spread over many tasks.
+    and a company that many questions name is spread over many tasks. With ``per_company``, the ``limit``
+    applies to each mentioned company.
     """
     asked, held = _count_both(questions, passages)
     mentions, tiled = tile_hot_keys(mentions, held, ["ticker"])
     wanted = _postings(mentions.join(asked.hint("merge"), "question_id"), "asked", *mentions.columns)
     matches = join_tiles(wanted, _postings(tiled, "held", "ticker", *PASSAGE, *TILE), ["term", "ticker"])
-    scored = _sum_matches(matches).withColumn("score", F.round("score", 6)).where(F.col("score") >= min_score)
-    return _best(scored, limit).join(held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE)
+    within = ["ticker"] if per_company else []
+    scored = _sum_matches(matches, *within).withColumn("score", F.round("score", 6))
+    best = _best(scored.where(F.col("score") >= min_score), limit, *within).drop("ticker")
+    return best.join(held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE)
 
 
 def retrieval_report(questions: DataFrame, mentions: DataFrame, hits: DataFrame) -> DataFrame:

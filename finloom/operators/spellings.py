@@ -5,17 +5,18 @@ category is everything that a chain of links joins. The result is exact, yet pai
 
 * If the longer form allows ``t`` edits and is cut into ``t + 1`` pieces, one piece survives in the shorter
   form near its own place (Li, Deng, Wang and Feng, 2011). Only forms that share a piece can be linked.
-* Most typos of one name are linked to each other. So each form first joins the most used form that it is
-  linked to, at one comparison per piece, and only forms of different groups are compared after that.
+* Most typos of one name are linked to each other. So each form is first compared only with the most used
+  form of each of its pieces. That already joins nearly all of a category, and afterwards only forms of
+  different groups need comparing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.text import spelling_form
-from finloom.operators.components import connected_components
+from finloom.operators.components import connected_components, relabel
 from finloom.operators.joins import lookup_join, salted_join
-from finloom.session import materialize
+from finloom.session import materialize, materialize_all, shuffle_width
 
 CHARACTERS_PER_EDIT = 5
 
@@ -57,35 +58,54 @@ def _pieces(forms: DataFrame) -> DataFrame:
     )
 
 
-def _hubs(pieces: DataFrame) -> DataFrame:
-    """Each form's ``hub``: itself, or a linked form that is the most used among those with one of its pieces."""
-    itself = F.struct("uses", "form")
-    leaders = pieces.groupBy("piece").agg(F.max(itself).alias("leader"))
-    choice = F.when(_linked("form", "leader.form"), F.col("leader")).otherwise(itself)
-    return lookup_join(pieces, leaders, ["piece"]).groupBy("form").agg(F.max(choice)["form"].alias("hub"))
+def _near_twins(forms: DataFrame) -> DataFrame:
+    """Further pieces that are not needed for exactness: the whole form, with at most one character left out.
 
+    They let a typo of a typo, which is too far from any much used form, find its group in the first pass.
+    """
+    at = F.col("at")
+    shortened = F.overlay("form", F.lit(""), at, 1)
+    places = forms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
+    return places.select(*forms.columns, F.xxhash64(shortened).alias("piece"), F.lit(False).alias("is_own"))
 
-def _links_between_hubs(members: DataFrame) -> DataFrame:
-    """The pairs of different hubs that have linked members."""
-    owners = members.where("is_own").select("piece", F.col("hub").alias("other_hub"), F.col("form").alias("other"))
-    rivals = members.join(owners.select("piece", "other_hub").distinct(), "piece")
-    rivals = materialize(rivals.where(F.col("hub") != F.col("other_hub")).select("piece", "other_hub", "form", "hub"))
-    candidates = salted_join(rivals, owners, ["piece", "other_hub"])
-    return candidates.where(_linked("form", "other")).select("hub", "other_hub")
+
+def _links_to_leaders(pieces: DataFrame) -> DataFrame:
+    leaders = (
+        pieces.groupBy("piece")
+        .agg(F.max(F.struct("uses", "form"))["form"].alias("leader"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    pairs = lookup_join(pieces, leaders, ["piece"], "inner").select("form", "leader")
+    return pairs.where(_linked("form", "leader"))
+
+
+def _links_between_groups(members: DataFrame) -> DataFrame:
+    owners = members.where("is_own").select("piece", F.col("group").alias("other_group"), F.col("form").alias("other"))
+    rivals = members.join(owners.select("piece", "other_group").distinct(), "piece")
+    rivals = rivals.where(F.col("group") != F.col("other_group")).select("piece", "other_group", "form", "group")
+    candidates = salted_join(*materialize_all(rivals, owners), ["piece", "other_group"])
+    return candidates.where(_linked("form", "other")).select("group", "other_group")
 
 
 def cluster_spellings(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct spelling with its ``row_count`` and ``category``, which its most used spelling names."""
     counted = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
     spellings = materialize(counted.withColumn("form", spelling_form(F.col(column))))
-    pieces = materialize(_pieces(spellings.groupBy("form").agg(F.sum("row_count").alias("uses"))))
-    hubs = materialize(_hubs(pieces))
-    components = connected_components(_links_between_hubs(materialize(pieces.join(hubs, "form"))))
+    forms = (
+        spellings.repartition(shuffle_width(rows.sparkSession), "form")
+        .groupBy("form")
+        .agg(F.sum("row_count").alias("uses"))
+    )
+    pieces = materialize(_pieces(forms).union(_near_twins(forms)))
+    groups = connected_components(_links_to_leaders(pieces))
+
+    def with_group(table: DataFrame) -> DataFrame:
+        return relabel(table.withColumn("group", F.col("form")), "group", groups)
 
-    grouped = spellings.join(hubs, "form").join(components.toDF("hub", "component"), "hub", "left")
-    grouped = materialize(grouped.select(column, "row_count", F.coalesce("component", "hub").alias("component")))
-    categories = grouped.groupBy("component").agg(
+    joined_groups = connected_components(_links_between_groups(with_group(pieces)))
+    grouped = relabel(with_group(spellings), "group", joined_groups)
+    categories = grouped.groupBy("group").agg(
         F.min_by(column, F.struct(-F.col("row_count"), column)).alias("category"),
         F.count("*").alias("category_spellings"),
     )
-    return lookup_join(grouped, categories, ["component"]).drop("component")
+    return lookup_join(grouped, categories, ["group"]).drop("form", "group")

@@ -72,7 +72,7 @@ def record_shape() -> Column:
 def infer_types(records: DataFrame, headers: DataFrame, data_set: Column) -> DataFrame:
     """For each column of each ``data_set``, the first of ``TEXT_READERS`` that reads all its values.
 
-    ``records`` come from ``scan_csv`` and ``data_set`` is a named expression over ``path``. Every value
+    ``records`` have their fields by position and ``data_set`` is a named expression over ``path``. Every value
     is looked at. Verdicts are folded per file and position before they meet the headers, so files of any
     layout share one scan.
     """

@@ -24,11 +24,11 @@ def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cou
 def dedup_by_content(rows: DataFrame, content: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``content``: the least under ``order``, nulls last, with its ``copies``.
 
-    The values themselves are compared, so no hash can merge two different contents.
+    A hash speeds up the sort, but the values themselves are compared, so different contents never merge.
     """
     others = [name for name in rows.columns if name not in (*content, *order)]
     nulls_last = [part for name in order for part in (F.isnull(name).alias(f"_no_{name}"), name)]
-    kept = rows.groupBy(*content).agg(
+    kept = rows.groupBy(F.xxhash64(*content), *content).agg(
         F.min(F.struct(*nulls_last, *others)).alias("_kept"), F.count("*").alias("copies")
     )
     return kept.select("*", "_kept.*").select(*rows.columns, "copies")

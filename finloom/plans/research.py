@@ -1,36 +1,21 @@
 """Research questions: scope, route, passages, evidence and answers."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from finloom.functions.models import TextModel
 from finloom.operators import evidence, questions, retrieval
+from finloom.operators.cited_answers import cited_answers, figure_statements
 from finloom.operators.documents import chunk_documents
 from finloom.operators.prices import scan_prices
 from finloom.session import materialize
 from finloom.sources.tables import read_table, read_tables, read_text_table
 
 
-class _Retrieval(NamedTuple):
-    asked: DataFrame
-    mentions: DataFrame
-    passages: DataFrame
-    hits: DataFrame
-
-
-def _retrieve(spark: SparkSession, data_dir: str) -> _Retrieval:
+def _mentions_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     asked = read_text_table(spark, data_dir, "questions")
     companies, documents = read_tables(spark, data_dir, "companies", "parsed_docs")
     mentions = materialize(questions.company_mentions(asked, companies))
-    passages = retrieval.current_passages(documents)
-    return _Retrieval(asked, mentions, passages, retrieval.company_hits(asked, mentions, passages))
-
-
-def _gather_evidence(spark: SparkSession, data_dir: str, found: _Retrieval) -> DataFrame:
-    prices, filings, companies = read_tables(spark, data_dir, "ticker_prices", "filings_wide", "companies")
-    figures = evidence.company_figures(scan_prices(prices), filings, companies)
-    return evidence.evidence_packs(questions.route_questions(found.asked), found.mentions, figures, found.hits)
+    return mentions, retrieval.company_hits(asked, mentions, retrieval.current_passages(documents))
 
 
 def scope_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +31,7 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cite the best passages for each question in the named companies' latest documents."""
-    found = _retrieve(spark, data_dir)
-    return retrieval.retrieval_report(found.asked, found.mentions, found.hits)
+    return retrieval.retrieval_report(read_table(spark, data_dir, "questions"), *_mentions_and_hits(spark, data_dir))
 
 
 def search_corpus_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +42,14 @@ def search_corpus_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_evidence_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the figures and citations that each question's route calls for, per company."""
-    return _gather_evidence(spark, data_dir, _retrieve(spark, data_dir)).drop("filing_id", "fiscal_year")
+    prices, filings, companies = read_tables(spark, data_dir, "ticker_prices", "filings_wide", "companies")
+    figures = evidence.company_figures(scan_prices(prices), filings, companies)
+    return evidence.evidence_packs(route_questions(spark, data_dir), figures, *_mentions_and_hits(spark, data_dir))
 
 
 def write_cited_answers(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """Answer every question in prose with its sources, and decline those about no covered company."""
-    found = _retrieve(spark, data_dir)
-    found = found._replace(hits=materialize(found.hits))
-    packs = _gather_evidence(spark, data_dir, found)
-    return evidence.cited_answers(found.asked, packs, found.hits, found.passages, model)
+    prices, filings, companies = read_tables(spark, data_dir, "ticker_prices", "filings_wide", "companies")
+    statements = figure_statements(scan_prices(prices), filings, companies)
+    asked, documents = read_text_table(spark, data_dir, "questions"), read_table(spark, data_dir, "parsed_docs")
+    return cited_answers(asked, companies, statements, documents, model)

@@ -8,6 +8,7 @@ import csv
 import io
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from finloom.functions.columns import quoted
-from finloom.sources.landing import Landing, open_file_system
+from finloom.session import task_slots
+from finloom.sources.landing import Landing, open_file_system, pack_small_files
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
 # A struct beside each record's fields: path, modified_at, field_count, header_count and, where the fields
@@ -23,7 +25,7 @@ from finloom.sources.tables import FILE_STREAM_OPTIONS
 RECORD = "_record"
 MAX_LAYOUTS = 1_000
 
-HEADER = pa.schema({"path": pa.string(), "header": pa.list_(pa.string())})
+HEADER = pa.schema({"path": pa.string(), "header": pa.list_(pa.string()), "size_bytes": pa.int64()})
 UNEVEN = "_uneven_record"
 VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -31,13 +33,13 @@ VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 def _first_records(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_file_system(uri)
 
-    def first_record(path: str) -> list[str]:
-        with io.TextIOWrapper(files.open_input_file(f"{root}/{path}"), "utf-8-sig", "replace", "") as text:
-            return next(filter(None, csv.reader(text)), [])
+    def describe(path: str) -> dict:
+        with files.open_input_file(f"{root}/{path}") as file:
+            text = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="")
+            return {"path": path, "header": next(filter(None, csv.reader(text)), []), "size_bytes": file.size()}
 
     for batch in batches:
-        paths = batch["path"].to_pylist()
-        yield pa.record_batch([paths, [first_record(path) for path in paths]], HEADER)
+        yield pa.RecordBatch.from_pylist([describe(path) for path in batch["path"].to_pylist()], HEADER)
 
 
 def read_headers(landing: Landing, paths: DataFrame) -> DataFrame:
@@ -45,15 +47,6 @@ def read_headers(landing: Landing, paths: DataFrame) -> DataFrame:
     return paths.mapInArrow(partial(_first_records, landing.root.uri), from_arrow_schema(HEADER))
 
 
-def distinct_layouts(headers: DataFrame) -> list[list[str]]:
-    """The different headers among the files, the most common first."""
-    counted = headers.where(F.size("header") > 0).groupBy("header").count().orderBy(F.desc("count"), "header")
-    layouts = [row.header for row in counted.limit(MAX_LAYOUTS + 1).collect()]
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"Over {MAX_LAYOUTS} different headers in one data set; do the files lack headers?")
-    return layouts
-
-
 def column_names(header: Sequence[str]) -> list[str]:
     """A header as usable column names: a blank or repeated name gets its position appended."""
     names: dict[str, str] = {}
@@ -119,61 +112,77 @@ def record_text(records: DataFrame) -> Column:
     return F.coalesce(F.col(RECORD)["text"], F.to_csv(F.struct(*map(quoted, field_names(records))), VERBATIM))
 
 
-def match_headers(records: DataFrame, headers: DataFrame, layouts: list[list[str]]) -> DataFrame:
-    """Rename the fields of ``scan_csv`` records by their own file's header. Further columns are added."""
-    scanned = field_names(records)
-    named_layouts = [column_names(layout) for layout in layouts]
-    if all(names == scanned for names in named_layouts):
-        return records
-
-    columns: dict[str, str] = {}
-    for name in (name for names in [scanned, *named_layouts] for name in names):
-        columns.setdefault(name.lower(), name)
-    places = [{name.lower(): at for at, name in enumerate(names)} for names in named_layouts]
-    by_layout = records.sparkSession.createDataFrame(
-        list(zip(layouts, places)), "header array<string>, place map<string, int>"
-    )
-    slots = [f"_c{at}" for at in range(max(map(len, layouts)))]
-    reparsed = records.select(F.col(RECORD).withField("text", record_text(records)).alias(RECORD)).select(
-        RECORD, f"{RECORD}.path", F.from_csv(f"{RECORD}.text", _text_schema(slots), VERBATIM).alias("fields")
-    )
-    fields = F.array(*(f"fields.{slot}" for slot in slots))
-    return reparsed.join(headers.join(F.broadcast(by_layout), "header"), "path").select(
-        *(F.get(fields, F.col("place")[key]).alias(name) for key, name in columns.items()),
-        F.col(RECORD).withField("header_count", F.size("header")).alias(RECORD),
-    )
-
-
-def read_csv_records(
-    landing: Landing, folder: str, usual_header: Sequence[str] = (), *, multiline: bool = True
-) -> DataFrame:
-    """Every record of the ``.csv`` files under ``folder``, with a column per header name and ``RECORD``.
+class CsvFiles:
+    """The ``.csv`` files under a folder, known by their headers.
 
-    ``usual_header`` only names the columns of the empty table that a folder without files gives.
+    ``layouts`` lists the different headers, the most common first. Pass ``headers`` if they are at hand.
     """
-    headers = read_headers(landing, landing.paths(folder, ".csv"))
-    layouts = distinct_layouts(headers)
-    if not layouts and not usual_header:
-        raise FileNotFoundError(f"No CSV file with a header under {landing.root / folder}")
-    names = column_names(layouts[0] if layouts else usual_header)
-    return match_headers(scan_csv(landing, folder, names, multiline=multiline), headers, layouts)
-
 
-def match_batch_headers(landing: Landing, batch: DataFrame) -> DataFrame:
-    """``match_headers`` for one batch of a ``scan_csv`` stream."""
-    paths = batch.select(f"{RECORD}.path").distinct()
-    headers = read_headers(landing, paths)
-    return match_headers(batch, headers, distinct_layouts(headers))
+    def __init__(self, landing: Landing, folder: str, headers: DataFrame | None = None):
+        self.landing, self.folder = landing, folder
+        self.headers = read_headers(landing, landing.paths(folder, ".csv")) if headers is None else headers
+        found = (
+            self.headers.where(F.size("header") > 0)
+            .groupBy("header")
+            .agg(F.count("*").alias("files"), F.max("size_bytes").alias("largest"))
+            .orderBy(F.desc("files"), "header")
+            .take(MAX_LAYOUTS + 1)
+        )
+        if len(found) > MAX_LAYOUTS:
+            raise ValueError(f"Over {MAX_LAYOUTS} different headers under {folder}; do the files lack headers?")
+        self.layouts = [layout.header for layout in found]
+        self._files = sum(layout.files for layout in found)
+        self._largest = max((layout.largest for layout in found), default=0)
+
+    @classmethod
+    def of_batch(cls, landing: Landing, folder: str, batch: DataFrame) -> "CsvFiles":
+        """Only the files that one batch of a ``scan_csv`` stream came from."""
+        paths = batch.select(f"{RECORD}.path").distinct().repartition(task_slots(landing.spark))
+        return cls(landing, folder, read_headers(landing, paths))
+
+    def by_position(self) -> DataFrame:
+        """Every record's fields in their own order, as many as the widest header has."""
+        return self._scan(max(self.layouts, key=len, default=[""]), multiline=True)
+
+    def by_name(self, usual_header: Sequence[str] = (), *, multiline: bool = True) -> DataFrame:
+        """Every record with a column per header name. Without files, ``usual_header`` names the columns."""
+        return self.match_headers(self._scan(next(iter(self.layouts), usual_header or [""]), multiline))
+
+    def match_headers(self, records: DataFrame) -> DataFrame:
+        """Rename the fields of ``scan_csv`` records by their own file's header. Further columns are added."""
+        scanned, named_layouts = field_names(records), [column_names(layout) for layout in self.layouts]
+        if all(names == scanned for names in named_layouts):
+            return records
+
+        columns: dict[str, str] = {}
+        for name in chain(scanned, *named_layouts):
+            columns.setdefault(name.lower(), name)
+        places = [{name.lower(): at for at, name in enumerate(names)} for names in named_layouts]
+        by_layout = self.landing.spark.createDataFrame(
+            list(zip(self.layouts, places)), "header array<string>, place map<string, int>"
+        )
+        slots = [f"_c{at}" for at in range(max(map(len, self.layouts)))]
+        as_text = records.select(F.col(RECORD).withField("text", record_text(records)).alias(RECORD), f"{RECORD}.path")
+        reparsed = as_text.withColumn("fields", F.from_csv(f"{RECORD}.text", _text_schema(slots), VERBATIM))
+        fields = F.array(*(f"fields.{slot}" for slot in slots))
+        return reparsed.join(self.headers.join(F.broadcast(by_layout), "header").hint("merge"), "path").select(
+            *(F.get(fields, F.col("place")[key]).alias(name) for key, name in columns.items()),
+            F.col(RECORD).withField("header_count", F.size("header")).alias(RECORD),
+        )
+
+    def _scan(self, header: Sequence[str], multiline: bool) -> DataFrame:
+        records = scan_csv(self.landing, self.folder, column_names(header), multiline=multiline)
+        return pack_small_files(records, self._files, self._largest)
 
 
 def read_raw_csv(landing: Landing, folder: str, usual_header: Sequence[str] = ()) -> DataFrame:
     """A data set as an all-text table. Quoted fields may span lines."""
-    return read_csv_records(landing, folder, usual_header).drop(RECORD)
+    return CsvFiles(landing, folder).by_name(usual_header).drop(RECORD)
 
 
 def read_bronze_csv(landing: Landing, folder: str, usual_header: Sequence[str] = ()) -> DataFrame:
     """A data set as an all-text table with one record per line."""
-    return read_csv_records(landing, folder, usual_header, multiline=False).drop(RECORD)
+    return CsvFiles(landing, folder).by_name(usual_header, multiline=False).drop(RECORD)
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """A landing folder: the tree that uploads arrive in."""
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -19,6 +20,8 @@ from finloom.sources.tables import FILE_STREAM_OPTIONS
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 CONTENT = pa.schema({"path": pa.string(), "content": pa.binary()})
+TASK_BYTES = 128 * 2**20
+OPEN_COST_BYTES = 128 * 2**10
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -27,13 +30,24 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return files, root.rstrip("/")
 
 
+def pack_small_files(scan: DataFrame, files: int, largest_bytes: int | None) -> DataFrame:
+    """Give each task as many files as keep it within ``TASK_BYTES`` even if all were the largest.
+
+    Spark gives a task at most 32 files however small, and each task then writes a small file of its own.
+    A scan of large files already has fewer tasks than this and is left alone.
+    """
+    tasks = math.ceil(files * max(largest_bytes or 0, OPEN_COST_BYTES) / TASK_BYTES)
+    return scan.coalesce(max(tasks, task_slots(scan.sparkSession)))
+
+
 def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries with what it holds."""
     files, root = open_file_system(uri)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(ENTRY)
         for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            found = files.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
+            start = files.get_file_info(f"{root}/{folder}".rstrip("/"))
+            found = [start] if start.is_file else files.get_file_info(FileSelector(start.path, recursive=recursive))
             paths = [info.path[len(root) + 1 :] for info in found]
             is_folder = [info.type == FileType.Directory for info in found]
             yield pa.record_batch([paths, [info.size for info in found], is_folder], ENTRY)
@@ -59,6 +73,10 @@ class Landing:
         self.spark = spark
         self.root = Location(spark, root)
 
+    def data_set(self, name: str) -> str:
+        """Where a CSV data set is: the folder ``csv/<name>``, or else the single file ``csv/<name>.csv``."""
+        return f"csv/{name}" if (self.root / f"csv/{name}").exists() else f"csv/{name}.csv"
+
     def pattern(self, *folders: str) -> str:
         """The path by which Spark's readers find the given subfolders."""
         names = [escape_glob(folder) for folder in folders]
@@ -110,10 +128,14 @@ class Landing:
             .options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
             .load(self.pattern(*folders))
         )
-        return files.where(F.col("length") > 0).select(
+        described = files.where(F.col("length") > 0).select(
             self.source_path().alias("path"),
             file_name(self.source_path()).alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
             "content",
         )
+        if stream:
+            return described
+        sizes = described.select("size_bytes").coalesce(task_slots(self.spark))
+        return pack_small_files(described, *sizes.agg(F.count("*"), F.max("size_bytes")).first())

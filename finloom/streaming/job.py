@@ -12,10 +12,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from finloom.session import task_slots
 from finloom.sources.incremental import empty_table
 from finloom.sources.location import Location
 
 BEFORE_FIRST_BATCH = -1
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
@@ -39,6 +41,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"1 hour"``; without one, until it has nothing new."""
+        spark = stream.sparkSession
+        if spark.conf.get(LISTING_TASKS, None) is None:
+            # Left alone, Spark starts one task per new file just to ask for its size.
+            spark.conf.set(LISTING_TASKS, task_slots(spark))
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

@@ -11,22 +11,14 @@ from finloom.jobs.ingestion import DATA_SETS
 from finloom.operators.expectations import first_failed_rule
 from finloom.operators.uploads import apply_types, infer_types, record_shape
 from finloom.operators.versions import dedup_by_key, upsert
-from finloom.session import concurrently, materialize
-from finloom.sources.csv_files import (
-    RECORD,
-    column_names,
-    distinct_layouts,
-    field_names,
-    match_batch_headers,
-    read_headers,
-    record_text,
-    scan_csv,
-)
+from finloom.session import concurrently
+from finloom.sources.csv_files import RECORD, CsvFiles, column_names, field_names, record_text, scan_csv
 from finloom.sources.incremental import AppendTable, MergeTable
 from finloom.sources.landing import Landing
 from finloom.sources.location import Journal, Location
 from finloom.streaming.job import StreamJob, cached
 
+LOANS = "treasury_loans_raw"
 # The types that readers of the loan table rely on, whatever the first uploads happen to hold.
 LOAN_TYPES = {
     "Loan_Id": "bigint",
@@ -38,31 +30,32 @@ LOAN_TYPES = {
 
 
 class TypedCsvStream(StreamJob):
-    """Appends the records of each new file under ``source`` to ``table``, typed and with their ``path``.
+    """Appends the records of each new file of a ``data_set`` to ``table``, typed and with their ``path``.
 
     The types are inferred from the files that are there on the first run, and then kept, so a later
     value that does not fit becomes null and never changes a column. ``hints`` overrule the inference for
     the columns that they name, since one stray value in the first files would leave a column as text.
     """
 
-    def __init__(self, folder: Location, landing: Landing, source: str, hints: Mapping[str, str] | None = None):
+    def __init__(self, folder: Location, landing: Landing, data_set: str, hints: Mapping[str, str] | None = None):
         super().__init__(folder)
-        self.landing, self.source = landing, source
+        self.landing, self.source = landing, f"csv/{data_set}"
         self.table = AppendTable(folder / "table")
         pinned = Journal(folder / "column_types")
         if pinned.latest() is None:
-            pinned.append({name: (hints or {}).get(name, kind) for name, kind in self._infer_types().items()})
+            types = self._infer_types() or dict.fromkeys(DATA_SETS.get(data_set, ()), "string")
+            if not types:
+                raise FileNotFoundError(f"No CSV file to take the columns from under {landing.root / self.source}")
+            pinned.append({name: (hints or {}).get(name, kind) for name, kind in types.items()})
         self.types: dict[str, str] = pinned.latest()
 
     def _infer_types(self) -> dict[str, str]:
-        headers = materialize(read_headers(self.landing, self.landing.paths(self.source, ".csv")))
-        layouts = distinct_layouts(headers)
-        if not layouts:
-            raise FileNotFoundError(f"No CSV file to infer types from under {self.landing.root / self.source}")
-        records = scan_csv(self.landing, self.source, column_names(max(layouts, key=len)))
-        inferred = infer_types(records, headers, F.lit(self.source).alias("data_set"))
-        types = dict(inferred.select("column_name", "inferred_type").collect())
-        return {name: types[spelled] for name, spelled in zip(column_names(layouts[0]), layouts[0])}
+        files = CsvFiles(self.landing, self.source)
+        if not files.layouts:
+            return {}
+        inferred = infer_types(files.by_position(), files.headers, F.lit(self.source).alias("data_set"))
+        types, header = dict(inferred.select("column_name", "inferred_type").collect()), files.layouts[0]
+        return {name: types[spelled] for name, spelled in zip(column_names(header), header)}
 
     def arrivals(self) -> DataFrame:
         """The stream to run this job on."""
@@ -70,7 +63,8 @@ class TypedCsvStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            typed = apply_types(match_batch_headers(self.landing, batch), self.types)
+            records = CsvFiles.of_batch(self.landing, self.source, batch).match_headers(batch)
+            typed = apply_types(records, self.types)
             self.table.append(typed.select(*map(quoted, self.types), f"{RECORD}.path"), batch_id)
 
 
@@ -85,13 +79,13 @@ class CsvMergeStream(StreamJob):
         self,
         folder: Location,
         landing: Landing,
-        source: str = "csv/pnl_raw",
+        data_set: str = "pnl_raw",
         header: Sequence[str] = DATA_SETS["pnl_raw"],
         key: str = "Line_Id",
         buckets: int | None = None,
     ):
         super().__init__(folder)
-        self.landing, self.source, self.header, self.key = landing, source, header, key
+        self.landing, self.source, self.header, self.key = landing, f"csv/{data_set}", header, key
         self.table = MergeTable(folder / "table", [key], buckets)
         self.quarantine = AppendTable(folder / "quarantine")
 
@@ -104,7 +98,7 @@ class CsvMergeStream(StreamJob):
         reason = first_failed_rule({"field_count": record_shape() == "good", "has_key": F.isnotnull(self.key)})
         # One task reads a file from start to end, so these numbers follow the order within each file.
         with cached(batch.withColumn(RECORD, about.withField("position", F.monotonically_increasing_id()))) as numbered:
-            records = match_batch_headers(self.landing, numbered)
+            records = CsvFiles.of_batch(self.landing, self.source, numbered).match_headers(numbered)
             rejected = records.select(
                 f"{RECORD}.path", reason.alias("rejected_by"), record_text(records).alias("raw_text")
             )

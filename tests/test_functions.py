@@ -98,7 +98,7 @@ def test_only_one_well_formed_object_parses(spark):
     objects = dict.fromkeys(["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"b": {"c": [1, {}]}}'], True)
     # Made-up broken model output.
     broken = [None, "", "null", "5", '[{"a": 1}]', '{"a": 1', '{"a": 1} thanks', '{"a": 1},{"a": 2}', '{"a": 1}]']
-    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', r'{"a": "\x"}', '{"a": "x\t"}']
     check(spark, lambda x: parse_object(x, ["a"]).isNotNull(), objects | dict.fromkeys(broken, False))
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from finloom.jobs import ingestion, ledger, refresh
 from finloom.operators.uploads import file_inventory
-from finloom.sources.csv_files import RECORD, read_bronze_csv, read_csv_records, read_raw_csv
+from finloom.sources.csv_files import RECORD, CsvFiles, read_bronze_csv, read_raw_csv
 from tests.support import assert_rows, land, rows, utc
 
 PNL = "Line_Id,Period,Business_Segment,Revenue\n"
@@ -29,7 +29,7 @@ def test_a_large_file_agrees_with_pythons_reader(landing, uploads):
     csv.writer(text).writerows([["id", "a", "b", "c"], *records])
     land(uploads, {"t/big.csv": text.getvalue()})
     expected = [(*(value or None for value in [*record, "", "", ""][:4]), len(record)) for record in records]
-    assert_rows(read_csv_records(landing, "t").select("id", "a", "b", "c", f"{RECORD}.field_count"), expected)
+    assert_rows(CsvFiles(landing, "t").by_name().select("id", "a", "b", "c", f"{RECORD}.field_count"), expected)
 
 
 def test_files_of_another_layout_are_matched_by_name(landing, uploads):
@@ -112,7 +112,7 @@ def test_malformed_records_are_quarantined_with_their_text(landing, uploads, war
 
 
 def test_uploads_reach_gold(landing, uploads, warehouse, caplog):
-    land(uploads, {"csv/pnl_raw/a.csv": PNL + '1,Q1,CP,"$1,000"\n1,Q1,CP,0.5M\n2,Q1,,7\n3,Q1,CP,USD 5\n'})
+    land(uploads, {"csv/pnl_raw.csv": PNL + '1,Q1,CP,"$1,000"\n1,Q1,CP,0.5M\n2,Q1,,7\n3,Q1,CP,USD 5\n'})
     tables = ledger.run_medallion(landing, warehouse)
     assert [table.count() for table in tables.values()] == [4, 3, 2]
     assert_rows(tables["pnl_gold"], [("CP", "Q1", 501_000.0), (None, "Q1", 7.0)])

@@ -63,7 +63,7 @@ def test_salted_join_spreads_a_hot_key(spark, lefts, rights):
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, capsys, limit, strategy):
     facts = frame(spark, "key string, n int", [("hot", n) for n in range(50)] + [("unknown", 0), (None, 1)])
     joined = joins.lookup_join(
-        facts, frame(spark, "key string, name string", [("hot", "H"), (None, "N")]), ["key"], limit
+        facts, frame(spark, "key string, name string", [("hot", "H"), (None, "N")]), ["key"], "left", limit
     )
     assert_rows(joined, [("hot", n, "H") for n in range(50)] + [("unknown", 0, None), (None, 1, None)])
     joined.explain()

@@ -8,8 +8,8 @@ from datetime import date
 import pytest
 
 from finloom.operators import questions, retrieval
+from finloom.operators.cited_answers import DECLINED
 from finloom.operators.documents import chunk_documents
-from finloom.operators.evidence import DECLINED
 from finloom.plans import corpus, research
 from tests.support import add_file, cosine, count_terms, frame, read_records, rows, utc
 
@@ -61,14 +61,21 @@ def test_retrieval_cites_only_the_latest_documents_or_says_why_not(spark, librar
     assert [row[:3] for row in report[1:]] == [(1, 1, "found"), (2, 0, "not_found"), (3, 0, "out_of_scope")]
 
 
-def test_answers_cite_their_sources_and_decline_strangers(spark, library):
-    documents, figures, nothing, stranger = (
-        research.write_cited_answers(spark, library).orderBy("question_id").collect()
+def test_answers_cite_their_sources_and_decline_strangers(spark, tmp_path, library):
+    add_file(tmp_path, "questions", [(4, None, "Rank the Big Two by revenue and debt in 2024")])
+    add_file(
+        tmp_path, "filings_wide", [(8, "AB", 2024, None, 30), (9, "AB", 2023, None, 40), (10, "AB", 2025, None, 99)]
     )
-    assert documents.answer == 'CD: Its latest documents say: "Supply risks remain." [10k 1:0, Risks]'
-    assert "$1,234.50 [prices]. Total revenue was $50 million in fiscal 2024 [filing 7]." in figures.answer
-    assert (figures.sources, figures.citations) == (["filings", "prices"], [])
-    assert (nothing.status, stranger.status, stranger.answer) == ("not_found", "declined", DECLINED)
+    answers = research.write_cited_answers(spark, library).orderBy("question_id").collect()
+    quoted, priced, nothing, stranger, compared = answers
+    assert (quoted.answer, quoted.citations) == ('CD. "Supply risks remain." [10k 1:0, Risks]', ["1:0"])
+    assert (priced.answer, priced.sources) == ("CD. Last close: $1,234.50 on 2024-01-02 [prices].", ["prices"])
+    assert (nothing.status, nothing.answer) == ("not_found", "EF. Its latest documents do not address this.")
+    assert (stranger.status, stranger.answer) == ("declined", DECLINED)
+    first, _, ranking = compared.answer.split("\n\n")
+    assert "Total revenue: 30.00 million USD in fiscal 2024, -25.0% on the year before [filing 8]." in first
+    assert "Long-term debt in 2024: not on record." in first
+    assert ranking == "Total revenue in 2024, highest first: CD, AB."
 
 
 def test_a_model_rewrites_only_answers_that_have_evidence(spark, library):

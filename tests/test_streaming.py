@@ -96,23 +96,29 @@ def test_column_types_are_kept_and_an_old_file_is_not_too_late(landing, uploads,
         job.catch_up(job.arrivals())
         return job.table.read()
 
-    land(uploads, {"loans/a.csv": "id,rate,secured\r\n1,3,TRUE\r\n", "loans/_done": ""}, utc(2025, 6, 1))
+    land(uploads, {"csv/loans/a.csv": "id,rate,secured\r\n1,3,TRUE\r\n", "csv/loans/_done": ""}, utc(2025, 6, 1))
     assert run().dtypes == [("id", "bigint"), ("rate", "double"), ("secured", "boolean"), ("path", "string")]
-    land(uploads, {"loans/b (old).csv": "secured,id,rate\nyes,x,2.5\n"}, utc(2022, 1, 1))
-    assert_rows(run(), [(1, 3.0, True, "loans/a.csv"), (None, 2.5, None, "loans/b (old).csv")])
+    land(uploads, {"csv/loans/b (old).csv": "secured,id,rate\nyes,x,2.5\n"}, utc(2022, 1, 1))
+    assert_rows(run(), [(1, 3.0, True, "csv/loans/a.csv"), (None, 2.5, None, "csv/loans/b (old).csv")])
 
 
 def test_an_old_file_never_overwrites_a_newer_ones_lines(landing, uploads, folder):
     job = CsvMergeStream(folder, landing, "pnl", ["id", "value"], "id")
-    land(uploads, {"pnl/new.csv": "id,value\n1,z\n1,last\n,no key\n1,too,long\n"}, utc(2025, 6, 1))
+    land(uploads, {"csv/pnl/new.csv": "id,value\n1,z\n1,last\n,no key\n1,too,long\n"}, utc(2025, 6, 1))
     job.catch_up(job.arrivals())
-    land(uploads, {"pnl/old.csv": "id,value\n1,stale\n2,only\n"}, utc(2022, 1, 1))
+    land(uploads, {"csv/pnl/old.csv": "id,value\n1,stale\n2,only\n"}, utc(2022, 1, 1))
     job.catch_up(job.arrivals())
     assert_rows(
-        job.table.read().select("id", "value", "path"), [("1", "last", "pnl/new.csv"), ("2", "only", "pnl/old.csv")]
+        job.table.read().select("id", "value", "path"), [
+            ("1", "last", "csv/pnl/new.csv"),
+            ("2", "only", "csv/pnl/old.csv"),
+        ]
     )
     assert_rows(
-        job.quarantine.read(), [("pnl/new.csv", "has_key", ",no key"), ("pnl/new.csv", "field_count", "1,too,long")]
+        job.quarantine.read(), [
+            ("csv/pnl/new.csv", "has_key", ",no key"),
+            ("csv/pnl/new.csv", "field_count", "1,too,long"),
+        ]
     )
 
 
