@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from finloom.jobs import documents, ingestion, refresh
+from finloom.jobs.knowledge_index import KnowledgeIndex
 from finloom.jobs.ledger import run_medallion
 from finloom.plans import corpus, fundamentals, ledger, market, quality, quarterly, research, streams, vectors
 from finloom.session import build_session
@@ -36,7 +37,7 @@ LANDING_JOBS = {
     "pages": documents.parse_collections,
     "layout": documents.parse_layouts,
     "filings": documents.extract_filings,
-    "index": documents.build_knowledge_index,
+    "index": lambda landing, warehouse: KnowledgeIndex(warehouse).build(landing),
 }
 # Streams that follow a source table, as (job, table).
 TABLE_STREAMS = {

@@ -3,16 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from finloom.functions.numbers import without_commas
+
+def formatted(value: Column, pattern: str) -> Column:
+    """``value`` under a Java ``DecimalFormat`` pattern, such as ``#,##0.00``."""
+    return F.call_function("format_number", value, F.lit(pattern))
 
 
 def fixed_point(value: Column, places: int, *, grouped: bool = False, plus: str = "") -> Column:
-    """``value`` with ``places`` decimals. A negative keeps its minus even if it rounds to zero."""
-    size = F.abs(value)
-    # Java's formatter misjudges this one value when it lies just above the tie, as 0.0005 does.
+    """A double with ``places`` decimals. A negative keeps its minus even if it rounds to zero."""
+    digits = ("#,##0." if grouped else "0.") + "0" * places
+    # Java rounds half a unit, such as 0.0005, down even where its double lies just above the tie.
     half_unit = float(f"5e-{places + 1}")
-    digits = F.when(size == half_unit, f"{half_unit:.{places}f}").otherwise(F.format_number(size, places))
-    return F.concat(F.when(value < 0, "-").otherwise(plus), digits if grouped else without_commas(digits))
+    if round(half_unit, places):
+        value = F.when(F.abs(value) == half_unit, value * 2).otherwise(value)
+    # Adding zero turns -0.0, which is not negative, into 0.0.
+    return formatted(value + 0.0, f"{plus}{digits};-{digits}")
 
 
 def dollars(text: Column) -> Column:
@@ -21,13 +26,18 @@ def dollars(text: Column) -> Column:
 
 
 def plain_decimal(value: Column) -> Column:
-    """A decimal in full, without the zeros that only pad its scale."""
-    return F.regexp_replace(value.cast("string"), r"\.0*\z|(\.[0-9]*[1-9])0*\z", "$1")
+    """A number with up to five decimals, without zeros that only pad them."""
+    return formatted(value, "0.#####")
+
+
+def signed(value: Column) -> Column:
+    """A change with one decimal and its sign."""
+    return formatted(value, "+0.0;-0.0")
 
 
 def percent(value: Column) -> Column:
     """A number of percent with one decimal and its sign."""
-    return F.concat(fixed_point(value, 1, plus="+"), F.lit("%"))
+    return formatted(value, "+0.0'%';-0.0'%'")
 
 
 def fill(template: str, *values: Column) -> Column:
@@ -35,5 +45,5 @@ def fill(template: str, *values: Column) -> Column:
     first, *rest = template.split("{}")
     pieces = [F.lit(first)]
     for value, text in zip(values, rest, strict=True):
-        pieces += [value.cast("string"), F.lit(text)]
+        pieces += [value, F.lit(text)]
     return F.concat(*pieces)

@@ -5,12 +5,13 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from finloom.functions.numbers import GROUPED_DECIMAL, finite, is_number
-from finloom.functions.text import matches
+from finloom.functions.numbers import GROUPED_DECIMAL, parse_double
+from finloom.functions.text import matches, without
 
 # The currencies that ledgers use, and the currency that each symbol stands for.
 CURRENCY_CODES = ("USD", "JPY", "SGD", "EUR")
 CURRENCY_SYMBOLS = {"$": "USD", "¥": "JPY", "€": "EUR"}
+ANY_CODE = "(?i)" + "|".join(CURRENCY_CODES)
 
 # Millions of dollars per unit of a vendor's figure, and the units that are not money.
 MILLIONS_PER_UNIT = {
@@ -32,14 +33,12 @@ def _look_up(key: Column, table: dict) -> Column:
 
 def dollar_amount(text: Column) -> Column:
     """Read ``$1,347.50`` or ``3.5M`` as a double. Other currencies and a lower-case m give null."""
-    number = F.translate(text, "$,M", "")
-    scale = F.when(text.contains("M"), 1e6).otherwise(1.0)
-    return F.when(is_number(number), finite(number.try_cast("double") * scale))
+    return parse_double(without(text, "$,M")) * F.when(text.contains("M"), 1e6).otherwise(1.0)
 
 
 def money_currency(text: Column) -> Column:
     """The leftmost currency code in ``text``, or failing that the currency of its leftmost symbol."""
-    code = F.regexp_substr(text, F.lit("(?i)" + "|".join(CURRENCY_CODES)))
+    code = F.regexp_substr(text, F.lit(ANY_CODE))
     symbol = F.regexp_extract(text, f"[{''.join(CURRENCY_SYMBOLS)}]", 0)
     return F.coalesce(F.upper(code), _look_up(symbol, CURRENCY_SYMBOLS))
 
@@ -49,16 +48,15 @@ def money_amount(text: Column) -> Column:
 
     The M suffix becomes an exponent, so the digits are scaled exactly and rounded once.
     """
-    markers = f"(?i){'|'.join(CURRENCY_CODES)}|[{''.join(CURRENCY_SYMBOLS)}, ]"
-    bare = F.regexp_replace(text, markers, "")
-    amount = F.regexp_replace(bare, "[Mm]", "E6").try_cast("decimal(20,2)")
+    bare = without(F.regexp_replace(text, ANY_CODE, ""), "".join(CURRENCY_SYMBOLS) + ", ")
+    amount = F.replace(F.upper(bare), F.lit("M"), F.lit("E6")).try_cast("decimal(20,2)")
     return F.when(matches(bare, r"-?[0-9]+(?:\.[0-9]+)?[Mm]?"), amount)
 
 
 def stated_millions(text: Column) -> Column:
     """Read ``$1,525 thousand`` or ``-2.1 billion`` as millions to two places. No scale word means million."""
     exponent = F.coalesce(_look_up(F.lower(F.substring_index(text, " ", -1)), SCALE_EXPONENTS), F.lit(0))
-    number = F.translate(F.substring_index(text, " ", 1), "$,", "")
+    number = without(F.substring_index(text, " ", 1), "$,")
     amount = F.concat(number, F.lit("E"), exponent.cast("string")).try_cast("decimal(18,2)")
     return F.when(matches(text, STATED_MONEY), amount)
 

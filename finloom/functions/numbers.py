@@ -1,9 +1,11 @@
 """Lenient number parsing and arithmetic that gives null instead of failing."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from finloom.functions.text import matches
+from finloom.functions.text import matches, without
 
 # Spark's own cast also accepts NaN, inf, 12D and hexadecimal floats, so text is checked first.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -14,22 +16,18 @@ BIGINT_DIGITS = 19
 
 def finite(value: Column) -> Column:
     """``value``, with NaN and the infinities read as null."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
-def without_commas(text: Column) -> Column:
-    """``text`` without thousands separators."""
-    return F.replace(text, F.lit(","))
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def is_number(text: Column) -> Column:
+def _is_number(text: Column) -> Column:
     """Whether ``text`` is a decimal number, with optional sign, exponent and outer white space."""
     return matches(text, rf"\s*{DECIMAL_NUMBER}\s*")
 
 
 def parse_double(text: Column) -> Column:
     """The finite number that ``text`` spells, else null."""
-    return F.when(is_number(text), finite(text.try_cast("double")))
+    # The remainder keeps a finite number and makes an infinite one NaN; ``finite`` would parse twice.
+    return F.when(_is_number(text), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_whole(text: Column) -> Column:
@@ -37,7 +35,7 @@ def parse_whole(text: Column) -> Column:
 
     Wholeness is judged on the digits, since a double cannot tell large neighbours apart.
     """
-    digits = F.replace(F.regexp_extract(text, r"[0-9.]+", 0), F.lit("."))
+    digits = without(F.regexp_extract(text, r"[0-9.]+", 0), ".")
     significant = F.rtrim(digits, F.lit("0"))
     decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
     exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1)
@@ -46,7 +44,7 @@ def parse_whole(text: Column) -> Column:
     value = F.when(significant == "", 0).when(
         last_place.between(0, BIGINT_DIGITS), text.try_cast("decimal(38,0)").try_cast("bigint")
     )
-    return F.when(is_number(text), value)
+    return F.when(_is_number(text), value)
 
 
 def whole_number(value: Column) -> Column:

@@ -26,6 +26,13 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
 
 
+def without(text: Column, characters: str) -> Column:
+    """``text`` without the given characters. For a few of them, this is faster than a pattern."""
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
 def or_empty(text: Column) -> Column:
     """``text``, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))
@@ -89,7 +96,7 @@ def sections(text: Column) -> Column:
 def figures(line: Column) -> Column:
     """The numbers that a line states outside its citations, as text without commas."""
     stated = find_all(F.regexp_replace(line, CITATION, " "), r"[0-9]++(?:[.,][0-9]++)*+")
-    return F.transform(stated, lambda figure: F.replace(figure, F.lit(",")))
+    return F.transform(stated, lambda figure: without(figure, ","))
 
 
 def spelling_form(text: Column) -> Column:

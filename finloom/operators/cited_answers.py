@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import present, text_array
-from finloom.functions.formatting import fill, fixed_point, percent
+from finloom.functions.formatting import fill, percent
 from finloom.functions.models import TextModel, generate
 from finloom.functions.numbers import growth
 from finloom.functions.text import has_any, matches, or_empty, sentences, term_set
 from finloom.operators.filings import AMENDMENT_ORDER, company_filings
 from finloom.operators.joins import lookup_join
-from finloom.operators.questions import named_companies, route_questions
-from finloom.operators.retrieval import PASSAGE, company_hits, current_passages
+from finloom.operators.questions import DOCUMENT_TERMS, named_companies
+from finloom.operators.retrieval import PASSAGE, company_hits, count_passages, count_questions, current_passages
 from finloom.operators.versions import dedup_by_key
 from finloom.session import materialize, materialize_all
 
@@ -27,17 +27,15 @@ PRICE_TOPICS = {
     "volume": ("Trading volume", ("traded", "volume")),
 }
 FILING_TOPICS = {
-    "total_revenue": ("Total revenue", ("revenue", "revenues", "sales")),
-    "net_income": ("Net income", ("income", "profit")),
+    "total_revenue": ("Total revenue", ("metrics", "revenue", "revenues", "sales")),
+    "net_income": ("Net income", ("income", "metrics", "profit")),
     "total_assets": ("Total assets", ("assets",)),
-    "long_term_debt": ("Long-term debt", ("debt",)),
+    "long_term_debt": ("Long-term debt", ("debt", "metrics")),
     "cash_and_cash_equivalents": ("Cash", ("cash",)),
     "r_and_d_expense": ("Research and development", ("research",)),
     "total_employees": ("Employees", ("employ", "employees", "headcount")),
 }
 TOPICS = PRICE_TOPICS | FILING_TOPICS
-# What is told when a question wants figures but names none.
-OVERVIEW = ("last_close", "total_revenue", "long_term_debt")
 # The year of a question that names none: all days for prices, and the latest filing for filed figures.
 ANY_YEAR = -1
 QUOTATIONS_PER_COMPANY = 3
@@ -81,7 +79,7 @@ def _price_statements(prices: DataFrame) -> DataFrame:
     )
 
     def priced(topic: str, value: str, when: Column) -> Column:
-        wording = fill("${} {} [prices].", fixed_point(F.col(value), 2, grouped=True), when)
+        wording = fill("${} {} [prices].", F.format_number(value, 2), when)
         return _statement(topic, F.col(value), wording, "prices")
 
     traded = fill("{} shares {} [prices].", F.format_number("volume", 0), F.col("span"))
@@ -121,39 +119,49 @@ def figure_statements(prices: DataFrame, filings: DataFrame, companies: DataFram
     return _price_statements(prices).unionByName(_filing_statements(filings, companies)).dropna(subset="text")
 
 
+def _topics(asked: Column) -> Column:
+    """The topics that some terms ask for. "Highest price" asks for the highest close, not the last one too."""
+    cued = {topic: has_any(asked, cues) for topic, (_, cues) in TOPICS.items()}
+    cued["last_close"] &= ~cued["highest_close"] & ~cued["average_close"]
+    return present(*(F.when(is_cued, topic) for topic, is_cued in cued.items()))
+
+
+def _figures_asked(asked: Column) -> Column:
+    named = F.filter(asked, lambda term: matches(term, "(?:19|20)[0-9]{2}")).cast("array<int>")
+    years = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(ANY_YEAR)))
+
+    def in_each_year(topic: Column) -> Column:
+        return F.transform(years, lambda year: F.struct(year, topic).cast("struct<year int, topic string>"))
+
+    return F.flatten(F.transform(_topics(asked), in_each_year))
+
+
 def _requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per question and named company: the ``topics`` and ``years`` asked for, and the ``subject`` to look up."""
+    """Per question and named company: the ``figures`` asked for, and the ``subject`` to look up, if any.
+
+    Each part up to a question mark is read by itself, so a year belongs only to the part that names it.
+    """
     named = named_companies(questions, companies).groupBy("question_id").agg(
         F.collect_set("ticker").alias("tickers"), F.flatten(F.collect_set(F.split("phrase", " "))).alias("name_terms")
     )
-    asked, cued = F.col("terms"), F.col("cued")
-    read = (
-        questions.join(route_questions(questions), "question_id")
-        .join(named, "question_id", "left")
-        .withColumn("terms", F.array_except(term_set(F.col("question")), "name_terms"))
-        .withColumn("cued", present(*(F.when(has_any(asked, cues), topic) for topic, (_, cues) in TOPICS.items())))
-    )
-    only_figures = (F.size(cued) > 0) & ~F.col("wants_documents")
-    return read.select(
-        "question_id",
-        F.explode_outer("tickers").alias("ticker"),
-        F.when((F.size(cued) == 0) & F.col("wants_figures"), text_array(OVERVIEW)).otherwise(cued).alias("topics"),
-        F.filter(asked, lambda term: matches(term, "(?:19|20)[0-9]{2}")).cast("array<int>").alias("years"),
-        F.when(~only_figures, F.array_except(asked, text_array(FRAMING_TERMS))).alias("subject"),
-    )
-
-
-def _told_figures(requests: DataFrame, statements: DataFrame) -> DataFrame:
-    wanted = (
-        requests.dropna(subset="ticker")
-        .select("question_id", "ticker", "topics", F.explode_outer("years").alias("year"))
+    parts = F.transform(F.split("question", r"\?"), lambda part: F.array_except(term_set(part), "name_terms"))
+    figure_terms = tuple(term for _, cues in TOPICS.values() for term in cues)
+    for_documents = F.filter("parts", lambda asked: has_any(asked, DOCUMENT_TERMS) | ~has_any(asked, figure_terms))
+    subject = F.array_except(F.flatten(for_documents), text_array(FRAMING_TERMS))
+    return (
+        questions.join(named, "question_id", "left")
+        .withColumn("parts", parts)
         .select(
             "question_id",
-            "ticker",
-            F.coalesce("year", F.lit(ANY_YEAR)).alias("year"),
-            F.explode("topics").alias("topic"),
+            F.explode_outer("tickers").alias("ticker"),
+            F.array_distinct(F.flatten(F.transform("parts", _figures_asked))).alias("figures"),
+            F.when(F.size(subject) > 0, subject).alias("subject"),
         )
     )
+
+
+def _told_figures(requests: DataFrame, statements: DataFrame) -> DataFrame:
+    wanted = requests.select("question_id", "ticker", F.inline("figures"))
     label = F.map_from_arrays(text_array(TOPICS), text_array(name for name, _ in TOPICS.values()))[F.col("topic")]
     label = F.concat_ws(" in ", label, F.nullif(F.col("year"), F.lit(ANY_YEAR)))
     told = lookup_join(wanted, statements, ["ticker", "year", "topic"])
@@ -172,14 +180,11 @@ def _quotations(requests: DataFrame, passages: DataFrame) -> DataFrame:
     """From each of a company's best passages, the complete sentence that shares most with the subject."""
     searching = requests.dropna(subset=["ticker", "subject"])
     subjects = searching.select("question_id", "subject").distinct()
-    hits = company_hits(
-        subjects.withColumn("question", F.array_join("subject", " ")),
-        searching.select("question_id", "ticker"),
-        passages,
-        limit=QUOTATIONS_PER_COMPANY,
-        min_score=0.0,
-        per_company=True,
+    asked, held = materialize_all(
+        count_questions(subjects.withColumn("question", F.array_join("subject", " "))), count_passages(passages)
     )
+    mentions = searching.select("question_id", "ticker")
+    hits = company_hits(asked, mentions, held, QUOTATIONS_PER_COMPANY, min_score=0.0, per_company=True)
     sentence = F.col("sentence")
     candidates = (
         passages.select(*PASSAGE, F.posexplode(sentences(F.col("chunk_text"))).alias("at", "sentence"))

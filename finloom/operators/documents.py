@@ -144,8 +144,8 @@ def layout_blocks(parsed: DataFrame) -> DataFrame:
 
 
 def union_corpus(collections: Mapping[str, DataFrame]) -> DataFrame:
-    """Several document tables as one, each row tagged with its collection's name as ``doc_type``."""
-    tagged = [table.withColumn("doc_type", F.lit(name)) for name, table in collections.items()]
+    """Several document tables as one, each row tagged with the name of its ``collection``."""
+    tagged = [table.withColumn("collection", F.lit(name)) for name, table in collections.items()]
     return reduce(lambda corpus, table: corpus.unionByName(table, allowMissingColumns=True), tagged)
 
 

@@ -17,12 +17,16 @@ from finloom.operators.facts import (
     pick,
     reported,
     reported_columns,
-    shifted,
+    with_other_quarters,
 )
 from finloom.operators.joins import lookup_join
 
 SCORED_METRICS = ("revenue", "eps_diluted", "gross_margin", "operating_margin", "free_cash_flow")
 GUIDED_METRICS = ("revenue", "eps_diluted")
+SCORECARD_LINE = (
+    f"struct<line_item string, reported {MIDPOINT_TYPE}, consensus {MIDPOINT_TYPE}, "
+    f"last_year {MIDPOINT_TYPE}, last_quarter {MIDPOINT_TYPE}>"
+)
 SEGMENT = ["ticker", "segment"]
 DAYS_PER_QUARTER = 91
 MILLION = 1_000_000
@@ -46,16 +50,18 @@ SIGNALS = {
 }
 
 
-def _changes(value: str, series: list[str]) -> list[Column]:
+def _changes(value: str) -> list[Column]:
     return [
-        growth(F.col(value), shifted(value, -1, series)).alias("qoq"),
-        growth(F.col(value), shifted(value, -4, series)).alias("yoy"),
+        growth(F.col(value), F.col(f"last_quarter.{value}")).alias("qoq"),
+        growth(F.col(value), F.col(f"last_year.{value}")).alias("yoy"),
     ]
 
 
 def period_growth(current: DataFrame) -> DataFrame:
     """Every reported figure against the quarter before and the same quarter a year before."""
-    return reported(current).select(*QUARTER, "segment", "metric", "amount", *_changes("amount", [*SEGMENT, "metric"]))
+    amounts = reported(current).select(*QUARTER, "segment", "metric", "amount")
+    compared = with_other_quarters(amounts, [*SEGMENT, "metric"], last_quarter=-1, last_year=-4)
+    return compared.select(*amounts.columns, *_changes("amount"))
 
 
 def earnings_scorecard(current: DataFrame) -> DataFrame:
@@ -71,21 +77,20 @@ def earnings_scorecard(current: DataFrame) -> DataFrame:
         *(pick("guidance", metric, midpoint()).alias(f"guidance_{metric}") for metric in GUIDED_METRICS),
     )
 
-    def line(name: str, kind: str, metric: str, ahead: int) -> Column:
-        return F.struct(
-            F.lit(name).alias("line_item"),
-            shifted(f"{kind}_{metric}", ahead).cast(MIDPOINT_TYPE).alias("reported"),
-            shifted(f"consensus_{metric}", ahead).cast(MIDPOINT_TYPE).alias("consensus"),
-            shifted(f"reported_{metric}", ahead - 4).alias("last_year"),
-            shifted(f"reported_{metric}", ahead - 1).alias("last_quarter"),
-        )
+    def line(item: str, figure: str, consensus: str, last_year: str, last_quarter: str) -> Column:
+        return F.struct(F.lit(item), figure, consensus, last_year, last_quarter).cast(SCORECARD_LINE)
 
-    results = [line(metric, "reported", metric, 0) for metric in SCORED_METRICS]
-    outlook = [line(f"guidance_{metric}", "guidance", metric, 1) for metric in GUIDED_METRICS]
-    cards = quarters.withColumn("lines", F.array(*results, *outlook)).where("has_report")
+    results = [
+        line(m, f"reported_{m}", f"consensus_{m}", f"back4.reported_{m}", f"back1.reported_{m}") for m in SCORED_METRICS
+    ]
+    outlook = [
+        line(f"guidance_{m}", f"next.guidance_{m}", f"next.consensus_{m}", f"back3.reported_{m}", f"reported_{m}")
+        for m in GUIDED_METRICS
+    ]
+    compared = with_other_quarters(quarters, ["ticker"], next=1, back1=-1, back3=-3, back4=-4).where("has_report")
     actual, expected = F.col("reported"), F.col("consensus")
     verdict = F.when(actual > expected, "Beat").when(actual < expected, "Miss").when(actual == expected, "Inline")
-    return cards.select(*QUARTER, F.inline("lines")).select(
+    return compared.select(*QUARTER, F.inline(F.array(*results, *outlook))).select(
         *QUARTER,
         "line_item",
         "reported",
@@ -107,12 +112,11 @@ def segment_mix(current: DataFrame) -> DataFrame:
     shares = lookup_join(revenue, totals, QUARTER).select(
         *revenue.columns, ratio(F.col("revenue"), F.col("total")).alias("revenue_share")
     )
-    share = F.col("revenue_share")
-    return shares.select(
-        "*",
-        *_changes("revenue", SEGMENT),
-        (100 * (share - shifted(share, -1, SEGMENT))).alias("shift_qoq"),
-        (100 * (share - shifted(share, -4, SEGMENT))).alias("shift_yoy"),
+    return with_other_quarters(shares, SEGMENT, last_quarter=-1, last_year=-4).select(
+        *shares.columns,
+        *_changes("revenue"),
+        F.expr("100 * (revenue_share - last_quarter.revenue_share)").alias("shift_qoq"),
+        F.expr("100 * (revenue_share - last_year.revenue_share)").alias("shift_yoy"),
     )
 
 
@@ -122,18 +126,15 @@ def price_volume_fx(current: DataFrame) -> DataFrame:
     The factors are moved to their new values one after another, so the effects add up to the change.
     """
     factors = ["units_sold", "unit_price", "fx_rate"]
-    earlier = [f"{factor}_before" for factor in factors]
     facts = current.where(F.col("segment").isNotNull() & F.col("metric").isin(factors))
-    pairs = (
-        reported_columns(facts, [*QUARTER, "segment"], factors)
-        .withColumns({name: shifted(factor, -1, SEGMENT) for name, factor in zip(earlier, factors)})
-        .dropna()
-    )
+    complete = reported_columns(facts, [*QUARTER, "segment"], factors).dropna()
+    pairs = with_other_quarters(complete, SEGMENT, before=-1).where(F.isnotnull("before"))
 
     def millions(*parts: Column) -> Column:
         return reduce(operator.mul, (part.cast("double") for part in parts)) / MILLION
 
-    (units, price, rate), (old_units, old_price, old_rate) = map(F.col, factors), map(F.col, earlier)
+    units, price, rate = map(F.col, factors)
+    old_units, old_price, old_rate = (F.col(f"before.{factor}") for factor in factors)
     return pairs.select(
         *QUARTER,
         "segment",
@@ -162,8 +163,9 @@ def _watched_measures(current: DataFrame) -> DataFrame:
     metrics = ["revenue", "operating_income", "net_income", "free_cash_flow", "receivables", "inventory", "cogs"]
     quarters = reported_columns(company_level(current), QUARTER, [*metrics, "backlog", "gross_margin"])
     revenue, operating_income, net_income, cash_flow, receivables, inventory, cogs = map(F.col, metrics)
-    income_change, revenue_change = (value - shifted(value, -1) for value in (operating_income, revenue))
-    return quarters.select(
+    income_change = operating_income - F.col("before.operating_income")
+    revenue_change = revenue - F.col("before.revenue")
+    return with_other_quarters(quarters, ["ticker"], before=-1).select(
         *QUARTER,
         "backlog",
         "gross_margin",
@@ -189,11 +191,12 @@ def signal_flags(current: DataFrame, last_guidance: DataFrame) -> DataFrame:
         )
 
     def raised(name: str, color: str, measure: str, moved: Callable[[Column, Column], Column]) -> Column:
-        now, before = F.col(measure), shifted(measure, -1)
+        now, before = F.col(measure), F.col(f"before.{measure}")
         return F.when(moved(now, before), flag(name, color, now, before))
 
     flags = present(*(raised(name, *signal) for name, signal in SIGNALS.items()))
-    from_results = _watched_measures(current).withColumn("flags", flags).select(*QUARTER, F.inline("flags"))
+    measures = with_other_quarters(_watched_measures(current), ["ticker"], before=-1)
+    from_results = measures.select(*QUARTER, F.inline(flags))
     now, before = F.col("midpoint"), F.col("prior_midpoint")
     cuts = last_guidance.where((F.col("metric") == "revenue") & (now < before))
     return from_results.union(cuts.select(*QUARTER, F.inline(F.array(flag("guidance_cut", "red", now, before)))))

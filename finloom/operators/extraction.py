@@ -11,8 +11,8 @@ from finloom.functions.columns import bind, computed_once
 from finloom.functions.json_objects import parse_object, typed_member
 from finloom.functions.models import TextModel, generate
 from finloom.functions.money import STATED_MONEY, stated_millions
-from finloom.functions.numbers import GROUPED_DIGITS, without_commas
-from finloom.functions.text import find_all, matches, strip
+from finloom.functions.numbers import GROUPED_DIGITS
+from finloom.functions.text import find_all, matches, strip, without
 from finloom.operators.documents import chunk_documents
 from finloom.operators.joins import lookup_join
 
@@ -35,7 +35,7 @@ KINDS = {
     "year": Kind("int", lambda text: F.when(matches(text, "[0-9]{4}"), text.try_cast("int")), r"[0-9]{4}\b"),
     "integer": Kind(
         "bigint",
-        lambda text: F.when(matches(text, GROUPED_DIGITS), without_commas(text).try_cast("bigint")),
+        lambda text: F.when(matches(text, GROUPED_DIGITS), without(text, ",").try_cast("bigint")),
         PROSE_NUMBER + "(?!%)",
     ),
     "money": Kind(

@@ -60,10 +60,11 @@ def reported_columns(current: DataFrame, keys: Sequence[str], metrics: Sequence[
     return reported(current).groupBy(*keys).agg(*(pick("reported", metric).alias(metric) for metric in metrics))
 
 
-def shifted(value: Column | str, quarters: int, series: Sequence[str] = ("ticker",)) -> Column:
-    """``value`` exactly ``quarters`` later in the series, or earlier if negative; null across a gap.
+def with_other_quarters(rows: DataFrame, series: Sequence[str], **offsets: int) -> DataFrame:
+    """Add, under each given name, the series' figures exactly that many quarters later; null across a gap.
 
     A series has one row per quarter, so the calendar bounds its window.
     """
+    figures = F.first(F.struct(*(name for name in rows.columns if name not in (*QUARTER, *series))))
     in_time = Window.partitionBy(*series).orderBy(F.expr("fiscal_year * 4L + fiscal_quarter"))
-    return F.first(value).over(in_time.rangeBetween(quarters, quarters))
+    return rows.withColumns({name: figures.over(in_time.rangeBetween(at, at)) for name, at in offsets.items()})

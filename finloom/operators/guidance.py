@@ -12,7 +12,7 @@ from finloom.operators.facts import (
     midpoint,
     pick,
     restate_facts,
-    shifted,
+    with_other_quarters,
 )
 from finloom.operators.joins import lookup_join
 from finloom.operators.ordering import top_per_key, with_previous
@@ -43,25 +43,22 @@ def last_revisions(issues: DataFrame) -> DataFrame:
 
 def guidance_math(revisions: DataFrame, current: DataFrame) -> DataFrame:
     """What each midpoint implies: growth, margin effect, and its gaps to prior guidance and consensus."""
-    series = ["ticker", "metric"]
     quarters = company_level(current).groupBy(*GUIDED).agg(
         pick("reported").alias("reported"),
         pick("consensus").alias("consensus"),
         pick("guidance", value=F.lit(True)).alias("is_guided"),
     )
-    benchmarks = quarters.withColumns(
-        {"last_quarter": shifted("reported", -1, series), "last_year": shifted("reported", -4, series)}
-    ).where("is_guided")
+    benchmarks = with_other_quarters(quarters, ["ticker", "metric"], last_quarter=-1, last_year=-4).where("is_guided")
     middle = F.col("midpoint")
-    margin_effect = F.when(F.col("metric") == "operating_margin", middle - F.col("last_year"))
+    margin_effect = F.when(F.col("metric") == "operating_margin", middle - F.col("last_year.reported"))
     return lookup_join(revisions, benchmarks, GUIDED).select(
         "fact_id",
         *GUIDED,
         "midpoint",
         (middle - F.col("prior_midpoint")).cast(MIDPOINT_TYPE).alias("change_vs_prior"),
         (middle - F.col("consensus")).cast(MIDPOINT_TYPE).alias("gap_to_consensus"),
-        growth(middle, F.col("last_quarter")).alias("implied_qoq"),
-        growth(middle, F.col("last_year")).alias("implied_yoy"),
+        growth(middle, F.col("last_quarter.reported")).alias("implied_qoq"),
+        growth(middle, F.col("last_year.reported")).alias("implied_yoy"),
         margin_effect.cast(MIDPOINT_TYPE).alias("margin_effect"),
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from finloom.functions.columns import bind
 from finloom.functions.text import figures, find_all, or_empty, term_set, terms
+from finloom.functions.vectors import dot
 from finloom.operators.answers import score_answers, share_within, tally_votes
 from finloom.operators.questions import ROUTES
 
@@ -132,10 +133,7 @@ def predict_answer_quality(examples: DataFrame, model: LogisticRegressionModel |
     if model is None:
         return examples.withColumn("p_good", F.lit(None).cast("double"))
     # Written out, because a freshly fitted two-class model holds its session, which tasks cannot be sent.
-    products = F.zip_with(
-        vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight
-    )
-    margin = F.aggregate(products, F.lit(model.intercept), lambda total, product: total + product)
+    margin = dot(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray())) + model.intercept
     return examples.withColumn("p_good", F.round(1 / (1 + F.exp(-margin)), PROBABILITY_PLACES))
 
 

@@ -131,6 +131,8 @@ def _judge_by_rules(memos: DataFrame, documents: DataFrame) -> DataFrame:
         F.col("passed").alias("follows_guidelines"),
         rests.alias("rests_on_transcript"),
         present(*(F.when(~F.col(name), name) for name in GUIDELINES)).alias("missed_guidelines"),
+        "citations",
+        "supported_citations",
         F.coalesce("unspoken_figures", F.array()).alias("unspoken_figures"),
         reasoning.alias("reasoning"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import text_array
-from finloom.functions.formatting import fill, fixed_point, percent, plain_decimal
+from finloom.functions.formatting import fill, formatted, percent, plain_decimal, signed
 from finloom.functions.text import has_any, sentences, terms, word_count, words
 from finloom.operators.earnings import GUIDED_METRICS, SCORED_METRICS, earnings_scorecard, segment_mix, signal_flags
 from finloom.operators.facts import QUARTER, current_facts
@@ -118,9 +118,9 @@ def _segment_part(mix: DataFrame) -> DataFrame:
         plain_decimal(F.col("revenue")),
         percent(100 * F.col("yoy")),
         percent(100 * F.col("qoq")),
-        fill("{}%", fixed_point(100 * F.col("revenue_share"), 1)),
-        fixed_point(F.col("shift_yoy"), 1, plus="+"),
-        fixed_point(F.col("shift_qoq"), 1, plus="+"),
+        formatted(F.col("revenue_share"), "0.0%"),
+        signed(F.col("shift_yoy")),
+        signed(F.col("shift_qoq")),
     )
     largest = top_per_key(mix, QUARTER, [F.desc("revenue"), "segment"], LISTED_SEGMENTS + 1, "place")
     line = F.when(F.col("place") <= LISTED_SEGMENTS, bullet).otherwise("- Smaller segments are not listed")
@@ -160,8 +160,8 @@ def _flag_part(flags: DataFrame) -> DataFrame:
         "- {}: {}, from {} to {}",
         F.initcap(color),
         F.col("flag"),
-        plain_decimal(fixed_point(F.col("value_before"), 4)),
-        plain_decimal(fixed_point(F.col("value_now"), 4)),
+        plain_decimal(F.col("value_before")),
+        plain_decimal(F.col("value_now")),
     )
     return flags.groupBy(*QUARTER).agg(
         F.count_if(color == "green").alias("green_flags"),

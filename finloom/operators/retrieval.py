@@ -10,6 +10,7 @@ from finloom.functions.text import term_hashes
 from finloom.operators.documents import chunk_documents, latest_documents
 from finloom.operators.joins import TILE, join_tiles, salted_join, tile_hot_keys
 from finloom.operators.ordering import top_per_key
+from finloom.operators.questions import company_mentions
 from finloom.session import materialize, materialize_all, shuffle_width
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,14 @@ def _counted(rows: DataFrame, text: str, side: str) -> DataFrame:
     )
 
 
-def _count_both(questions: DataFrame, chunks: DataFrame) -> list[DataFrame]:
-    asked = _counted(questions.select("question_id", "question"), "question", "asked")
-    held = _counted(chunks.drop("word_offset", "word_count"), "chunk_text", "held")
-    return materialize_all(asked, held)
+def count_questions(questions: DataFrame) -> DataFrame:
+    """Each question's id with its term counts."""
+    return _counted(questions.select("question_id", "question"), "question", "asked")
+
+
+def count_passages(chunks: DataFrame) -> DataFrame:
+    """Each chunk with its term counts in place of its text."""
+    return _counted(chunks.drop("word_offset", "word_count"), "chunk_text", "held")
 
 
 def _postings(counted: DataFrame, side: str, *keys: str) -> DataFrame:
@@ -43,7 +48,8 @@ def _postings(counted: DataFrame, side: str, *keys: str) -> DataFrame:
 
 
 def _cosine(product: Column) -> Column:
-    return product / F.sqrt(F.col("asked_squares") * F.col("held_squares"))
+    """One division of whole numbers, so that equal cosines are equal doubles and tie."""
+    return F.sqrt(F.pow(product, 2) / (F.col("asked_squares") * F.col("held_squares")))
 
 
 def _sum_matches(matches: DataFrame, *kept: str) -> DataFrame:
@@ -64,20 +70,19 @@ def current_passages(documents: DataFrame) -> DataFrame:
 
 
 def company_hits(
-    questions: DataFrame,
+    asked: DataFrame,
     mentions: DataFrame,
-    passages: DataFrame,
+    held: DataFrame,
     limit: int = HITS,
     min_score: float = MIN_SCORE,
     per_company: bool = False,
 ) -> DataFrame:
-    """Exactly the best of ``current_passages`` for each question, among the companies that it mentions.
+    """Exactly the best passages for each question among, or ``per_company``, the companies that it mentions.
 
-    Questions meet passages in an inverted index on company and term, so only shared terms cost anything,
-    and a company that many questions name is spread over many tasks. With ``per_company``, the ``limit``
-    applies to each mentioned company.
+    The inputs are the materialized results of ``count_questions``, ``company_mentions`` and
+    ``count_passages``. They meet in an inverted index on company and term, so only shared terms cost
+    anything, and a company that many questions name is spread over many tasks.
     """
-    asked, held = _count_both(questions, passages)
     mentions, tiled = tile_hot_keys(mentions, held, ["ticker"])
     wanted = _postings(mentions.join(asked.hint("merge"), "question_id"), "asked", *mentions.columns)
     matches = join_tiles(wanted, _postings(tiled, "held", "ticker", *PASSAGE, *TILE), ["term", "ticker"])
@@ -87,6 +92,14 @@ def company_hits(
     return best.join(held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE)
 
 
+def retrieve(questions: DataFrame, companies: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The companies that each question mentions, and its ``company_hits`` in their latest documents."""
+    asked, mentions, held = materialize_all(
+        count_questions(questions), company_mentions(questions, companies), count_passages(current_passages(documents))
+    )
+    return mentions, company_hits(asked, mentions, held)
+
+
 def retrieval_report(questions: DataFrame, mentions: DataFrame, hits: DataFrame) -> DataFrame:
     """Every question with its cited hits, or with one row of rank 0 that says why it has none."""
     in_scope = mentions.select("question_id", F.lit(True).alias("in_scope")).distinct()
@@ -141,7 +154,7 @@ def search_corpus(
     assumed: a few questions are also searched exactly, and the lists are deepened until their hits reach
     ``quality`` times the exact total score. At full depth the search is exact.
     """
-    asked, held = _count_both(questions, chunks)
+    asked, held = materialize_all(count_questions(questions), count_passages(chunks))
     with_terms = asked.where(F.col("asked_squares") > 0)
     audited = materialize(with_terms.orderBy(F.xxhash64("question_id")).limit(AUDITED_QUESTIONS))
     shared = _postings(held, "held", *PASSAGE).join(F.broadcast(_postings(audited, "asked", "question_id")), "term")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import present
-from finloom.functions.numbers import GROUPED_DECIMAL, without_commas
-from finloom.functions.text import CITATION, find_all, has_any, lines, strip, terms
+from finloom.functions.numbers import GROUPED_DECIMAL
+from finloom.functions.text import CITATION, find_all, has_any, lines, strip, terms, without
 
 # The terms that give a remark each theme.
 THEMES = {
@@ -50,7 +50,7 @@ def guidance_ranges(calls: DataFrame) -> DataFrame:
 
     def end(number: Column, unit: Column, other_unit: Column) -> Column:
         in_billions = F.when(unit != "", unit).otherwise(other_unit) == " billion"
-        return F.concat(without_commas(number), F.when(in_billions, "E3").otherwise("")).cast("double")
+        return F.concat(without(number, ","), F.when(in_billions, "E3").otherwise("")).cast("double")
 
     first, second = end(part(2), part(3), part(5)), end(part(4), part(5), part(3))
     phrases = F.posexplode(find_all(F.col("remark"), GUIDANCE_RANGE)).alias("index", "phrase")

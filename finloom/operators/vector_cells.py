@@ -18,6 +18,7 @@ from finloom.functions.vectors import (
     hyperplane_signature,
     is_usable,
     lowest_bits,
+    sum_of_squares,
     to_matrix,
     unit_rows,
 )
@@ -45,12 +46,8 @@ def bucket_vectors(vectors: DataFrame, size: int = VECTOR_SIZE, bits: int = BUCK
     return signed.withColumn("bucket", lowest_bits(F.col("signature"), bits))
 
 
-def _sum_of_squares(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
-
-
 def _unit(vector: Column) -> Column:
-    length = F.sqrt(_sum_of_squares(vector.cast("array<double>")))
+    length = F.sqrt(sum_of_squares(vector))
     return bind(length, lambda divisor: F.transform(vector, lambda value: value / divisor))
 
 
@@ -116,4 +113,4 @@ def centre_distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Each vector's squared ``distance``, at unit length, to the centre of its cell."""
     offset = F.zip_with(_unit(F.col("embedding")), "centre", lambda value, centre: value - centre)
     placed = lookup_join(assigned, centres, ["index_cell"])
-    return placed.select("vec_id", "index_cell", _sum_of_squares(offset).alias("distance"))
+    return placed.select("vec_id", "index_cell", sum_of_squares(offset).alias("distance"))

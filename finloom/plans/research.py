@@ -7,15 +7,12 @@ from finloom.operators import evidence, questions, retrieval
 from finloom.operators.cited_answers import cited_answers, figure_statements
 from finloom.operators.documents import chunk_documents
 from finloom.operators.prices import scan_prices
-from finloom.session import materialize
 from finloom.sources.tables import read_table, read_tables, read_text_table
 
 
 def _mentions_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    asked = read_text_table(spark, data_dir, "questions")
     companies, documents = read_tables(spark, data_dir, "companies", "parsed_docs")
-    mentions = materialize(questions.company_mentions(asked, companies))
-    return mentions, retrieval.company_hits(asked, mentions, retrieval.current_passages(documents))
+    return retrieval.retrieve(read_text_table(spark, data_dir, "questions"), companies, documents)
 
 
 def scope_questions(spark: SparkSession, data_dir: str) -> DataFrame:

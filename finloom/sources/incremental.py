@@ -1,11 +1,11 @@
 """Parquet tables that take one batch at a time and ignore a batch that they already hold."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from finloom.functions.columns import quoted
@@ -22,50 +22,89 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
-class AppendTable:
-    """A folder with one subfolder per batch, which batch and stream readers can read as plain Parquet.
+class _BatchFolders:
+    """A folder with a subfolder per batch, which batch and stream readers can read as plain Parquet.
 
-    A batch is written beside the table and then renamed into it, so a reader never sees half a batch,
-    and a downstream stream never sees a replayed batch under new file names.
+    A batch is written beside the table and then renamed into it, so a reader never sees half a folder,
+    and a downstream stream never sees a replayed batch under new file names. The first batch fixes the
+    columns.
     """
 
-    def __init__(self, folder: Location, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Location):
         self.folder = folder
-        self.partition_by = partition_by
         self._drafts = Location(folder.spark, f"{folder}.drafts")
 
     def exists(self) -> bool:
         return (self.folder / SCHEMA_FILE).exists()
 
-    def holds(self, batch_id: int) -> bool:
-        return (self.folder / f"batch={batch_id}").exists()
+    def read(self) -> DataFrame:
+        return self._read([self.folder])
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add ``rows``, unless the table holds that batch already. The first batch fixes the columns."""
-        if self.holds(batch_id):
-            return
+    def read_stream(self) -> DataFrame:
+        """The table's rows as a stream that follows later batches too."""
+        schema = self._schema()
+        reader = self.folder.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
+        return reader.parquet(self.folder.pattern).select(*map(quoted, schema.names))
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads((self.folder / SCHEMA_FILE).read_text()))
+
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
+        spark, schema = self.folder.spark, self._schema()
+        paths = [folder.pattern for folder in folders if folder.exists()]
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*map(quoted, schema.names)) if paths else empty_table(spark, schema)
+
+    def _draft(self, rows: DataFrame, *partition_by: str) -> Location:
         if not self.exists():
             self.folder.make_folder()
-            draft = self._drafts.fresh_child()
-            draft.write_text(rows.schema.json())
-            draft.publish_as(self.folder / SCHEMA_FILE)
+            note = self._drafts.fresh_child()
+            note.write_text(rows.schema.json())
+            note.publish_as(self.folder / SCHEMA_FILE)
         draft = self._drafts.fresh_child()
-        rows.write.partitionBy(*self.partition_by).parquet(draft.path)
-        draft.publish_as(self.folder / f"batch={batch_id}")
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        return draft
 
-    def read(self) -> DataFrame:
-        return self._load(self.folder.spark.read, self.folder)
+
+class AppendTable(_BatchFolders):
+    """A table that only grows, laid out as ``batch=<n>``."""
+
+    def holds(self, batch_id: int) -> bool:
+        return (self.folder / f"batch={batch_id}").exists()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows``, unless the table holds that batch already."""
+        if not self.holds(batch_id):
+            self._draft(rows).publish_as(self.folder / f"batch={batch_id}")
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._load(self.folder.spark.read, self.folder / f"batch={batch_id}")
+        return self._read([self.folder / f"batch={batch_id}"])
 
-    def read_stream(self) -> DataFrame:
-        """The table's rows as a stream that follows later batches too."""
-        return self._load(self.folder.spark.readStream.options(**FILE_STREAM_OPTIONS), self.folder)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-        schema = StructType.fromJson(json.loads((self.folder / SCHEMA_FILE).read_text()))
-        return reader.schema(schema).parquet(folder.pattern).select(*map(quoted, schema.names))
+class DailyAppendTable(_BatchFolders):
+    """A table that only grows, laid out as ``<day column>=<date>/batch=<n>`` so that a day is read alone."""
+
+    def __init__(self, folder: Location, day_column: str):
+        super().__init__(folder)
+        self.day_column = day_column
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows`` to those of their days that do not hold the batch already."""
+        draft = self._draft(rows.hint("rebalance", self.day_column), self.day_column)
+        for day in self._days_in(draft):
+            target = self.folder / f"{day}/batch={batch_id}"
+            if not target.exists():
+                (self.folder / day).make_folder()
+                (draft / day).publish_as(target)
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        return self._read(self.folder / f"{self.day_column}={day}" for day in days)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._read(self.folder / f"{day}/batch={batch_id}" for day in self._days_in(self.folder))
+
+    def _days_in(self, folder: Location) -> list[str]:
+        return [name for name in folder.names() if name.startswith(f"{self.day_column}=")]
 
 
 class MergeTable:
@@ -135,11 +174,10 @@ class MergeTable:
         """Make ``rows`` the whole content of the ``replaced`` buckets."""
         state = self._journal.latest() or {"folders": {}, "batch_id": -1}
         target = self.folder.fresh_child("version-")
-        version = target.path.rpartition("/")[2]
         # Rebalancing gives a small bucket one file and splits a hot one among many tasks.
         bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
         bucketed.write.partitionBy(BUCKET).parquet(target.path)
-        written = dict.fromkeys(self._buckets_in(version), version)
+        written = dict.fromkeys(self._buckets_in(target.name), target.name)
         kept = {bucket: state["folders"][bucket] for bucket in state["folders"].keys() - set(replaced)}
         self._journal.append(
             {

@@ -1,9 +1,11 @@
 """Paths on any file system that Spark can reach, and the small records that jobs keep there."""
 
+import copy
 import json
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from finloom.session import shared_folder
@@ -19,10 +21,10 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(given)
-        self.path: str = self._path.toString()
+        self.path: str = self._files.makeQualified(given).toString()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Location":
@@ -30,11 +32,21 @@ class Location:
         return cls(spark, shared_folder(spark)).fresh_child(f"{purpose}-")
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path.rstrip('/')}/{name}"
+        return child
 
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def _path(self) -> JavaObject:
+        return self._new_path(self.path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its scheme, percent-encoded."""
@@ -91,23 +103,34 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
-
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+        self._known = 0
 
     def last(self, count: int) -> list[dict]:
         """Up to ``count`` of the newest records, oldest first."""
-        return [json.loads((self.folder / name).read_text()) for name in self._names()[-count:]]
+        numbers = range(self._length())[-count:]
+        return [json.loads(self._file(number).read_text()) for number in numbers]
 
     def records(self) -> list[dict]:
-        return self.last(len(self._names()))
+        return self.last(self._length())
 
     def latest(self) -> dict | None:
         return next(iter(self.last(1)), None)
 
     def append(self, record: dict) -> None:
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
         draft = self.folder.fresh_child("_draft-")
         draft.write_text(json.dumps(record))
-        draft.publish_as(self.folder / f"{number:012d}.json")
+        draft.publish_as(self._file(self._length()))
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:012d}.json"
+
+    def _length(self) -> int:
+        """Found in doubling steps from the last known record, so a long history is never listed."""
+        step = 1
+        while step:
+            if self._file(self._known + step - 1).exists():
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known

@@ -63,19 +63,19 @@ class Warehouse:
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         return folder
 
-    def publish(self, name: str, folder: Location, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Make the Parquet files in ``folder`` the table ``name``."""
+    def publish(self, name: str, folder: Location, schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the Parquet files in ``folder`` the table ``name``, in place of any table of that name."""
         entry = {"folder": folder.path, "columns": schema.toNullable().toDDL(), "partition_by": partition_by}
         if not folder.exists():
             folder.make_folder()
         self._journal(name).append(entry)
         self._register(name, entry)
+        log.info("Wrote table %s", self._full_name(name))
+        return self.table(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the rows and columns of a table, or create it, and return what is now stored."""
-        self.publish(name, self.stage(name, rows, partition_by), rows.schema, partition_by)
-        log.info("Wrote table %s", self._full_name(name))
-        return self.table(name)
+        return self.publish(name, self.stage(name, rows, partition_by), rows.schema, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several independent tables side by side."""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from finloom.functions.dates import utc_date
 from finloom.operators.trades import POSITION, daily_prices, merge_bars, parse_messages, partial_bars
-from finloom.sources.incremental import AppendTable, MergeTable
+from finloom.session import spread
+from finloom.sources.incremental import DailyAppendTable, MergeTable
 from finloom.sources.location import Location
-from finloom.streaming.job import StreamJob, cached
+from finloom.streaming.job import StreamJob
 
 
 class MessageStream(StreamJob):
@@ -19,19 +20,15 @@ class MessageStream(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.messages = AppendTable(folder / "messages", partition_by=["sent_on"])
+        self.messages = DailyAppendTable(folder / "messages", "sent_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.messages.holds(batch_id):
-            return
         sent_on = utc_date(F.col("sent_at"))
-        with cached(batch):
-            unseen = batch.dropDuplicates(POSITION)
-            if self.messages.exists():
-                days = [row[0] for row in batch.select(sent_on).distinct().collect()]
-                unseen = unseen.join(self.messages.read().where(F.col("sent_on").isin(days)), POSITION, "left_anti")
-            landed = parse_messages(unseen).withColumn("sent_on", sent_on)
-            self.messages.append(landed.hint("rebalance", "sent_on"), batch_id)
+        unseen = parse_messages(spread(batch)).withColumn("sent_on", sent_on).distinct()
+        if self.messages.exists():
+            days = [day for (day,) in batch.select(sent_on).distinct().collect()]
+            unseen = unseen.join(self.messages.read_days(days), POSITION, "left_anti")
+        self.messages.append(unseen, batch_id)
 
 
 class DailyPriceStream(MessageStream):

@@ -1,4 +1,6 @@
-"""Every query that has an SQL definition returns what DuckDB computes from it."""
+"""Every query that has an SQL definition returns what DuckDB computes from it, by a plan that scales."""
+
+import re
 
 import pytest
 
@@ -8,5 +10,10 @@ from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+def test_query_matches_its_sql(spark, data_dir, capsys, name):
+    result = QUERIES[name](spark, data_dir)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search(r"\bSort .*\n.*Exchange SinglePartition", plan)
+    assert_matches_sql(result, sql_definition(name), data_dir)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from finloom.jobs import documents as jobs
+from finloom.jobs.knowledge_index import KnowledgeIndex
 from finloom.operators import documents, extraction, transcripts
 from finloom.plans import corpus
 from tests.support import assert_rows, cosine, count_terms, frame, land, rows
@@ -26,12 +27,11 @@ def test_pages_give_back_the_file_and_a_bad_file_is_recorded(landing, uploads, w
     filing, scan, memo = "docs/10k/2024/a.pdf", "docs/10q/b.pdf", "docs/memos/c.pdf"
     land(uploads, {filing: "one\r\n\f\fthrée\f", scan: SCAN, memo: "x"})
     expected = [(filing, at + 1, "10k", page, False) for at, page in enumerate(["one\r\n", "", "thrée", ""])]
-    pages = jobs.parse_collections(landing, warehouse).drop("error")
-    assert_rows(pages, [*expected, (scan, 0, "10q", None, True), (memo, 1, "memos", "x", False)])
-    collections = {name: warehouse.table(f"{name}_parsed") for name in (*documents.DOC_TYPES, "other")}
-    assert dict(
-        rows(documents.union_corpus(collections).groupBy("doc_type").count())
-    ) == {"10k": 4, "10q": 1, "other": 1}
+    pages = jobs.parse_collections(landing, warehouse)
+    expected += [(scan, 0, "10q", None, True), (memo, 1, "memos", "x", False)]
+    assert_rows(pages.drop("error", "collection"), expected)
+    assert dict(rows(pages.groupBy("collection").count())) == {"10k": 4, "10q": 1, "other": 1}
+    assert [warehouse.table(f"{name}_parsed").count() for name in documents.DOC_TYPES] == [4, 1, 0, 0, 0]
     assert rows(warehouse.table("parse_failures"), "path") == [(scan,)]
 
 
@@ -107,9 +107,7 @@ def test_an_embedding_keeps_a_direction_when_its_terms_cancel(spark):
 
 def test_the_knowledge_index_takes_a_callers_model(landing, uploads, warehouse):
     land(uploads, {"docs/10k/a.pdf": "## S\fsame words", "docs/10q/b.pdf": "same\nwords", "docs/10q/c.pdf": SCAN})
-    index = jobs.build_knowledge_index(
-        landing, warehouse, model=lambda batch: [[len(text), 1.0] for text in batch], size=2
-    )
+    index = KnowledgeIndex(warehouse, lambda batch: [[len(text), 1.0] for text in batch], size=2).build(landing)
     assert_rows(
         index.select("doc_type", "section", "embedding"), [("10k", "S", [10.0, 1.0]), ("10q", None, [10.0, 1.0])]
     )
@@ -117,6 +115,15 @@ def test_the_knowledge_index_takes_a_callers_model(landing, uploads, warehouse):
     assert warehouse.table("knowledge_failures").count() == 1
 
 
+def test_the_stored_index_is_searchable(landing, uploads, warehouse):
+    land(uploads, {"docs/10k/a.pdf": "## Risks\nSupply is tight\n## Outlook\nDemand is strong\n## Other\nNothing"})
+    index = KnowledgeIndex(warehouse)
+    index.build(landing)
+    assert rows(index.search("Is supply short?"), "section") == [("Risks",), ("Outlook",)]
+    assert rows(index.search("tight supply is", limit=1, reach=0), "section", "score") == [("Risks", pytest.approx(1))]
+    assert rows(index.search("?")) == []
+
+
 def test_risks_come_from_every_risk_section_in_order(spark):
     text = "- not a risk\n## RISK FACTORS \r\n- same \r\n - indented\n## Other\n- no\n"
     text += "## risk factors\n- same\n- third\n- fourth"

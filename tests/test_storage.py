@@ -1,3 +1,4 @@
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -5,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from finloom.operators.versions import add_totals, replace_rows
-from finloom.sources.incremental import AppendTable, MergeTable
+from finloom.sources.incremental import AppendTable, DailyAppendTable, MergeTable
+from finloom.sources.location import Journal
 from finloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, rows
 
@@ -47,14 +49,30 @@ def test_the_inventory_reports_an_unreadable_table_and_goes_on(spark, warehouse)
     assert broken[2]
 
 
+def test_a_journal_finds_its_latest_record(folder):
+    for number in range(20):
+        assert Journal(folder).latest() == ({"n": number - 1} if number else None)
+        Journal(folder).append({"n": number})
+    assert Journal(folder).last(2) == [{"n": 18}, {"n": 19}]
+
+
 def test_an_appended_batch_counts_once(spark, folder):
-    table = AppendTable(folder, partition_by=["key"])
+    table = AppendTable(folder)
     for batch_id, records in [(0, []), (1, [("a", 1)]), (1, [("a", 1)]), (2, [("b", 2)])]:
         table.append(totals(spark, *records), batch_id)
     assert_rows(table.read(), [("a", 1), ("b", 2)])
     assert (rows(table.read_batch(0)), rows(table.read_batch(2))) == ([], [("b", 2)])
 
 
+def test_a_half_appended_batch_is_completed_day_by_day(spark, folder):
+    table, monday, tuesday = DailyAppendTable(folder, "day"), date(2024, 3, 4), date(2024, 3, 5)
+    for batch_id, records in [(0, [(monday, 1)]), (0, [(monday, 1), (tuesday, 2)]), (1, []), (2, [(monday, 3)])]:
+        table.append(frame(spark, "day date, n int", records), batch_id)
+    assert_rows(table.read_batch(0), [(monday, 1), (tuesday, 2)])
+    assert_rows(table.read_days([monday, date(2030, 1, 1)]), [(monday, 1), (monday, 3)])
+    assert (table.read().count(), table.read_batch(1).count()) == (3, 0)
+
+
 def test_a_merge_rewrites_only_the_touched_bucket_and_ignores_a_replay(spark, folder):
     table = MergeTable(folder, ["key"], buckets=8)
     table.merge(totals(spark, *((f"k{n}", 1) for n in range(40))), ADD, batch_id=0)

@@ -7,7 +7,7 @@ import pytest
 
 from finloom.operators.trades import from_kafka
 from finloom.plans.definitions import sql_definition
-from finloom.sources.incremental import AppendTable, MergeTable
+from finloom.sources.incremental import AppendTable, DailyAppendTable, MergeTable
 from finloom.sources.tables import read_table, stream_table
 from finloom.streaming.answers import AnswerQualityStream
 from finloom.streaming.documents import ExtractionStream, IndexStream, published_reports
@@ -37,6 +37,7 @@ def stop_after_first_write(patch):
         return write_and_stop
 
     patch.setattr(AppendTable, "append", stopping(AppendTable.append))
+    patch.setattr(DailyAppendTable, "append", stopping(DailyAppendTable.append))
     patch.setattr(MergeTable, "replace_buckets", stopping(MergeTable.replace_buckets))
 
 
