@@ -78,7 +78,7 @@ def run_ingestion(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def infer_csv_types(landing: Landing, folder: str = "") -> DataFrame:
     """The type of each column in every folder of CSV files at or under ``folder``."""
-    files = CsvFiles(landing, folder, materialize(read_headers(landing, landing.paths(folder, ".csv"))))
+    files = CsvFiles(landing, folder, materialize(read_headers(landing, landing.paths(folder, ".csv", fan_out=2))))
     return infer_types(files.by_position(), files.headers, folder_name(F.col("path")).alias("folder"))
 
 
@@ -88,7 +88,7 @@ def quarantine_records(landing: Landing, warehouse: Warehouse) -> DataFrame:
     Good records go to ``<data set>_good``, and the others to ``csv_quarantine`` with their raw text and
     file. The result counts each file's good, short and long records.
     """
-    headers = materialize(read_headers(landing, landing.paths("csv", ".csv")))
+    headers = materialize(read_headers(landing, landing.paths("csv", ".csv", fan_out=1)))
     home = F.substring_index("path", "/", 2)
     folders = [row[0] for row in headers.select(home).distinct().limit(MAX_DATA_SETS + 1).collect()]
     tables = {re.sub(r"[^a-z0-9]", "_", folder.removeprefix("csv/").lower()) + "_good": folder for folder in folders}

@@ -17,7 +17,7 @@ from finloom.operators.joins import lookup_join
 from finloom.operators.questions import DOCUMENT_TERMS, named_companies
 from finloom.operators.retrieval import PASSAGE, company_hits, count_passages, count_questions, current_passages
 from finloom.operators.versions import dedup_by_key
-from finloom.session import materialize, materialize_all
+from finloom.session import materialize, materialize_all, shuffle_width
 
 # Each topic as (what an answer calls it, the terms that ask for it).
 PRICE_TOPICS = {
@@ -149,7 +149,8 @@ def _requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
     for_documents = F.filter("parts", lambda asked: has_any(asked, DOCUMENT_TERMS) | ~has_any(asked, figure_terms))
     subject = F.array_except(F.flatten(for_documents), text_array(FRAMING_TERMS))
     return (
-        questions.join(named, "question_id", "left")
+        questions.repartition(shuffle_width(questions.sparkSession), "question_id")
+        .join(named, "question_id", "left")
         .withColumn("parts", parts)
         .select(
             "question_id",

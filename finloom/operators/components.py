@@ -51,16 +51,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["node"].dataType.simpleString()
     for step in count():
         edges = materialize(edges.where(F.col("node") != F.col("neighbor")).distinct())
-        if edges.isEmpty():
-            break
         drawn = edges.select("*", *(F.xxhash64(F.lit(step), end).alias(f"{end}_lot") for end in edges.columns))
         choices = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, choice {node_type}, lot bigint")
-        merged = materialize(choices.groupBy("node").agg(F.min_by("choice", "lot").alias("component")))
-        merges.append(merged)
-        edges = relabel(relabel(edges, "node", merged), "neighbor", merged)
+        merged = materialize(
+            choices.groupBy("node").agg(F.min_by("choice", "lot").alias("component"), F.count("*").alias("batches"))
+        )
+        merges.append(merged.drop("batches"))
+        # If no node lies in two batches, each batch has seen its components whole.
+        if merged.where(F.col("batches") > 1).isEmpty():
+            break
+        edges = relabel(relabel(edges, "node", merges[-1]), "neighbor", merges[-1])
 
     # Later steps have fewer nodes, so names are handed down from the last step to the first.
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = merges.pop()
     for merged in reversed(merges):
-        components = relabel(merged, "component", components)
+        components = materialize(relabel(merged, "component", components))
     return components

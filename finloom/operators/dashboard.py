@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from finloom.functions.formatting import dollars, fill, fixed_point
 from finloom.operators.ordering import number_rows
 
+# The columns that the data table can be sorted by.
 SORT_COLUMNS = ("date", "company_name", "price_close", "volume", "market_cap")
 
 

@@ -35,6 +35,9 @@ def _run_decoder(content: Column, decoder: Decoder) -> Column:
     def attempt(file: bytes) -> dict:
         try:
             return {"pages": list(decoder(file)) or [""]}
+        except ImportError:
+            # A missing package is the cluster's fault, and must not pass for a folder of bad files.
+            raise
         except Exception as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}
 

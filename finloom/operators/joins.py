@@ -64,7 +64,8 @@ def tile_hot_keys(
     Only a few keys per task can exceed that share, which bounds the list of hot keys that is broadcast.
     """
     keys, shares = list(keys), shuffle_width(left.sparkSession) * TILES_PER_TASK
-    hot = F.broadcast(_hot_keys(left, right, keys, shares, keep_unmatched))
+    # Materialized, because the two sides must agree on every key's grid.
+    hot = F.broadcast(materialize(_hot_keys(left, right, keys, shares, keep_unmatched)))
     return tile(null_safe_join(left, hot, keys, "left"), null_safe_join(right, hot, keys, "left"))
 
 

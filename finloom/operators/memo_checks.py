@@ -19,6 +19,7 @@ MEMO_WORDS = 800
 SUMMARY_WORDS = 120
 HEADING = r"## [1-6]\)"
 
+# What the form of a memo must satisfy.
 GUIDELINES = {
     "length_ok": f"The memo has 1 to {MEMO_WORDS} words.",
     "summary_ok": f"The summary has 1 to {SUMMARY_WORDS} words.",

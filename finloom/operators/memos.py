@@ -43,6 +43,7 @@ LINE_ITEMS = {metric: METRIC_LABELS[metric] for metric in SCORED_METRICS} | {
 }
 COUNTS = ["beats", "misses", "green_flags", "red_flags", "themed_remarks"]
 
+# The six sections of a memo, in their required order.
 TEMPLATE = """\
 ## 1) Executive Summary
 {}, fiscal year {}, quarter {}. Revenue: {}. Diluted EPS: {}. Ahead of consensus: {}. Behind consensus: {}. \

@@ -72,7 +72,7 @@ def task_slots(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for a shuffle that feeds heavy work and so must not be coalesced."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
 def spread(scan: DataFrame) -> DataFrame:

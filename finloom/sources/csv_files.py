@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from finloom.functions.columns import quoted
 from finloom.session import task_slots
-from finloom.sources.landing import Landing, open_file_system, pack_small_files
+from finloom.sources.landing import Landing, open_file_system
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
 # A struct beside each record's fields: path, modified_at, field_count, header_count and, where the fields
@@ -25,7 +25,7 @@ from finloom.sources.tables import FILE_STREAM_OPTIONS
 RECORD = "_record"
 MAX_LAYOUTS = 1_000
 
-HEADER = pa.schema({"path": pa.string(), "header": pa.list_(pa.string()), "size_bytes": pa.int64()})
+HEADER = pa.schema({"path": pa.string(), "header": pa.list_(pa.string())})
 UNEVEN = "_uneven_record"
 VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -33,13 +33,14 @@ VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 def _first_records(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_file_system(uri)
 
-    def describe(path: str) -> dict:
+    def first_record(path: str) -> list[str]:
         with files.open_input_file(f"{root}/{path}") as file:
             text = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="")
-            return {"path": path, "header": next(filter(None, csv.reader(text)), []), "size_bytes": file.size()}
+            return next(filter(None, csv.reader(text)), [])
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(path) for path in batch["path"].to_pylist()], HEADER)
+        paths = batch["path"].to_pylist()
+        yield pa.record_batch([paths, [first_record(path) for path in paths]], HEADER)
 
 
 def read_headers(landing: Landing, paths: DataFrame) -> DataFrame:
@@ -121,18 +122,10 @@ class CsvFiles:
     def __init__(self, landing: Landing, folder: str, headers: DataFrame | None = None):
         self.landing, self.folder = landing, folder
         self.headers = read_headers(landing, landing.paths(folder, ".csv")) if headers is None else headers
-        found = (
-            self.headers.where(F.size("header") > 0)
-            .groupBy("header")
-            .agg(F.count("*").alias("files"), F.max("size_bytes").alias("largest"))
-            .orderBy(F.desc("files"), "header")
-            .take(MAX_LAYOUTS + 1)
-        )
-        if len(found) > MAX_LAYOUTS:
+        counted = self.headers.where(F.size("header") > 0).groupBy("header").count()
+        self.layouts = [row.header for row in counted.orderBy(F.desc("count"), "header").take(MAX_LAYOUTS + 1)]
+        if len(self.layouts) > MAX_LAYOUTS:
             raise ValueError(f"Over {MAX_LAYOUTS} different headers under {folder}; do the files lack headers?")
-        self.layouts = [layout.header for layout in found]
-        self._files = sum(layout.files for layout in found)
-        self._largest = max((layout.largest for layout in found), default=0)
 
     @classmethod
     def of_batch(cls, landing: Landing, folder: str, batch: DataFrame) -> "CsvFiles":
@@ -171,8 +164,7 @@ class CsvFiles:
         )
 
     def _scan(self, header: Sequence[str], multiline: bool) -> DataFrame:
-        records = scan_csv(self.landing, self.folder, column_names(header), multiline=multiline)
-        return pack_small_files(records, self._files, self._largest)
+        return scan_csv(self.landing, self.folder, column_names(header), multiline=multiline)
 
 
 def read_raw_csv(landing: Landing, folder: str, usual_header: Sequence[str] = ()) -> DataFrame:

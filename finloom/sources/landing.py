@@ -30,7 +30,7 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return files, root.rstrip("/")
 
 
-def pack_small_files(scan: DataFrame, files: int, largest_bytes: int | None) -> DataFrame:
+def _pack_small_files(scan: DataFrame, files: int, largest_bytes: int | None) -> DataFrame:
     """Give each task as many files as keep it within ``TASK_BYTES`` even if all were the largest.
 
     Spark gives a task at most 32 files however small, and each task then writes a small file of its own.
@@ -103,9 +103,9 @@ class Landing:
             entries = entries.mapInArrow(descend, from_arrow_schema(ENTRY))
         return entries.where(F.col("size_bytes").isNotNull()).drop("is_folder")
 
-    def paths(self, folder: str, suffix: str) -> DataFrame:
+    def paths(self, folder: str, suffix: str, fan_out: int = 0) -> DataFrame:
         """The paths under ``folder`` that end in ``suffix``, shared out among tasks that will open them."""
-        matching = self.list_files(folder).where(F.col("path").endswith(suffix)).select("path")
+        matching = self.list_files(folder, fan_out).where(F.col("path").endswith(suffix)).select("path")
         return matching.repartition(task_slots(self.spark), "path")
 
     def text_files(self, folder: str, suffix: str = ".txt", max_bytes: int | None = None) -> DataFrame:
@@ -138,4 +138,4 @@ class Landing:
         if stream:
             return described
         sizes = described.select("size_bytes").coalesce(task_slots(self.spark))
-        return pack_small_files(described, *sizes.agg(F.count("*"), F.max("size_bytes")).first())
+        return _pack_small_files(described, *sizes.agg(F.count("*"), F.max("size_bytes")).first())

@@ -1,0 +1,13 @@
+"""A decoder for real PDF files. It needs the optional ``pypdf`` package on the executors."""
+
+import io
+
+
+def pdf_pages(content: bytes) -> list[str]:
+    """The text of each page. A scan has none and is refused, so that it is recorded for recognition elsewhere."""
+    from pypdf import PdfReader
+
+    pages = [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+    if not any(page.strip() for page in pages):
+        raise ValueError("No text layer: the file is a scan")
+    return pages

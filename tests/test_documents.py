@@ -2,7 +2,9 @@
 
 import json
 import re
+import sys
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from finloom.jobs import documents as jobs
 from finloom.jobs.knowledge_index import KnowledgeIndex
 from finloom.operators import documents, extraction, transcripts
 from finloom.plans import corpus
+from finloom.sources.pdf import pdf_pages
 from tests.support import assert_rows, cosine, count_terms, frame, land, rows
 
 SCAN = b"%PDF\xff\xfe"
@@ -48,6 +51,24 @@ def test_a_callers_decoder_may_fail_on_a_file(spark):
     assert bad[3].startswith("UnicodeDecodeError")
 
 
+def test_a_decoder_that_lacks_its_package_fails_the_job(spark):
+    def decoder(content):
+        raise ModuleNotFoundError("No module named 'reader'")
+
+    with pytest.raises(Exception, match="No module named 'reader'"):
+        documents.parse_documents(frame(spark, "path string, content binary", [("a.pdf", b"x")]), decoder).collect()
+
+
+def test_the_pdf_decoder_refuses_a_scan(monkeypatch):
+    def stand_in(file):
+        return SimpleNamespace(pages=[SimpleNamespace(extract_text=page.decode) for page in file.read().split(b"|")])
+
+    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=stand_in))
+    assert pdf_pages(b"one||three") == ["one", "", "three"]
+    with pytest.raises(ValueError, match="scan"):
+        pdf_pages(b" |")
+
+
 def test_layout_blocks_keep_their_section_across_pages(landing, uploads, warehouse):
     content = "Cover\n\n## Figures\r\nNet income : $5 million\f| Cash | 7 |\n- A risk\n[CFO, 00:00:01] Hello"
     land(uploads, {"docs/10k/a.pdf": content, "docs/10k/b.pdf": SCAN})

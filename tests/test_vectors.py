@@ -93,3 +93,9 @@ def test_very_few_vectors(folder, vectors, count):
     few = vectors.where(vectors.vec_id < count)
     assert neighbors.nearest_vectors(few).count() == count * (count - 1)
     assert write_cell_index(few, folder).count() == count
+
+
+def test_nothing_but_copies(folder, vectors):
+    copies = vectors.where(vectors.vec_id >= 590)
+    assert neighbors.nearest_vectors(copies).count() == 50
+    assert rows(write_cell_index(copies, folder), "index_cell", "distance") == [(0, pytest.approx(0))] * 10
