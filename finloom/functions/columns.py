@@ -54,3 +54,8 @@ def occurrences(values: Column) -> Column:
         )
 
     return bind(F.sort_array(values), lambda ordered: bind(run_ends(ordered), lambda ends: run_lengths(ordered, ends)))
+
+
+def value_hash(value: Column | str) -> Column:
+    """A short key that stands for a long value. At 128 bits, even trillions of values do not collide."""
+    return F.struct(F.xxhash64(value).alias("low"), F.xxhash64(F.lit(1), value).alias("high"))

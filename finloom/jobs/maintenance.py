@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.operators.layout import cluster_by_range, cluster_by_z_order, fingerprint
+from finloom.operators.file_layout import cluster_by_range, cluster_by_z_order, fingerprint
 from finloom.session import concurrently
 from finloom.sources.location import Location
 from finloom.sources.warehouse import Warehouse

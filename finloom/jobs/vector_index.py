@@ -1,6 +1,7 @@
 """Storing vectors in folders of similar ones, so that a search reads only a few."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from finloom.operators.vector_cells import VECTOR_SIZE, assign_cells, bucket_vectors, cell_centres, centre_distances
 from finloom.session import concurrently, materialize, shuffle_width
@@ -29,11 +30,12 @@ def write_cell_index(
     """
     assigned = materialize(assign_cells(vectors, size, cells))
     centres = materialize(cell_centres(assigned))
+    stored = assigned.withColumn("unit", F.col("unit").cast("array<float>"))
     concurrently(
         folder.spark,
         [
             lambda: centres.write.parquet((folder / "centres").path),
-            lambda: _write_partitioned(assigned, "index_cell", folder / "vectors"),
+            lambda: _write_partitioned(stored, "index_cell", folder / "vectors"),
         ],
     )
     return centre_distances(assigned, centres)

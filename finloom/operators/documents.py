@@ -1,4 +1,4 @@
-"""Financial documents: from files to pages, and from texts to blocks, passages and risks."""
+"""Financial documents: from files to pages, and from texts to passages and risks."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finloom.functions.columns import bind
 from finloom.functions.models import EmbeddingModel, embed
-from finloom.functions.text import CITATION, find_all, lines, matches, sections, strip, words
+from finloom.functions.text import find_all, matches, sections, strip, words
 from finloom.functions.vectors import hashed_embedding
 from finloom.operators.versions import dedup_by_key
 
@@ -89,63 +89,6 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.select("path", "doc_type", "error").dropna(subset="error")
 
 
-def layout_blocks(parsed: DataFrame) -> DataFrame:
-    """Each non-blank line as a typed block that knows its page and section.
-
-    ``block_type`` is heading, list_item, remark, table_row or paragraph. A table row, which is a
-    ``label: value`` line or one with ``|`` or tab separators, also has its ``cells``. A section runs on
-    across pages. An unreadable file gives one block of type unreadable that holds its error.
-    """
-
-    def page_lines(page: Column, index: Column) -> Column:
-        return F.transform(lines(page), lambda line: F.struct((index + 1).alias("page_no"), line.alias("line")))
-
-    def heading_places(all_lines: Column) -> Column:
-        starts = F.transform(all_lines, lambda entry, at: F.when((at == 0) | entry["line"].startswith("## "), at))
-        return F.array_compact(starts)
-
-    def section(all_lines: Column, start: Column, end: Column) -> Column:
-        members = F.slice(all_lines, start + 1, F.coalesce(end, F.size(all_lines)) - start)
-        return F.struct(start.alias("start"), members.alias("members"))
-
-    def cut(all_lines: Column) -> Column:
-        return bind(
-            heading_places(all_lines),
-            lambda starts: F.transform(starts, lambda start, at: section(all_lines, start, F.get(starts, at + 1))),
-        )
-
-    opening, line = F.col("members")[0]["line"], F.col("entry.line")
-    is_grid = strip(line).rlike(r"\A\||\t")
-    is_labelled = matches(strip(line), r"[A-Za-z][A-Za-z -]*\s*:(?:\s*\S++){1,6}")
-    block_type = (
-        F.when(line.startswith("## "), "heading")
-        .when(line.startswith("- "), "list_item")
-        .when(line.rlike(rf"\A{CITATION}"), "remark")
-        .when(is_grid | is_labelled, "table_row")
-        .otherwise("paragraph")
-    )
-    cells = F.when(is_grid, F.split(F.btrim(strip(line), F.lit("|")), r"[|\t]")).otherwise(F.split(line, ":", 2))
-    blocks = (
-        parsed.select("path", "doc_type", F.inline(bind(F.flatten(F.transform("pages", page_lines)), cut)))
-        .withColumn("section", F.when(opening.startswith("## "), strip(F.substr(opening, F.lit(4)))))
-        .select("*", F.posexplode("members").alias("offset", "entry"))
-        .where(strip(line) != "")
-        .select(
-            "path",
-            "doc_type",
-            "entry.page_no",
-            (F.col("start") + F.col("offset") + 1).alias("line_no"),
-            "section",
-            block_type.alias("block_type"),
-            strip(F.regexp_replace(line, r"\A(?:## |- )", "")).alias("text"),
-            F.when(block_type == "table_row", F.transform(cells, lambda cell: strip(cell))).alias("cells"),
-        )
-    )
-    failures = unreadable_files(parsed).withColumnRenamed("error", "text")
-    failures = failures.withColumns({"page_no": F.lit(0), "line_no": F.lit(0), "block_type": F.lit("unreadable")})
-    return blocks.unionByName(failures, allowMissingColumns=True)
-
-
 def union_corpus(collections: Mapping[str, DataFrame]) -> DataFrame:
     """Several document tables as one, each row tagged with the name of its ``collection``."""
     tagged = [table.withColumn("collection", F.lit(name)) for name, table in collections.items()]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from finloom.functions.columns import bind, computed_once
 from finloom.functions.json_objects import parse_object, typed_member
-from finloom.functions.models import TextModel, generate
+from finloom.functions.models import TextModel
 from finloom.functions.money import STATED_MONEY, stated_millions
 from finloom.functions.numbers import GROUPED_DIGITS
 from finloom.functions.text import find_all, matches, strip, without
 from finloom.operators.documents import chunk_documents
 from finloom.operators.joins import lookup_join
+from finloom.operators.prompting import ask_for_columns
 
 LINE_SPACE = r"[ \t\x0B\f\r]*+"
 PROSE_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
@@ -162,7 +163,7 @@ def propose_fields(documents: DataFrame, min_share: float = 0.2) -> DataFrame:
 def _stated_by_pattern(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
     def statements(field: Field) -> Column:
         name = "(?:" + "|".join(map(_literally, (field.label, *field.synonyms))) + r")(?!\w)"
-        link = rf"(?:(?: for(?: \p{{L}}++){{1,4}}?)? (?:{'|'.join(PROSE_LINKS)}))?[\s:|.]++"
+        link = rf"(?:(?: for(?: \p{{L}}++){{1,4}}?)? (?:{'|'.join(PROSE_LINKS)}))?(?:[\s:|]|\.\.+)++"
         value = KINDS[field.kind].in_prose
         found = find_all(F.col("text"), rf"(?i)\b{name}{link}(?:about |approximately |FY ?)?({value})", 1)
         if field.kind == "money":
@@ -179,22 +180,13 @@ def _stated_by_model(documents: DataFrame, fields: Sequence[Field], model: TextM
         f"Reply with one JSON object with these members: {wanted}. Give each value as a string, copied "
         "exactly from the passage with its sign and scale word, or null if the passage does not state it.\n\n"
     )
-    passage, members = F.col("chunk_text"), F.col("members")
-    answers = [
-        F.struct(F.lit(field.name).alias("field"), typed_member(members[field.name], "string").alias("stated"))
-        for field in fields
-    ]
+    passage, stated, names = F.col("chunk_text"), F.col("stated"), [field.name for field in fields]
+    passages = chunk_documents(documents, size=MODEL_PASSAGE_WORDS)
+    answered = ask_for_columns(passages, F.concat(F.lit(instruction), passage), model, dict.fromkeys(names, "string"))
     # A value at the very end of a full passage may have lost its scale word; the next passage has it whole.
-    is_cut = (F.col("word_count") == MODEL_PASSAGE_WORDS) & passage.endswith(F.col("stated"))
-    return (
-        chunk_documents(documents, size=MODEL_PASSAGE_WORDS)
-        .withColumn("reply", generate(F.concat(F.lit(instruction), passage), model))
-        .withColumn("members", computed_once(parse_object(F.col("reply"), [field.name for field in fields])))
-        .select("*", F.inline(F.array(*answers)))
-        .where(passage.contains(F.col("stated")) & ~is_cut)
-        .select("doc_id", "field", "stated")
-        .distinct()
-    )
+    is_cut = (F.col("word_count") == MODEL_PASSAGE_WORDS) & passage.endswith(stated)
+    values = answered.unpivot(["doc_id", "word_count", "chunk_text"], names, "field", "stated")
+    return values.where(passage.contains(stated) & ~is_cut).select("doc_id", "field", "stated").distinct()
 
 
 def extract_from_prose(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from finloom.functions.columns import computed_once, present
 from finloom.functions.formatting import fill
-from finloom.functions.json_objects import parse_object, typed_member
-from finloom.functions.models import TextModel, generate
+from finloom.functions.models import TextModel
 from finloom.functions.text import has_any, or_empty, sentences, terms
+from finloom.operators.prompting import ask_for_columns
 from finloom.operators.transcripts import THEMES, remarks
 
 DECISIONS = ("Increase", "Hold", "Decrease")
@@ -115,12 +115,6 @@ def _view_by_rules(calls: DataFrame) -> DataFrame:
     )
 
 
-def _view_by_model(calls: DataFrame, model: TextModel) -> DataFrame:
-    replies = calls.withColumn("reply", generate(F.concat(F.lit(INSTRUCTION), or_empty(F.col("text"))), model))
-    parsed = replies.withColumn("view", computed_once(parse_object(F.col("reply"), VIEW_COLUMNS)))
-    return parsed.withColumns({name: typed_member(F.col("view")[name], kind) for name, kind in VIEW_COLUMNS.items()})
-
-
 def investment_views(calls: DataFrame, model: TextModel | None = None) -> DataFrame:
     """Each call's decision, confidence (0 to 100), rationale, catalysts and two main risks.
 
@@ -128,7 +122,8 @@ def investment_views(calls: DataFrame, model: TextModel | None = None) -> DataFr
     balance of management's good and bad news decides. That is a screen for which calls to read first, not
     a forecast, and its confidence only says how much and how one-sided the evidence is.
     """
-    views = _view_by_rules(calls) if model is None else _view_by_model(calls, model)
+    prompt = F.concat(F.lit(INSTRUCTION), or_empty(F.col("text")))
+    views = _view_by_rules(calls) if model is None else ask_for_columns(calls, prompt, model, VIEW_COLUMNS)
     decision, confidence = F.col("decision"), F.col("confidence")
     return views.select(
         "doc_id",

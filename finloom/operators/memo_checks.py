@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import computed_once, present
+from finloom.functions.columns import present
 from finloom.functions.formatting import fill
-from finloom.functions.json_objects import parse_object, typed_member
-from finloom.functions.models import TextModel, generate
+from finloom.functions.models import TextModel
 from finloom.functions.text import CITATION, figures, find_all, lines, or_empty, word_count
 from finloom.operators.expectations import expectation_report
 from finloom.operators.joins import lookup_join
+from finloom.operators.prompting import ask_for_columns
 from finloom.operators.transcripts import remarks
 
 MEMO_WORDS = 800
@@ -147,17 +147,11 @@ def judge_memos(memos: DataFrame, documents: DataFrame, model: TextModel | None
     """
     judged = _judge_by_rules(memos, documents)
     if model is not None:
-        texts = memos.select("output_id", "doc_id", "response").join(
-            documents.select("doc_id", "text"), "doc_id", "left"
-        )
+        transcripts = documents.select("doc_id", "text")
+        texts = memos.select("output_id", "doc_id", "response").join(transcripts, "doc_id", "left")
         prompt = fill(JUDGE_PROMPT, F.col("reasoning"), or_empty(F.col("response")), or_empty(F.col("text")))
-        judged = (
-            judged.join(texts, "output_id")
-            .withColumn("reply", generate(prompt, model))
-            .withColumn("verdict", computed_once(parse_object(F.col("reply"), JUDGEMENT_COLUMNS)))
-            .withColumns({name: typed_member(F.col("verdict")[name], kind) for name, kind in JUDGEMENT_COLUMNS.items()})
-            .select(*judged.columns)
-        )
+        verdicts = ask_for_columns(judged.join(texts, "output_id"), prompt, model, JUDGEMENT_COLUMNS)
+        judged = verdicts.select(judged.columns)
     return judged.withColumns(
         {
             "passed": F.col("follows_guidelines") & F.col("rests_on_transcript"),

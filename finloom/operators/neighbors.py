@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from finloom.functions.columns import value_hash
 from finloom.functions.vectors import best_columns, to_matrix, unit_rows
 from finloom.operators.joins import TILE, tile
 from finloom.operators.ordering import top_per_key
-from finloom.operators.vector_cells import VECTOR_SIZE, default_cells, learn_centres, nearest_cells, rank_cells
+from finloom.operators.vector_cells import VECTOR_SIZE, learn_centres, nearest_cells, rank_cells
 from finloom.session import materialize, shuffle_width
 
 log = logging.getLogger(__name__)
@@ -103,6 +104,7 @@ def _search_cells(probing: DataFrame, size: int, limit: int) -> DataFrame:
         )
     )
     tasks = shuffle_width(probing.sparkSession)
+    # toDF gives each side columns of its own, without which Spark cannot cogroup rows of one origin.
     visitor_tiles, resident_tiles = (
         side.toDF(*side.columns).repartition(tasks, "cell", *TILE).groupBy("cell", *TILE)
         for side in tile(visitors.join(shards, "cell"), residents.join(shards, "cell"))
@@ -118,14 +120,11 @@ def nearest_vectors(
     Equal vectors search once and share the result. Only their lowest ``limit + 1`` ids can be anyone's
     neighbours, since ties go to the lower id, so any number of copies costs no more than that many.
     """
-    value_hash = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
-    hashed = vectors.withColumn("value_hash", value_hash)
-    members = top_per_key(hashed, ["value_hash"], ["vec_id"], limit + 1, "copy_no")
-    members = materialize(members)
-    distinct = members.where(F.col("copy_no") == 1).withColumnRenamed("copy_no", "copies")
-    count = distinct.count()
-    centres = learn_centres(distinct, count, default_cells(count), size, TRAINING_PASSES)
-    probes = _probes_needed(members, centres, limit, quality) if count else 1
+    hashed = vectors.withColumn("value_hash", value_hash("embedding"))
+    members = materialize(top_per_key(hashed, ["value_hash"], ["vec_id"], limit + 1, "copy_no"))
+    distinct = members.where(F.col("copy_no") == 1)
+    centres = learn_centres(distinct, size, TRAINING_PASSES)
+    probes = _probes_needed(members, centres, limit, quality) if len(centres.value) > 1 else 1
     log.info("Each vector searches %d of %d cells", probes, len(centres.value))
 
     probing = materialize(members.withColumn("cells", nearest_cells(F.col("embedding"), centres, probes)))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import occurrences
+from finloom.functions.columns import occurrences, value_hash
 from finloom.functions.text import term_hashes
 from finloom.operators.documents import chunk_documents, latest_documents
 from finloom.operators.joins import TILE, join_tiles, salted_join, tile_hot_keys
@@ -28,9 +28,8 @@ SEARCH_QUALITY = 0.87
 def _counted(rows: DataFrame, text: str, side: str) -> DataFrame:
     """``rows`` with ``text`` replaced by its term counts and their squared length, named after ``side``."""
     squares = F.aggregate(F.map_values(side), F.lit(0.0), lambda total, count: total + F.pow(count, 2))
-    return (
-        rows.withColumn(side, occurrences(term_hashes(F.col(text)))).withColumn(f"{side}_squares", squares).drop(text)
-    )
+    counted = rows.withColumn(side, occurrences(term_hashes(F.col(text))))
+    return counted.withColumn(f"{side}_squares", squares).drop(text)
 
 
 def count_questions(questions: DataFrame) -> DataFrame:
@@ -130,12 +129,23 @@ def _champion_hits(asked: DataFrame, held: DataFrame, depth: int, limit: int) ->
     score = _cosine(F.sum(product) / F.count_if(shared == F.col("term")))
     scored = (
         pairs.withColumn("shared", F.explode(F.array_intersect(F.map_keys("held"), F.map_keys("asked"))))
-        .groupBy("question_id", *PASSAGE, "section", "asked_squares", "held_squares")
+        .groupBy("question_id", *PASSAGE, "asked_squares", "held_squares")
         .agg(score.alias("score"))
     )
     return _best(scored.drop("asked_squares", "held_squares"), limit)
 
 
+def _first_copies(chunks: DataFrame, limit: int) -> DataFrame:
+    hashed = chunks.withColumn("text_hash", value_hash("chunk_text"))
+    firsts = top_per_key(hashed, ["text_hash"], PASSAGE, limit, "copy_no")
+    return firsts.repartition(shuffle_width(chunks.sparkSession), "doc_id")
+
+
+def _with_copies(hits: DataFrame, copies: DataFrame, limit: int) -> DataFrame:
+    texts = hits.join(copies, PASSAGE).select("question_id", "text_hash", "score")
+    return _best(texts.join(copies.select("text_hash", *PASSAGE, "section"), "text_hash"), limit)
+
+
 def _total_score(hits: DataFrame) -> float:
     return hits.agg(F.sum("score")).first()[0] or 0.0
 
@@ -153,10 +163,13 @@ def search_corpus(
     list (Manning, Raghavan and Schütze, 2008, section 7.1.3). The depth of those lists is measured, not
     assumed: a few questions are also searched exactly, and the lists are deepened until their hits reach
     ``quality`` times the exact total score. At full depth the search is exact.
+
+    Equal passages are searched as one, so boilerplate cannot fill a list. Ties go to the lower ids, so
+    only the first ``limit`` copies can be hits.
     """
-    asked, held = materialize_all(count_questions(questions), count_passages(chunks))
-    with_terms = asked.where(F.col("asked_squares") > 0)
-    audited = materialize(with_terms.orderBy(F.xxhash64("question_id")).limit(AUDITED_QUESTIONS))
+    asked, copies = materialize_all(count_questions(questions), count_passages(_first_copies(chunks, limit)))
+    held = copies.where(F.col("copy_no") == 1).select(*PASSAGE, "held", "held_squares")
+    audited = materialize(asked.where(F.size("asked") > 0).orderBy(F.xxhash64("question_id")).limit(AUDITED_QUESTIONS))
     shared = _postings(held, "held", *PASSAGE).join(F.broadcast(_postings(audited, "asked", "question_id")), "term")
     attainable = _total_score(_best(_sum_matches(shared), limit))
     while True:
@@ -164,5 +177,5 @@ def search_corpus(
         attained = _total_score(hits.join(F.broadcast(audited), "question_id", "left_semi"))
         log.info("Search depth %d scores %.3f of %.3f on the audited questions", depth, attained, attainable)
         if attained >= quality * attainable or depth >= held.count():
-            return hits.select("question_id", "hit_rank", *PASSAGE, "section", "score")
+            return _with_copies(hits, copies, limit).select("question_id", "hit_rank", *PASSAGE, "section", "score")
         depth *= DEPTH_STEP

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from finloom.functions.text import spelling_form
 from finloom.operators.components import connected_components, relabel
 from finloom.operators.joins import lookup_join, salted_join
-from finloom.session import materialize, materialize_all, shuffle_width
+from finloom.session import materialize, shuffle_width
 
 CHARACTERS_PER_EDIT = 5
 
@@ -80,22 +80,31 @@ def _links_to_leaders(pieces: DataFrame) -> DataFrame:
 
 
 def _links_between_groups(members: DataFrame) -> DataFrame:
-    owners = members.where("is_own").select("piece", F.col("group").alias("other_group"), F.col("form").alias("other"))
-    rivals = members.join(owners.select("piece", "other_group").distinct(), "piece")
-    rivals = rivals.where(F.col("group") != F.col("other_group")).select("piece", "other_group", "form", "group")
-    candidates = salted_join(*materialize_all(rivals, owners), ["piece", "other_group"])
-    return candidates.where(_linked("form", "other")).select("group", "other_group")
+    """The links that the first pass missed. Forms of a piece's largest group never meet each other."""
+    largest_groups = (
+        members.groupBy("piece", "group")
+        .count()
+        .groupBy("piece")
+        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+        .where(F.col("groups") > 1)
+    )
+    contested = lookup_join(members, largest_groups, ["piece"], "inner")
+    contested = materialize(contested.withColumn("in_largest", F.col("group") == F.col("largest")))
+    may_meet = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
+    owners = contested.where("is_own").select(
+        "piece", F.explode(may_meet).alias("in_largest"), F.struct("group", "form").alias("other")
+    )
+    pairs = salted_join(contested.select("piece", "in_largest", "group", "form"), owners, ["piece", "in_largest"])
+    apart = F.col("group") != F.col("other.group")
+    return pairs.where(apart & _linked("form", "other.form")).select("group", "other.group")
 
 
 def cluster_spellings(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct spelling with its ``row_count`` and ``category``, which its most used spelling names."""
     counted = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
     spellings = materialize(counted.withColumn("form", spelling_form(F.col(column))))
-    forms = (
-        spellings.repartition(shuffle_width(rows.sparkSession), "form")
-        .groupBy("form")
-        .agg(F.sum("row_count").alias("uses"))
-    )
+    by_form = spellings.repartition(shuffle_width(rows.sparkSession), "form").groupBy("form")
+    forms = by_form.agg(F.sum("row_count").alias("uses"))
     pieces = materialize(_pieces(forms).union(_near_twins(forms)))
     groups = connected_components(_links_to_leaders(pieces))
 

@@ -11,7 +11,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import bind
 from finloom.functions.vectors import (
     best_columns,
     from_matrix,
@@ -21,8 +20,10 @@ from finloom.functions.vectors import (
     sum_of_squares,
     to_matrix,
     unit_rows,
+    unit_vector,
 )
 from finloom.operators.joins import lookup_join
+from finloom.operators.versions import dedup_by_key
 from finloom.session import materialize
 
 VECTOR_SIZE = 64
@@ -46,32 +47,28 @@ def bucket_vectors(vectors: DataFrame, size: int = VECTOR_SIZE, bits: int = BUCK
     return signed.withColumn("bucket", lowest_bits(F.col("signature"), bits))
 
 
-def _unit(vector: Column) -> Column:
-    length = F.sqrt(sum_of_squares(vector))
-    return bind(length, lambda divisor: F.transform(vector, lambda value: value / divisor))
+def learn_centres(vectors: DataFrame, size: int, passes: int, cells: int | None = None) -> Broadcast:
+    """K-means centres of the vectors at unit length; by default as many as the square root of their number.
 
-
-def default_cells(vector_count: int) -> int:
-    """The square root of the number of vectors, rounded up."""
-    return math.isqrt(max(vector_count, 1) - 1) + 1
-
-
-def learn_centres(distinct: DataFrame, count: int, cells: int, size: int, passes: int) -> Broadcast:
-    """K-means centres of about ``count`` distinct vectors, each weighted by its ``copies``, at unit length."""
+    Vectors of one direction are trained on as one weighted point, so copies cannot take up most of the
+    first centres. There are never more centres than directions.
+    """
+    units = vectors.select("vec_id", unit_vector(F.col("embedding"), size).alias("unit"))
+    directions = dedup_by_key(units.withColumn("direction", F.xxhash64("unit")), ["direction"], ["vec_id"], "copies")
+    directions = materialize(directions)
+    count, total = directions.agg(F.count("*"), F.sum("copies")).first()
+    cells = min(count, cells or math.ceil(math.sqrt(total or 0)))
     if cells * size * 8 > MAX_CENTRE_BYTES:
         raise ValueError(f"{cells} centres of {size} values are too large to broadcast; ask for fewer cells")
-    context = distinct.sparkSession.sparkContext
-    if cells < 2 or count < 2:
+    context = vectors.sparkSession.sparkContext
+    if cells < 2:
         return context.broadcast(np.zeros((1, size)))
     # The first centres are drawn by position, so the layout is made to depend on the data alone.
-    partitions = max(min(count // 500, 16), count // 100_000, 1)
-    points = (
-        distinct.repartition(partitions, "vec_id")
-        .sortWithinPartitions("vec_id")
-        .select(array_to_vector(_unit(F.col("embedding"))).alias("features"), "copies")
-    )
+    partitions = max(min(count // 1_000, 16), count // 100_000, 1)
+    points = directions.repartition(partitions, "vec_id").sortWithinPartitions("vec_id")
     learner = KMeans(k=cells, initMode="random", maxIter=passes, seed=TRAINING_SEED, weightCol="copies", solver="block")
-    return context.broadcast(np.array(learner.fit(materialize(points)).clusterCenters()))
+    model = learner.fit(points.select(array_to_vector(F.col("unit")).alias("features"), "copies"))
+    return context.broadcast(np.array(model.clusterCenters()))
 
 
 def rank_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
@@ -93,24 +90,20 @@ def nearest_cells(vector: Column, centres: Broadcast, count: int) -> Column:
 
 
 def assign_cells(vectors: DataFrame, size: int = VECTOR_SIZE, cells: int | None = None) -> DataFrame:
-    """Add each vector's ``index_cell`` under k-means, with by default as many cells as vectors per cell.
-
-    Copies are trained on as one weighted vector, so they cannot take up most of the first centres.
-    """
-    count = vectors.count()
-    distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    centres = learn_centres(distinct, count, cells or default_cells(count), size, TRAINING_PASSES)
-    return vectors.withColumn("index_cell", nearest_cells(F.col("embedding"), centres, 1)[0])
+    """Each vector as its ``unit`` vector, with its ``index_cell``: the nearest of the centres learned from all."""
+    vector, centres = F.col("embedding"), learn_centres(vectors, size, TRAINING_PASSES, cells)
+    cell = nearest_cells(vector, centres, 1)[0]
+    return vectors.select("vec_id", unit_vector(vector, size).alias("unit"), cell.alias("index_cell"))
 
 
 def cell_centres(assigned: DataFrame) -> DataFrame:
-    """Each cell's ``centre``, the mean of its vectors at unit length, and its number of ``vectors``."""
-    mean = Summarizer.mean(array_to_vector(_unit(F.col("embedding"))))
+    """Each cell's ``centre``, the mean of its unit vectors, and its number of ``vectors``."""
+    mean = Summarizer.mean(array_to_vector(F.col("unit")))
     return assigned.groupBy("index_cell").agg(vector_to_array(mean).alias("centre"), F.count("*").alias("vectors"))
 
 
 def centre_distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each vector's squared ``distance``, at unit length, to the centre of its cell."""
-    offset = F.zip_with(_unit(F.col("embedding")), "centre", lambda value, centre: value - centre)
+    """Each unit vector's squared ``distance`` to the centre of its cell."""
+    offset = F.zip_with("unit", "centre", lambda value, centre: value - centre)
     placed = lookup_join(assigned, centres, ["index_cell"])
     return placed.select("vec_id", "index_cell", sum_of_squares(offset).alias("distance"))

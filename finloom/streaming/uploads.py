@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import quoted
@@ -12,7 +12,7 @@ from finloom.operators.expectations import first_failed_rule
 from finloom.operators.uploads import apply_types, infer_types, record_shape
 from finloom.operators.versions import dedup_by_key, upsert
 from finloom.session import concurrently
-from finloom.sources.csv_files import RECORD, CsvFiles, column_names, field_names, record_text, scan_csv
+from finloom.sources.csv_files import RECORD, CsvFiles, column_names, record_text, scan_csv
 from finloom.sources.incremental import AppendTable, MergeTable
 from finloom.sources.landing import Landing
 from finloom.sources.location import Journal, Location
@@ -94,22 +94,25 @@ class CsvMergeStream(StreamJob):
         return scan_csv(self.landing, self.source, self.header, stream=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        about, version = F.col(RECORD), ["modified_at", "path"]
-        reason = first_failed_rule({"field_count": record_shape() == "good", "has_key": F.isnotnull(self.key)})
         # One task reads a file from start to end, so these numbers follow the order within each file.
-        with cached(batch.withColumn(RECORD, about.withField("position", F.monotonically_increasing_id()))) as numbered:
+        numbered = batch.withColumn(RECORD, F.col(RECORD).withField("position", F.monotonically_increasing_id()))
+        with cached(numbered):
             records = CsvFiles.of_batch(self.landing, self.source, numbered).match_headers(numbered)
-            rejected = records.select(
-                f"{RECORD}.path", reason.alias("rejected_by"), record_text(records).alias("raw_text")
-            )
-            accepted = records.where(reason.isNull()).select(
-                *field_names(batch), *(about[name].alias(name) for name in (*version, "position"))
-            )
-            latest = dedup_by_key(accepted, [self.key], [*version, "position"]).drop("position")
-            concurrently(
-                self.folder.spark,
-                [
-                    lambda: self.quarantine.append(rejected.dropna(subset="rejected_by"), batch_id),
-                    lambda: self.table.merge(latest, partial(upsert, keys=[self.key], version=version), batch_id),
-                ],
-            )
+            steps = (self._set_aside, self._merge)
+            concurrently(self.folder.spark, [partial(step, records, batch_id) for step in steps])
+
+    def _rejected_by(self) -> Column:
+        return first_failed_rule({"field_count": record_shape() == "good", "has_key": F.isnotnull(self.key)})
+
+    def _set_aside(self, records: DataFrame, batch_id: int) -> None:
+        judged = records.select(
+            f"{RECORD}.path", self._rejected_by().alias("rejected_by"), record_text(records).alias("raw_text")
+        )
+        self.quarantine.append(judged.dropna(subset="rejected_by"), batch_id)
+
+    def _merge(self, records: DataFrame, batch_id: int) -> None:
+        version = ["modified_at", "path"]
+        origin = [f"{RECORD}.{name}" for name in (*version, "position")]
+        accepted = records.where(self._rejected_by().isNull()).select(*self.header, *origin)
+        latest = dedup_by_key(accepted, [self.key], [*version, "position"]).drop("position")
+        self.table.merge(latest, partial(upsert, keys=[self.key], version=version), batch_id)

@@ -143,6 +143,7 @@ def test_the_judge_names_what_is_wrong_and_a_model_has_the_last_word(spark):
 
     def model(prompts):
         verdict = json.dumps({"follows_guidelines": True, "rests_on_transcript": False, "reasoning": "Too rosy."})
+        verdict = f"Here it is:\n```json\n{verdict}\n```"
         return ["no idea" if "never states" in prompt or CALL not in prompt else verdict for prompt in prompts]
 
     judged = memo_checks.judge_memos(written, calls(spark, CALL), model)

@@ -103,10 +103,11 @@ def test_corpus_search_comes_close_to_brute_force(spark, data_dir):
     assert sum(hit[3] for found in hits.values() for hit in found) >= 0.9 * attainable
 
 
-def test_corpus_search_goes_deeper_when_champions_mislead(spark, caplog):
-    texts = [*"abcd" * 9, *["a b c d"] * 5]
+@pytest.mark.parametrize(("repeats", "attempts"), [(range(1, 10), 2), ([1] * 9, 1)])
+def test_corpus_search_goes_deeper_when_champions_mislead_but_not_for_copies(spark, caplog, repeats, attempts):
+    texts = [f"{term} " * times for term in "abcd" for times in repeats] + ["a b c d"] * 7
     chunks = chunk_documents(frame(spark, "doc_id bigint, text string", enumerate(texts)))
     with caplog.at_level(logging.INFO, "finloom"):
         hits = retrieval.search_corpus(frame(spark, "questions", asked("d c b a", "z", None)), chunks)
-    assert rows(hits, "question_id", "score") == [(0, 1.0)] * 5
-    assert caplog.text.count("Search depth") == 2
+    assert rows(hits, "question_id", "doc_id", "score") == [(0, doc_id, 1.0) for doc_id in range(36, 41)]
+    assert caplog.text.count("Search depth") == attempts
