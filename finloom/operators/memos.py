@@ -18,7 +18,7 @@ from finloom.operators.guidance import guidance_issues, guidance_math, last_revi
 from finloom.operators.joins import lookup_join
 from finloom.operators.ordering import top_per_key
 from finloom.operators.transcripts import THEMES, transcript_themes
-from finloom.session import materialize_all
+from finloom.session import concurrently, materialize, materialize_all
 
 LISTED_SEGMENTS = 6
 LISTED_GUIDANCE = 4
@@ -171,6 +171,20 @@ def _flag_part(flags: DataFrame) -> DataFrame:
     )
 
 
+def _quarter_sections(facts: DataFrame) -> DataFrame:
+    """One row per quarter, with the counts and texts of all sections that come from figures."""
+    current, last_guidance = materialize_all(current_facts(facts), last_revisions(guidance_issues(facts)))
+    builders = [
+        lambda: materialize(_scorecard_part(earnings_scorecard(current))),
+        lambda: materialize(_segment_part(segment_mix(current))),
+        lambda: materialize(_guidance_part(guidance_math(last_guidance, current))),
+        lambda: materialize(_flag_part(signal_flags(current, last_guidance))),
+    ]
+    parts = concurrently(facts.sparkSession, builders)
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return stacked.groupBy(*QUARTER).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in QUARTER))
+
+
 def _commentary_part(calls: DataFrame) -> DataFrame:
     """Per call, one cited sentence for each theme. Management's first remark is preferred to an analyst's."""
     citation = F.col("citation")
@@ -197,19 +211,10 @@ def build_memos(calls: DataFrame, facts: DataFrame) -> DataFrame:
     Each section is reduced to one text per quarter before it meets the calls, so calls that share a
     quarter share the work.
     """
-    current, last_guidance, commentary = materialize_all(
-        current_facts(facts), last_revisions(guidance_issues(facts)), _commentary_part(calls)
+    quarters, commentary = concurrently(
+        calls.sparkSession, [lambda: _quarter_sections(facts), lambda: materialize(_commentary_part(calls))]
     )
-    parts = materialize_all(
-        _scorecard_part(earnings_scorecard(current)),
-        _segment_part(segment_mix(current)),
-        _guidance_part(guidance_math(last_guidance, current)),
-        _flag_part(signal_flags(current, last_guidance)),
-    )
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    contents = [F.max(name).alias(name) for name in stacked.columns if name not in QUARTER]
-    with_figures = lookup_join(calls.select("doc_id", *QUARTER), stacked.groupBy(*QUARTER).agg(*contents), QUARTER)
-    gathered = with_figures.join(commentary, "doc_id", "left")
+    gathered = lookup_join(calls.select("doc_id", *QUARTER), quarters, QUARTER).join(commentary, "doc_id", "left")
 
     def or_else(name: str, text: str) -> Column:
         return F.coalesce(name, F.lit(text))
