@@ -1,5 +1,6 @@
 """Connected components of an undirected graph."""
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -8,62 +9,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finloom.operators.joins import lookup_join
 from finloom.session import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def relabel(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its ``component`` in ``names``, if it has one."""
-    joined = rows.join(names.toDF(column, "_new_name"), column, "left")
+    joined = lookup_join(rows, names.toDF(column, "_new_name"), [column])
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
 
 
-def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a batch of edges, the node with the lowest lot that those edges lead to."""
-    for batch in batches:
-        nodes, lots = pa.concat_arrays(batch.columns[:2]).dictionary_encode(), np.concatenate(batch.columns[2:])
-        ends = np.asarray(nodes.indices)
-        lot = np.empty(len(nodes.dictionary), np.int64)
-        lot[ends] = lots
-        parent = list(range(len(lot)))
+def _roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The lowest node that each node reaches: hook roots onto lower roots and shorten the paths, until none differ."""
+    root = np.arange(nodes)
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
 
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
 
-        for edge in ends.reshape(2, -1).T.tolist():
-            low, high = sorted(map(root, edge), key=lot.__getitem__)
-            parent[high] = low
-        roots = [root(node) for node in range(len(lot))]
-        yield pa.record_batch({"node": nodes.dictionary, "choice": nodes.dictionary.take(roots), "lot": lot[roots]})
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's edges, the node with the lowest lot that those edges lead to."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.concat_batches(batches)
+    nodes = pa.concat_arrays(edges.columns[:2]).dictionary_encode()
+    ends = np.asarray(nodes.indices)
+    lot = np.empty(len(nodes.dictionary), np.int64)
+    lot[ends] = np.concatenate(edges.columns[2:])
+    by_lot = np.argsort(lot)
+    place = np.argsort(by_lot)
+    lowest = by_lot[_roots(len(lot), *place[ends].reshape(2, -1))[place]]
+    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(lowest), "lot": lot[lowest]})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for each node that ``edges`` (two columns) join to another.
 
-    In each step the nodes draw lots, every node is merged into the lowest that it reaches within a batch
-    of edges, and the edges between what was merged remain (after Bögeholz, Brand and Todor, 2020). The
-    graph never grows and is gone after logarithmically many steps, however long its chains. A
-    component's name is one of its nodes.
+    In each step the nodes draw lots, every node is merged into the lowest that it reaches within one
+    task's share of the edges, and the edges between what was merged remain (after Bögeholz, Brand and
+    Todor, 2020). The graph never grows and is gone after logarithmically many steps, however long its
+    chains or busy its nodes. A component's name is one of its nodes.
     """
     edges, merges = edges.toDF("node", "neighbor"), []
     node_type = edges.schema["node"].dataType.simpleString()
     for step in count():
-        edges = materialize(edges.where(F.col("node") != F.col("neighbor")).distinct())
-        drawn = edges.select("*", *(F.xxhash64(F.lit(step), end).alias(f"{end}_lot") for end in edges.columns))
-        choices = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, choice {node_type}, lot bigint")
-        merged = materialize(
-            choices.groupBy("node").agg(F.min_by("choice", "lot").alias("component"), F.count("*").alias("batches"))
-        )
-        merges.append(merged.drop("batches"))
-        # If no node lies in two batches, each batch has seen its components whole.
-        if merged.where(F.col("batches") > 1).isEmpty():
+        edges = materialize(edges.where(F.col("node") != F.col("neighbor")))
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        lots = (F.xxhash64(F.lit(step), end).alias(f"{end}_lot") for end in edges.columns)
+        drawn = edges.repartition(tasks).select("*", *lots)
+        choices = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, component {node_type}, lot bigint")
+        if tasks == 1:
             break
-        edges = relabel(relabel(edges, "node", merges[-1]), "neighbor", merges[-1])
+        merges.append(materialize(choices.groupBy("node").agg(F.min_by("component", "lot").alias("component"))))
+        edges = relabel(relabel(edges, "node", merges[-1]), "neighbor", merges[-1]).distinct()
 
     # Later steps have fewer nodes, so names are handed down from the last step to the first.
-    components = merges.pop()
+    components = materialize(choices.drop("lot"))
     for merged in reversed(merges):
         components = materialize(relabel(merged, "component", components))
     return components

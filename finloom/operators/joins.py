@@ -11,12 +11,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from finloom.functions.columns import quoted
 from finloom.session import materialize, shuffle_width
 
 BROADCAST_BYTES = 32 * 2**20
+WORD_BYTES = 8
 # Tiles are dealt to tasks by hash, which only evens out if there are several per task.
 TILES_PER_TASK = 4
 TILE = ["_left_shard", "_right_shard"]
@@ -32,6 +33,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take: a word for each row and field, plus the values of varying length."""
+
+    def width(field: StructField) -> Column:
+        value = quoted(field.name)
+        if isinstance(field.dataType, StringType | BinaryType):
+            return F.coalesce(F.octet_length(value), F.lit(0))
+        return F.lit(0) if isinstance(field.dataType, AtomicType) else F.octet_length(F.to_json(F.struct(value)))
+
+    fixed = F.lit(WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
+    return rows.agg(F.sum(sum(map(width, rows.schema), fixed))).first()[0] or 0
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -41,8 +55,7 @@ def lookup_join(
     are not shuffled at all. Beyond that, hot keys are salted.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if measure_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
