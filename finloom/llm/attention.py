@@ -27,10 +27,10 @@ class Architecture:
     window: int = 16
     overlap: int = 4
     width: int = 16
-    hidden: int = 32
-    classes: int = 48
-    embeddings: int = 4096
-    batch_windows: int = 128
+    hidden: int = 16
+    classes: int = 32
+    embeddings: int = 2048
+    batch_windows: int = 256
 
     def __post_init__(self):
         if not 0 <= self.overlap < self.window:

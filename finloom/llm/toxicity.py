@@ -22,12 +22,18 @@ from finloom.llm.words import AT_PUNCTUATION, split_words
 from finloom.operators.joins import lookup_join
 from finloom.session import materialize
 
-# A word stands for itself and for its beginnings of these lengths, which its inflected forms share.
-STEM_LENGTHS = (4, 5, 7)
+# Besides itself, a word stands for what its inflected forms share: its beginnings of these lengths,
+# written "stup*", and what is left without an ending of these lengths, written "stupi-".
+STEM_LENGTHS = (4, 6)
+ENDING_LENGTHS = (1, 2, 3)
 LONGEST_TERM_BYTES = 64
 # The log odds of a text without any term of the model.
-BASE_LOG_ODDS = -4.0
-WEIGHT_PENALTY = 0.02
+BASE_LOG_ODDS = -3.0
+# The log of how much better "always toxic" must explain a term's counts than "unrelated" does.
+LEAST_EVIDENCE = 7.0
+# Each example is also shown with a random share of its terms, so that every insult learns to convict alone.
+THINNED_COPIES, THINNED_SHARE = 2, 0.3
+WEIGHT_PENALTY = 0.05
 STEPS_PER_ROUND = 40
 
 
@@ -49,7 +55,10 @@ def slice_terms(texts: Ragged) -> tuple[Ragged, pa.Array, np.ndarray]:
     terms, sources = [spelled], [np.arange(len(spelled))]
     for length in STEM_LENGTHS:
         sources.append(np.flatnonzero(lengths > length))
-        terms.append(pc.utf8_replace_slice(spelled.take(sources[-1]), length, 2**31 - 1, "-"))
+        terms.append(pc.utf8_replace_slice(spelled.take(sources[-1]), length, 2**31 - 1, "*"))
+    for length in ENDING_LENGTHS:
+        sources.append(np.flatnonzero(lengths >= length + min(STEM_LENGTHS)))
+        terms.append(pc.utf8_replace_slice(spelled.take(sources[-1]), -length, 2**31 - 1, "-"))
     return words.codes.distinct(), pa.concat_arrays(terms), np.concatenate(sources)
 
 
@@ -78,13 +87,16 @@ def _chances(terms: Ragged, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-BASE_LOG_ODDS - terms.with_values(weights.take(terms.values)).sums()))
 
 
-def fit_positive_unlabelled(toxic: Ragged, unlabelled: Ragged, prior: float, start: np.ndarray) -> np.ndarray:
-    """Term weights that minimize the non-negative risk under the sigmoid loss, from the weights ``start``.
+def fit_positive_unlabelled(toxic: Ragged, unlabelled: Ragged, prior: float, size: int) -> np.ndarray:
+    """The weights of ``size`` terms that minimize the non-negative risk under the sigmoid loss.
 
     Weights are at least 0, so harmless text never outweighs an insult, and each costs a little, so terms
     that merely accompany one drop out. The step size halves whenever the risk stops falling.
     """
-    weights, penalty = start.copy(), WEIGHT_PENALTY * prior / len(toxic)
+    weights = np.zeros(size)
+    if not len(toxic) or not len(unlabelled):
+        return weights
+    penalty = WEIGHT_PENALTY * prior / len(toxic)
 
     def mean_chance(terms: Ragged) -> tuple[float, np.ndarray]:
         chances = _chances(terms, weights)
@@ -105,7 +117,7 @@ def fit_positive_unlabelled(toxic: Ragged, unlabelled: Ragged, prior: float, sta
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """How much each term, a word or a stem ending in ``-``, adds to the log odds that a text is toxic."""
+    """How much each term, a word or a stem, adds to the log odds that a text is toxic."""
 
     terms: pa.Array
     weights: np.ndarray
@@ -113,7 +125,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Each text's ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on; without a shuffle.
 
-        Only the text is read. One without any of the terms, such as a null or empty one, scores 0.018.
+        Only the text is read. One without any of the terms, such as a null or empty one, scores 0.047.
         """
 
         def judge(texts: Ragged) -> list:
@@ -123,8 +135,8 @@ class ToxicityModel:
         return derive(docs, text_bytes(), keep, "score double, predicted int", judge)
 
 
-def _telling_terms(toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, limits: Limits) -> pa.Table:
-    """The terms whose documents are mostly toxic, with an estimate of that share. All documents are counted."""
+def _telling_terms(toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, limits: Limits) -> pa.Array:
+    """The terms whose documents are confirmed about as often as toxic ones are. All documents are counted."""
     counted = (
         map_slices(toxic.select("text"), "term string, toxic bigint", _count_all_terms)
         .groupBy("term")
@@ -143,12 +155,19 @@ def _telling_terms(toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], p
     overall = map_slices(texts.select("text"), "number int, documents bigint", count)
     overall = overall.groupBy("number").agg(F.sum("documents").alias("documents")).toArrow().sort_by("number")
     confirmed, documents = counted["toxic"].to_numpy(), overall["documents"].to_numpy()
-    # Only this share of toxic documents is confirmed, so a term's confirmed share is scaled up by it.
-    confirmed_share = min(1.0, sizes[0] / (prior * sizes[1]))
-    precision = np.minimum(1, (confirmed - 1) / (documents * confirmed_share))
-    telling = np.flatnonzero(precision >= (1 + prior) / 2)
-    best = telling[np.argsort(-(confirmed * precision)[telling], kind="stable")[: limits.model_terms]]
-    return counted.take(best).append_column("precision", pa.array(precision[best]))
+    # This share of toxic documents is confirmed. It stays below 1, so that one exception cannot disqualify a term.
+    confirmed_share = min(0.95, sizes[0] / (prior * sizes[1]))
+    per_unconfirmed = np.log((1 - confirmed_share) / (1 - confirmed_share * prior))
+    evidence = (documents - confirmed) * per_unconfirmed - confirmed * np.log(prior)
+    best = np.argsort(-evidence, kind="stable")[: limits.model_terms]
+    return counted["term"].combine_chunks().take(best[evidence[best] >= LEAST_EVIDENCE])
+
+
+def _with_thinned_copies(examples: Ragged) -> Ragged:
+    copies = examples.take(np.tile(np.arange(len(examples)), 1 + THINNED_COPIES))
+    kept = np.random.default_rng(0).random(len(copies.values)) < THINNED_SHARE
+    kept[: len(examples.values)] = True
+    return copies.where(kept)
 
 
 def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, limits: Limits = Limits()) -> ToxicityModel:
@@ -166,15 +185,15 @@ def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, limits:
     sizes = toxic.count(), texts.count()
     if not sizes[0] or not prior:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0))
-    telling = _telling_terms(toxic, texts, sizes, prior, limits)
-    terms = telling["term"].combine_chunks()
+    terms = _telling_terms(toxic, texts, sizes, prior, limits)
 
     def examples(rows: DataFrame, count: int, limit: int) -> Ragged:
         sample = rows.where(drawn(count, limit))
         found = derive(sample, F.col("text"), ["doc_id"], "terms binary", lambda t: [known_terms(t, terms).to_binary()])
-        return Ragged.from_binary(collect_sample(found, limit)["terms"].combine_chunks(), np.int32)
+        collected = collect_sample(found, limit)["terms"].combine_chunks()
+        return _with_thinned_copies(Ragged.from_binary(collected, np.int32))
 
     positives = examples(toxic, sizes[0], limits.toxic_examples)
     unlabelled = examples(texts, sizes[1], limits.unlabelled_examples)
-    weights = fit_positive_unlabelled(positives, unlabelled, prior, np.zeros(len(terms)))
+    weights = fit_positive_unlabelled(positives, unlabelled, prior, len(terms))
     return ToxicityModel(terms.filter(weights > 0), weights[weights > 0])
