@@ -69,7 +69,8 @@ def assign_tokens(windows: np.ndarray, vocabulary: int, shape: Architecture) ->
     """Each token's embedding and class, from sample windows.
 
     Frequent tokens get an embedding of their own, and the rest share the last eighth. Tokens that follow
-    the same tokens share a class, which is k-means under the likelihood. The last class takes the rest.
+    the same tokens share a class, which is k-means under the likelihood. The last class takes
+    those that the sample says too little about.
     """
     counts = np.bincount(windows.ravel(), minlength=vocabulary)
     rank = np.argsort(np.argsort(-counts, kind="stable"))
@@ -81,13 +82,15 @@ def assign_tokens(windows: np.ndarray, vocabulary: int, shape: Architecture) ->
     contexts = np.zeros((seen, CLUSTERING_CONTEXTS))
     np.add.at(contexts, (after[after < seen], before[after < seen] % CLUSTERING_CONTEXTS), 1)
     cluster, likelihood = np.arange(seen) % clusters, -math.inf
-    while True:
+    while seen > clusters:
         profiles = np.eye(clusters)[cluster].T @ contexts + TOKEN_PSEUDO_COUNT
         fits = contexts @ np.log(profiles / profiles.sum(1, keepdims=True)).T
         if fits.max(1).sum() <= likelihood + 1:
             break
         cluster, likelihood = fits.argmax(1), fits.max(1).sum()
-    return embeddings, np.append(cluster, clusters)[np.minimum(rank, seen)]
+    # Every class gets one of the rarest tokens, so that no probability is spent on an empty class.
+    from_last = vocabulary - 1 - rank
+    return embeddings, np.where(from_last <= clusters, from_last, np.append(cluster, clusters)[np.minimum(rank, seen)])
 
 
 def _exponentials(scores: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Ready-made queries and pipeline stages over a folder with ``documents``, ``labels`` and ``embeddings``."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from finloom.llm.tokenizing import tokenizer_file
 from finloom.llm.toxicity import ToxicityModel, train_toxicity
 from finloom.llm.unigrams import score_unigrams
 from finloom.operators.joins import null_safe_join
+from finloom.plans.definitions import sql_definition
 from finloom.session import materialize, spread
 from finloom.sources.location import Location, escape_glob
 from finloom.sources.tables import read_table
@@ -28,6 +31,11 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def definition(name: str) -> str:
+    """DuckDB SQL that states what the query ``name`` returns, for those queries that SQL can state."""
+    return sql_definition(name, [Path(__file__).parent / "sql"])
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, shared out among all cores."""
     return spread(_read(spark, data_dir, "documents"))

@@ -29,7 +29,7 @@ ENDING_LENGTHS = (1, 2, 3)
 LONGEST_TERM_BYTES = 64
 # The log odds of a text without any term of the model.
 BASE_LOG_ODDS = -3.0
-# The log of how much better "always toxic" must explain a term's counts than "unrelated" does.
+# The log of how much better "mostly toxic" must explain a term's counts than "unrelated" does.
 LEAST_EVIDENCE = 7.0
 # Each example is also shown with a random share of its terms, so that every insult learns to convict alone.
 THINNED_COPIES, THINNED_SHARE = 2, 0.3
@@ -157,8 +157,9 @@ def _telling_terms(toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], p
     confirmed, documents = counted["toxic"].to_numpy(), overall["documents"].to_numpy()
     # This share of toxic documents is confirmed. It stays below 1, so that one exception cannot disqualify a term.
     confirmed_share = min(0.95, sizes[0] / (prior * sizes[1]))
-    per_unconfirmed = np.log((1 - confirmed_share) / (1 - confirmed_share * prior))
-    evidence = (documents - confirmed) * per_unconfirmed - confirmed * np.log(prior)
+    unrelated = confirmed_share * prior
+    rate = np.clip(confirmed / documents, (confirmed_share + unrelated) / 2, confirmed_share)
+    evidence = confirmed * np.log(rate / unrelated) + (documents - confirmed) * np.log((1 - rate) / (1 - unrelated))
     best = np.argsort(-evidence, kind="stable")[: limits.model_terms]
     return counted["term"].combine_chunks().take(best[evidence[best] >= LEAST_EVIDENCE])
 
