@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finloom.operators.joins import lookup_join
-from finloom.session import materialize
+from finloom.session import materialize, materialize_with
 
 EDGES_PER_TASK = 500_000
 
@@ -58,8 +58,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, merges = edges.toDF("node", "neighbor"), []
     node_type = edges.schema["node"].dataType.simpleString()
     for step in count():
-        edges = materialize(edges.where(F.col("node") != F.col("neighbor")))
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        edges, size = materialize_with(edges.where(F.col("node") != F.col("neighbor")), F.count("*"))
+        tasks = max(1, math.ceil(size / edges_per_task))
         lots = (F.xxhash64(F.lit(step), end).alias(f"{end}_lot") for end in edges.columns)
         drawn = edges.repartition(tasks).select("*", *lots)
         choices = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, component {node_type}, lot bigint")

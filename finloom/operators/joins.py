@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from finloom.functions.columns import quoted
-from finloom.session import materialize, shuffle_width
+from finloom.session import materialize, materialize_with, shuffle_width
 
 BROADCAST_BYTES = 32 * 2**20
 WORD_BYTES = 8
@@ -33,8 +33,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """About how much memory ``rows`` take: a word for each row and field, plus the values of varying length."""
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the memory that the columns of ``rows`` take, at a word per row and field plus longer values."""
 
     def width(field: StructField) -> Column:
         value = quoted(field.name)
@@ -43,7 +43,7 @@ def measure_bytes(rows: DataFrame) -> int:
         return F.lit(0) if isinstance(field.dataType, AtomicType) else F.octet_length(F.to_json(F.struct(value)))
 
     fixed = F.lit(WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    return rows.agg(F.sum(sum(map(width, rows.schema), fixed))).first()[0] or 0
+    return F.coalesce(F.sum(sum(map(width, rows.schema), fixed)), F.lit(0))
 
 
 def lookup_join(
@@ -54,8 +54,8 @@ def lookup_join(
     The lookup is computed once and measured. Within ``broadcast_bytes`` it is broadcast, and ``rows``
     are not shuffled at all. Beyond that, hot keys are salted.
     """
-    lookup = materialize(lookup)
-    if measure_bytes(lookup) <= broadcast_bytes:
+    lookup, size = materialize_with(lookup, total_bytes(lookup))
+    if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 

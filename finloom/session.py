@@ -9,7 +9,7 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -58,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The ``materialize``d rows, followed by the values of ``aggregates`` over them, from the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(value.alias(f"value_{at}") for at, value in enumerate(aggregates))))
+    return stored, *(seen.get[f"value_{at}"] for at in range(len(aggregates)))
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent results side by side."""
     spark = tables[0].sparkSession
