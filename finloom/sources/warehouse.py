@@ -1,9 +1,11 @@
 """Named Parquet tables in one schema of Spark's catalog."""
 
 import logging
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -17,7 +19,10 @@ from finloom.sources.location import Journal, Location
 
 log = logging.getLogger(__name__)
 
+# No table's name holds a dot, so the catalog never takes such a folder for that of a table it manages.
+HOME_SUFFIX = ".versions"
 VERSION_PREFIX = "version-"
+REPLACED_INFIX = "_replaced_"
 INVENTORY = pa.schema({"table_name": pa.string(), "row_count": pa.int64(), "error": pa.string()})
 
 
@@ -26,7 +31,8 @@ class Warehouse:
 
     A table is replaced by writing a new folder and then pointing the catalog at it. So a failed job
     leaves the earlier table readable, and no job removes a file. Each table's folder also records where
-    it points, which lets a session without a metastore find the tables of an earlier one.
+    it points, which lets a later session register a table that its catalog lacks, whether for want of a
+    metastore or because a job stopped while it changed the table's columns.
     """
 
     def __init__(self, spark: SparkSession, schema: str, folder: str | None = None):
@@ -35,7 +41,7 @@ class Warehouse:
         placement = f"LOCATION {sql_text(Location(spark, folder))}" if folder else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} {placement}")
         self.folder = Location(spark, folder or spark.catalog.getDatabase(self.schema).locationUri)
-        for name in self.folder.names():
+        for name in self._stored_names():
             if not spark.catalog.tableExists(self._full_name(name)) and (entry := self._journal(name).latest()):
                 self._register(name, entry)
 
@@ -54,12 +60,11 @@ class Warehouse:
 
     def table_folder(self, name: str) -> Location:
         """Where the catalog says that the table's files are."""
-        described = dict(row[:2] for row in self.spark.sql(f"DESC EXTENDED {self._full_name(name)}").collect())
-        return Location(self.spark, described["Location"])
+        return Location(self.spark, self._describe(name)["Location"])
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write the next version of a table without showing it to readers."""
-        folder = (self.folder / name).fresh_child(VERSION_PREFIX)
+        folder = self._home(name).fresh_child(VERSION_PREFIX)
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         return folder
 
@@ -89,22 +94,59 @@ class Warehouse:
 
     def superseded_folders(self, name: str) -> list[str]:
         """Earlier and unfinished versions of a table, which a retention policy may remove between runs."""
-        entries = filter(None, (self._journal(table).latest() for table in self.folder.names()))
-        in_use = [entry["folder"] for entry in entries]
-        home = self.folder / name
+        entries = filter(None, (self._journal(table).latest() for table in self._stored_names()))
+        in_use = [entry["folder"] for entry in entries] + [self.table_folder(t).path for t in self.table_names()]
+        home = self._home(name)
         versions = [f"{home}/{child}" for child in home.names() if child.startswith(VERSION_PREFIX)]
+        replaced = re.compile(re.escape(name + REPLACED_INFIX) + "[0-9a-f]{32}", re.IGNORECASE)
+        versions += [f"{self.folder}/{child}" for child in self.folder.names() if replaced.fullmatch(child)]
         return [version for version in versions if not any(used.startswith(version) for used in in_use)]
 
     def _full_name(self, name: str) -> str:
         return f"{self.schema}.{quoted(name)}"
 
+    def _home(self, name: str) -> Location:
+        return self.folder / f"{name}{HOME_SUFFIX}"
+
+    def _stored_names(self) -> list[str]:
+        return [name.removesuffix(HOME_SUFFIX) for name in self.folder.names() if name.endswith(HOME_SUFFIX)]
+
     def _journal(self, name: str) -> Journal:
-        return Journal(self.folder / f"{name}/_journal")
+        return Journal(self._home(name) / "_journal")
+
+    def _describe(self, name: str) -> dict[str, str]:
+        return dict(row[:2] for row in self.spark.sql(f"DESC EXTENDED {self._full_name(name)}").collect())
+
+    def _partition_clauses(self, table: str) -> Iterator[str]:
+        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            values = (map(unquote, part.split("=")) for part in spec.split("/"))
+            yield f"PARTITION ({', '.join(f'{quoted(key)} = {sql_text(value)}' for key, value in values)})"
+
+    def _unregister(self, name: str, managed: bool, partitioned: bool) -> None:
+        """Take a table out of the catalog and keep its files."""
+        table = self._full_name(name)
+        if managed:
+            # Dropping a managed table removes its folders, so it is set aside and pointed at an unused one first.
+            aside = self._full_name(f"{name}{REPLACED_INFIX}{uuid.uuid4().hex}")
+            self.spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+            unused = sql_text(self._home(name).fresh_child("unused-"))
+            for part in [*(self._partition_clauses(aside) if partitioned else []), ""]:
+                self.spark.sql(f"ALTER TABLE {aside} {part} SET LOCATION {unused}")
+            table = aside
+        self.spark.sql(f"DROP TABLE {table}")
 
     def _register(self, name: str, entry: dict) -> None:
         table = self._full_name(name)
         keys = ", ".join(map(quoted, entry["partition_by"]))
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if self.spark.catalog.tableExists(table):
+            described = self._describe(name)
+            is_plain = not keys and "# Partition Information" not in described
+            is_ours = (described["Type"], described.get("Provider")) == ("EXTERNAL", "parquet")
+            if is_plain and is_ours and self.table(name).schema.toDDL() == entry["columns"]:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(entry['folder'])}")
+                self.spark.catalog.refreshTable(table)
+                return
+            self._unregister(name, described["Type"] == "MANAGED", "# Partition Information" in described)
         self.spark.sql(
             f"CREATE TABLE {table} ({entry['columns']}) USING parquet "
             f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_text(entry['folder'])}"
