@@ -17,7 +17,7 @@ from finloom.sources.location import Location
 from finloom.sources.tables import read_table, stream_table
 from finloom.sources.warehouse import Warehouse
 from finloom.streaming.answers import AnswerQualityStream
-from finloom.streaming.documents import ExtractionStream, IndexStream, published_reports
+from finloom.streaming.documents import ExtractionStream, IndexStream
 from finloom.streaming.job import StreamJob
 from finloom.streaming.ledger import BudgetStream, BudgetTotalsStream, PnlStream
 from finloom.streaming.trades import DailyPriceStream, MessageStream
@@ -85,8 +85,8 @@ def _open_stream(name: str, source: str, target: Location) -> tuple[StreamJob, D
         return job, stream_table(spark, source, "agent_outputs")
     landing = Landing(spark, source)
     if name == "reports":
-        return ExtractionStream(target), published_reports(landing)
-    if name == "loan-uploads":
+        job = ExtractionStream(target, landing)
+    elif name == "loan-uploads":
         job = TypedCsvStream(target, landing, LOANS, LOAN_TYPES)
     else:
         job = CsvMergeStream(target, landing)

@@ -17,7 +17,7 @@ from finloom.functions.text import folder_name
 from finloom.operators.expectations import stamp_lineage
 from finloom.operators.uploads import column_profile, infer_types, record_shape, text_stats
 from finloom.session import concurrently, materialize
-from finloom.sources.csv_files import RECORD, CsvFiles, field_names, read_headers, read_raw_csv, record_text
+from finloom.sources.csv_files import RECORD, CsvFiles, field_names, read_raw_csv, record_text
 from finloom.sources.incremental import empty_table
 from finloom.sources.landing import Landing
 from finloom.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ def ingest_pdf_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_text_files(landing: Landing, warehouse: Warehouse, max_bytes: int | None = TEXT_BYTES) -> DataFrame:
-    """Replace table ``unstructured_docs_raw`` with the text files, each up to ``max_bytes`` or, for None, whole."""
+    """Replace ``unstructured_docs_raw`` with the text files. One over ``max_bytes``, if given, is marked ``truncated``."""
     return warehouse.replace("unstructured_docs_raw", text_stats(landing.text_files("text", max_bytes=max_bytes)))
 
 
@@ -78,7 +78,8 @@ def run_ingestion(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def infer_csv_types(landing: Landing, folder: str = "") -> DataFrame:
     """The type of each column in every folder of CSV files at or under ``folder``."""
-    files = CsvFiles(landing, folder, materialize(read_headers(landing, landing.paths(folder, ".csv", fan_out=2))))
+    files = CsvFiles(landing, folder)
+    files.headers = materialize(files.headers)
     return infer_types(files.by_position(), files.headers, folder_name(F.col("path")).alias("folder"))
 
 
@@ -88,7 +89,7 @@ def quarantine_records(landing: Landing, warehouse: Warehouse) -> DataFrame:
     Good records go to ``<data set>_good``, and the others to ``csv_quarantine`` with their raw text and
     file. The result counts each file's good, short and long records.
     """
-    headers = materialize(read_headers(landing, landing.paths("csv", ".csv", fan_out=1)))
+    headers = materialize(CsvFiles(landing, "csv").headers)
     home = F.substring_index("path", "/", 2)
     folders = [row[0] for row in headers.select(home).distinct().limit(MAX_DATA_SETS + 1).collect()]
     tables = {re.sub(r"[^a-z0-9]", "_", folder.removeprefix("csv/").lower()) + "_good": folder for folder in folders}

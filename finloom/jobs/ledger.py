@@ -54,8 +54,8 @@ def enrich_from_master(raw: DataFrame, landing: Landing) -> DataFrame:
 class BudgetStore:
     """The budget table, and the feed of its row changes that downstream jobs can follow as a stream."""
 
-    def __init__(self, folder: Location, buckets: int | None = None):
-        self.lines = MergeTable(folder / "budget", ["cost_center"], buckets)
+    def __init__(self, folder: Location):
+        self.lines = MergeTable(folder / "budget", budget.LINE)
         self.changes = AppendTable(folder / "budget_changes")
 
     def merge(self, revisions: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -66,10 +66,10 @@ class BudgetStore:
     def merge_and_publish(self, revisions: DataFrame, batch_id: int) -> DataFrame:
         """Apply a numbered batch of revisions, then publish and return the row changes that it made.
 
-        The changes are read from the two stored states, so a batch that stopped between the steps
+        The changes are read from what the merge stored, so a batch that stopped between the steps
         publishes the same changes when it is run again.
         """
         if not self.changes.holds(batch_id):
             self.merge(revisions, batch_id)
-            self.changes.append(budget.amount_changes(*self.lines.last_rewrite()), batch_id)
+            self.changes.append(budget.amount_changes(*self.lines.changes(batch_id)), batch_id)
         return self.changes.read_batch(batch_id)

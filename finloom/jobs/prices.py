@@ -57,9 +57,9 @@ def read_price_exports(landing: Landing, folder: str) -> DataFrame:
     return coerce_types(read_raw_csv(landing, folder, list(PRICE_COLUMNS)))
 
 
-def price_store(folder: Location, buckets: int | None = None) -> MergeTable:
-    """A price table that takes updates. A download covers whole tickers, so it is bucketed by ticker."""
-    return MergeTable(folder, ["company_name"], buckets)
+def price_store(folder: Location) -> MergeTable:
+    """A price table that takes updates."""
+    return MergeTable(folder, PRICE_KEY)
 
 
 def merge_download(

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,20 +29,18 @@ REPORT = pa.schema(
 )
 
 
-def refresh_record(warehouse: Warehouse, day: date) -> Journal:
-    """The outcome of every attempt at each task of one day's refresh."""
-    return Journal(warehouse.folder / f"_refresh/{day}")
+def refresh_record(warehouse: Warehouse) -> Journal:
+    """The outcome and time of every attempt at a task of the refresh."""
+    return Journal(warehouse.folder / "_refresh")
 
 
-def run_daily_refresh(
-    landing: Landing, warehouse: Warehouse, day: date | None = None, tasks: Mapping[str, Task] = TASKS
-) -> DataFrame:
+def run_daily_refresh(landing: Landing, warehouse: Warehouse, tasks: Mapping[str, Task] = TASKS) -> DataFrame:
     """Run the tasks in order, each only after the one before has succeeded, and list the tables written.
 
-    If the refresh for ``day`` (by default today, in UTC) was stopped, it resumes at the unfinished task.
-    If it was finished, it runs afresh and so picks up files that have landed since.
+    If the last refresh was stopped, on whatever day, it resumes at the unfinished task. If it was
+    finished, it runs afresh and so picks up files that have landed since.
     """
-    record = refresh_record(warehouse, day or datetime.now(UTC).date())
+    record = refresh_record(warehouse)
     done = (record.latest() or {"done": {}})["done"]
     if done.keys() >= tasks.keys():
         done = {}

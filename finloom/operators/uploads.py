@@ -10,7 +10,6 @@ from finloom.functions.dates import parse_date
 from finloom.functions.numbers import DECIMAL_NUMBER, finite
 from finloom.functions.text import file_name, folder_name, matches
 from finloom.operators.joins import lookup_join
-from finloom.session import materialize
 from finloom.sources.csv_files import RECORD, field_names
 
 # The types that a column of text can be given, in order of preference. Each reads a text or gives null.
@@ -26,7 +25,7 @@ TEXT_READERS: dict[str, Callable[[Column], Column]] = {
 def file_inventory(files: DataFrame) -> DataFrame:
     """Each listed file with its size in KB and the number of files directly in its folder."""
     path, size = F.col("path"), F.col("size_bytes")
-    listed = materialize(files).select(
+    listed = files.select(
         "path",
         folder_name(path).alias("folder"),
         file_name(path).alias("file_name"),

@@ -1,14 +1,16 @@
 """Uploaded CSV files: UTF-8, a header first, quotes doubled, and lines that end in LF or CRLF.
 
 Spark parses the records. It would give every file the first file's columns, so tasks also read each
-file's header, and files that are laid out differently are matched to the columns by name.
+file's header, and files that are laid out differently are matched to the columns by name. The files
+that Spark's scan passes over because of their names are cut into records by tasks, and parsed alike.
 """
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import chain
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,16 +19,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from finloom.functions.columns import quoted
 from finloom.session import task_slots
-from finloom.sources.landing import Landing, open_file_system
+from finloom.sources.landing import Landing, Listing, open_file_system
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
 # A struct beside each record's fields: path, modified_at, field_count, header_count and, where the fields
 # do not tell it, text.
 RECORD = "_record"
 MAX_LAYOUTS = 1_000
+CSV = "*.csv"
 
 HEADER = pa.schema({"path": pa.string(), "header": pa.list_(pa.string())})
-UNEVEN = "_uneven_record"
+RECORD_TEXT = pa.schema({"path": pa.string(), "modified_ms": pa.int64(), "text": pa.string()})
+RECORDS_PER_BATCH = 10_000
+ENDS_IN_QUOTES = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
+# Spark hands over a record's text only if its fields do not fit the schema, which a spare column brings about.
+UNEVEN, SPARE = "_uneven_record", "_spare_field"
 VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -62,10 +69,28 @@ def _text_schema(names: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in names)
 
 
-def _without_line_end(field: Column, next_field: Column) -> Column:
-    """Records end at LF so that a file may mix both line ends; the CR of a CRLF is removed here."""
-    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-    return F.when(field.endswith("\r") & next_field.isNull(), shortened).otherwise(field)
+def _cut_records(lines: Iterable[str], multiline: bool) -> Iterator[str]:
+    """The records that are not blank, without their line ends."""
+    begun: list[str] = []
+    for line in lines:
+        goes_on = multiline and ENDS_IN_QUOTES.fullmatch(f'"{line}' if begun else line)
+        begun.append(line if goes_on else line.removesuffix("\n").removesuffix("\r"))
+        if not goes_on:
+            record, begun = "".join(begun), []
+            if record if multiline else record.strip():
+                yield record
+    if begun:
+        yield "".join(begun)
+
+
+def _record_texts(uri: str, multiline: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_file_system(uri)
+    for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with files.open_input_file(f"{root}/{entry['path']}") as file:
+            lines = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="\n" if multiline else "")
+            records = islice(_cut_records(lines, multiline), 1, None)
+            while texts := list(islice(records, RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist([entry | {"text": text} for text in texts], RECORD_TEXT)
 
 
 def _field_count(text: Column) -> Column:
@@ -83,24 +108,50 @@ def scan_csv(
     """
     reader = landing.spark.readStream.options(**FILE_STREAM_OPTIONS) if stream else landing.spark.read
     records = (
-        reader.schema(_text_schema([*names, UNEVEN]))
+        reader.schema(f"{_text_schema(names)}, {f'{SPARE} boolean, ' * multiline}{UNEVEN} string")
         .options(header=True, multiLine=multiline, columnNameOfCorruptRecord=UNEVEN, **VERBATIM)
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv", **({"lineSep": "\n"} if multiline else {}))
         .csv(landing.pattern(folder))
     )
-    fields, uneven = [F.col(quoted(name)) for name in names], F.col(UNEVEN)
     if multiline:
-        alone = uneven.eqNullSafe("") if len(names) > 1 else uneven.isNull()
-        records = records.where(~(fields[0].eqNullSafe("\r") & alone))
-        fields = list(map(_without_line_end, fields, [*fields[1:], F.lit(None)]))
+        records = _without_line_ends(records, names)
+    return _described(records, names, landing.source_path(), F.col("_metadata.file_modification_time"))
+
+
+def _without_line_ends(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records end at LF so that a file may mix both line ends. This removes the CR of a CRLF, but not one in quotes."""
+    fields, text = [F.col(quoted(name)) for name in names], F.col(UNEVEN)
+
+    def cleaned(at: int) -> Column:
+        field, ends_unquoted = fields[at], (_field_count(text) == at + 1) & ~text.endswith('\r"')
+        is_line_end = field.endswith("\r") & (~text.contains('\r"') | ends_unquoted)
+        return F.when(is_line_end, F.nullif(F.left(field, F.length(field) - 1), F.lit(""))).otherwise(field)
+
+    # A record with one more field that is empty, true or false does fit, and is written out again.
+    whole = F.coalesce(text, F.to_csv(F.struct(*fields, SPARE), VERBATIM))
+    filled = records.where(~(fields[0].eqNullSafe("\r") & text.eqNullSafe("")))
+    return filled.withColumns({name: cleaned(at) for at, name in enumerate(names)} | {UNEVEN: whole})
+
+
+def _read_listed(landing: Landing, files: DataFrame, names: Sequence[str], multiline: bool) -> DataFrame:
+    """What ``scan_csv`` would give for listed files."""
+    texts = files.mapInArrow(partial(_record_texts, landing.root.uri, multiline), from_arrow_schema(RECORD_TEXT))
+    fields = F.from_csv("text", _text_schema([*names, UNEVEN]), VERBATIM | {"columnNameOfCorruptRecord": UNEVEN})
+    origin = F.struct("path", F.timestamp_millis("modified_ms").alias("modified_at"))
+    records = texts.select(fields.alias("fields"), origin.alias(RECORD)).select("fields.*", RECORD)
+    return _described(records, names, F.col(RECORD)["path"], F.col(RECORD)["modified_at"])
+
+
+def _described(records: DataFrame, names: Sequence[str], path: Column, modified_at: Column) -> DataFrame:
+    uneven = F.col(UNEVEN)
     about = F.struct(
-        landing.source_path().alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        path.alias("path"),
+        modified_at.alias("modified_at"),
         uneven.alias("text"),
         F.coalesce(_field_count(uneven), F.lit(len(names))).alias("field_count"),
         F.lit(len(names)).alias("header_count"),
     )
-    return records.select(*(field.alias(name) for field, name in zip(fields, names)), about.alias(RECORD))
+    return records.select(*map(quoted, names), about.alias(RECORD))
 
 
 def field_names(records: DataFrame) -> list[str]:
@@ -114,18 +165,11 @@ def record_text(records: DataFrame) -> Column:
 
 
 class CsvFiles:
-    """The ``.csv`` files under a folder, known by their headers.
-
-    ``layouts`` lists the different headers, the most common first. Pass ``headers`` if they are at hand.
-    """
+    """The ``.csv`` files under a folder, known by their ``headers``. Pass those if they are at hand."""
 
     def __init__(self, landing: Landing, folder: str, headers: DataFrame | None = None):
         self.landing, self.folder = landing, folder
-        self.headers = read_headers(landing, landing.paths(folder, ".csv")) if headers is None else headers
-        counted = self.headers.where(F.size("header") > 0).groupBy("header").count()
-        self.layouts = [row.header for row in counted.orderBy(F.desc("count"), "header").take(MAX_LAYOUTS + 1)]
-        if len(self.layouts) > MAX_LAYOUTS:
-            raise ValueError(f"Over {MAX_LAYOUTS} different headers under {folder}; do the files lack headers?")
+        self.headers = read_headers(landing, self.listing.dealt()) if headers is None else headers
 
     @classmethod
     def of_batch(cls, landing: Landing, folder: str, batch: DataFrame) -> "CsvFiles":
@@ -133,9 +177,23 @@ class CsvFiles:
         paths = batch.select(f"{RECORD}.path").distinct().repartition(task_slots(landing.spark))
         return cls(landing, folder, read_headers(landing, paths))
 
+    @cached_property
+    def listing(self) -> Listing:
+        return self.landing.listing([self.folder], CSV)
+
+    @cached_property
+    def layouts(self) -> list[list[str]]:
+        """The different headers, the most common first."""
+        counted = self.headers.where(F.size("header") > 0).groupBy("header").count()
+        layouts = [row.header for row in counted.orderBy(F.desc("count"), "header").take(MAX_LAYOUTS + 1)]
+        if len(layouts) > MAX_LAYOUTS:
+            raise ValueError(f"Over {MAX_LAYOUTS} different headers under {self.folder}; do the files lack headers?")
+        return layouts
+
     def by_position(self) -> DataFrame:
         """Every record's fields in their own order, as many as the widest header has."""
-        return self._scan(max(self.layouts, key=len, default=[""]), multiline=True)
+        widest = self.headers.agg(F.max_by("header", F.size("header"))).first()[0]
+        return self._scan(widest or [""], multiline=True)
 
     def by_name(self, usual_header: Sequence[str] = (), *, multiline: bool = True) -> DataFrame:
         """Every record with a column per header name. Without files, ``usual_header`` names the columns."""
@@ -164,7 +222,11 @@ class CsvFiles:
         )
 
     def _scan(self, header: Sequence[str], multiline: bool) -> DataFrame:
-        return scan_csv(self.landing, self.folder, column_names(header), multiline=multiline)
+        names = column_names(header)
+        records = scan_csv(self.landing, self.folder, names, multiline=multiline)
+        if not self.listing.hidden_count:
+            return records
+        return records.union(_read_listed(self.landing, self.listing.dealt(only_hidden=True), names, multiline))
 
 
 def read_raw_csv(landing: Landing, folder: str, usual_header: Sequence[str] = ()) -> DataFrame:

@@ -1,20 +1,24 @@
 """Parquet tables that take one batch at a time and ignore a batch that they already hold."""
 
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finloom.functions.columns import quoted
-from finloom.session import materialize, task_slots
-from finloom.sources.location import Journal, Location
+from finloom.operators.joins import BROADCAST_BYTES, null_safe_join, total_bytes
+from finloom.session import materialize, materialize_with
+from finloom.sources.location import Location
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
-BUCKET = "key_bucket"
 SCHEMA_FILE = "_schema.json"
+# A table is compacted once it has this many batches of changes, and they have this share of its size.
+COMPACT_FROM_BATCHES = 16
+COMPACT_FROM_SHARE = 0.25
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -100,115 +104,140 @@ class DailyAppendTable(_BatchFolders):
     def read_days(self, days: Iterable[date]) -> DataFrame:
         return self._read(self.folder / f"{self.day_column}={day}" for day in days)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read(self.folder / f"{day}/batch={batch_id}" for day in self._days_in(self.folder))
+    def read_batch(self, batch_id: int, days: Iterable[date]) -> DataFrame:
+        """What one batch added to the given days."""
+        return self._read(self.folder / f"{self.day_column}={day}/batch={batch_id}" for day in days)
 
     def _days_in(self, folder: Location) -> list[str]:
         return [name for name in folder.names() if name.startswith(f"{self.day_column}=")]
 
 
-class MergeTable:
-    """A keyed table that is changed by rewriting only the buckets that a batch touches.
+class _Step(NamedTuple):
+    """A folder of a ``MergeTable``, which holds either the ``whole`` table or one batch of ``changes``."""
 
-    Rows are bucketed by a hash of ``bucket_by``, which must be part of their key. New buckets go to a
-    new folder and take effect with one journal record, so a stopped merge leaves the earlier table
-    readable. The record also names the batch, which is how a replay is recognised.
+    number: int
+    kind: str
+    batch_id: int
 
-    A new table gets ``buckets`` buckets, by default one per core of the cluster. An existing table keeps
-    the layout that it was created with.
-    """
+    def __str__(self) -> str:
+        return f"{self.number:012d}.{self.kind}.{self.batch_id}"
 
-    def __init__(self, folder: Location, bucket_by: Sequence[str], buckets: int | None = None):
-        self.folder = folder
-        self._journal = Journal(folder / "_journal")
-        layout = self._journal.latest() or {"bucket_by": bucket_by, "buckets": buckets}
-        self.bucket_by = list(layout["bucket_by"])
-        self.buckets = layout["buckets"] or task_slots(folder.spark)
 
-    def exists(self) -> bool:
-        return self._journal.latest() is not None
-
-    def holds(self, batch_id: int) -> bool:
-        state = self._journal.latest()
-        return state is not None and batch_id <= state["batch_id"]
-
-    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its buckets, as it is now. Later merges do not change the result."""
-        state = self._journal.latest()
-        if state is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        return self._read(state, buckets)
+class MergeTable:
+    """A table with one row per key, to which a merge appends only the rows that it changes or deletes.
 
-    def last_rewrite(self) -> tuple[DataFrame, DataFrame]:
-        """The buckets that the latest merge rewrote, as they were before it and after it."""
-        *earlier, state = self._journal.last(2)
-        after = self._read(state, state["rewritten"])
-        return (self._read(earlier[0], state["rewritten"]) if earlier else after.limit(0)), after
+    Readers take each key's newest row. Every step is a folder that appears in one rename, so a stopped
+    merge leaves the earlier table readable. Its name holds the batch, which is how a replay is recognised.
+    """
 
-    def buckets_of(self, rows: DataFrame) -> list[str]:
-        """The buckets that ``rows`` fall in: never more values than the table has buckets."""
-        return [f"{BUCKET}={row[0]}" for row in rows.select(self._bucket()).distinct().collect()]
+    def __init__(self, folder: Location, keys: Sequence[str]):
+        self.folder, self.keys = folder, list(keys)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        state = self._journal.latest()
-        self.replace_buckets(state["folders"] if state else (), rows)
+    def exists(self) -> bool:
+        return bool(self._steps())
+
+    def holds(self, batch_id: int | None) -> bool:
+        return batch_id is not None and any(batch_id <= step.batch_id for step in self._steps())
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its rows that match one of ``among``. Later merges do not change the result."""
+        whole, *later = self._current_steps()
+        schema = self._schema(whole)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else null_safe_join(rows, among, among.columns, "left_semi")
+
+        rows = wanted(self.folder.spark.read.schema(schema).parquet((self.folder / whole).pattern))
+        if not later:
+            return rows
+        changes = wanted(self._read_changes(later, schema))
+        unchanged = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
+        if len(later) > 1:
+            newest = F.max_by(F.struct(*schema.names, "_deleted"), F.struct("_step", ~F.col("_deleted")))
+            changes = changes.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        return unchanged.union(changes.where("NOT _deleted").select(*schema.names))
+
+    def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that one merged batch changed, as they were before it and after it."""
+        step = next(step for step in self._steps() if step.batch_id == batch_id)
+        schema = self._schema(self._current_steps()[0])
+        if step.kind == "whole":
+            after = self.folder.spark.read.schema(schema).parquet((self.folder / step).pattern)
+            return after.limit(0), after
+        changes = self._read_changes([step], schema)
+        before = changes.where("_before IS NOT NULL").select("_before.*")
+        return before, changes.where("NOT _deleted").select(*schema.names)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows`` the whole table. ``replace(read())`` compacts it."""
+        self._publish(rows, "whole", batch_id)
 
     def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Replace the buckets that ``updates`` fall in with ``combine(their rows, updates)``."""
-        if batch_id is not None and self.holds(batch_id):
+        """Replace the stored rows that have the keys of ``updates`` with ``combine(those rows, updates)``."""
+        if self.holds(batch_id):
             return
         if not self.exists():
-            self.replace_buckets((), combine(empty_table(self.folder.spark, updates.schema), updates), batch_id)
+            self.replace(combine(empty_table(self.folder.spark, updates.schema), updates), batch_id)
             return
-        updates = materialize(updates)
-        touched = self.buckets_of(updates)
-        self.replace_buckets(touched, combine(self.read(touched), updates), batch_id)
-
-    def replace_buckets(self, replaced: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of the ``replaced`` buckets."""
-        state = self._journal.latest() or {"folders": {}, "batch_id": -1}
-        target = self.folder.fresh_child("version-")
-        # Rebalancing gives a small bucket one file and splits a hot one among many tasks.
-        bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-        bucketed.write.partitionBy(BUCKET).parquet(target.path)
-        written = dict.fromkeys(self._buckets_in(target.name), target.name)
-        kept = {bucket: state["folders"][bucket] for bucket in state["folders"].keys() - set(replaced)}
-        self._journal.append(
-            {
-                "bucket_by": self.bucket_by,
-                "buckets": self.buckets,
-                "schema": rows.schema.jsonValue(),
-                "folders": kept | written,
-                "rewritten": sorted({*replaced, *written}),
-                "batch_id": state["batch_id"] if batch_id is None else batch_id,
-            }
-        )
+        self._compact_if_due()
+        updates, key_bytes = materialize_with(updates, total_bytes(updates.select(*self.keys)))
+        keys = updates.select(*self.keys)
+        stored = materialize(self.read(F.broadcast(keys) if key_bytes <= BROADCAST_BYTES else keys.distinct()))
+
+        row, before, after = F.struct(*stored.columns), F.col("_before"), F.col("_after")
+        old = stored.select(*self.keys, row.alias("_before"))
+        new = combine(stored, updates).select(*self.keys, row.alias("_after"))
+        changed = null_safe_join(old, new, self.keys, "full").where(~before.eqNullSafe(after))
+        values = (name if name in self.keys else after[name].alias(name) for name in stored.columns)
+        self._publish(changed.select(*values, after.isNull().alias("_deleted"), before), "changes", batch_id)
+
+    def write(self, rows: DataFrame, removing: DataFrame, batch_id: int | None = None) -> None:
+        """Delete the stored rows that match one of ``removing``, which has some key columns, and then store ``rows``."""
+        if self.holds(batch_id):
+            return
+        if not self.exists():
+            self.replace(rows, batch_id)
+            return
+        self._compact_if_due()
+        deleted = self.read(removing).select(*self.keys, F.lit(True).alias("_deleted"))
+        changes = rows.withColumn("_deleted", F.lit(False)).unionByName(deleted, allowMissingColumns=True)
+        self._publish(changes, "changes", batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """Bucket folders that neither of the last two states uses; safe to remove between runs."""
-        in_use = {path for state in self._journal.last(2) for path in self._paths(state, None)}
-        versions = [name for name in self.folder.names() if not name.startswith("_")]
-        stored = [f"{version}/{name}" for version in versions for name in self._buckets_in(version)]
-        return [f"{self.folder}/{path}" for path in stored if path not in in_use]
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
-
-    def _buckets_in(self, version: str) -> list[str]:
-        return [name for name in (self.folder / version).names() if name.startswith(BUCKET)]
-
-    @staticmethod
-    def _paths(state: dict, buckets: Collection[str] | None) -> list[str]:
-        wanted = state["folders"].keys() if buckets is None else state["folders"].keys() & set(buckets)
-        return [f"{state['folders'][bucket]}/{bucket}" for bucket in sorted(wanted)]
-
-    def _read(self, state: dict, buckets: Collection[str] | None) -> DataFrame:
-        spark, schema = self.folder.spark, StructType.fromJson(state["schema"])
-        paths = [f"{self.folder.pattern}/{path}" for path in self._paths(state, buckets)]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+        """The folders from before the last compaction, which a retention policy may remove between runs."""
+        return [(self.folder / step).path for step in self._steps()[: -len(self._current_steps())]]
+
+    def _compact_if_due(self) -> None:
+        steps = self._current_steps()
+        if len(steps) > COMPACT_FROM_BATCHES:
+            whole, *later = ((self.folder / step).size_bytes() for step in steps)
+            if sum(later) >= COMPACT_FROM_SHARE * whole:
+                self.replace(self.read().hint("rebalance"))
+
+    def _publish(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+        last = max(self._steps(), default=_Step(-1, kind, -1))
+        draft = self.folder.fresh_child("_draft-")
+        rows.write.parquet(draft.path)
+        (draft / SCHEMA_FILE).write_text(rows.schema.json())
+        draft.publish_as(self.folder / _Step(last.number + 1, kind, last.batch_id if batch_id is None else batch_id))
+
+    def _steps(self) -> list[_Step]:
+        names = (name.split(".") for name in self.folder.names() if name[0].isdigit())
+        return [_Step(int(number), kind, int(batch_id)) for number, kind, batch_id in names]
+
+    def _current_steps(self) -> list[_Step]:
+        """The newest whole table and the changes since."""
+        steps = self._steps()
+        if not steps:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
+        return steps[max(at for at, step in enumerate(steps) if step.kind == "whole") :]
+
+    def _schema(self, step: _Step) -> StructType:
+        return StructType.fromJson(json.loads((self.folder / step / SCHEMA_FILE).read_text()))
+
+    def _read_changes(self, steps: Sequence[_Step], schema: StructType) -> DataFrame:
+        stored = StructType(list(schema)).add("_deleted", "boolean").add("_before", schema)
+        changes = self.folder.spark.read.schema(stored).parquet(*((self.folder / step).pattern for step in steps))
+        return changes.withColumn("_step", F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2)))

@@ -1,9 +1,14 @@
 """A landing folder: the tree that uploads arrive in."""
 
 import math
+import os
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -12,14 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from finloom.functions.columns import text_array
 from finloom.functions.text import file_name
-from finloom.session import task_slots
+from finloom.session import materialize_with, task_slots
 from finloom.sources.location import Location, escape_glob
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
-CONTENT = pa.schema({"path": pa.string(), "content": pa.binary()})
+# A listed file, or with a null size a folder that is still to be listed.
+ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64(), "hidden": pa.bool_()})
+CONTENT = ENTRY.append(pa.field("content", pa.binary()))
+# The names of the files and folders that Spark's file sources pass over.
+HIDDEN_NAME = re.compile(r"(?s)(?!_metadata|_common_metadata)(?:_[^=]*|\..*|.*\._COPYING_)")
+ENTRIES_PER_BATCH = 10_000
+# A task hands its remaining folders on once it has listed this many of them, or this many entries.
+FOLDERS_PER_TASK = 64
+ENTRIES_PER_TASK = 100_000
+NAMES_IN_ERROR = 20
 TASK_BYTES = 128 * 2**20
 OPEN_COST_BYTES = 128 * 2**10
 
@@ -30,43 +44,82 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return files, root.rstrip("/")
 
 
-def _pack_small_files(scan: DataFrame, files: int, largest_bytes: int | None) -> DataFrame:
-    """Give each task as many files as keep it within ``TASK_BYTES`` even if all were the largest.
-
-    Spark gives a task at most 32 files however small, and each task then writes a small file of its own.
-    A scan of large files already has fewer tasks than this and is left alone.
-    """
-    tasks = math.ceil(files * max(largest_bytes or 0, OPEN_COST_BYTES) / TASK_BYTES)
-    return scan.coalesce(max(tasks, task_slots(scan.sparkSession)))
+def _children(files: FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The path, size and nanosecond time of what a folder holds, or of the file that it is. Folders have no size."""
+    start = files.get_file_info(folder)
+    if files.type_name == "local" and start.type == FileType.Directory:
+        # PyArrow returns a folder's listing whole; a mounted folder can be streamed instead.
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_dir():
+                    yield entry.path, None, None
+                elif entry.is_file():
+                    yield entry.path, entry.stat().st_size, entry.stat().st_mtime_ns
+    else:
+        for info in [start] if start.is_file else files.get_file_info(FileSelector(folder)):
+            if info.is_file or info.type == FileType.Directory:
+                yield info.path, info.size, info.mtime_ns
+
+
+def _list_folders(uri: str, name_pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matching files under some folders, breadth first, and the folders that are left when the task has done its share."""
+    files, root = open_file_system(uri)
 
+    def walk(waiting: deque) -> Iterator[tuple]:
+        folders, entries = max(FOLDERS_PER_TASK, len(waiting)), ENTRIES_PER_TASK * len(waiting)
+        while waiting and folders > 0 and entries > 0:
+            (folder, in_hidden), folders = waiting.popleft(), folders - 1
+            for full_path, size, modified in _children(files, f"{root}/{folder}".rstrip("/")):
+                path, name, entries = full_path[len(root) + 1 :], full_path.rpartition("/")[2], entries - 1
+                hidden = in_hidden or bool(HIDDEN_NAME.fullmatch(name))
+                if size is None and len(waiting) < folders:
+                    waiting.append((path, hidden))
+                elif size is None or fnmatchcase(name, name_pattern):
+                    yield path, size, modified and modified // 10**6, hidden
+        yield from ((path, None, None, hidden) for path, hidden in waiting)
 
-def _list_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder among the entries with what it holds."""
-    files, root = open_file_system(uri)
     for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid()).cast(ENTRY)
-        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            start = files.get_file_info(f"{root}/{folder}".rstrip("/"))
-            found = [start] if start.is_file else files.get_file_info(FileSelector(start.path, recursive=recursive))
-            paths = [info.path[len(root) + 1 :] for info in found]
-            is_folder = [info.type == FileType.Directory for info in found]
-            yield pa.record_batch([paths, [info.size for info in found], is_folder], ENTRY)
+        found = walk(deque(zip(batch["path"].to_pylist(), batch["hidden"].to_pylist())))
+        while part := list(islice(found, ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*part)), ENTRY)
 
 
 def _read_files(uri: str, limit: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_file_system(uri)
     for batch in batches:
-        for path in batch["path"].to_pylist():
-            with files.open_input_file(f"{root}/{path}") as file:
+        for entry in batch.to_pylist():
+            with files.open_input_file(f"{root}/{entry['path']}") as file:
                 content = file.read(None if limit is None else min(limit, file.size()))
-            yield pa.record_batch([[path], [content]], CONTENT)
+            yield pa.RecordBatch.from_pylist([entry | {"content": content}], CONTENT)
+
+
+@dataclass(frozen=True)
+class Listing:
+    """Stored ``files`` with ``path``, ``size_bytes``, ``modified_ms`` and whether Spark's readers take them for ``hidden``."""
+
+    files: DataFrame
+    count: int
+    hidden_count: int
+    largest_bytes: int
+
+    @property
+    def tasks(self) -> int:
+        """Enough tasks to keep each within ``TASK_BYTES`` even if all its files were the largest."""
+        needed = math.ceil(self.count * max(self.largest_bytes, OPEN_COST_BYTES) / TASK_BYTES)
+        return max(min(needed, self.count), task_slots(self.files.sparkSession))
+
+    def dealt(self, *, only_hidden: bool = False) -> DataFrame:
+        """The files, shared out among tasks that will open them."""
+        if only_hidden:
+            return self.files.where("hidden").repartition(max(1, min(self.tasks, self.hidden_count)), "path")
+        return self.files.repartition(self.tasks, "path")
 
 
 class Landing:
     """Readers for the files under ``root``. Every ``path`` that they return is relative to it.
 
-    Spark's file sources pass over empty files and take names that start with ``_`` or ``.`` for work in
-    progress. Where such files matter, in ``list_files`` and ``text_files``, tasks go to the file system.
+    Spark's file sources pass over files and folders whose names start with ``_`` or ``.``. So tasks list
+    the folders themselves, and read such files directly. A stream cannot, and refuses to run past them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -88,54 +141,83 @@ class Landing:
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(decoded, F.lit(len(unquote(urlsplit(self.root.uri).path).rstrip("/")) + 2))
 
-    def list_files(self, folder: str = "", fan_out: int = 0) -> DataFrame:
-        """``path`` and ``size_bytes`` of every file under ``folder``, at any depth and of any kind.
+    def listing(self, folders: Sequence[str], name_pattern: str = "*") -> Listing:
+        """The files at any depth under ``folders`` whose names match a pattern. One of the folders must exist.
 
-        Subfolders down to ``fan_out`` levels are shared out among tasks, which suits a wide tree.
+        Each task lists a bounded share of the tree, and the folders that it leaves are dealt out for another round.
         """
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit(folder).alias("path"), F.lit(None).cast("bigint").alias("size_bytes"), F.lit(True).alias("is_folder")
+        present = [folder for folder in folders if (self.root / folder).exists()]
+        if not present:
+            raise FileNotFoundError(f"None of {', '.join(folders)} exists under {self.root}")
+        waiting = self.spark.range(1, numPartitions=1).select(
+            F.explode(text_array(present)).alias("path"), F.lit(False).alias("hidden")
         )
-        for level in range(fan_out + 1):
-            if level:
-                entries = entries.repartition(task_slots(self.spark), "path")
-            descend = partial(_list_folders, self.root.uri, level == fan_out)
-            entries = entries.mapInArrow(descend, from_arrow_schema(ENTRY))
-        return entries.where(F.col("size_bytes").isNotNull()).drop("is_folder")
-
-    def paths(self, folder: str, suffix: str, fan_out: int = 0) -> DataFrame:
-        """The paths under ``folder`` that end in ``suffix``, shared out among tasks that will open them."""
-        matching = self.list_files(folder, fan_out).where(F.col("path").endswith(suffix)).select("path")
-        return matching.repartition(task_slots(self.spark), "path")
+        is_file = F.col("size_bytes").isNotNull()
+        tallies = F.count_if(~is_file), F.count_if(is_file), F.count_if(is_file & F.col("hidden")), F.max("size_bytes")
+        rounds, left = [], len(present)
+        while left:
+            listed = waiting.mapInArrow(partial(_list_folders, self.root.uri, name_pattern), from_arrow_schema(ENTRY))
+            entries, left, *found = materialize_with(listed, *tallies)
+            rounds.append([entries.where(is_file), *(value or 0 for value in found)])
+            tasks = max(task_slots(self.spark), (left or 0) // FOLDERS_PER_TASK)
+            waiting = entries.where(~is_file).repartition(tasks, "path")
+        files, counts, hidden, largest = zip(*rounds)
+        return Listing(reduce(DataFrame.union, files), sum(counts), sum(hidden), max(largest))
+
+    def list_files(self, folder: str = "") -> DataFrame:
+        """``path`` and ``size_bytes`` of every file under ``folder``, at any depth and of any kind."""
+        return self.listing([folder]).files.select("path", "size_bytes")
+
+    def require_streamable(self, folders: Sequence[str], name_pattern: str) -> None:
+        """Raise, with their names, if there are matching files that a file stream would pass over."""
+        if not any((self.root / folder).exists() for folder in folders):
+            return
+        listing = self.listing(folders, name_pattern)
+        if listing.hidden_count:
+            names = [row.path for row in listing.files.where("hidden").orderBy("path").take(NAMES_IN_ERROR)]
+            raise ValueError(
+                f"A stream cannot read {listing.hidden_count} files, such as {', '.join(names)}. "
+                "Rename them so that no name in their path starts with _ or ."
+            )
 
     def text_files(self, folder: str, suffix: str = ".txt", max_bytes: int | None = None) -> DataFrame:
-        """``path``, ``filename`` and ``content`` of each text file, empty ones included.
+        """``path``, ``filename``, ``size_bytes`` and ``content`` of each text file, and whether it is ``truncated``.
 
         A broken character, or one that ``max_bytes`` cuts, becomes U+FFFD. Bytes beyond the limit are
         never fetched.
         """
-        read = partial(_read_files, self.root.uri, max_bytes)
-        files = self.paths(folder, suffix).mapInArrow(read, from_arrow_schema(CONTENT))
-        content = F.make_valid_utf8(F.col("content").cast("string"))
-        return files.select("path", file_name(F.col("path")).alias("filename"), content.alias("content"))
+        return self._contents(self.listing([folder], f"*{suffix}").dealt(), max_bytes).select(
+            "path",
+            file_name(F.col("path")).alias("filename"),
+            "size_bytes",
+            (F.length("content") < F.col("size_bytes")).alias("truncated"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        )
 
     def binary_files(self, folders: Sequence[str], name_pattern: str, *, stream: bool = False) -> DataFrame:
         """The bytes and metadata of each non-empty file under ``folders``, as a table or as they land."""
+
+        def described(files: DataFrame, path: Column, modified_at: Column, size: Column) -> DataFrame:
+            about = {"path": path, "file_name": file_name(path), "modified_at": modified_at, "size_bytes": size}
+            return files.where(size > 0).select(*(value.alias(name) for name, value in about.items()), "content")
+
         reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS) if stream else self.spark.read
-        files = (
+        scan = (
             reader.format("binaryFile")
             .schema(BINARY_FILE)
             .options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
             .load(self.pattern(*folders))
         )
-        described = files.where(F.col("length") > 0).select(
-            self.source_path().alias("path"),
-            file_name(self.source_path()).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
+        visible = described(scan, self.source_path(), F.col("modificationTime"), F.col("length"))
         if stream:
-            return described
-        sizes = described.select("size_bytes").coalesce(task_slots(self.spark))
-        return _pack_small_files(described, *sizes.agg(F.count("*"), F.max("size_bytes")).first())
+            return visible
+        listing = self.listing(folders, name_pattern)
+        # Spark gives a task at most 32 files however small, and each task then writes a small file of its own.
+        visible = visible.coalesce(listing.tasks)
+        if not listing.hidden_count:
+            return visible
+        hidden = self._contents(listing.dealt(only_hidden=True), None)
+        return visible.union(described(hidden, F.col("path"), F.timestamp_millis("modified_ms"), F.col("size_bytes")))
+
+    def _contents(self, files: DataFrame, max_bytes: int | None) -> DataFrame:
+        return files.mapInArrow(partial(_read_files, self.root.uri, max_bytes), from_arrow_schema(CONTENT))

@@ -31,7 +31,7 @@ class Location:
         """An unused path in the session's shared folder."""
         return cls(spark, shared_folder(spark)).fresh_child(f"{purpose}-")
 
-    def __truediv__(self, name: str) -> "Location":
+    def __truediv__(self, name: object) -> "Location":
         child = copy.copy(self)
         child.path = f"{self.path.rstrip('/')}/{name}"
         return child

@@ -15,10 +15,10 @@ from finloom.streaming.job import StreamJob
 class AnswerQualityStream(StreamJob):
     """Scores answers as they are logged and adds them to their assistant's day, however late they come."""
 
-    def __init__(self, folder: Location, questions: DataFrame, buckets: int | None = None):
+    def __init__(self, folder: Location, questions: DataFrame):
         super().__init__(folder)
         self.questions = questions
-        self._sums = MergeTable(folder / "daily_scores", ["answer_date"], buckets)
+        self._sums = MergeTable(folder / "daily_scores", AGENT_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scores = score_answers(of_kind(spread(batch), "answer"), self.questions)

@@ -18,24 +18,33 @@ from finloom.sources.location import Location
 from finloom.streaming.job import StreamJob, cached
 
 REPORT_TYPES = ("10k", "10q", "earning_releases")
-PERIOD = ["fiscal_year", "fiscal_quarter"]
-SUBJECT = ["ticker", "doc_type", *PERIOD]
-
-
-def published_reports(landing: Landing, doc_types: Sequence[str] = REPORT_TYPES) -> DataFrame:
-    """The files of filings and earnings releases, as they land."""
-    return landing.binary_files([f"docs/{name}" for name in doc_types], PDF, stream=True)
+SUBJECT = ["ticker", "doc_type", "fiscal_year", "fiscal_quarter"]
 
 
 class ExtractionStream(StreamJob):
     """Appends each new file's ``pages`` and its extracted ``figures``. An unreadable file is marked as failed."""
 
-    def __init__(self, folder: Location, fields: Sequence[Field] = FILING_FIELDS, decoder: Decoder | None = None):
+    def __init__(
+        self,
+        folder: Location,
+        landing: Landing,
+        doc_types: Sequence[str] = REPORT_TYPES,
+        fields: Sequence[Field] = FILING_FIELDS,
+        decoder: Decoder | None = None,
+    ):
         super().__init__(folder)
+        self.landing, self.sources = landing, [f"docs/{name}" for name in doc_types]
         self.fields, self.decoder = fields, decoder
         self.pages = AppendTable(folder / "pages")
         self.figures = AppendTable(folder / "figures")
 
+    def check_source(self) -> None:
+        self.landing.require_streamable(self.sources, PDF)
+
+    def arrivals(self) -> DataFrame:
+        """The stream to run this job on: the files of its document types, as they land."""
+        return self.landing.binary_files(self.sources, PDF, stream=True)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_documents(batch, self.decoder)) as parsed:
             concurrently(
@@ -51,29 +60,23 @@ class IndexStream(StreamJob):
     """Keeps in ``index`` the passages and vectors of each document's current upload.
 
     ``uploads`` remembers which upload is current. The index alone could not: a current upload without
-    words has no passages, and an older one that arrived later would take its place. Both tables are
-    bucketed by fiscal period, since new documents are mostly about the latest ones.
+    words has no passages, and an older one that arrived later would take its place.
     """
 
-    def __init__(self, folder: Location, model: EmbeddingModel | None = None, buckets: int | None = None):
+    def __init__(self, folder: Location, model: EmbeddingModel | None = None):
         super().__init__(folder)
         self.model = model
-        self.uploads = MergeTable(folder / "uploads", PERIOD, buckets)
-        self.index = MergeTable(folder / "index", PERIOD, self.uploads.buckets)
+        self.uploads = MergeTable(folder / "uploads", [*SUBJECT, "unplaced_id"])
+        self.index = MergeTable(folder / "index", ["doc_id", "chunk_no"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.index.holds(batch_id):
             return
         # A document that does not say what it is about can replace no other, so its id joins its key.
         unplaced = F.when(F.isnull("ticker") | F.isnull("fiscal_year"), F.col("doc_id")).alias("unplaced_id")
-        keep_latest = partial(upsert, keys=[*SUBJECT, "unplaced_id"], version=["ingested_at", "doc_id"])
+        keep_latest = partial(upsert, keys=self.uploads.keys, version=["ingested_at", "doc_id"])
         with cached(spread(batch)) as documents:
             self.uploads.merge(documents.select(*SUBJECT, unplaced, "ingested_at", "doc_id"), keep_latest, batch_id)
-            touched = self.index.buckets_of(documents)
-            current = self.uploads.read(touched).select("doc_id")
+            superseded, current = (uploads.select("doc_id") for uploads in self.uploads.changes(batch_id))
             chunks = chunk_documents(documents.join(current, "doc_id", "left_semi"), ["doc_id", *SUBJECT])
-            passages = embed_chunks(chunks, self.model)
-            if self.index.exists():
-                unaffected = current.join(documents, "doc_id", "left_anti")
-                passages = self.index.read(touched).join(unaffected, "doc_id", "left_semi").unionByName(passages)
-            self.index.replace_buckets(touched, passages, batch_id)
+            self.index.write(embed_chunks(chunks, self.model), superseded, batch_id)

@@ -39,13 +39,23 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch. Applying it again must change nothing."""
 
+    def check_source(self) -> None:
+        """Raise if the source holds input that the stream would never deliver."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"1 hour"``; without one, until it has nothing new."""
         spark = stream.sparkSession
         if spark.conf.get(LISTING_TASKS, None) is None:
             # Left alone, Spark starts one task per new file just to ask for its size.
             spark.conf.set(LISTING_TASKS, task_slots(spark))
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        self.check_source()
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if every:
+                self.check_source()
+            self.apply(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> None:

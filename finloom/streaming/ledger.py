@@ -24,7 +24,7 @@ class PnlStream(StreamJob):
         super().__init__(folder)
         self.bronze = AppendTable(folder / "pnl_bronze")
         self.silver = AppendTable(folder / "pnl_silver")
-        self.gold = MergeTable(folder / "pnl_gold", ["period"])
+        self.gold = MergeTable(folder / "pnl_gold", pnl.GOLD_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.bronze.append(spread(batch), batch_id)
@@ -38,9 +38,9 @@ class PnlStream(StreamJob):
 class BudgetStream(StreamJob):
     """Merges revisions, which may be late, stale or repeated, into the budget table."""
 
-    def __init__(self, folder: Location, buckets: int | None = None):
+    def __init__(self, folder: Location):
         super().__init__(folder)
-        self.store = BudgetStore(folder, buckets)
+        self.store = BudgetStore(folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.store.merge(batch, batch_id)
@@ -52,9 +52,9 @@ class BudgetStream(StreamJob):
 class BudgetTotalsStream(BudgetStream):
     """Also publishes each batch's row changes, and moves the cost centers' monthly totals by them alone."""
 
-    def __init__(self, folder: Location, buckets: int | None = None):
-        super().__init__(folder, buckets)
-        self._totals = MergeTable(folder / "budget_totals", ["cost_center"], buckets)
+    def __init__(self, folder: Location):
+        super().__init__(folder)
+        self._totals = MergeTable(folder / "budget_totals", budget.TOTALS_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.store.merge_and_publish(batch, batch_id)

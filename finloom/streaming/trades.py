@@ -1,11 +1,15 @@
 """Trade messages from a message bus, landed once each and rolled up into daily prices."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finloom.functions.columns import sql_text
 from finloom.functions.dates import utc_date
+from finloom.operators.prices import PRICE_KEY
 from finloom.operators.trades import POSITION, daily_prices, merge_bars, parse_messages, partial_bars
-from finloom.session import spread
+from finloom.session import shuffle_width
 from finloom.sources.incremental import DailyAppendTable, MergeTable
 from finloom.sources.location import Location
 from finloom.streaming.job import StreamJob
@@ -15,7 +19,7 @@ class MessageStream(StreamJob):
     """Appends each message to ``messages`` once, typed and with its position, however late it is redelivered.
 
     A redelivery repeats the time at which the message was sent. So a batch is checked only against the
-    stored days that it has messages from, and not against all history.
+    stored days that it has messages from, and there only against the ranges of offsets that it covers.
     """
 
     def __init__(self, folder: Location):
@@ -23,24 +27,41 @@ class MessageStream(StreamJob):
         self.messages = DailyAppendTable(folder / "messages", "sent_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sent_on = utc_date(F.col("sent_at"))
-        unseen = parse_messages(spread(batch)).withColumn("sent_on", sent_on).distinct()
-        if self.messages.exists():
-            days = [day for (day,) in batch.select(sent_on).distinct().collect()]
-            unseen = unseen.join(self.messages.read_days(days), POSITION, "left_anti")
-        self.messages.append(unseen, batch_id)
+        self.land(batch, batch_id)
+
+    def land(self, batch: DataFrame, batch_id: int) -> set[date]:
+        """Append the messages that are new, and return the days that the batch has messages from."""
+        days, overlap = self.stored_overlap(batch)
+        unseen = batch.repartition(shuffle_width(batch.sparkSession), *POSITION).dropDuplicates(POSITION)
+        if overlap is not None:
+            unseen = unseen.join(overlap, POSITION, "left_anti")
+        self.messages.append(parse_messages(unseen).withColumn("sent_on", utc_date(F.col("sent_at"))), batch_id)
+        return days
+
+    def stored_overlap(self, batch: DataFrame) -> tuple[set[date], DataFrame | None]:
+        """The days of a batch, and the stored positions that it may repeat, if anything is stored."""
+        on_days = F.collect_set(utc_date(F.col("sent_at"))).alias("days")
+        spans = batch.groupBy("topic", "msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"), on_days).collect()
+        days = {day for span in spans for day in span.days}
+        if not spans or not self.messages.exists():
+            return days, None
+        covered = " OR ".join(
+            f"(topic = {sql_text(topic)} AND msg_partition = {number} AND msg_offset >= {low} AND msg_offset <= {high})"
+            for topic, number, low, high, _ in spans
+        )
+        return days, self.messages.read_days(days).where(covered).select(*POSITION)
 
 
 class DailyPriceStream(MessageStream):
     """Also merges the newly landed trades into each ticker's day. A late trade corrects its own day."""
 
-    def __init__(self, folder: Location, buckets: int | None = None):
+    def __init__(self, folder: Location):
         super().__init__(folder)
-        self._bars = MergeTable(folder / "daily_prices", ["date"], buckets)
+        self._bars = MergeTable(folder / "daily_prices", PRICE_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        self._bars.merge(partial_bars(self.messages.read_batch(batch_id)), merge_bars, batch_id)
+        days = self.land(batch, batch_id)
+        self._bars.merge(partial_bars(self.messages.read_batch(batch_id, days)), merge_bars, batch_id)
 
     def prices(self) -> DataFrame:
         return daily_prices(self._bars.read())

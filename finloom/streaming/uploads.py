@@ -12,7 +12,7 @@ from finloom.operators.expectations import first_failed_rule
 from finloom.operators.uploads import apply_types, infer_types, record_shape
 from finloom.operators.versions import dedup_by_key, upsert
 from finloom.session import concurrently
-from finloom.sources.csv_files import RECORD, CsvFiles, column_names, record_text, scan_csv
+from finloom.sources.csv_files import CSV, RECORD, CsvFiles, column_names, record_text, scan_csv
 from finloom.sources.incremental import AppendTable, MergeTable
 from finloom.sources.landing import Landing
 from finloom.sources.location import Journal, Location
@@ -57,6 +57,9 @@ class TypedCsvStream(StreamJob):
         types, header = dict(inferred.select("column_name", "inferred_type").collect()), files.layouts[0]
         return {name: types[spelled] for name, spelled in zip(column_names(header), header)}
 
+    def check_source(self) -> None:
+        self.landing.require_streamable([self.source], CSV)
+
     def arrivals(self) -> DataFrame:
         """The stream to run this job on."""
         return scan_csv(self.landing, self.source, list(self.types), stream=True)
@@ -82,13 +85,15 @@ class CsvMergeStream(StreamJob):
         data_set: str = "pnl_raw",
         header: Sequence[str] = DATA_SETS["pnl_raw"],
         key: str = "Line_Id",
-        buckets: int | None = None,
     ):
         super().__init__(folder)
         self.landing, self.source, self.header, self.key = landing, f"csv/{data_set}", header, key
-        self.table = MergeTable(folder / "table", [key], buckets)
+        self.table = MergeTable(folder / "table", [key])
         self.quarantine = AppendTable(folder / "quarantine")
 
+    def check_source(self) -> None:
+        self.landing.require_streamable([self.source], CSV)
+
     def arrivals(self) -> DataFrame:
         """The stream to run this job on."""
         return scan_csv(self.landing, self.source, self.header, stream=True)

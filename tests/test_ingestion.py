@@ -3,31 +3,41 @@
 import csv
 import io
 import random
-from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from finloom.jobs import ingestion, ledger, refresh
 from finloom.operators.uploads import file_inventory
+from finloom.sources import landing as landing_module
 from finloom.sources.csv_files import RECORD, CsvFiles, read_bronze_csv, read_raw_csv
 from tests.support import assert_rows, land, rows, utc
 
 PNL = "Line_Id,Period,Business_Segment,Revenue\n"
 
 
-def test_fields_come_back_as_written(landing, uploads):
+@pytest.mark.parametrize("name", ["a (final) [2].csv", "_b.csv", ".c.csv", "_old/d.csv"])
+def test_fields_come_back_as_written(landing, uploads, name):
     lines = '﻿a,b,c\r\n1,"x\r\ny",3\r\n\r\n 4 ,5\n\n6,"",7,8\r\n#9,"q""r, s",\\\r\n,,\r\na,b,"c"\r\n1,\r\n'
-    land(uploads, {"csv/t/a (final) [2].csv": lines, "csv/t/empty.csv": "", "csv/t/b.csv.tmp": "a,b,c\nno,no,no"})
+    land(uploads, {f"csv/t/{name}": lines, "csv/t/empty.csv": "", "csv/t/b.csv.tmp": "a,b,c\nno,no,no"})
     expected = [("1", "x\r\ny", "3"), (" 4 ", "5", None), ("6", None, "7"), ("#9", 'q"r, s', "\\")]
     assert_rows(read_raw_csv(landing, "csv/t"), [*expected, (None,) * 3, ("a", "b", "c"), ("1", None, None)])
 
 
-def test_a_large_file_agrees_with_pythons_reader(landing, uploads):
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_is_kept(landing, uploads, end):
+    content = end.join(["a,b", '1,"z\r"', '"y\r",', "2,x", ""])
+    land(uploads, {"t/a.csv": content, "t/_b.csv": content})
+    assert_rows(read_raw_csv(landing, "t"), [("1", "z\r"), ("y\r", None), ("2", "x")] * 2)
+
+
+@pytest.mark.parametrize("name", ["big.csv", "_big.csv"])
+def test_a_large_file_agrees_with_pythons_reader(landing, uploads, name):
     draw, text = random.Random(3), io.StringIO()
-    values = ["plain", "", " padded ", "a,b", 'say "hi"', "two\nlines", "é北", "x" * 300]
+    values = ["plain", "", " padded ", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "é北", "x" * 300]
     records = [[str(n), *draw.choices(values, k=draw.choice([0, 2, 3, 3, 5]))] for n in range(20_000)]
     csv.writer(text).writerows([["id", "a", "b", "c"], *records])
-    land(uploads, {"t/big.csv": text.getvalue()})
+    land(uploads, {f"t/{name}": text.getvalue()})
     expected = [(*(value or None for value in [*record, "", "", ""][:4]), len(record)) for record in records]
     assert_rows(CsvFiles(landing, "t").by_name().select("id", "a", "b", "c", f"{RECORD}.field_count"), expected)
 
@@ -48,7 +58,27 @@ def test_the_inventory_lists_empty_and_underscore_files(landing, uploads):
     land(uploads, {"top.md": "x" * 256, "a/_done": "", "a/b.csv": "x" * 768, "a/b/c/d/é.pdf": "x" * 1024})
     expected = [("top.md", "", "top.md", 256, 0.2, 1), ("a/_done", "a", "_done", 0, 0.0, 2)]
     expected += [("a/b.csv", "a", "b.csv", 768, 0.8, 2), ("a/b/c/d/é.pdf", "a/b/c/d", "é.pdf", 1024, 1.0, 1)]
-    assert_rows(file_inventory(landing.list_files(fan_out=2)), expected)
+    assert_rows(file_inventory(landing.list_files()), expected)
+
+
+def test_a_wide_and_deep_tree_is_listed_by_several_tasks(landing, uploads, monkeypatch):
+    monkeypatch.setattr(landing_module, "FOLDERS_PER_TASK", 2)
+    monkeypatch.setattr(landing_module, "ENTRIES_PER_BATCH", 3)
+    paths = [f"{a}/{b}/{c}.txt" for a in range(5) for b in range(3) for c in range(4)] + ["d/" * 7 + "deep.txt"]
+    land(uploads, dict.fromkeys(paths, "x"))
+    listed = rows(landing.list_files().selectExpr("path", "spark_partition_id()"))
+    assert sorted(path for path, _ in listed) == sorted(paths)
+    assert len({task for _, task in listed}) > 3
+
+
+def test_files_with_hidden_names_are_loaded_and_counted(landing, uploads, warehouse):
+    pdfs = ["docs/a.pdf", "docs/_b.pdf", "docs/.c.pdf", "docs/_old/d.pdf", "docs/_year=2024/e.pdf"]
+    land(uploads, dict.fromkeys(pdfs, "x") | {"docs/_empty.pdf": ""}, utc(2024, 5, 6))
+    stored = ingestion.ingest_pdf_files(landing, warehouse).drop("file_name")
+    assert_rows(stored, [(path, utc(2024, 5, 6), 1, b"x") for path in pdfs])
+    files = ["csv/t/a.csv", "csv/t/_b.csv", "csv/t/.c.csv", "csv/_u/d.csv", "csv/_v.csv"]
+    land(uploads, dict.fromkeys(files, "a,b\n1,2\nshort\n"))
+    assert_rows(ingestion.quarantine_records(landing, warehouse), [(path, 1, 1, 0) for path in files])
 
 
 def test_text_files_are_counted_and_cut_safely(landing, uploads, warehouse):
@@ -58,6 +88,7 @@ def test_text_files_are_counted_and_cut_safely(landing, uploads, warehouse):
     expected = [("empty.txt", "", 1, 0), ("edges.txt", " a b ", 4, 5), ("cut.txt", "abcd�", 1, 5)]
     expected += [("bad.txt", "a� b", 2, 4), ("nbsp.txt", "a b", 1, 3)]
     assert_rows(table.select("filename", "content", "word_count", "char_count"), expected)
+    assert rows(table.where("truncated"), "filename", "size_bytes") == [("cut.txt", 7)]
 
 
 def test_pdf_bytes_are_stored_undecoded(landing, uploads, warehouse):
@@ -119,8 +150,9 @@ def test_uploads_reach_gold(landing, uploads, warehouse, caplog):
     assert "valid_revenue dropped 1 rows" in caplog.text
 
 
-def test_a_stopped_refresh_resumes_at_the_unfinished_task(spark, landing, warehouse):
-    started, day = [], date(2025, 1, 6)
+def test_a_stopped_refresh_resumes_at_the_unfinished_task_on_the_next_day(spark, landing, warehouse, monkeypatch):
+    started = []
+    monkeypatch.setattr(refresh, "datetime", SimpleNamespace(now=lambda zone: utc(2025, 1, 6 + len(started) // 2)))
 
     def task(name):
         def run(landing, warehouse):
@@ -133,11 +165,11 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_task(spark, landing, wareho
 
     tasks = {name: task(name) for name in ("first", "second", "third")}
     with pytest.raises(OSError, match="stopped"):
-        refresh.run_daily_refresh(landing, warehouse, day, tasks)
-    resumed = rows(refresh.run_daily_refresh(landing, warehouse, day, tasks))
+        refresh.run_daily_refresh(landing, warehouse, tasks)
+    resumed = rows(refresh.run_daily_refresh(landing, warehouse, tasks))
     assert started == ["first", "second", "second", "third"]
     assert resumed == [(f"{name}_table", at + 1, name, len(name), "done") for at, name in enumerate(tasks)]
-    outcomes = [record["status"] for record in refresh.refresh_record(warehouse, day).records()]
+    outcomes = [record["status"] for record in refresh.refresh_record(warehouse).records()]
     assert outcomes == ["done", "failed", "done", "done"]
-    assert rows(refresh.run_daily_refresh(landing, warehouse, day, tasks)) == resumed
+    assert rows(refresh.run_daily_refresh(landing, warehouse, tasks)) == resumed
     assert started[4:] == list(tasks)

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -5,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from finloom.jobs.maintenance import rewrite_clustered
 from finloom.operators.versions import add_totals, replace_rows
+from finloom.sources import incremental
 from finloom.sources.incremental import AppendTable, DailyAppendTable, MergeTable
 from finloom.sources.location import Journal
 from finloom.sources.warehouse import Warehouse
@@ -26,6 +29,38 @@ def test_replacing_a_table_replaces_its_columns_and_removes_nothing(spark, wareh
     assert first.exists()
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_a_managed_table_is_replaced_without_losing_old_or_new_rows(spark, warehouse, partition_by):
+    old = [("a/b", 1), (None, 2)]
+    totals(spark, *old).write.partitionBy(*partition_by).saveAsTable(f"{warehouse.schema}.t")
+    assert warehouse.replace("t", spark.range(7)).count() == 7
+    assert warehouse.table_names() == ["t"]
+    (kept,) = warehouse.superseded_folders("t")
+    assert_rows(spark.read.parquet(kept).select("key", "total"), old)
+
+
+def test_a_managed_table_is_rewritten_in_place(spark, warehouse):
+    spark.range(500).write.saveAsTable(f"{warehouse.schema}.t")
+    for _ in range(2):
+        assert_rows(rewrite_clustered(warehouse.table_folder("t"), warehouse, "t", ["id"]), zip(range(500)))
+
+
+@pytest.mark.parametrize("statement", ["RENAME TO", "SET LOCATION", "DROP TABLE", "CREATE TABLE"])
+def test_a_stop_at_any_catalog_step_leaves_a_readable_version(spark, warehouse, monkeypatch, statement):
+    def stopping(text):
+        if statement in text:
+            raise OSError("stopped")
+        return run(text)
+
+    run = spark.sql
+    spark.range(5).write.saveAsTable(f"{warehouse.schema}.t")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(spark, "sql", stopping)
+        warehouse.replace("t", spark.range(7))
+    reopened = Warehouse(spark, warehouse.schema.strip("`"), warehouse.folder.path)
+    assert reopened.table("t").count() == (5 if statement == "RENAME TO" else 7)
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     warehouse.replace("t", totals(spark, ("a", 1)))
     with pytest.raises(Exception, match="stopped"):
@@ -68,22 +103,40 @@ def test_a_half_appended_batch_is_completed_day_by_day(spark, folder):
     table, monday, tuesday = DailyAppendTable(folder, "day"), date(2024, 3, 4), date(2024, 3, 5)
     for batch_id, records in [(0, [(monday, 1)]), (0, [(monday, 1), (tuesday, 2)]), (1, []), (2, [(monday, 3)])]:
         table.append(frame(spark, "day date, n int", records), batch_id)
-    assert_rows(table.read_batch(0), [(monday, 1), (tuesday, 2)])
+    assert_rows(table.read_batch(0, [monday, tuesday]), [(monday, 1), (tuesday, 2)])
     assert_rows(table.read_days([monday, date(2030, 1, 1)]), [(monday, 1), (monday, 3)])
-    assert (table.read().count(), table.read_batch(1).count()) == (3, 0)
-
-
-def test_a_merge_rewrites_only_the_touched_bucket_and_ignores_a_replay(spark, folder):
-    table = MergeTable(folder, ["key"], buckets=8)
-    table.merge(totals(spark, *((f"k{n}", 1) for n in range(40))), ADD, batch_id=0)
-    for _ in range(2):
-        MergeTable(folder, ["key"], buckets=3).merge(totals(spark, ("k7", 10)), ADD, batch_id=1)
-    assert dict(rows(table.read())) == {f"k{n}": 11 if n == 7 else 1 for n in range(40)}
-    before, after = table.last_rewrite()
-    assert before.count() == after.count() < 20
-    assert table.superseded_folders() == []
-    table.merge(totals(spark), ADD, batch_id=2)
-    assert len(table.superseded_folders()) == 1
+    assert (table.read().count(), table.read_batch(1, [monday]).count()) == (3, 0)
+
+
+def test_a_merge_writes_only_the_rows_that_change(spark, folder):
+    def numbered(count, total):
+        return spark.range(count).select(F.col("id").cast("string").alias("key"), F.lit(total).alias("total"))
+
+    def written():
+        return spark.read.parquet(f"{folder}/0*").count()
+
+    table, replace = MergeTable(folder, ["key"]), partial(replace_rows, keys=["key"])
+    table.replace(numbered(10_000, 1))
+    for batch_id in (0, 0, 1):
+        table.merge(numbered(20, 2), replace, batch_id)
+        assert written() == 10_020
+    assert_rows(table.read().groupBy("total").count(), [(1, 9_980), (2, 20)])
+    assert [set(rows(state, "total")) for state in table.changes(0) + table.changes(1)] == [{(1,)}, {(2,)}, set(), set()]
+
+
+def test_merges_ignore_a_replay_and_survive_compaction(spark, folder, monkeypatch):
+    def add_or_delete(stored, updates):
+        return ADD(stored, updates).where("total != 0")
+
+    monkeypatch.setattr(incremental, "COMPACT_FROM_BATCHES", 3)
+    table, expected = MergeTable(folder, ["key"]), Counter()
+    batches = [{"a": 1, None: 2, "b": 3}, {"a": 10, None: -2}, {None: 5, "b": -3}, {}, {"b": 7}]
+    for batch_id, batch in enumerate(batches):
+        for _ in range(2):
+            MergeTable(folder, ["key"]).merge(totals(spark, *batch.items()), add_or_delete, batch_id)
+        expected += Counter(batch)
+        assert_rows(table.read(), expected.items())
+    assert len(table.superseded_folders()) == 4
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, folder):

@@ -10,7 +10,7 @@ from finloom.plans.definitions import sql_definition
 from finloom.sources.incremental import AppendTable, DailyAppendTable, MergeTable
 from finloom.sources.tables import read_table, stream_table
 from finloom.streaming.answers import AnswerQualityStream
-from finloom.streaming.documents import ExtractionStream, IndexStream, published_reports
+from finloom.streaming.documents import ExtractionStream, IndexStream
 from finloom.streaming.ledger import BudgetStream, BudgetTotalsStream, PnlStream
 from finloom.streaming.trades import DailyPriceStream, MessageStream
 from finloom.streaming.uploads import CsvMergeStream, TypedCsvStream
@@ -38,7 +38,7 @@ def stop_after_first_write(patch):
 
     patch.setattr(AppendTable, "append", stopping(AppendTable.append))
     patch.setattr(DailyAppendTable, "append", stopping(DailyAppendTable.append))
-    patch.setattr(MergeTable, "replace_buckets", stopping(MergeTable.replace_buckets))
+    patch.setattr(MergeTable, "_publish", stopping(MergeTable._publish))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -84,6 +84,26 @@ def test_a_redelivered_message_lands_once_and_a_malformed_one_is_kept(spark, fol
     assert_rows(landed, expected + [("empty", None, None, None, None)] * 2)
 
 
+def test_a_batch_is_checked_only_against_its_own_offsets(spark, folder, capsys):
+    def messages(*offsets):
+        return frame(spark, "tick_messages", [("it's", 3, at, None, b"", utc(2025, 1, 1)) for at in offsets])
+
+    job = MessageStream(folder)
+    job.apply(messages(*range(50)), 0)
+    _, overlap = job.stored_overlap(messages(48, 60))
+    assert_rows(overlap, [("it's", 3, 48), ("it's", 3, 49)])
+    overlap.explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,48)" in capsys.readouterr().out
+
+
+def test_a_stream_names_the_files_that_it_would_pass_over(landing, uploads, folder):
+    land(uploads, {"csv/pnl/a.csv": "id\n1\n", "csv/pnl/_b.csv": "id\n2\n", "docs/10k/_old/c.pdf": "x"})
+    jobs = [CsvMergeStream(folder / "1", landing, "pnl", ["id"], "id"), TypedCsvStream(folder / "2", landing, "pnl")]
+    for job, name in zip([*jobs, ExtractionStream(folder / "3", landing)], ["_b.csv", "_b.csv", "_old/c.pdf"]):
+        with pytest.raises(ValueError, match=name):
+            job.catch_up(job.arrivals())
+
+
 def test_an_upload_without_words_still_supersedes_older_ones(spark, folder):
     job = IndexStream(folder)
     for doc_id, (day, text, indexed) in enumerate([(1, "first", 1), (3, "", 0), (2, "late", 0)]):
@@ -125,8 +145,8 @@ def test_an_old_file_never_overwrites_a_newer_ones_lines(landing, uploads, folde
 
 def test_a_stream_on_an_interval_picks_up_files_and_survives_a_scan(landing, uploads, folder):
     land(uploads, {"docs/10k/a.pdf": "Fiscal year: 2024\fEmployees: 9", "docs/annual_report/skipped.pdf": "x"})
-    job = ExtractionStream(folder)
-    query = job.start(published_reports(landing), every="1 second")
+    job = ExtractionStream(folder, landing)
+    query = job.start(job.arrivals(), every="1 second")
     try:
         query.processAllAvailable()
         # A made-up file that is no text.
