@@ -9,12 +9,13 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
 # Results do not depend on these settings, so every function also accepts a session built elsewhere.
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -59,10 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
-    """The ``materialize``d rows, followed by the values of ``aggregates`` over them, from the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(value.alias(f"value_{at}") for at, value in enumerate(aggregates))))
-    return stored, *(seen.get[f"value_{at}"] for at in range(len(aggregates)))
+    """The ``materialize``d rows, followed by the numeric ``aggregates`` over them, from the same pass."""
+    observed = rows.observe("stored", *(value.alias(f"value_{at}") for at, value in enumerate(aggregates)))
+    stored = materialize(observed)
+    # Read from the plan, since an Observation would wait for ever if a busy cluster dropped its listener event.
+    values = observed._jdf.queryExecution().observedMetrics().apply("stored")
+    return stored, *map(values.get, range(len(aggregates)))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
