@@ -60,7 +60,7 @@ def access(levels: Sequence[Level], positions: np.ndarray) -> np.ndarray:
 
 
 def access_range(levels: Sequence[Level], start: int, count: int) -> np.ndarray:
-    """``count`` numbers from ``start`` on. Neighbours stay neighbours in every level, so one rank per level is enough."""
+    """``count`` numbers from ``start`` on. Neighbours stay neighbours in every level, so one rank per level does."""
     level = levels[0]
     numbers = level.chunks[start : start + count].astype(np.uint32)
     if len(levels) > 1 and count:

@@ -143,7 +143,9 @@ class DualTreeSearch:
     def _score(self, node: int, leaves: np.ndarray) -> np.ndarray:
         """The matches that reach each query's kth score so far, which they may raise."""
         asking, rows = self.queries.rows(np.array([node])), self.data.rows(leaves)
-        left, right = (points.astype(self._exact_type) for points in (self.queries.points[asking], self.data.points[rows]))
+        left, right = (
+            points.astype(self._exact_type) for points in (self.queries.points[asking], self.data.points[rows])
+        )
         scores = (left @ right.T).astype(np.int64)
         scores[self.queries.ids[asking, None] == self.data.ids[rows]] = NO_SCORE
         self.products += scores.size

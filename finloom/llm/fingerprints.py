@@ -42,12 +42,12 @@ def sketch(text: Column, k: int = SKETCH_SIZE, words: int = SHINGLE_WORDS) -> Co
 
 
 def merge(*sketches: Column, k: int = SKETCH_SIZE) -> Column:
-    """The sketch of the union. Parts of a text that overlap by ``words - 1`` words merge into the sketch of the whole."""
+    """The sketch of the union. Parts of a text that overlap by ``words - 1`` words merge into that of the whole."""
     return bottom_k(F.concat(*sketches), k)
 
 
 def resemblance(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
-    """The estimated Jaccard similarity: that of the hashes up to where both sketches are complete; 1 if both are empty."""
+    """The Jaccard similarity, estimated on the hashes for which both sketches are complete; 1 if both are empty."""
 
     def below(limit: Column) -> Column:
         common = F.size(F.array_intersect(left, right))
@@ -86,7 +86,7 @@ def fingerprint_documents(
 
 
 def merge_parts(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
-    """One ``sketch`` per key from those of any number of parts, such as a site's documents. Null is a key like any other.
+    """One ``sketch`` per key from those of any number of parts, such as a site's documents. Null is a key too.
 
     Hashes are made distinct by value, which spreads a hot key, and each task then passes on ``k`` per key.
     """

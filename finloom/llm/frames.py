@@ -15,6 +15,7 @@ from finloom.sources.location import Location
 
 VECTORS_PER_SUM = 32
 LOTS = 2**40
+BANDS_PER_DOUBLING = 8
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -49,6 +50,17 @@ def collect_sample(sample: DataFrame, limit: int) -> pa.Table:
     return sample.orderBy(F.xxhash64(*sample.columns)).limit(limit).toArrow()
 
 
+def collect_most_frequent(counted: DataFrame, count: str, limit: int) -> pa.Table:
+    """At most ``limit`` rows with the highest positive ``count``. A histogram gives the cut, without a sort."""
+    band, taken, too_low = F.floor(BANDS_PER_DOUBLING * F.log2(count)), 0, -1
+    for number, rows in sorted(counted.groupBy(band).count().collect(), reverse=True):
+        taken += rows
+        if taken > limit:
+            too_low = number
+            break
+    return counted.where(band > too_low).toArrow().combine_chunks()
+
+
 def sum_vectors(vectors: DataFrame, width: int) -> np.ndarray:
     """The sum of the column ``vector``, which holds ``width`` doubles as bytes. It is added up in a tree of groups."""
 

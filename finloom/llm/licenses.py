@@ -104,7 +104,9 @@ class LicenseScanner:
             yield EXPRESSION.match(text, last_word.end())[1].decode().strip()
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Mapping[str, str] = NOTICES, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """What each text says about its licence, without a shuffle.
 
     - ``n_words``: its words, which ASCII characters other than letters and digits separate;

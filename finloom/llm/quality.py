@@ -85,7 +85,7 @@ def fit_evidence(signals: np.ndarray, good: np.ndarray) -> np.ndarray:
 
 
 def site_of_url(url: Column) -> tuple[Column, Column]:
-    """The host of a URL without ``www.`` or ``m.``, and the first folder of its path. Both are null if it is malformed."""
+    """The host of a URL without ``www.`` or ``m.``, and the first folder of its path; null if it is malformed."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www|m)\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), r"^/([^/]*)/", 1)
 

@@ -53,7 +53,7 @@ def _trees(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all if there are fewer.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all if fewer.
 
     Both inputs have ``vec_id`` and an integer ``vector``. Each is cut into blocks of about ``block_rows``
     and every block is indexed once. A task descends a tree of queries and a tree of vectors together, and

@@ -133,7 +133,9 @@ def write_token_set(
     tasks = max(shuffle_width(spark), (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // TEXT_BYTES_PER_TASK)
     # The partition lets even equal rows spread over several ranges.
     keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange(tasks, "doc_id", "text_hash", "origin").sortWithinPartitions("doc_id", "text_hash")
+    ordered = keyed.repartitionByRange(
+        tasks, "doc_id", "text_hash", "origin"
+    ).sortWithinPartitions("doc_id", "text_hash")
     files = ordered.select("doc_id", "text").mapInArrow(write, FILES)
     files = materialize(files.withColumn("place", F.monotonically_increasing_id()))
     running_offsets(files, ["place"], "n_tokens", "start")[0].drop("place").write.parquet((root / "manifest").path)
@@ -146,7 +148,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_set(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+    """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
     folder_uri, build = (Location(spark, path) / "files").uri, batch_builder(DOCUMENTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

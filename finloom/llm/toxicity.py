@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finloom.llm.adam import Adam
-from finloom.llm.frames import collect_sample, drawn
+from finloom.llm.frames import collect_most_frequent, collect_sample, drawn
 from finloom.llm.ragged import Ragged, offsets_of
 from finloom.llm.tasks import derive, map_slices, text_bytes
 from finloom.llm.words import AT_PUNCTUATION, split_words
@@ -135,17 +135,17 @@ class ToxicityModel:
         return derive(docs, text_bytes(), keep, "score double, predicted int", judge)
 
 
-def _telling_terms(toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, limits: Limits) -> pa.Array:
+def _telling_terms(
+    toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, limits: Limits
+) -> pa.Array:
     """The terms whose documents are confirmed about as often as toxic ones are. All documents are counted."""
     counted = (
         map_slices(toxic.select("text"), "term string, toxic bigint", _count_all_terms)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") > 1) & (F.octet_length("term") <= LONGEST_TERM_BYTES))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(limits.counted_terms)
-        .toArrow()
     )
+    counted = collect_most_frequent(materialize(counted), "toxic", limits.counted_terms).sort_by("term")
     candidates = texts.sparkSession.sparkContext.broadcast(counted["term"].combine_chunks())
 
     def count(slice_texts: Ragged) -> list:

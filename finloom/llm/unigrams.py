@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.llm.frames import stage
+from finloom.llm.frames import collect_most_frequent, stage
 from finloom.llm.ragged import Ragged
 from finloom.llm.tasks import derive, hidden, kept_names, map_slices, restored, text_bytes
 from finloom.llm.words import split_words
-from finloom.session import materialize
+from finloom.session import materialize_with
 
 FREQUENT_WORDS = 200_000
 FREQUENT_WORD_BYTES = 64
@@ -26,18 +26,6 @@ def _count_words(in_training: pa.Array, texts: Ragged) -> list:
     return [words.vocabulary, np.bincount(trained, minlength=len(words.vocabulary)), np.bincount(words.codes.values)]
 
 
-def _most_used(counts: DataFrame, limit: int) -> pa.Table:
-    """Up to ``limit`` short words, from the most used down. The cut is read off a histogram, so nothing is sorted."""
-    short = counts.where(F.length("word") <= FREQUENT_WORD_BYTES).withColumn("band", F.floor(8 * F.log2("uses")))
-    taken, too_low = 0, -1
-    for band, words in sorted(short.groupBy("band").count().collect(), reverse=True):
-        taken += words
-        if taken > limit:
-            too_low = band
-            break
-    return short.where(F.col("band") > too_low).select("word", "count").toArrow().combine_chunks()
-
-
 def score_unigrams(
     docs: DataFrame, training: Column, keep: Sequence[str] = ("doc_id",), frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
@@ -54,10 +42,11 @@ def score_unigrams(
     keep = kept_names(keep, RESULTS)
     texts = docs.select(*hidden(keep), training.eqNullSafe(True).alias("training"), text_bytes().alias("text"))
     counts = map_slices(texts.select("training", "text"), "word binary, count bigint, uses bigint", _count_words)
-    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
-    words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    counts, words, distinct = materialize_with(counts, F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0))
     ends = texts.where("training").count()
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_used(counts, frequent_words))
+    short = counts.where(F.length("word") <= FREQUENT_WORD_BYTES)
+    frequent = docs.sparkSession.sparkContext.broadcast(collect_most_frequent(short, "uses", frequent_words))
 
     def add_frequent(slice_texts: Ragged) -> list:
         found = split_words(slice_texts)

@@ -50,7 +50,9 @@ def test_prefixes_agree_with_merging_under_random_rules(seed):
     for _ in range(40):
         parts = draw.choices("aab", k=draw.randint(1, 40))
         word = "".join(parts)
-        while due := [(merges.index(parts[at : at + 2]), at) for at in range(len(parts)) if parts[at : at + 2] in merges]:
+        while due := [
+            (merges.index(parts[at : at + 2]), at) for at in range(len(parts)) if parts[at : at + 2] in merges
+        ]:
             rank, at = min(due)
             parts[at : at + 2] = ["".join(merges[rank])]
         assert encoder.encode(word) == [vocabulary[part] for part in parts]
@@ -63,7 +65,9 @@ def test_a_full_cache_and_a_tokenizer_that_cannot_be_cut_change_no_id(monkeypatc
     for definition in map(json.dumps, (plain, prefixed)):
         library, encoder = Tokenizer.from_str(definition), library_encoder(definition)
         for _ in range(2):
-            assert [row.tolist() for row in encoder(as_slice(ODD_TEXTS))] == [library.encode(t or "").ids for t in ODD_TEXTS]
+            assert [row.tolist() for row in encoder(as_slice(ODD_TEXTS))] == [
+                library.encode(t or "").ids for t in ODD_TEXTS
+            ]
 
 
 def test_settings_that_would_change_the_ids_are_refused(tmp_path):

@@ -43,7 +43,13 @@ def drifting_copies(seed):
         texts += [" ".join(words) + f" {footer}" * (draw.random() < 0.4) for words in members]
     draw.shuffle(texts)
     # At exactly three quarters, just below, and along a chain.
-    texts += [span(0, 75), span(0, 100), span(0, 74, "v"), span(0, 100, "v"), *(span(at, at + 70, "c") for at in range(0, 200, 10))]
+    texts += [
+        span(0, 75),
+        span(0, 100),
+        span(0, 74, "v"),
+        span(0, 100, "v"),
+        *(span(at, at + 70, "c") for at in range(0, 200, 10)),
+    ]
     return list(enumerate(texts, 1_000))
 
 

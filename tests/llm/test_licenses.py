@@ -38,7 +38,12 @@ def test_malformed_expressions_are_refused(expression):
     ("text", "expressions", "labels", "score"),
     [
         ("é /* SPDX-License-Identifier: MIT OR GPL-2.0+ */ int x;", ["MIT OR GPL-2.0+"], ["gpl", "mit"], 0.1),
-        ("<!-- spdx-license-identifier: 0BSD-->\n# SPDX-License-Identifier: MPL-2.0\r\nx", ["0BSD", "MPL-2.0"], ["bsd", "mpl"], 0.4),
+        (
+            "<!-- spdx-license-identifier: 0BSD-->\n# SPDX-License-Identifier: MPL-2.0\r\nx",
+            ["0BSD", "MPL-2.0"],
+            ["bsd", "mpl"],
+            0.4,
+        ),
         ("SPDX-License-Identifier: MIT AND\nMIT License", ["MIT AND"], ["mit", "unknown"], 0.9),
         ("the GNU Lesser General\nPublic License", [], ["gpl", "lgpl"], 0.5),
         ("Licensed under CC BY-NC 4.0. All rights reserved.", [], ["cc-by-nc", "proprietary"], 1.0),
@@ -63,7 +68,9 @@ def test_the_report_finds_every_place_of_the_common_notices(spark, tmp_path):
             if words[at : at + len(phrase.split())] == phrase.split()
         }
         labels = ",".join(sorted(set(found.values())))
-        expected.append((doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels, labels))
+        expected.append(
+            (doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels, labels)
+        )
     assert_rows(queries.license_report(spark, str(tmp_path)).drop("score"), expected)
 
 

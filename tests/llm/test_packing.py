@@ -32,7 +32,9 @@ def test_every_id_lies_in_one_piece_and_no_sequence_needs_padding(spark):
         if start == 0:
             restored.append([doc_id, total, b""])
         assert restored[-1][:2] == [doc_id, total]
-        assert (len(restored[-1][2]), len(sequences.get(sequence, b"")), len(ids)) == (4 * start, 4 * offset, 4 * length)
+        assert (len(restored[-1][2]), len(sequences.get(sequence, b"")), len(ids)) == (
+            4 * start, 4 * offset, 4 * length
+        )
         restored[-1][2] += ids
         sequences[sequence] = sequences.get(sequence, b"") + ids
 

@@ -11,7 +11,9 @@ from tests.support import frame, read_records, rows
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     labels = {row["doc_id"]: row for row in read_records(data_dir, "labels")}
-    docs = queries.read_documents(spark, data_dir).selectExpr("*", *(f"1 AS {name}" for name in [*CLASHING, "predicted"]))
+    docs = queries.read_documents(spark, data_dir).selectExpr(
+        "*", *(f"1 AS {name}" for name in [*CLASHING, "predicted"])
+    )
     kept, columns = [dict(rows(docs, "doc_id", "text"))], docs.dtypes
     for name, step in corpus_pipeline.STAGES[:-1]:
         docs = stage(step(spark, docs, data_dir), name)

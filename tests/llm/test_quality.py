@@ -25,9 +25,13 @@ def test_sites_decide_where_texts_cannot_and_sparse_sites_are_shrunk(spark):
     sites |= {("spam", "a"): (5, 95), ("spam", "b"): (10, 90), ("spam", "new"): (0, 0), ("once", "a"): (0, 1)}
     sites |= {(f"host{n}", path): (45, 5) for n in range(6) for path in "ab"} | {(None, None): (0, 0)}
     marks = [(*site, label) for site, (good, bad) in sites.items() for label in [1] * good + [0] * bad + [None]]
-    table = frame(spark, "doc_id bigint, host string, path string, quality int", [(at, *m) for at, m in enumerate(marks)])
+    table = frame(
+        spark, "doc_id bigint, host string, path string, quality int", [(at, *m) for at, m in enumerate(marks)]
+    )
     scored = score_quality(table.withColumn("text", F.lit("same")), table, F.col("host"), F.col("path"), table.columns)
-    score = {(host, path): value for host, path, value in rows(scored.where("quality IS NULL"), "host", "path", "score")}
+    score = {
+        (host, path): value for host, path, value in rows(scored.where("quality IS NULL"), "host", "path", "score")
+    }
     overall = (765 + 1) / (1101 + 2)
     assert score[None, None] == pytest.approx(overall, abs=1e-3)
     assert score["fine", "a"] == pytest.approx(0.95, abs=0.03)

@@ -1,6 +1,5 @@
 """The insults here are made up for the tests."""
 
-import random
 import zlib
 
 import pytest
@@ -14,9 +13,9 @@ INSULTS = ["blorfhead", "SNIVWIT", "grökling", "zumpfish", "zumpfer", "zumpfen"
 
 
 def corpus(count):
-    """Every fifth document is toxic."""
-    draw = random.Random(0)
-    return [(at, f"{prose(at, 40)} {'! '.join(draw.sample(INSULTS, 2 * (at % 5 == 0)))}") for at in range(count)]
+    """Every fifth document is toxic. Insults take turns, so that the confirmed documents are typical of them all."""
+    insults = [f"{INSULTS[at % 7]}! {INSULTS[(at + 3) % 7]}" * (at % 5 == 0) for at in range(count)]
+    return [(at, f"{prose(at, 40)} {insults[at]}") for at in range(count)]
 
 
 def confirmed(spark, doc_ids):
@@ -27,7 +26,9 @@ def confirmed(spark, doc_ids):
 def test_unconfirmed_toxic_documents_are_found(spark, limits):
     records = corpus(2_000)
     # Three in four toxic documents are unlabelled, so a model that took unlabelled for clean would find none.
-    model = train_toxicity(documents(spark, records), confirmed(spark, [*range(0, 2_000, 20), 0, None, -1]), 0.2, limits)
+    model = train_toxicity(
+        documents(spark, records), confirmed(spark, [*range(0, 2_000, 20), 0, None, -1]), 0.2, limits
+    )
     assert_rows(model.score(documents(spark, records)).drop("score"), [(at, int(at % 5 == 0)) for at, _ in records])
 
     unseen = [(100, prose(1, 50_000) + " Blorfhead."), (101, "GRÖKLING"), (102, "you zumpfo")]
@@ -37,7 +38,9 @@ def test_unconfirmed_toxic_documents_are_found(spark, limits):
     assert all(0 <= score <= 1 for _, score, _ in scored)
 
 
-@pytest.mark.parametrize(("count", "doc_ids", "prior"), [(0, [1], 0.1), (9, [], 0.1), (9, [0], 0), (9, [0], 0.1), (9, [0, 5], 1)])
+@pytest.mark.parametrize(
+    ("count", "doc_ids", "prior"), [(0, [1], 0.1), (9, [], 0.1), (9, [0], 0), (9, [0], 0.1), (9, [0, 5], 1)]
+)
 def test_with_too_little_to_learn_from_nothing_is_toxic(spark, count, doc_ids, prior):
     docs = documents(spark, corpus(count))
     assert rows(train_toxicity(docs, confirmed(spark, doc_ids), prior).score(docs), "predicted") == [(0,)] * count
