@@ -11,6 +11,7 @@ from finloom.functions.columns import bind
 from finloom.functions.models import EmbeddingModel, embed
 from finloom.functions.text import find_all, matches, sections, strip, words
 from finloom.functions.vectors import hashed_embedding
+from finloom.operators.joins import lookup_join
 from finloom.operators.versions import dedup_by_key
 
 ANNUAL_FILING = "10k"
@@ -103,10 +104,13 @@ def of_type(documents: DataFrame, doc_type: str) -> DataFrame:
 def latest_documents(documents: DataFrame, *carried: str) -> DataFrame:
     """Each company's document of the newest period, per type, with the ``carried`` columns and ``doc_count``.
 
-    A late upload for an old period never wins over a newer period.
+    A late upload for an old period never wins over a newer period. The documents are chosen by their
+    narrow columns, so a carried text is never sorted.
     """
-    owned = documents.where(F.col("ticker").isNotNull()).select("ticker", "doc_type", *RECENCY, *carried)
+    owned = documents.where(F.col("ticker").isNotNull()).select("ticker", "doc_type", *RECENCY)
     latest = dedup_by_key(owned, ["ticker", "doc_type"], RECENCY, "doc_count")
+    if carried:
+        latest = lookup_join(documents.select("doc_id", *carried), latest, ["doc_id"], "inner")
     return latest.select("ticker", "doc_type", "doc_id", "fiscal_year", "fiscal_quarter", "doc_count", *carried)
 
 

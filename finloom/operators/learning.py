@@ -20,7 +20,8 @@ from finloom.operators.questions import ROUTES
 HOLD_OUT_EVERY = 5
 MIN_TRAINING_ANSWERS = 20
 ROUTER_FEATURES = 2**13
-TRAINING_PASSES = 20
+# Training ends once the loss changes by less than this share; the number of passes is not limited.
+CONVERGENCE = {"tol": 1e-4, "maxIter": 2**31 - 1}
 TRAINING_ROWS_PER_TASK = 50_000
 # Sums over tasks finish in any order, which moves the last bits of a fitted model; these places are stable.
 PROBABILITY_PLACES = 6
@@ -36,7 +37,7 @@ def _labelled(examples: DataFrame, held_out: bool) -> DataFrame:
 
 def _fit(learner: LogisticRegression, training: DataFrame, count: int) -> LogisticRegressionModel:
     """Labelled rows are a thin share of their table; packing them spares every pass many near-empty tasks."""
-    return learner.fit(training.repartition(count // TRAINING_ROWS_PER_TASK + 1))
+    return learner.setParams(**CONVERGENCE).fit(training.repartition(count // TRAINING_ROWS_PER_TASK + 1))
 
 
 def question_examples(questions: DataFrame) -> DataFrame:
@@ -66,9 +67,7 @@ def fit_router(examples: DataFrame) -> LogisticRegressionModel | None:
     if not count:
         return None
     # Unscaled features make the penalty bear hardest on rare terms, such as company and product names.
-    learner = LogisticRegression(
-        family="multinomial", regParam=max(4 / count, 1e-4), standardization=False, maxIter=TRAINING_PASSES
-    )
+    learner = LogisticRegression(family="multinomial", regParam=max(4 / count, 1e-4), standardization=False)
     return _fit(learner, training, count)
 
 
@@ -125,7 +124,7 @@ def fit_answer_model(examples: DataFrame) -> LogisticRegressionModel | None:
     count = training.count()
     if count < MIN_TRAINING_ANSWERS:
         return None
-    return _fit(LogisticRegression(family="binomial", regParam=0.01, maxIter=TRAINING_PASSES), training, count)
+    return _fit(LogisticRegression(family="binomial", regParam=0.01), training, count)
 
 
 def predict_answer_quality(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

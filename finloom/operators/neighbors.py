@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine for every vector of a set, without comparing all pairs.
 
 Vectors are filed in k-means cells, and each one searches only the cells nearest to it (an inverted file;
-Jégou, Douze and Schmid, 2011). How many it searches is measured, not assumed: a few vectors are first
-searched exactly, and the fewest cells that give them the wanted share of their true scores is used for
-all. If that takes every cell, the search is exact.
+Jégou, Douze and Schmid, 2011). How many it searches is measured, not assumed: a sample is first
+searched exactly, and all use the fewest cells at which a lower confidence bound on its share of the true
+scores is high enough. If that takes every cell, the search is exact.
 """
 
 import logging
@@ -19,19 +19,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from finloom.functions.columns import value_hash
 from finloom.functions.vectors import best_columns, to_matrix, unit_rows
-from finloom.operators.joins import TILE, tile
+from finloom.operators.audits import AUDIT_GROWTH, FIRST_AUDIT, attained_share
+from finloom.operators.joins import lookup_join
 from finloom.operators.ordering import top_per_key
-from finloom.operators.vector_cells import VECTOR_SIZE, learn_centres, nearest_cells, rank_cells
-from finloom.session import materialize, shuffle_width
+from finloom.operators.vector_cells import VECTOR_SIZE, learn_centres, nearest_cells, rank_cells, search_cells
+from finloom.session import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
 NEIGHBORS = 5
 QUALITY = 0.94
-TRAINING_PASSES = 5
-AUDITED_VECTORS = 128
+# The audit grows until its confidence bound lies this close to its estimate.
+AUDIT_MARGIN = 0.01
+# Cells need only be good enough to search, since the audit makes up for their faults.
+SETTLED_SHIFT = 0.05
 AUDITED_NEIGHBORS = 128
-TILE_ROWS = 2_048
 
 PAIR = pa.schema({"vec_id": pa.int64(), "neighbor_id": pa.int64(), "score": pa.float64()})
 SIGHTING = pa.schema({"audited": pa.int64(), "neighbor_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
@@ -55,11 +57,23 @@ def _sightings(
         yield found.filter(ids[rows] != other_ids[columns])
 
 
-def _probes_needed(members: DataFrame, centres: Broadcast, limit: int, quality: float) -> int:
-    """The fewest cells to search for the audited vectors to reach ``quality`` of their true scores."""
+def _probes_needed(members: DataFrame, count: int, centres: Broadcast, limit: int, quality: float) -> int:
+    """The fewest cells to search for ``count`` distinct vectors to reach ``quality`` of their true scores."""
+    sampled = FIRST_AUDIT
+    while True:
+        probes, margin = _audit(members, sampled, count, centres, limit, quality)
+        if margin <= AUDIT_MARGIN or sampled >= count:
+            return probes
+        sampled *= AUDIT_GROWTH
+
+
+def _audit(
+    members: DataFrame, sampled: int, count: int, centres: Broadcast, limit: int, quality: float
+) -> tuple[int, float]:
+    """The number of cells that a sample vouches for, and how far its confidence bound lies below its estimate."""
     cells, size = centres.value.shape
     depth = max(AUDITED_NEIGHBORS, limit + 1)
-    sample = members.where(F.col("copy_no") == 1).orderBy(F.xxhash64("vec_id")).limit(AUDITED_VECTORS)
+    sample = members.where(F.col("copy_no") == 1).orderBy(F.xxhash64("vec_id")).limit(sampled)
     ids, audited = _units(sample.select("vec_id", "embedding").toArrow(), size)
     sight = partial(_sightings, ids, audited, centres, depth)
     sighted = members.select("vec_id", "embedding").mapInArrow(sight, from_arrow_schema(SIGHTING))
@@ -69,24 +83,23 @@ def _probes_needed(members: DataFrame, centres: Broadcast, limit: int, quality:
     visiting_order = np.argsort(rank_cells(audited, centres.value, cells), axis=1)
     found_on_visit = visiting_order[closest["audited"], closest["cell"]] + 1
 
-    def outcome(probes: int) -> tuple[int, float]:
-        scores = closest[found_on_visit <= probes].groupby("audited").head(limit)["score"]
-        return len(scores), scores.sum()
+    def outcome(probes: int) -> tuple[int, np.ndarray]:
+        hits = closest[found_on_visit <= probes].groupby("audited").head(limit)
+        return len(hits), np.bincount(hits["audited"], hits["score"], len(ids))
 
-    all_hits, true_total = outcome(cells)
+    all_hits, attainable = outcome(cells)
     for probes in np.unique(found_on_visit):
-        hits, total = outcome(probes)
-        if hits >= quality * all_hits and total >= quality * true_total:
-            return int(probes)
-    return cells
+        hits, attained = outcome(probes)
+        share, at_least = attained_share(attained, attainable, count)
+        if hits >= quality * all_hits and at_least >= quality:
+            return int(probes), share - at_least
+    return cells, 0.0
 
 
 def _search_cells(probing: DataFrame, size: int, limit: int) -> DataFrame:
     """Each first copy's best ``limit`` members in every cell that it visits. Crowded cells are tiled."""
 
     def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not visitors.num_rows or not residents.num_rows:
-            return PAIR.empty_table()
         (ids, units), (other_ids, others) = (_units(side.sort_by("vec_id"), size) for side in (visitors, residents))
         chosen = best_columns(units @ others.T, limit)
         # Summed again pair by pair, so that a score's last bit does not depend on its place in the tile.
@@ -95,21 +108,7 @@ def _search_cells(probing: DataFrame, size: int, limit: int) -> DataFrame:
 
     visitors = probing.where(F.col("copy_no") == 1).select("vec_id", "embedding", F.explode("cells").alias("cell"))
     residents = probing.select("vec_id", "embedding", F.col("cells")[0].alias("cell"))
-    sides = visitors.select("cell", F.lit(True).alias("visits")).union(residents.select("cell", F.lit(False)))
-    # One row per cell, so this is smaller than the centres, whose size was checked.
-    shards = F.broadcast(
-        sides.groupBy("cell").agg(
-            (F.floor(F.count_if("visits") / TILE_ROWS) + 1).alias("_left_shards"),
-            (F.floor(F.count_if(~F.col("visits")) / TILE_ROWS) + 1).alias("_right_shards"),
-        )
-    )
-    tasks = shuffle_width(probing.sparkSession)
-    # toDF gives each side columns of its own, without which Spark cannot cogroup rows of one origin.
-    visitor_tiles, resident_tiles = (
-        side.toDF(*side.columns).repartition(tasks, "cell", *TILE).groupBy("cell", *TILE)
-        for side in tile(visitors.join(shards, "cell"), residents.join(shards, "cell"))
-    )
-    return visitor_tiles.cogroup(resident_tiles).applyInArrow(search_tile, from_arrow_schema(PAIR))
+    return search_cells(visitors, residents, search_tile, PAIR)
 
 
 def nearest_vectors(
@@ -121,10 +120,11 @@ def nearest_vectors(
     neighbours, since ties go to the lower id, so any number of copies costs no more than that many.
     """
     hashed = vectors.withColumn("value_hash", value_hash("embedding"))
-    members = materialize(top_per_key(hashed, ["value_hash"], ["vec_id"], limit + 1, "copy_no"))
+    members = top_per_key(hashed, ["value_hash"], ["vec_id"], limit + 1, "copy_no")
+    members, count = materialize_with(members, F.count_if(F.col("copy_no") == 1))
     distinct = members.where(F.col("copy_no") == 1)
-    centres = learn_centres(distinct, size, TRAINING_PASSES)
-    probes = _probes_needed(members, centres, limit, quality) if len(centres.value) > 1 else 1
+    centres = learn_centres(distinct, size, SETTLED_SHIFT)
+    probes = _probes_needed(members, count, centres, limit, quality) if len(centres.value) > 1 else 1
     log.info("Each vector searches %d of %d cells", probes, len(centres.value))
 
     probing = materialize(members.withColumn("cells", nearest_cells(F.col("embedding"), centres, probes)))
@@ -136,8 +136,7 @@ def nearest_vectors(
     shared = distinct.select("vec_id", "value_hash").join(found, "vec_id").drop("vec_id")
     others = F.slice(F.filter("found", lambda hit: hit["neighbor_id"] != F.col("vec_id")), 1, limit)
     return (
-        hashed.select("vec_id", "value_hash")
-        .join(shared, "value_hash")
+        lookup_join(hashed.select("vec_id", "value_hash"), shared, ["value_hash"], "inner")
         .select("vec_id", F.posexplode(others).alias("index", "hit"))
         .select("vec_id", (F.col("index") + 1).alias("hit_rank"), "hit.neighbor_id", "hit.score")
     )

@@ -2,16 +2,18 @@
 
 import logging
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import occurrences, value_hash
 from finloom.functions.text import term_hashes
+from finloom.operators.audits import AUDIT_GROWTH, FIRST_AUDIT, attained_share
 from finloom.operators.documents import chunk_documents, latest_documents
-from finloom.operators.joins import TILE, join_tiles, salted_join, tile_hot_keys
+from finloom.operators.joins import TILE, join_tiles, lookup_join, salted_join, tile_hot_keys
 from finloom.operators.ordering import top_per_key
 from finloom.operators.questions import company_mentions
-from finloom.session import materialize, materialize_all, shuffle_width
+from finloom.session import materialize, materialize_all, materialize_with, shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +23,6 @@ MIN_SCORE = 0.1
 
 FIRST_DEPTH = 8
 DEPTH_STEP = 4
-AUDITED_QUESTIONS = 32
 SEARCH_QUALITY = 0.87
 
 
@@ -37,8 +38,10 @@ def count_questions(questions: DataFrame) -> DataFrame:
     return _counted(questions.select("question_id", "question"), "question", "asked")
 
 
-def count_passages(chunks: DataFrame) -> DataFrame:
-    """Each chunk with its term counts in place of its text."""
+def count_passages(chunks: DataFrame, *, with_heading: bool = False) -> DataFrame:
+    """Each chunk with its term counts, and if wanted those of its heading, in place of its text."""
+    if with_heading:
+        chunks = chunks.withColumn("chunk_text", F.concat_ws(" ", "section", "chunk_text"))
     return _counted(chunks.drop("word_offset", "word_count"), "chunk_text", "held")
 
 
@@ -80,15 +83,18 @@ def company_hits(
 
     The inputs are the materialized results of ``count_questions``, ``company_mentions`` and
     ``count_passages``. They meet in an inverted index on company and term, so only shared terms cost
-    anything, and a company that many questions name is spread over many tasks.
+    anything, and a company that many questions name is spread over many tasks. If the mentions have a
+    ``source`` that is not null, only documents of that type are searched.
     """
     mentions, tiled = tile_hot_keys(mentions, held, ["ticker"])
     wanted = _postings(mentions.join(asked.hint("merge"), "question_id"), "asked", *mentions.columns)
-    matches = join_tiles(wanted, _postings(tiled, "held", "ticker", *PASSAGE, *TILE), ["term", "ticker"])
+    matches = join_tiles(wanted, _postings(tiled, "held", "ticker", "doc_type", *PASSAGE, *TILE), ["term", "ticker"])
+    if "source" in mentions.columns:
+        matches = matches.where(F.coalesce("source", "doc_type") == F.col("doc_type"))
     within = ["ticker"] if per_company else []
     scored = _sum_matches(matches, *within).withColumn("score", F.round("score", 6))
     best = _best(scored.where(F.col("score") >= min_score), limit, *within).drop("ticker")
-    return best.join(held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE)
+    return lookup_join(best, held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE, "inner")
 
 
 def retrieve(questions: DataFrame, companies: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,23 +122,26 @@ def retrieval_report(questions: DataFrame, mentions: DataFrame, hits: DataFrame)
     )
 
 
-def _champion_hits(asked: DataFrame, held: DataFrame, depth: int, limit: int) -> DataFrame:
-    """The best passages among the ``depth`` in which one of a question's terms weighs most."""
+def _champions(held: DataFrame, depth: int) -> DataFrame:
+    """For each term, the ``depth`` passages in which it weighs most."""
     weight = (F.col("held_count") / F.sqrt("held_squares")).alias("weight")
     weights = _postings(held, "held", *PASSAGE).select("term", *PASSAGE, weight)
-    champions = top_per_key(weights, ["term"], [F.desc("weight"), *PASSAGE], depth, "place")
-    champions = materialize(champions.select("term", *PASSAGE).hint("shuffle_hash").join(held, PASSAGE))
-    pairs = salted_join(asked.withColumn("term", F.explode(F.map_keys("asked"))), champions, ["term"])
-    shared = F.col("shared")
-    product = F.col("asked")[shared].cast("bigint") * F.col("held")[shared]
-    # A pair arrives whole through each of the lists that it is on, so its sum is divided by their number.
-    score = _cosine(F.sum(product) / F.count_if(shared == F.col("term")))
-    scored = (
-        pairs.withColumn("shared", F.explode(F.array_intersect(F.map_keys("held"), F.map_keys("asked"))))
-        .groupBy("question_id", *PASSAGE, "asked_squares", "held_squares")
-        .agg(score.alias("score"))
+    return materialize(
+        top_per_key(weights, ["term"], [F.desc("weight"), *PASSAGE], depth, "place").select("term", *PASSAGE)
     )
-    return _best(scored.drop("asked_squares", "held_squares"), limit)
+
+
+def _champion_hits(asked: DataFrame, held: DataFrame, champions: DataFrame, limit: int) -> DataFrame:
+    """The best passages among the champions of a question's terms. Each pair fetches its term counts once."""
+    visits = salted_join(asked.select("question_id", F.explode(F.map_keys("asked")).alias("term")), champions, ["term"])
+    pairs = visits.drop("term").repartition(shuffle_width(asked.sparkSession), "question_id").distinct()
+
+    def add_product(total: Column, entry: Column) -> Column:
+        return total + entry["value"].cast("bigint") * F.coalesce(F.col("held")[entry["key"]], F.lit(0))
+
+    score = _cosine(F.aggregate(F.map_entries("asked"), F.lit(0).cast("bigint"), add_product))
+    counted = lookup_join(pairs.join(asked.hint("merge"), "question_id"), held, PASSAGE, "inner")
+    return _best(counted.select("question_id", *PASSAGE, score.alias("score")), limit)
 
 
 def _first_copies(chunks: DataFrame, limit: int) -> DataFrame:
@@ -142,12 +151,46 @@ def _first_copies(chunks: DataFrame, limit: int) -> DataFrame:
 
 
 def _with_copies(hits: DataFrame, copies: DataFrame, limit: int) -> DataFrame:
-    texts = hits.join(copies, PASSAGE).select("question_id", "text_hash", "score")
-    return _best(texts.join(copies.select("text_hash", *PASSAGE, "section"), "text_hash"), limit)
+    places = F.sort_array(F.collect_list(F.struct(*PASSAGE, "section")))
+    by_first = copies.groupBy("text_hash").agg(places.alias("places"))
+    by_first = by_first.select(*(F.col("places")[0][name].alias(name) for name in PASSAGE), "places")
+    return _best(
+        lookup_join(hits, by_first, PASSAGE, "inner").select("question_id", "score", F.inline("places")), limit
+    )
+
 
+def _settled_champions(
+    asked: DataFrame, count: int, held: DataFrame, limit: int, quality: float, depth: int
+) -> DataFrame:
+    """Champion lists that are deep enough for ``count`` questions, as a growing random sample of them shows."""
+
+    def totals(hits: DataFrame) -> pd.Series:
+        return hits.groupBy("question_id").agg(F.sum("score")).toArrow().to_pandas().set_index("question_id").iloc[:, 0]
+
+    def audit(size: int) -> tuple[DataFrame, pd.Series]:
+        sample = materialize(asked.orderBy(F.xxhash64("question_id")).limit(size))
+        shared = lookup_join(
+            _postings(held, "held", *PASSAGE), _postings(sample, "asked", "question_id"), ["term"], "inner"
+        )
+        return sample, totals(_best(_sum_matches(shared), limit))
 
-def _total_score(hits: DataFrame) -> float:
-    return hits.agg(F.sum("score")).first()[0] or 0.0
+    size, depth = FIRST_AUDIT, max(depth, limit)
+    (audited, attainable), champions = audit(size), _champions(held, depth)
+    while True:
+        attained = totals(_champion_hits(audited, held, champions, limit)).reindex(attainable.index, fill_value=0.0)
+        share, at_least = attained_share(attained.to_numpy(), attainable.to_numpy(), count)
+        log.info(
+            "Search depth %d attains %.3f, and at least %.3f, on %d questions", depth, share, at_least, len(attained)
+        )
+        if (share if size >= count else at_least) >= quality or depth >= held.count():
+            return champions
+        # A larger audit is only worth its cost if halving the margin would settle the matter.
+        if size < count and (share + at_least) / 2 >= quality:
+            size *= AUDIT_GROWTH
+            audited, attainable = audit(size)
+        else:
+            depth *= DEPTH_STEP
+            champions = _champions(held, depth)
 
 
 def search_corpus(
@@ -161,21 +204,20 @@ def search_corpus(
 
     Common words tie every question to most passages, so a question only visits each term's champion
     list (Manning, Raghavan and Schütze, 2008, section 7.1.3). The depth of those lists is measured, not
-    assumed: a few questions are also searched exactly, and the lists are deepened until their hits reach
-    ``quality`` times the exact total score. At full depth the search is exact.
+    assumed: a sample of questions is also searched exactly, and the lists or the sample grow until a
+    lower confidence bound on the share of the exact total score reaches ``quality``. At full depth the
+    search is exact.
 
-    Equal passages are searched as one, so boilerplate cannot fill a list. Ties go to the lower ids, so
-    only the first ``limit`` copies can be hits.
+    Equal questions are searched once, and equal passages as one, so boilerplate cannot fill a list. Ties
+    go to the lower ids, so only the first ``limit`` copies can be hits.
     """
-    asked, copies = materialize_all(count_questions(questions), count_passages(_first_copies(chunks, limit)))
+    worded = questions.select("question_id", F.md5("question").alias("wording"), "question")
+    distinct = count_questions(worded.select(F.col("wording").alias("question_id"), "question").distinct())
+    asked, count = materialize_with(distinct.where(F.size("asked") > 0), F.count("*"))
+    copies = materialize(count_passages(_first_copies(chunks, limit)))
     held = copies.where(F.col("copy_no") == 1).select(*PASSAGE, "held", "held_squares")
-    audited = materialize(asked.where(F.size("asked") > 0).orderBy(F.xxhash64("question_id")).limit(AUDITED_QUESTIONS))
-    shared = _postings(held, "held", *PASSAGE).join(F.broadcast(_postings(audited, "asked", "question_id")), "term")
-    attainable = _total_score(_best(_sum_matches(shared), limit))
-    while True:
-        hits = materialize(_champion_hits(asked, held, max(depth, limit), limit))
-        attained = _total_score(hits.join(F.broadcast(audited), "question_id", "left_semi"))
-        log.info("Search depth %d scores %.3f of %.3f on the audited questions", depth, attained, attainable)
-        if attained >= quality * attainable or depth >= held.count():
-            return _with_copies(hits, copies, limit).select("question_id", "hit_rank", *PASSAGE, "section", "score")
-        depth *= DEPTH_STEP
+    hits = _champion_hits(asked, held, _settled_champions(asked, count, held, limit, quality, depth), limit)
+    hits = _with_copies(hits, copies, limit).withColumnRenamed("question_id", "wording")
+    return lookup_join(worded, hits, ["wording"], "inner").select(
+        "question_id", "hit_rank", *PASSAGE, "section", "score"
+    )

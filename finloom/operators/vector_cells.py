@@ -1,6 +1,7 @@
 """Ways to divide a set of vectors so that similar ones lie together: hash buckets and learned cells."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from finloom.functions.vectors import (
     best_columns,
@@ -22,13 +24,16 @@ from finloom.functions.vectors import (
     unit_rows,
     unit_vector,
 )
-from finloom.operators.joins import lookup_join
+from finloom.operators.joins import TILE, lookup_join, tile
 from finloom.operators.versions import dedup_by_key
-from finloom.session import materialize
+from finloom.session import materialize, shuffle_width
 
 VECTOR_SIZE = 64
 BUCKET_BITS = 8
-TRAINING_PASSES = 20
+# Training ends once no centre moves further than this; the number of passes is not limited.
+SETTLED_SHIFT = 1e-4
+UNLIMITED_PASSES = 2**31 - 1
+TILE_ROWS = 2_048
 TRAINING_SEED = 11
 # Centres go to every executor. This holds the square root of a trillion vectors of 64 values.
 MAX_CENTRE_BYTES = 512 * 2**20
@@ -47,7 +52,7 @@ def bucket_vectors(vectors: DataFrame, size: int = VECTOR_SIZE, bits: int = BUCK
     return signed.withColumn("bucket", lowest_bits(F.col("signature"), bits))
 
 
-def learn_centres(vectors: DataFrame, size: int, passes: int, cells: int | None = None) -> Broadcast:
+def learn_centres(vectors: DataFrame, size: int, settled_shift: float, cells: int | None = None) -> Broadcast:
     """K-means centres of the vectors at unit length; by default as many as the square root of their number.
 
     Vectors of one direction are trained on as one weighted point, so copies cannot take up most of the
@@ -66,7 +71,8 @@ def learn_centres(vectors: DataFrame, size: int, passes: int, cells: int | None
     # The first centres are drawn by position, so the layout is made to depend on the data alone.
     partitions = max(min(count // 1_000, 16), count // 100_000, 1)
     points = directions.repartition(partitions, "vec_id").sortWithinPartitions("vec_id")
-    learner = KMeans(k=cells, initMode="random", maxIter=passes, seed=TRAINING_SEED, weightCol="copies", solver="block")
+    learner = KMeans(k=cells, initMode="random", seed=TRAINING_SEED, weightCol="copies", solver="block")
+    learner.setParams(maxIter=UNLIMITED_PASSES, tol=settled_shift)
     model = learner.fit(points.select(array_to_vector(F.col("unit")).alias("features"), "copies"))
     return context.broadcast(np.array(model.clusterCenters()))
 
@@ -89,9 +95,31 @@ def nearest_cells(vector: Column, centres: Broadcast, count: int) -> Column:
     return rank(vector)
 
 
+def search_cells(
+    visitors: DataFrame, residents: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], found: pa.Schema
+) -> DataFrame:
+    """Call ``search`` on the visitors and residents of each ``cell``. A crowded cell is cut into bounded tiles."""
+    sides = visitors.select("cell", F.lit(True).alias("visits")).union(residents.select("cell", F.lit(False)))
+    shards = sides.groupBy("cell").agg(
+        (F.floor(F.count_if("visits") / TILE_ROWS) + 1).alias("_left_shards"),
+        (F.floor(F.count_if(~F.col("visits")) / TILE_ROWS) + 1).alias("_right_shards"),
+    )
+    shards, tasks = materialize(shards), shuffle_width(visitors.sparkSession)
+    # toDF gives each side columns of its own, without which Spark cannot cogroup rows of one origin.
+    visitor_tiles, resident_tiles = (
+        side.toDF(*side.columns).repartition(tasks, "cell", *TILE).groupBy("cell", *TILE)
+        for side in tile(*(lookup_join(rows, shards, ["cell"], "inner") for rows in (visitors, residents)))
+    )
+
+    def search_tile(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        return search(visiting, resident) if visiting.num_rows and resident.num_rows else found.empty_table()
+
+    return visitor_tiles.cogroup(resident_tiles).applyInArrow(search_tile, from_arrow_schema(found))
+
+
 def assign_cells(vectors: DataFrame, size: int = VECTOR_SIZE, cells: int | None = None) -> DataFrame:
     """Each vector as its ``unit`` vector, with its ``index_cell``: the nearest of the centres learned from all."""
-    vector, centres = F.col("embedding"), learn_centres(vectors, size, TRAINING_PASSES, cells)
+    vector, centres = F.col("embedding"), learn_centres(vectors, size, SETTLED_SHIFT, cells)
     cell = nearest_cells(vector, centres, 1)[0]
     return vectors.select("vec_id", unit_vector(vector, size).alias("unit"), cell.alias("index_cell"))
 

@@ -84,7 +84,7 @@ def test_neighbours_come_close_to_brute_force(vectors, units, monkeypatch):
     assert attained >= 0.9 * np.sort(scores[:DISTINCT])[:, -5:].sum()
     assert [neighbor for _, neighbor in hits[599]] == [0, 401, 402, 403, 404]
 
-    monkeypatch.setattr(neighbors, "TILE_ROWS", 10)
+    monkeypatch.setattr(vector_cells, "TILE_ROWS", 10)
     assert sorted(rows(neighbors.nearest_vectors(vectors.repartition(3)))) == found
 
 
