@@ -7,6 +7,7 @@ from finloom.functions.columns import bind, computed_once
 from finloom.functions.dates import utc_date
 from finloom.functions.numbers import ratio
 from finloom.functions.text import term_set
+from finloom.operators.joins import lookup_join
 
 MIN_GROUNDEDNESS = 0.8
 MIN_CORRECTNESS = 0.5
@@ -31,7 +32,7 @@ def score_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     terms against the expected answer's, and null without one. Both compare words, not meaning.
     """
     said, expected = F.col("_said"), F.col("_expected")
-    asked = answers.join(questions.select("question_id", "question", "expected_answer"), "question_id", "left")
+    asked = lookup_join(answers, questions.select("question_id", "question", "expected_answer"), ["question_id"])
     with_terms = asked.withColumns(
         {"_said": term_set(F.col("response")), "_expected": term_set(F.col("expected_answer"))}
     )

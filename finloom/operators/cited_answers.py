@@ -1,9 +1,11 @@
 """Answering research questions in prose, with a source beside every statement.
 
-Each company's figures are phrased once, per topic and year. A question's words choose among those
+Each company's figures are phrased once, per topic and period. A question's words choose among those
 statements, and among the sentences of the company's latest documents.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,41 +13,17 @@ from finloom.functions.columns import present, text_array
 from finloom.functions.formatting import fill, percent
 from finloom.functions.models import TextModel, generate
 from finloom.functions.numbers import growth
-from finloom.functions.text import has_any, matches, or_empty, sentences, term_set
+from finloom.functions.text import CITATION, or_empty, term_set
 from finloom.operators.filings import AMENDMENT_ORDER, company_filings
 from finloom.operators.joins import lookup_join
-from finloom.operators.questions import DOCUMENT_TERMS, named_companies
+from finloom.operators.price_history import in_past_months, last_day
+from finloom.operators.requests import ANY_TIME, FILING_TOPICS, PAST_MONTHS, TOPICS, read_requests
 from finloom.operators.retrieval import PASSAGE, company_hits, count_passages, count_questions, current_passages
 from finloom.operators.versions import dedup_by_key
-from finloom.session import materialize, materialize_all, shuffle_width
-
-# Each topic as (what an answer calls it, the terms that ask for it).
-PRICE_TOPICS = {
-    "highest_close": ("Highest close", ("highest", "max", "maximum", "peak")),
-    "average_close": ("Average close", ("average", "mean")),
-    "last_close": ("Last close", ("close", "finish", "price", "prices", "valuation")),
-    "volume": ("Trading volume", ("traded", "volume")),
-}
-FILING_TOPICS = {
-    "total_revenue": ("Total revenue", ("metrics", "revenue", "revenues", "sales")),
-    "net_income": ("Net income", ("income", "metrics", "profit")),
-    "total_assets": ("Total assets", ("assets",)),
-    "long_term_debt": ("Long-term debt", ("debt", "metrics")),
-    "cash_and_cash_equivalents": ("Cash", ("cash",)),
-    "r_and_d_expense": ("Research and development", ("research",)),
-    "total_employees": ("Employees", ("employ", "employees", "headcount")),
-}
-TOPICS = PRICE_TOPICS | FILING_TOPICS
-# The year of a question that names none: all days for prices, and the latest filing for filed figures.
-ANY_YEAR = -1
-QUOTATIONS_PER_COMPANY = 3
-
-# Terms that frame a question and say nothing about which passage answers it.
-FRAMING_TERMS = """
-    10 a about and are around as at be by can could describe did do does during explain for from give had
-    has have how i in is it its k list many me much of on or our q s say should summarize take tell than
-    that the their this to was we were what when where which who why will with would you
-""".split()
+from finloom.session import materialize, materialize_all
+
+# A passage has lost its line breaks, so its statements end at a stop, or before a bullet or a speaker.
+STATEMENT_END = rf"(?<=[.!?])\s+|\s+(?=- )|\s*{CITATION}\s*"
 
 DECLINED = "I can only answer questions about the covered companies, and this one names none of them."
 REWRITE_PROMPT = (
@@ -54,21 +32,32 @@ REWRITE_PROMPT = (
 )
 
 
-def _statement(topic: str, value: Column, wording: Column, source: str) -> Column:
-    text = F.concat(F.lit(f"{TOPICS[topic][0]}: "), wording)
+def _statement(topic: str, value: Column, wording: Column, source: str, change: Column | None = None) -> Column:
     return F.struct(
-        F.lit(topic).alias("topic"), value.cast("double").alias("value"), text.alias("text"), F.lit(source).alias(
-            "source"
-        )
+        F.lit(topic).alias("topic"),
+        value.cast("double").alias("value"),
+        F.lit(change).cast("double").alias("change"),
+        F.concat(F.lit(f"{TOPICS[topic][0]}: "), wording).alias("text"),
+        F.lit(source).alias("source"),
     )
 
 
-def _price_statements(prices: DataFrame) -> DataFrame:
+def _periods_of(day: Column, today: Column) -> Column:
+    """The names of all periods that a day lies in."""
+    past = [F.when(in_past_months(today, months), f"the past {months} months") for months in PAST_MONTHS]
+    previous = [
+        F.when(F.trunc(day, unit) == F.trunc(F.date_sub(F.trunc(today, unit), 1), unit), f"the previous {unit}")
+        for unit in ("week", "month", "year")
+    ]
+    return present(F.lit(ANY_TIME), F.year(day).cast("string"), *past, *previous)
+
+
+def _price_statements(prices: DataFrame, today: Column) -> DataFrame:
     close, day = F.col("price_close"), F.col("date")
     periods = (
         prices.where(day.isNotNull())
-        .withColumn("year", F.explode(F.array(F.year(day), F.lit(ANY_YEAR))))
-        .groupBy(F.col("company_name").alias("ticker"), "year")
+        .withColumn("period", F.explode(_periods_of(day, today)))
+        .groupBy(F.col("company_name").alias("ticker"), "period")
         .agg(
             F.max(F.struct(close, -F.unix_date(day), day)).alias("peak"),
             F.max(F.when(close.isNotNull(), F.struct(day, close))).alias("last"),
@@ -89,147 +78,148 @@ def _price_statements(prices: DataFrame) -> DataFrame:
         priced("last_close", "last.price_close", fill("on {}", F.col("last.date"))),
         _statement("volume", F.col("volume"), traded, "prices"),
     )
-    return periods.select("ticker", "year", F.inline(statements))
+    return periods.select("ticker", "period", F.inline(statements))
 
 
-def _filing_statements(filings: DataFrame, companies: DataFrame) -> DataFrame:
+def _filing_statements(filings: DataFrame, companies: DataFrame, today: Column) -> DataFrame:
     by_year = Window.partitionBy("ticker").orderBy(F.col("fiscal_year").cast("bigint"))
 
     def filed(topic: str) -> Column:
         value = F.col(topic)
         is_count = topic == "total_employees"
         amount = F.format_number(value, 0) if is_count else fill("{} million USD", F.format_number(value, 2))
-        change = percent(100 * growth(value, F.first(value).over(by_year.rangeBetween(-1, -1))))
-        trend = or_empty(fill(", {} on the year before", change))
+        change = growth(value, F.first(value).over(by_year.rangeBetween(-1, -1)))
+        trend = or_empty(fill(", {} on the year before", percent(100 * change)))
         wording = fill("{} in fiscal {}{} [filing {}].", amount, F.col("fiscal_year"), trend, F.col("filing_id"))
-        return _statement(topic, value, wording, "filings")
+        return _statement(topic, value, wording, "filings", change)
 
     dated = company_filings(filings, companies, *FILING_TOPICS).where(F.col("fiscal_year") > 0)
-    as_latest = F.when(F.lead("fiscal_year").over(by_year).isNull(), ANY_YEAR)
+    periods = present(
+        F.col("fiscal_year").cast("string"),
+        F.when(F.lead("fiscal_year").over(by_year).isNull(), ANY_TIME),
+        F.when(F.col("fiscal_year") == F.year(today) - 1, "the previous year"),
+    )
     return (
         dedup_by_key(dated, ["ticker", "fiscal_year"], AMENDMENT_ORDER)
-        .withColumns({"years": present(F.col("fiscal_year"), as_latest), "all": F.array(*map(filed, FILING_TOPICS))})
-        .withColumn("year", F.explode("years"))
-        .select("ticker", "year", F.inline("all"))
+        .withColumns({"periods": periods, "all": F.array(*map(filed, FILING_TOPICS))})
+        .withColumn("period", F.explode("periods"))
+        .select("ticker", "period", F.inline("all"))
     )
 
 
-def figure_statements(prices: DataFrame, filings: DataFrame, companies: DataFrame) -> DataFrame:
-    """A sourced sentence for each ticker, year and topic that has a figure."""
-    return _price_statements(prices).unionByName(_filing_statements(filings, companies)).dropna(subset="text")
-
-
-def _topics(asked: Column) -> Column:
-    """The topics that some terms ask for. "Highest price" asks for the highest close, not the last one too."""
-    cued = {topic: has_any(asked, cues) for topic, (_, cues) in TOPICS.items()}
-    cued["last_close"] &= ~cued["highest_close"] & ~cued["average_close"]
-    return present(*(F.when(is_cued, topic) for topic, is_cued in cued.items()))
+def figure_statements(
+    prices: DataFrame, filings: DataFrame, companies: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """A sourced sentence for each ticker, period and topic that has a figure. ``as_of`` defaults to the last day."""
+    today = last_day(prices, as_of)
+    return _price_statements(prices, today).unionByName(
+        _filing_statements(filings, companies, today)
+    ).dropna(subset="text")
 
 
-def _figures_asked(asked: Column) -> Column:
-    named = F.filter(asked, lambda term: matches(term, "(?:19|20)[0-9]{2}")).cast("array<int>")
-    years = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(ANY_YEAR)))
+def _told_figures(requests: DataFrame, statements: DataFrame) -> DataFrame:
+    unread, period = F.col("unread_period"), F.col("period")
+    wanted = (
+        requests.dropna(subset="ticker")
+        .withColumn("topic", F.explode("topics"))
+        .withColumn("period", F.explode_outer(F.when(unread.isNull(), F.col("periods"))))
+        .groupBy("question_id", "ticker", "topic", "period", "unread_period")
+        .agg(F.bool_or("by_growth").alias("by_growth"))
+    )
+    name = F.map_from_arrays(text_array(TOPICS), text_array(name for name, _ in TOPICS.values()))[F.col("topic")]
+    label = F.concat_ws(" in ", name, F.nullif(period, F.lit(ANY_TIME)))
+    text = F.coalesce(
+        "text", fill('{}: the period "{}" could not be read.', name, unread), fill("{}: not on record.", label)
+    )
+    return lookup_join(wanted, statements, ["ticker", "period", "topic"]).withColumns({"label": label, "text": text})
 
-    def in_each_year(topic: Column) -> Column:
-        return F.transform(years, lambda year: F.struct(year, topic).cast("struct<year int, topic string>"))
 
-    return F.flatten(F.transform(_topics(asked), in_each_year))
+def _rankings(told: DataFrame) -> DataFrame:
+    """For a figure that is told of several companies, their order by the measure asked for."""
+    measure = F.when(F.col("by_growth"), F.col("change")).otherwise(F.col("value"))
+    highest_first = F.sort_array(F.collect_list(F.struct(-measure, "ticker")))["ticker"]
+    ranked = told.where(measure.isNotNull()).groupBy(
+        "question_id", "label", "by_growth"
+    ).agg(highest_first.alias("order"))
+    how = F.when(F.col("by_growth"), "fastest growth").otherwise("highest")
+    text = fill("{}, {} first: {}.", F.col("label"), how, F.array_join("order", ", "))
+    return ranked.where(F.size("order") > 1).select("question_id", text.alias("text"))
 
 
-def _requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per question and named company: the ``figures`` asked for, and the ``subject`` to look up, if any.
+def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
+    """Per ``search`` and ticker, the ``statements`` of its best passages that share most with its subject.
 
-    Each part up to a question mark is read by itself, so a year belongs only to the part that names it.
+    A statement also has the terms of its heading. If a number of them is asked for, bullets go first.
     """
-    named = named_companies(questions, companies).groupBy("question_id").agg(
-        F.collect_set("ticker").alias("tickers"), F.flatten(F.collect_set(F.split("phrase", " "))).alias("name_terms")
-    )
-    parts = F.transform(F.split("question", r"\?"), lambda part: F.array_except(term_set(part), "name_terms"))
-    figure_terms = tuple(term for _, cues in TOPICS.values() for term in cues)
-    for_documents = F.filter("parts", lambda asked: has_any(asked, DOCUMENT_TERMS) | ~has_any(asked, figure_terms))
-    subject = F.array_except(F.flatten(for_documents), text_array(FRAMING_TERMS))
-    return (
-        questions.repartition(shuffle_width(questions.sparkSession), "question_id")
-        .join(named, "question_id", "left")
-        .withColumn("parts", parts)
-        .select(
-            "question_id",
-            F.explode_outer("tickers").alias("ticker"),
-            F.array_distinct(F.flatten(F.transform("parts", _figures_asked))).alias("figures"),
-            F.when(F.size(subject) > 0, subject).alias("subject"),
+    subjects = searches.select(F.col("search").alias("question_id"), F.array_join("subject", " ").alias("question"))
+    asked, held = materialize_all(count_questions(subjects.distinct()), count_passages(passages, with_heading=True))
+    mentions = searches.select(F.col("search").alias("question_id"), "ticker", "source")
+    hits = company_hits(
+        asked, mentions, held, min_score=0.0, per_company=True
+    ).withColumnRenamed("question_id", "search")
+
+    def singular(words: Column) -> Column:
+        return F.transform(words, lambda word: F.regexp_replace(word, r"s\z", ""))
+
+    statement, shared, wanted = F.col("statement"), F.col("shared"), F.col("top_count")
+    said = term_set(F.concat_ws(" ", "section", statement))
+    best_first = Window.partitionBy("search", "ticker").orderBy(-shared, ~statement.startswith("- "), *PASSAGE, "at")
+    found = (
+        lookup_join(
+            hits.join(searches, ["search", "ticker"]), passages.select(*PASSAGE, "chunk_text"), PASSAGE, "inner"
         )
+        .select("*", F.posexplode(F.split("chunk_text", STATEMENT_END)).alias("at", "statement"))
+        .withColumn("shared", F.size(F.array_intersect(singular(said), singular(F.col("subject")))))
+        .where((shared > 0) & (statement != ""))
+        .withColumns({"place": F.row_number().over(best_first), "most": F.first(shared).over(best_first)})
+        .where(wanted.isNotNull() | (shared == F.col("most")))
     )
+    citation = F.concat_ws(":", *PASSAGE).alias("citation")
+    wording = F.regexp_replace(statement, r"\A- ", "").alias("wording")
+    text = fill('"{}" [{}]', wording, F.concat_ws(", ", fill("{} {}", F.col("doc_type"), citation), "section"))
+    entry = F.struct("place", wording, text.alias("text"), citation, F.col("chunk_text").alias("passage"))
+    gathered = found.groupBy("search", "ticker", "top_count").agg(F.sort_array(F.collect_list(entry)).alias("all"))
 
+    def is_new(own: Column) -> Column:
+        """Overlapping passages repeat a statement, or hold a piece of it."""
+        same = F.filter("all", lambda other: other["wording"].contains(own["wording"]))
+        return F.forall(same, lambda other: (other["wording"] == own["wording"]) & (other["place"] >= own["place"]))
 
-def _told_figures(requests: DataFrame, statements: DataFrame) -> DataFrame:
-    wanted = requests.select("question_id", "ticker", F.inline("figures"))
-    label = F.map_from_arrays(text_array(TOPICS), text_array(name for name, _ in TOPICS.values()))[F.col("topic")]
-    label = F.concat_ws(" in ", label, F.nullif(F.col("year"), F.lit(ANY_YEAR)))
-    told = lookup_join(wanted, statements, ["ticker", "year", "topic"])
-    return told.withColumns({"label": label, "text": F.coalesce("text", fill("{}: not on record.", label))})
-
-
-def _rankings(told: DataFrame) -> DataFrame:
-    """For a figure that is told of several companies, their order."""
-    highest_first = F.sort_array(F.collect_list(F.struct(-F.col("value"), "ticker")))["ticker"]
-    ranked = told.dropna(subset="value").groupBy("question_id", "label").agg(highest_first.alias("order"))
-    text = fill("{}, highest first: {}.", F.col("label"), F.array_join("order", ", "))
-    return ranked.where(F.size("order") > 1).select("question_id", text.alias("text"))
+    chosen = F.slice(F.filter("all", is_new), 1, F.coalesce(wanted, F.size("all")))
+    return gathered.select("search", "ticker", chosen.alias("statements"))
 
 
 def _quotations(requests: DataFrame, passages: DataFrame) -> DataFrame:
-    """From each of a company's best passages, the complete sentence that shares most with the subject."""
-    searching = requests.dropna(subset=["ticker", "subject"])
-    subjects = searching.select("question_id", "subject").distinct()
-    asked, held = materialize_all(
-        count_questions(subjects.withColumn("question", F.array_join("subject", " "))), count_passages(passages)
-    )
-    mentions = searching.select("question_id", "ticker")
-    hits = company_hits(asked, mentions, held, QUOTATIONS_PER_COMPANY, min_score=0.0, per_company=True)
-    sentence = F.col("sentence")
-    candidates = (
-        passages.select(*PASSAGE, F.posexplode(sentences(F.col("chunk_text"))).alias("at", "sentence"))
-        .where(sentence.endswith("."))
-        .withColumn("terms", term_set(sentence))
-    )
-    shared = F.size(F.array_intersect("terms", "subject"))
-    chosen = (
-        hits.join(subjects, "question_id")
-        .join(candidates.hint("merge"), PASSAGE)
-        .where(shared > 0)
-        .groupBy("question_id", "ticker", "hit_rank", *PASSAGE, "doc_type", "section")
-        .agg(F.min_by(sentence, F.struct(-shared, "at")).alias("sentence"))
+    """Each request's quotations, or a row without text if a source has none. Equal requests are searched once."""
+    searching = (
+        requests.where(F.isnotnull("ticker") & (F.size("subject") > 0))
+        .withColumn("source", F.explode_outer("sources"))
+        .withColumn("search", F.md5(F.to_json(F.struct("subject", "source", "top_count"))))
     )
-    citation = F.concat_ws(":", *PASSAGE)
-    where = F.concat_ws(", ", fill("{} {}", F.col("doc_type"), citation), "section")
-    return chosen.select(
-        "question_id",
-        "ticker",
-        "hit_rank",
-        fill('"{}" [{}]', F.regexp_replace(sentence, r"\A- ", ""), where).alias("text"),
-        citation.alias("citation"),
-        F.lit("documents").alias("source"),
+    searches = materialize(searching.select("search", "ticker", "subject", "source", "top_count").distinct())
+    quoted = lookup_join(searching, _best_statements(searches, passages), ["search", "ticker"])
+    return quoted.select("question_id", "ticker", "part_no", F.inline_outer("statements")).withColumns(
+        {"searched": F.lit(True), "source": F.when(F.isnotnull("citation"), "documents")}
     )
 
 
 def _composed(parts: DataFrame) -> DataFrame:
     """One answer per question: a paragraph for each company, figures before quotations, then any ranking."""
     ticker = F.col("ticker")
-    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "text")))["text"]
-    searched_in_vain = (F.count("subject") > 0) & (F.count("citation") == 0)
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("part_no", "place", "text")))["text"])
+    in_vain = F.when(
+        (F.count("searched") > 0) & (F.count("citation") == 0), "Its latest documents do not address this."
+    )
+    lists = {"citations": "citation", "sources": "source", "passages": "passage"}
     paragraphs = parts.groupBy("question_id", "ticker").agg(
-        F.concat_ws(
-            " ", fill("{}.", ticker), in_order, F.when(searched_in_vain, "Its latest documents do not address this.")
-        ).alias("text"),
-        F.collect_list("citation").alias("citations"),
-        F.collect_set("source").alias("sources"),
+        F.concat_ws(" ", fill("{}.", ticker), in_order, in_vain).alias("text"),
+        *(F.collect_set(item).alias(name) for name, item in lists.items()),
     )
     texts = F.sort_array(F.collect_list(F.struct(ticker.isNull(), ticker, "text")))["text"]
     gathered = paragraphs.groupBy("question_id").agg(
         F.sort_array(F.collect_list(ticker)).alias("tickers"),
         F.array_join(texts, "\n\n").alias("answer"),
-        F.sort_array(F.flatten(F.collect_list("citations"))).alias("citations"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("sources"),
+        *(F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in lists),
     )
     out_of_scope = F.size("tickers") == 0
     status = F.when(out_of_scope, "declined").when(F.size("sources") == 0, "not_found").otherwise("answered")
@@ -245,6 +235,11 @@ def _rewritten(answers: DataFrame, questions: DataFrame, model: TextModel) -> Da
     )
 
 
+def claims(answer: Column) -> Column:
+    """What an answer asserts: its text without the bracketed sources and the ticker that opens each paragraph."""
+    return F.regexp_replace(answer, r"(?m)^\S+\. | \[[^\]]*\]", "")
+
+
 def cited_answers(
     questions: DataFrame,
     companies: DataFrame,
@@ -252,15 +247,19 @@ def cited_answers(
     documents: DataFrame,
     model: TextModel | None = None,
 ) -> DataFrame:
-    """An ``answer`` for every question, from ``figure_statements`` and quotations, with its sources.
+    """An ``answer`` for every question, from ``figure_statements`` and quotations, with its evidence as ``passages``.
 
     ``status`` is ``answered``, ``not_found`` or ``declined``. The answer sets out the evidence and draws no
     conclusion, unless a ``model`` is given to rewrite it. The model never sees a question without evidence.
     """
-    requests, passages = materialize_all(_requests(questions, companies), current_passages(documents))
+    requests, passages = materialize_all(read_requests(questions, companies), current_passages(documents))
     told = _told_figures(requests, statements)
-    parts = requests.select("question_id", "ticker", "subject")
-    for part in (told, _rankings(told), _quotations(requests, passages)):
+    parts = requests.select("question_id", "ticker")
+    for part in (
+        told.withColumn("passage", F.when(F.isnotnull("source"), F.col("text"))),
+        _rankings(told),
+        _quotations(requests, passages),
+    ):
         parts = parts.unionByName(part, allowMissingColumns=True)
     answers = _composed(parts)
     return answers if model is None else _rewritten(materialize(answers), questions, model)

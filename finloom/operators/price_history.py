@@ -12,12 +12,12 @@ from finloom.functions.numbers import decimal_mean, ratio
 from finloom.operators.ordering import number_rows, top_per_key
 
 
-def _as_of(prices: DataFrame, as_of: date | None) -> Column:
+def last_day(prices: DataFrame, as_of: date | None) -> Column:
     """The day that relative periods end on, by default the table's last. A literal reaches the scan."""
     return F.lit(as_of or prices.agg(F.max("date").cast("string")).first()[0]).cast("date")
 
 
-def _in_past_months(as_of: Column, months: int) -> Column:
+def in_past_months(as_of: Column, months: int) -> Column:
     return (F.col("date") > F.add_months(as_of, -months)) & (F.col("date") <= as_of)
 
 
@@ -59,7 +59,7 @@ def recent_closes(prices: DataFrame, days: int = 5) -> DataFrame:
 def price_trend(prices: DataFrame, months: int = 12, as_of: date | None = None) -> DataFrame:
     """Each ticker's closes over the past months, numbered by date in ``day_no``."""
     day_no = F.row_number().over(Window.partitionBy("company_name").orderBy("date"))
-    recent = dated_closes(prices).where(_in_past_months(_as_of(prices, as_of), months))
+    recent = dated_closes(prices).where(in_past_months(last_day(prices, as_of), months))
     return recent.select("company_name", "date", day_no.alias("day_no"), "price_close")
 
 
@@ -68,7 +68,7 @@ def peak_closes(prices: DataFrame, year: int, months: int = 12, as_of: date | No
     spans = {
         "all_time": F.lit(True),
         f"year_{year}": _in_year(year),
-        f"past_{months}_months": _in_past_months(_as_of(prices, as_of), months),
+        f"past_{months}_months": in_past_months(last_day(prices, as_of), months),
     }
     candidate = F.struct((-F.col("price_close")).alias("highest_first"), "date", "price_close")
     peaks = dated_closes(prices).groupBy("company_name").agg(
@@ -96,7 +96,7 @@ def top_average_close(prices: DataFrame, year: int, places: int = 1) -> DataFram
 
 def top_volume(prices: DataFrame, as_of: date | None = None, places: int = 1) -> DataFrame:
     """The ticker, or the first few, that traded the most shares in the calendar month before ``as_of``."""
-    this_month = F.trunc(_as_of(prices, as_of), "month")
+    this_month = F.trunc(last_day(prices, as_of), "month")
     last_month = F.add_months(this_month, -1)
     traded = prices.where((F.col("date") >= last_month) & (F.col("date") < this_month)).dropna(subset="volume")
     totals = traded.groupBy("company_name").agg(

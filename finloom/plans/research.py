@@ -1,10 +1,12 @@
 """Research questions: scope, route, passages, evidence and answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finloom.functions.models import TextModel
 from finloom.operators import evidence, questions, retrieval
-from finloom.operators.cited_answers import cited_answers, figure_statements
+from finloom.operators.answers import score_answers
+from finloom.operators.cited_answers import cited_answers, claims, figure_statements
 from finloom.operators.documents import chunk_documents
 from finloom.operators.prices import scan_prices
 from finloom.sources.tables import read_table, read_tables, read_text_table
@@ -50,3 +52,10 @@ def write_cited_answers(spark: SparkSession, data_dir: str, model: TextModel | N
     statements = figure_statements(scan_prices(prices), filings, companies)
     asked, documents = read_text_table(spark, data_dir, "questions"), read_table(spark, data_dir, "parsed_docs")
     return cited_answers(asked, companies, statements, documents, model)
+
+
+def score_cited_answers(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
+    """Score the written answers for groundedness in their evidence, and against reviewers' expected answers."""
+    answers = write_cited_answers(spark, data_dir, model).withColumn("response", claims(F.col("answer")))
+    scored = score_answers(answers, read_table(spark, data_dir, "questions"))
+    return scored.select("question_id", "status", "sources", "groundedness", "correctness", "passed")

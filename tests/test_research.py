@@ -69,7 +69,8 @@ def test_answers_cite_their_sources_and_decline_strangers(spark, tmp_path, libra
     answers = research.write_cited_answers(spark, library).orderBy("question_id").collect()
     quoted, priced, nothing, stranger, compared = answers
     assert (quoted.answer, quoted.citations) == ('CD. "Supply risks remain." [10k 1:0, Risks]', ["1:0"])
-    assert (priced.answer, priced.sources) == ("CD. Last close: $1,234.50 on 2024-01-02 [prices].", ["prices"])
+    assert priced.answer == 'CD. Last close: $1,234.50 on 2024-01-02 [prices]. "Supply risks remain." [10k 1:0, Risks]'
+    assert priced.sources == ["documents", "prices"]
     assert (nothing.status, nothing.answer) == ("not_found", "EF. Its latest documents do not address this.")
     assert (stranger.status, stranger.answer) == ("declined", DECLINED)
     first, _, ranking = compared.answer.split("\n\n")
@@ -109,5 +110,7 @@ def test_corpus_search_goes_deeper_when_champions_mislead_but_not_for_copies(spa
     chunks = chunk_documents(frame(spark, "doc_id bigint, text string", enumerate(texts)))
     with caplog.at_level(logging.INFO, "finloom"):
         hits = retrieval.search_corpus(frame(spark, "questions", asked("d c b a", "z", None)), chunks)
-    assert rows(hits, "question_id", "doc_id", "score") == [(0, doc_id, 1.0) for doc_id in range(36, 41)]
+    assert sorted(rows(hits, "question_id", "hit_rank", "doc_id", "score")) == [
+        (0, n, 35 + n, 1.0) for n in range(1, 6)
+    ]
     assert caplog.text.count("Search depth") == attempts
