@@ -25,6 +25,13 @@ OTHER_UNITS = ("per_share", "percent", "count", "local", "rate")
 # Money as a filing states it, and the power of ten that takes each scale word to millions.
 STATED_MONEY = rf"(?i)-?\$?{GROUPED_DECIMAL}(?: (?:thousand|million|billion))?"
 SCALE_EXPONENTS = {"thousand": -3, "million": 0, "billion": 3}
+# The scale words and suffixes of money in prose, with the same powers.
+PROSE_EXPONENTS = SCALE_EXPONENTS | {"trillion": 6, "k": -3, "m": 0, "mm": 0, "mn": 0, "b": 3, "bn": 3, "t": 6}
+PROSE_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
+PROSE_SCALE = rf"\s?(?:{'|'.join(PROSE_EXPONENTS)})\b"
+PROSE_AMOUNT = rf"(?:(?:US)?\$-?{PROSE_NUMBER}(?:{PROSE_SCALE})?+|{PROSE_NUMBER}{PROSE_SCALE})"
+PROSE_MONEY = rf"\({PROSE_AMOUNT}\)|\$\({PROSE_NUMBER}\)(?:{PROSE_SCALE})?+|-?{PROSE_AMOUNT}"
+DOLLAR_EXPONENT = -6
 
 
 def _look_up(key: Column, table: dict) -> Column:
@@ -61,6 +68,19 @@ def stated_millions(text: Column) -> Column:
     return F.when(matches(text, STATED_MONEY), amount)
 
 
+def prose_millions(text: Column, unscaled: Column) -> Column:
+    """Read ``$4.1B``, ``$5,000,000`` or the loss ``($3 million)`` as millions to two places.
+
+    An amount without a scale is in the scale word ``unscaled``, or in dollars if that is null.
+    """
+    scale = F.coalesce(F.regexp_substr(F.lower(text), F.lit(r"[a-z]+(?=\)?\z)")), unscaled)
+    exponent = F.coalesce(_look_up(scale, PROSE_EXPONENTS), F.lit(DOLLAR_EXPONENT)).cast("string")
+    sign, number = F.when(text.rlike("[-(]"), "-").otherwise(""), without(F.regexp_extract(text, PROSE_NUMBER, 0), ",")
+    return F.when(
+        matches(text, f"(?i){PROSE_MONEY}"), F.concat(sign, number, F.lit("E"), exponent).try_cast("decimal(18,2)")
+    )
+
+
 def to_millions(amount: Column, unit: Column) -> Column:
     """Money in millions to four places. Other known units leave ``amount`` alone; the rest give null."""
     factor = _look_up(unit, MILLIONS_PER_UNIT | dict.fromkeys(OTHER_UNITS, Decimal("1")))

@@ -1,7 +1,7 @@
 """An analyst's quarterly arithmetic. ``current`` is always the result of ``current_facts``."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -145,8 +145,8 @@ def price_volume_fx(current: DataFrame) -> DataFrame:
     )
 
 
-def unit_economics(current: DataFrame) -> DataFrame:
-    """The ``UNIT_ECONOMICS`` of each company and year: ratios of sums over the quarters that have both parts."""
+def unit_economics(current: DataFrame, period: Sequence[str] = ("ticker", "fiscal_year")) -> DataFrame:
+    """The ``UNIT_ECONOMICS`` of each company and period: ratios of sums over the quarters that have both parts."""
 
     def measure(factor: int, numerator: str, denominator: str) -> Column:
         complete = F.col(numerator).isNotNull() & F.col(denominator).isNotNull()
@@ -154,7 +154,7 @@ def unit_economics(current: DataFrame) -> DataFrame:
 
     metrics = [metric for _, *parts in UNIT_ECONOMICS.values() for metric in parts]
     quarters = reported_columns(company_level(current), QUARTER, metrics)
-    return quarters.groupBy("ticker", "fiscal_year").agg(
+    return quarters.groupBy(*period).agg(
         *(measure(*definition).alias(name) for name, definition in UNIT_ECONOMICS.items())
     )
 

@@ -1,4 +1,4 @@
-"""Turning filings into typed fields: proposing a schema, reading labelled lines and prose, flattening JSON."""
+"""Turning filings into typed fields: proposing a schema, reading labelled lines and flattening JSON."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,50 +9,40 @@ from pyspark.sql import functions as F
 
 from finloom.functions.columns import bind, computed_once
 from finloom.functions.json_objects import parse_object, typed_member
-from finloom.functions.models import TextModel
 from finloom.functions.money import STATED_MONEY, stated_millions
 from finloom.functions.numbers import GROUPED_DIGITS
 from finloom.functions.text import find_all, matches, strip, without
-from finloom.operators.documents import chunk_documents
 from finloom.operators.joins import lookup_join
-from finloom.operators.prompting import ask_for_columns
 
 LINE_SPACE = r"[ \t\x0B\f\r]*+"
-PROSE_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
-PROSE_SCALE = " (?:thousand|million|billion)"
-MODEL_PASSAGE_WORDS = 1_000
 
 
 class Kind(NamedTuple):
-    """A kind of value: its Spark type, how its text is read and how it looks inside a sentence."""
+    """A kind of value: its Spark type, and how its text is read."""
 
     data_type: str
     read: Callable[[Column], Column]
-    in_prose: str
 
 
 KINDS = {
-    "string": Kind("string", lambda text: F.when(text != "", text), r"(?-i:[A-Z]++(?:\.[A-Z])?)\b"),
-    "year": Kind("int", lambda text: F.when(matches(text, "[0-9]{4}"), text.try_cast("int")), r"[0-9]{4}\b"),
+    "string": Kind("string", lambda text: F.when(text != "", text)),
+    "year": Kind("int", lambda text: F.when(matches(text, "[0-9]{4}"), text.try_cast("int"))),
     "integer": Kind(
-        "bigint",
-        lambda text: F.when(matches(text, GROUPED_DIGITS), without(text, ",").try_cast("bigint")),
-        PROSE_NUMBER + "(?!%)",
-    ),
-    "money": Kind(
-        "decimal(18,2)", stated_millions, rf"-?(?:\${PROSE_NUMBER}(?:{PROSE_SCALE})?|{PROSE_NUMBER}{PROSE_SCALE})"
+        "bigint", lambda text: F.when(matches(text, GROUPED_DIGITS), without(text, ",").try_cast("bigint"))
     ),
+    "money": Kind("decimal(18,2)", stated_millions),
 }
 
 
 @dataclass(frozen=True)
 class Field:
-    """One field of an extraction schema. ``synonyms`` are other words that prose uses for it."""
+    """One field of an extraction schema. Prose also calls it by ``synonyms``, and its negative by ``opposites``."""
 
     name: str
     label: str
     kind: str
     synonyms: tuple[str, ...] = ()
+    opposites: tuple[str, ...] = ()
 
 
 # The key fields of an annual filing, with the labels that filings give them.
@@ -60,25 +50,16 @@ FILING_FIELDS = (
     Field("stock_symbol", "Trading symbol", "string", ("under the symbol", "ticker symbol")),
     Field("fiscal_year", "Fiscal year", "year"),
     Field("total_revenue", "Total revenue", "money", ("total revenues", "net sales")),
-    Field("net_income", "Net income", "money", ("net earnings", "net profit")),
+    Field("net_income", "Net income", "money", ("net earnings", "net profit"), ("net loss",)),
     Field("total_assets", "Total assets", "money"),
     Field("long_term_debt", "Long-term debt", "money", ("long term debt", "long-term borrowings")),
     Field("cash_and_cash_equivalents", "Cash and cash equivalents", "money", ("cash and equivalents",)),
     Field("r_and_d_expense", "Research and development", "money", ("research and development expense", "R&D")),
     Field("total_employees", "Employees", "integer", ("headcount", "employed")),
 )
-# Figures that filings usually state only in their narrative.
-NARRATIVE_FIELDS = (
-    Field("backlog", "Backlog", "money"),
-    Field("capex", "Capex", "money", ("capital expenditures",)),
-    Field("buybacks", "Buybacks", "money", ("share repurchases",)),
-    Field("debt_repaid", "Debt repaid", "money", ("repaid",)),
-)
-# What may stand between the name of a figure and its value.
-PROSE_LINKS = ("was", "were", "is", "of", "totaled", "reached", "stood at", "came to", "rose to", "fell to")
 
 
-def _literally(text: str) -> str:
+def literally(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
@@ -89,7 +70,7 @@ def extract_fields(documents: DataFrame, fields: Sequence[Field] = FILING_FIELDS
     """
 
     def stated(field: Field) -> Column:
-        line = rf"(?imd)^{LINE_SPACE}{_literally(field.label)}{LINE_SPACE}:(.*)"
+        line = rf"(?imd)^{LINE_SPACE}{literally(field.label)}{LINE_SPACE}:(.*)"
         return strip(F.regexp_extract("text", line, 1)).alias(field.name)
 
     kept = [name for name in documents.columns if name != "text"]
@@ -158,54 +139,3 @@ def propose_fields(documents: DataFrame, min_share: float = 0.2) -> DataFrame:
     shares = lookup_join(found, documents.groupBy("doc_type").count(), ["doc_type"])
     proposal = shares.select("doc_type", "field_name", "field_type", "doc_count", share, "label")
     return proposal.where(F.col("doc_share") >= min_share)
-
-
-def _stated_by_pattern(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    def statements(field: Field) -> Column:
-        name = "(?:" + "|".join(map(_literally, (field.label, *field.synonyms))) + r")(?!\w)"
-        link = rf"(?:(?: for(?: \p{{L}}++){{1,4}}?)? (?:{'|'.join(PROSE_LINKS)}))?(?:[\s:|]|\.\.+)++"
-        value = KINDS[field.kind].in_prose
-        found = find_all(F.col("text"), rf"(?i)\b{name}{link}(?:about |approximately |FY ?)?({value})", 1)
-        if field.kind == "money":
-            found = F.concat(found, find_all(F.col("text"), rf"(?i)(?=\$)({value}) (?:of|in) {name}", 1))
-        return F.struct(F.lit(field.name).alias("field"), F.array_distinct(found).alias("found"))
-
-    per_field = documents.select("doc_id", F.inline(F.array(*map(statements, fields))))
-    return per_field.select("doc_id", "field", F.explode("found").alias("stated"))
-
-
-def _stated_by_model(documents: DataFrame, fields: Sequence[Field], model: TextModel) -> DataFrame:
-    wanted = ", ".join(f"{field.name} ({field.label})" for field in fields)
-    instruction = (
-        f"Reply with one JSON object with these members: {wanted}. Give each value as a string, copied "
-        "exactly from the passage with its sign and scale word, or null if the passage does not state it.\n\n"
-    )
-    passage, stated, names = F.col("chunk_text"), F.col("stated"), [field.name for field in fields]
-    passages = chunk_documents(documents, size=MODEL_PASSAGE_WORDS)
-    answered = ask_for_columns(passages, F.concat(F.lit(instruction), passage), model, dict.fromkeys(names, "string"))
-    # A value at the very end of a full passage may have lost its scale word; the next passage has it whole.
-    is_cut = (F.col("word_count") == MODEL_PASSAGE_WORDS) & passage.endswith(stated)
-    values = answered.unpivot(["doc_id", "word_count", "chunk_text"], names, "field", "stated")
-    return values.where(passage.contains(stated) & ~is_cut).select("doc_id", "field", "stated").distinct()
-
-
-def extract_from_prose(
-    documents: DataFrame, fields: Sequence[Field] = FILING_FIELDS + NARRATIVE_FIELDS, model: TextModel | None = None
-) -> DataFrame:
-    """Every distinct value that a document states for a field, in sentences or in any layout.
-
-    A ``model`` reads the whole text passage by passage, and a value that is not in the passage is
-    discarded. Without one, phrasings such as "net sales were $4.1 billion" are matched, which finds less.
-    ``stated`` is the value as written and ``figure`` its number, money being in USD millions.
-    """
-    found = _stated_by_pattern(documents, fields) if model is None else _stated_by_model(documents, fields, model)
-    stated = F.col("stated")
-
-    def names(kind: str) -> Column:
-        return F.col("field").isin([field.name for field in fields if field.kind == kind])
-
-    numeric = [F.when(names(kind), KINDS[kind].read(stated)) for kind in KINDS if kind != "string"]
-    read = found.withColumns(
-        {"figure": F.coalesce(*numeric), "method": F.lit("pattern" if model is None else "model")}
-    )
-    return read.where(F.col("figure").isNotNull() | (names("string") & (stated != "")))

@@ -42,6 +42,14 @@ def reported(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("kind") == "reported")
 
 
+def shift_quarter(rows: DataFrame, quarters: int) -> DataFrame:
+    """``rows`` with their fiscal year and quarter moved by a number of quarters; null if the quarter is none."""
+    index = F.when(F.col("fiscal_quarter").between(1, 4), F.expr("fiscal_year * 4L + fiscal_quarter - 1") + quarters)
+    return rows.withColumns(
+        {"fiscal_year": F.floor(index / 4).try_cast("int"), "fiscal_quarter": (F.pmod(index, 4) + 1).cast("int")}
+    )
+
+
 def midpoint() -> Column:
     """The middle of a fact's guidance range."""
     return ((F.col("low_amount") + F.col("high_amount")) / 2).cast(MIDPOINT_TYPE)

@@ -1,6 +1,6 @@
 """Management's guidance ranges, against earlier guidance, consensus and what was then reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.numbers import growth
@@ -11,11 +11,14 @@ from finloom.operators.facts import (
     company_level,
     midpoint,
     pick,
+    reported,
     restate_facts,
+    shift_quarter,
     with_other_quarters,
 )
 from finloom.operators.joins import lookup_join
 from finloom.operators.ordering import top_per_key, with_previous
+from finloom.operators.transcripts import guidance_ranges
 
 GUIDED = [*QUARTER, "metric"]
 
@@ -71,12 +74,27 @@ def guidance_vs_actual(current: DataFrame) -> DataFrame:
         pick("guidance", value=midpoint()).alias("midpoint"),
         pick("reported").alias("reported"),
     )
+    gap = (F.col("reported") - F.col("midpoint")).cast(MIDPOINT_TYPE)
+    return guided.dropna(subset="midpoint").withColumns({"outcome": _outcome(), "gap": gap})
+
+
+def spoken_guidance_vs_actual(calls: DataFrame, current: DataFrame) -> DataFrame:
+    """Each range that was spoken on a call, with its citation, against what the next quarter then reported."""
+    guided = guidance_ranges(calls).join(shift_quarter(calls.select("doc_id", *QUARTER), 1), "doc_id")
+    results = reported(company_level(current)).select(*GUIDED, F.col("amount").cast("double").alias("reported"))
+    compared = lookup_join(guided.replace("eps", "eps_diluted", "metric"), results, GUIDED)
+    gap = F.round(F.col("reported") - F.col("midpoint"), 5)
+    spoken = ["citation", "range_low", "range_high", "midpoint"]
+    return compared.select("doc_id", "line_no", "range_no", *GUIDED, *spoken, "reported").withColumns(
+        {"outcome": _outcome(), "gap": gap}
+    )
+
+
+def _outcome() -> Column:
     actual = F.col("reported")
-    outcome = (
+    return (
         F.when(actual.isNull(), "unreported")
         .when(actual < F.col("range_low"), "below")
         .when(actual > F.col("range_high"), "above")
         .otherwise("within")
     )
-    gap = (actual - F.col("midpoint")).cast(MIDPOINT_TYPE)
-    return guided.dropna(subset="midpoint").withColumns({"outcome": outcome, "gap": gap})

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import computed_once, present
+from finloom.functions.columns import bind, computed_once, present
 from finloom.functions.formatting import fill
 from finloom.functions.models import TextModel
-from finloom.functions.text import has_any, or_empty, sentences, terms
+from finloom.functions.text import or_empty, sentences, terms
 from finloom.operators.prompting import ask_for_columns
 from finloom.operators.transcripts import THEMES, remarks
 
@@ -36,6 +36,11 @@ CATALYSTS = {
     "investment": ("capex", "expansion"),
 }
 RISK_TOPICS = THEMES["headwinds"]
+# A negator reverses a cue that follows within a few words of the same clause.
+NEGATION = (
+    r"(?:\b(?:no|not(?! only)|never|neither|nor|without|hardly|failed to|lack of)|n['’]t)"
+    r"(?: (?!but |and )[\p{L}-]++){0,3}? "
+)
 
 # Management talks its business up, so good news must clearly prevail for an increase.
 INCREASE_FROM = 0.7
@@ -50,8 +55,17 @@ INSTRUCTION = (
 )
 
 
+def _cued(cues: tuple[str, ...]) -> tuple[Column, Column]:
+    """Whether a sentence has one of the cues as it stands, and whether it has one negated."""
+    run = rf"(?:{'|'.join(cues)})\b(?: (?:{'|'.join(FAVORABLE + UNFAVORABLE)})\b)*"
+    sentence = F.col("sentence")
+    return F.regexp_replace(
+        sentence, f"(?i){NEGATION}{run}", " "
+    ).rlike(rf"(?i)\b{run}"), sentence.rlike(f"(?i){NEGATION}{run}")
+
+
 def _evidence(calls: DataFrame) -> DataFrame:
-    """Per call and kind of statement by management: how many there are, and the first with its citation."""
+    """Per call and kind of statement by management: how many there are, and the first and last, cited."""
     said = F.col("terms")
     statements = (
         remarks(calls)
@@ -59,20 +73,23 @@ def _evidence(calls: DataFrame) -> DataFrame:
         .select("doc_id", "line_no", "citation", F.posexplode(sentences(F.col("remark"))).alias("at", "sentence"))
         .withColumn("terms", computed_once(terms(F.col("sentence"))))
     )
-    bad = has_any(said, UNFAVORABLE)
-    good = has_any(said, FAVORABLE) & ~bad
+    (praises, denies_good), (warns, denies_bad) = _cued(FAVORABLE), _cued(UNFAVORABLE)
+    tone = F.when(warns | denies_good, -1).when(praises | denies_bad, 1).otherwise(0)
+    statements = statements.withColumn("tone", computed_once(tone))
+    good, bad = F.col("tone") > 0, F.col("tone") < 0
     kinds = {
         "good": good,
         "bad": bad,
-        **{kind: has_any(said, cues) & ~bad for kind, cues in CATALYSTS.items()},
+        **{kind: _cued(cues)[0] & ~bad for kind, cues in CATALYSTS.items()},
         **{topic: F.array_contains(said, topic) & ~good for topic in RISK_TOPICS},
     }
     quoted = F.struct("line_no", "at", fill('"{}" {}', F.col("sentence"), F.col("citation")).alias("text"))
     kind = F.explode(present(*(F.when(applies, name) for name, applies in kinds.items())))
+    ends = F.min("quoted")["text"].alias("first"), F.max("quoted")["text"].alias("last")
     tallies = (
         statements.select("doc_id", quoted.alias("quoted"), kind.alias("kind"))
         .groupBy("doc_id", "kind")
-        .agg(F.struct(F.count("*").alias("count"), F.min("quoted")["text"].alias("first")).alias("tally"))
+        .agg(F.struct(F.count("*").alias("count"), *ends).alias("tally"))
     )
     return tallies.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("kind", "tally"))).alias("evidence")
@@ -97,20 +114,26 @@ def _view_by_rules(calls: DataFrame) -> DataFrame:
         fill("Against: {}", first("bad")),
         F.when(good + bad == 0, "The call gives no ground to change a position."),
     )
-    risks = [
-        F.when(
-            count(topic) > 0,
-            F.struct((-count(topic)).alias("most_first"), fill(topic + ": {}", first(topic)).alias("text")),
+
+    def risk(rank: Column, topic: str, quotation: Column) -> Column:
+        return F.when(
+            quotation.isNotNull(), F.struct(rank.alias("rank"), F.lit(topic).alias("topic"), quotation.alias("text"))
         )
-        for topic in RISK_TOPICS
-    ]
+
+    def once_each(ranked: Column) -> Column:
+        firsts = F.filter(ranked, lambda entry, at: F.array_position(ranked["text"], entry["text"]) == at + 1)
+        return F.transform(firsts, lambda entry: fill("{}: {}", entry["topic"], entry["text"]))
+
+    # The topics that come up most go first, and then any other bad news.
+    risks = [risk(-count(topic), topic, first(topic)) for topic in RISK_TOPICS]
+    risks += [risk(bad + at, "other", F.col("evidence")["bad"][end]) for at, end in enumerate(["first", "last"])]
     return calls.drop("text").join(_evidence(calls), "doc_id", "left").withColumns(
         {
             "decision": decision,
             "confidence": F.round(confidence).cast("int"),
             "rationale": rationale,
             "catalysts": F.array_distinct(present(*map(first, CATALYSTS))),
-            "risks": F.sort_array(present(*risks))["text"],
+            "risks": bind(F.sort_array(present(*risks)), once_each),
         }
     )
 

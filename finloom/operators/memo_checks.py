@@ -42,8 +42,11 @@ def _section_pattern(number: int) -> str:
     return rf"(?msd)^## {number}\)[^\n]*+(.*?)(?=\n{HEADING}|\z)"
 
 
-def check_guidelines(memos: DataFrame) -> DataFrame:
-    """For each memo, whether it keeps each of the ``GUIDELINES``, and whether it ``passed`` them all."""
+def check_guidelines(memos: DataFrame, source: str = CITATION) -> DataFrame:
+    """For each memo, whether it keeps each of the ``GUIDELINES``, and whether it ``passed`` them all.
+
+    ``source`` is the pattern of what counts as citing, by default a remark of the call.
+    """
     memo = or_empty(F.col("response"))
     divided = memos.select(
         "output_id", memo.alias("memo"), *(
@@ -51,7 +54,7 @@ def check_guidelines(memos: DataFrame) -> DataFrame:
         )
     )
     memo, flags = F.col("memo"), F.col("s6")
-    uncited_figure = rf"(?md)^(?!.*{CITATION}).*[0-9]"
+    uncited_figure = rf"(?md)^(?!.*(?:{source})).*[0-9]"
     bare_amount = r"\$[0-9][0-9,]*+(?:\.[0-9]++)?+(?! million| billion| per share)"
     checks = {
         "length_ok": word_count(memo).between(1, MEMO_WORDS),
@@ -105,7 +108,9 @@ def _unspoken_figures(memos: DataFrame, documents: DataFrame) -> DataFrame:
     claimed = memos.select("output_id", "doc_id", F.explode(F.array_distinct(figures(body))).alias("figure"))
     cited_documents = documents.join(memos.select("doc_id").distinct(), "doc_id", "left_semi")
     spoken = cited_documents.select("doc_id", F.explode(F.array_distinct(figures(F.col("text")))).alias("figure"))
-    unspoken = claimed.join(spoken.hint("merge"), ["doc_id", "figure"], "left_anti")
+    unspoken = lookup_join(
+        claimed, spoken.withColumn("spoken", F.lit(True)), ["doc_id", "figure"]
+    ).where("spoken IS NULL")
     return unspoken.groupBy("output_id").agg(F.sort_array(F.collect_list("figure")).alias("unspoken_figures"))
 
 
@@ -148,7 +153,7 @@ def judge_memos(memos: DataFrame, documents: DataFrame, model: TextModel | None
     judged = _judge_by_rules(memos, documents)
     if model is not None:
         transcripts = documents.select("doc_id", "text")
-        texts = memos.select("output_id", "doc_id", "response").join(transcripts, "doc_id", "left")
+        texts = lookup_join(memos.select("output_id", "doc_id", "response"), transcripts, ["doc_id"])
         prompt = fill(JUDGE_PROMPT, F.col("reasoning"), or_empty(F.col("response")), or_empty(F.col("text")))
         verdicts = ask_for_columns(judged.join(texts, "output_id"), prompt, model, JUDGEMENT_COLUMNS)
         judged = verdicts.select(judged.columns)

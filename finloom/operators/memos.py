@@ -1,61 +1,47 @@
-"""A six-section analyst memo for every earnings call, assembled from its remarks and its quarter's figures.
+"""A six-section analyst memo for every earnings call, assembled from its remarks and its quarter's ``memo_lines``.
 
-Nothing is inferred: every figure is a computed result or part of a cited quotation, and a missing one
-reads ``null``. The limits below keep a memo within 800 words whatever the input.
+A memo holds every line and whole quotations as long as it stays within its 800 words. Only beyond that
+are quotations shortened, and the last lines of a section folded into one that counts them.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import text_array
-from finloom.functions.formatting import fill, formatted, percent, plain_decimal, signed
-from finloom.functions.text import has_any, sentences, terms, word_count, words
-from finloom.operators.earnings import GUIDED_METRICS, SCORED_METRICS, earnings_scorecard, segment_mix, signal_flags
-from finloom.operators.facts import QUARTER, current_facts
-from finloom.operators.guidance import guidance_issues, guidance_math, last_revisions
+from finloom.functions.columns import bind, computed_once
+from finloom.functions.formatting import fill, plain_decimal
+from finloom.functions.text import CITATION, has_any, or_empty, sentences, terms, word_count, words
+from finloom.operators.facts import QUARTER
 from finloom.operators.joins import lookup_join
+from finloom.operators.memo_checks import MEMO_WORDS, SUMMARY_WORDS
+from finloom.operators.memo_lines import LINE_ITEMS, METRIC_LABELS, on_one_line, stated
 from finloom.operators.ordering import top_per_key
 from finloom.operators.transcripts import THEMES, transcript_themes
-from finloom.session import concurrently, materialize, materialize_all
-
-LISTED_SEGMENTS = 6
-LISTED_GUIDANCE = 4
-QUOTED_WORDS = 28
-NAME_WORDS = 5
-
-METRIC_LABELS = {
-    "revenue": "Revenue",
-    "eps_diluted": "Diluted EPS",
-    "gross_margin": "Gross margin",
-    "operating_margin": "Operating margin",
-    "free_cash_flow": "Free cash flow",
-}
+
 THEME_LABELS = {
     "growth": "Growth",
     "headwinds": "Headwinds",
     "cost_capex": "Cost and capex",
     "capital_allocation": "Capital allocation",
 }
-LINE_ITEMS = {metric: METRIC_LABELS[metric] for metric in SCORED_METRICS} | {
-    f"guidance_{metric}": f"{METRIC_LABELS[metric]} guidance" for metric in GUIDED_METRICS
-}
-COUNTS = ["beats", "misses", "green_flags", "red_flags", "themed_remarks"]
+COUNTS = {"beats": "Beat", "misses": "Miss", "green_flags": "green", "red_flags": "red"}
+# Segment and guidance lines have more than ten words, so no memo has room for more of them than this.
+MOST_LINES = MEMO_WORDS // 10
+FOLDED_LINE_WORDS = 12
 
-# The six sections of a memo, in their required order.
-TEMPLATE = """\
+SUMMARY = """\
 ## 1) Executive Summary
 {}, fiscal year {}, quarter {}. Revenue: {}. Diluted EPS: {}. Ahead of consensus: {}. Behind consensus: {}. \
-Money is in USD millions, EPS per share and margins in percent.
+Money is in USD millions, EPS per share and margins in percent.{}"""
+# The other five sections, in their required order.
+BODY = """
 
-## 2) Scorecard vs. Consensus
+## 2) Scorecard vs. Consensus{}
 | Metric | Reported | Consensus | Beat/Miss | YoY % | QoQ % |
 |---|---|---|---|---|---|
 {}
 
 ## 3) Segment Trends
-{}
+{}{}
 
 ## 4) Commentary by Theme
 {}
@@ -67,171 +53,164 @@ Money is in USD millions, EPS per share and margins in percent.
 {}"""
 
 
-def _stated(template: str, *values: Column) -> Column:
-    """Like ``fill``, but a missing value reads null."""
-    return F.format_string(template.replace("%", "%%").replace("{}", "%s"), *values)
+def _quarter_sections(lines: DataFrame, sourced: bool) -> DataFrame:
+    """One row per quarter: the counts of all its lines, and as many of their texts as a memo could hold."""
+    section, mark = F.col("section"), F.col("mark")
+    text = F.concat_ws(" ", "text", F.when(F.lit(sourced) & (section != "scorecard"), F.col("source")))
 
+    def listed(wanted: Column, value: Column = text) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("place", value.alias("text"), "amount"))))
 
-def _first_words(text: Column, limit: int) -> Column:
-    cut = F.when(word_count(text) > limit, " …").otherwise("")
-    return F.concat(F.array_join(F.slice(words(text), 1, limit), " "), cut)
+    def joined(wanted: Column, value: Column = text, separator: str = "\n") -> Column:
+        return F.nullif(F.array_join(listed(wanted, value)["text"], separator), F.lit(""))
 
+    totals = lines.groupBy(*QUARTER).agg(
+        *(F.count_if(mark == value).alias(name) for name, value in COUNTS.items()),
+        *(F.count_if(section == name).alias(f"{name}_count") for name in ("segments", "guidance")),
+        F.sum("amount").alias("segments_amount"),
+    )
+    leading = top_per_key(lines, [*QUARTER, "section"], ["rank", "name", "text"], MOST_LINES, "place")
+    texts = leading.groupBy(*QUARTER).agg(
+        *(listed(section == name).alias(name) for name in ("segments", "guidance")),
+        *(joined(section == name).alias(name) for name in ("scorecard", "economics", "flags")),
+        *(joined(mark == COUNTS[name], F.col("name"), ", ").alias(f"{name}_named") for name in ("beats", "misses")),
+        *(
+            F.max(F.when(F.col("name") == METRIC_LABELS[m], F.col("headline"))).alias(m)
+            for m in ("revenue", "eps_diluted")
+        ),
+    )
+    return totals.join(texts, QUARTER)
 
-def _joined(order: Column | str, text: Column, separator: str = "\n") -> Column:
-    """Aggregate: the group's non-null texts in ``order``; null if there is none."""
-    ordered = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"]
-    return F.nullif(F.array_join(ordered, separator), F.lit(""))
 
+def _commentary(calls: DataFrame) -> DataFrame:
+    """Per call, one cited sentence for each theme. Management's first remark is preferred to an analyst's."""
+    citation = F.col("citation")
+    crowds_out_quotation = word_count(citation) > FOLDED_LINE_WORDS
+    preference = F.struct(crowds_out_quotation, citation.rlike("(?i)analyst"), "line_no", "citation", "remark")
+    chosen = transcript_themes(calls).groupBy("doc_id").agg(
+        F.count("*").alias("themed_remarks"),
+        *(F.min(F.when(F.col("theme") == theme, preference)).alias(theme) for theme in THEMES),
+    )
 
-def _labelled(name: Column, labels: dict[str, str]) -> Column:
-    known = F.map_from_arrays(text_array(labels), text_array(labels.values()))
-    return F.coalesce(known[name], _first_words(name, NAME_WORDS))
+    def bullet(theme: str) -> Column:
+        on_theme = F.filter(sentences(F.col(theme)["remark"]), lambda sentence: has_any(terms(sentence), THEMES[theme]))
+        # Brackets inside a quotation must not pass for citations of the memo's own.
+        quotation = F.translate(on_one_line(F.get(on_theme, 0)), "[]", "()")
+        return stated(f"- {THEME_LABELS[theme]}: {{}}", fill('"{}" {}', quotation, F.col(theme)["citation"]))
 
+    return chosen.select("doc_id", "themed_remarks", F.array(*map(bullet, THEMES)).alias("quotations"))
 
-def _scorecard_part(scorecard: DataFrame) -> DataFrame:
-    item, verdict, label = F.col("line_item"), F.col("verdict"), F.col("label")
-    actual, yearly = plain_decimal(F.col("reported")), percent(F.col("yoy_pct"))
-    expected = F.coalesce(plain_decimal(F.col("consensus")), F.lit("NA"))
-    row = _stated(
-        "| {} | {} | {} | {} | {} | {} |", label, actual, expected, verdict, yearly, percent(F.col("qoq_pct"))
-    )
-    lines = scorecard.withColumn("label", _labelled(item, LINE_ITEMS)).withColumns(
-        {
-            "place": F.array_position(text_array(LINE_ITEMS), item),
-            "row": row,
-            "headline": _stated("{}, {} YoY", actual, yearly),
-        }
-    )
-    return lines.groupBy(*QUARTER).agg(
-        F.count_if(verdict == "Beat").alias("beats"),
-        F.count_if(verdict == "Miss").alias("misses"),
-        _joined("place", F.col("row")).alias("scorecard"),
-        _joined("place", F.when(verdict == "Beat", label), ", ").alias("ahead"),
-        _joined("place", F.when(verdict == "Miss", label), ", ").alias("behind"),
-        *(F.max(F.when(item == metric, F.col("headline"))).alias(metric) for metric in ("revenue", "eps_diluted")),
-    )
 
+def _words_in(texts: Column) -> Column:
+    return word_count(or_empty(F.array_join(texts, " ")))
 
-def _segment_part(mix: DataFrame) -> DataFrame:
-    bullet = _stated(
-        "- {}: revenue {}, {} YoY, {} QoQ; share {}, shifted {} points YoY, {} QoQ",
-        _first_words(F.col("segment"), NAME_WORDS),
-        plain_decimal(F.col("revenue")),
-        percent(100 * F.col("yoy")),
-        percent(100 * F.col("qoq")),
-        formatted(F.col("revenue_share"), "0.0%"),
-        signed(F.col("shift_yoy")),
-        signed(F.col("shift_qoq")),
-    )
-    largest = top_per_key(mix, QUARTER, [F.desc("revenue"), "segment"], LISTED_SEGMENTS + 1, "place")
-    line = F.when(F.col("place") <= LISTED_SEGMENTS, bullet).otherwise("- Smaller segments are not listed")
-    return largest.groupBy(*QUARTER).agg(_joined("place", line).alias("segments"))
 
+def _first_words(text: Column, count: Column) -> Column:
+    return F.array_join(F.slice(words(text), 1, F.greatest(count.cast("int"), F.lit(0))), " ")
 
-def _guidance_part(guidance: DataFrame) -> DataFrame:
-    """Keyed by the quarter before the guided one, which is the quarter of the call that discusses it."""
-    metric = F.col("metric")
-    margin = F.when(
-        metric == "operating_margin", _stated("; margin effect {} points", plain_decimal(F.col("margin_effect")))
-    )
-    bullet = _stated(
-        "- {}: midpoint {}, implying {} YoY, {} QoQ; against prior guidance {}, against consensus {}{}",
-        _labelled(metric, METRIC_LABELS),
-        plain_decimal(F.col("midpoint")),
-        percent(100 * F.col("implied_yoy")),
-        percent(100 * F.col("implied_qoq")),
-        plain_decimal(F.col("change_vs_prior")),
-        plain_decimal(F.col("gap_to_consensus")),
-        margin.otherwise(""),
-    )
-    leading = top_per_key(
-        guidance, QUARTER, [~metric.isin(*METRIC_LABELS), metric.desc()], LISTED_GUIDANCE + 1, "place"
-    )
-    line = F.when(F.col("place") <= LISTED_GUIDANCE, bullet).otherwise("- Further guidance is not listed")
-    year, quarter = F.col("fiscal_year"), F.col("fiscal_quarter")
-    listed = leading.groupBy(*QUARTER).agg(_joined("place", line).alias("guidance"))
-    return listed.withColumns(
-        {"fiscal_year": year - (quarter == 1).cast("int"), "fiscal_quarter": (quarter + 2) % 4 + 1}
-    )
 
+def _fit_quotations(quotations: Column, budget: Column) -> Column:
+    """Lines that end in a cited quotation. If they exceed ``budget``, the long ones are cut to an equal share of it."""
 
-def _flag_part(flags: DataFrame) -> DataFrame:
-    color = F.col("color")
-    bullet = _stated(
-        "- {}: {}, from {} to {}",
-        F.initcap(color),
-        F.col("flag"),
-        plain_decimal(F.col("value_before")),
-        plain_decimal(F.col("value_now")),
-    )
-    return flags.groupBy(*QUARTER).agg(
-        F.count_if(color == "green").alias("green_flags"),
-        F.count_if(color == "red").alias("red_flags"),
-        _joined("color", bullet).alias("flags"),
-    )
+    def cut_to(share: Column) -> Column:
+        def cut(line: Column) -> Column:
+            citation = F.regexp_extract(line, rf"{CITATION}\z", 0)
+            shortened = F.concat(_first_words(line, share - word_count(citation)), F.lit('…" '), citation)
+            return F.when(word_count(line) > share, shortened).otherwise(line)
 
+        return F.array_join(F.transform(quotations, cut), "\n")
 
-def _quarter_sections(facts: DataFrame) -> DataFrame:
-    """One row per quarter, with the counts and texts of all sections that come from figures."""
-    current, last_guidance = materialize_all(current_facts(facts), last_revisions(guidance_issues(facts)))
-    builders = [
-        lambda: materialize(_scorecard_part(earnings_scorecard(current))),
-        lambda: materialize(_segment_part(segment_mix(current))),
-        lambda: materialize(_guidance_part(guidance_math(last_guidance, current))),
-        lambda: materialize(_flag_part(signal_flags(current, last_guidance))),
-    ]
-    parts = concurrently(facts.sparkSession, builders)
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return stacked.groupBy(*QUARTER).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in QUARTER))
+    return bind(F.when(_words_in(quotations) > budget, F.floor(F.try_divide(budget, F.size(quotations)))), cut_to)
 
 
-def _commentary_part(calls: DataFrame) -> DataFrame:
-    """Per call, one cited sentence for each theme. Management's first remark is preferred to an analyst's."""
-    citation = F.col("citation")
-    preference = F.struct(
-        word_count(citation) > NAME_WORDS + 1, citation.rlike("(?i)analyst"), "line_no", "citation", "remark"
-    )
-    chosen = transcript_themes(calls).groupBy("doc_id").agg(
-        F.count("*").alias("themed_remarks"),
-        *(F.min(F.when(F.col("theme") == theme, preference)).alias(theme) for theme in THEMES),
-    )
+def _fit_lines(section: str, budget: Column, source: Column) -> Column:
+    """All lines of a section if they fit ``budget``; else the first that do, and one that sums up the rest."""
+    lines, count = F.col(section), F.col(f"{section}_count")
 
-    def bullet(theme: str) -> Column:
-        on_theme = F.filter(sentences(F.col(theme)["remark"]), lambda sentence: has_any(terms(sentence), THEMES[theme]))
-        # Brackets inside a quotation must not pass for citations of the memo's own.
-        quotation = F.translate(_first_words(F.get(on_theme, 0), QUOTED_WORDS), "[]", "()")
-        return _stated(f"- {THEME_LABELS[theme]}: {{}}", fill('"{}" {}', quotation, F.col(theme)["citation"]))
+    def take(taken: Column, line: Column) -> Column:
+        left = taken["left"] - word_count(line["text"])
+        return F.struct(left.alias("left"), (taken["lines"] + (left >= 0).cast("int")).alias("lines"))
+
+    def folded(shown: Column) -> Column:
+        rest = fill("- {} more in the detail table", count - F.size(shown))
+        if section == "segments":
+            amount = F.aggregate(
+                shown, F.col("segments_amount").cast("double"), lambda total, line: total - line["amount"]
+            )
+            rest = stated("{}, with revenue {}{}", rest, plain_decimal(amount), source)
+        return F.concat_ws("\n", shown["text"], rest)
+
+    start = F.struct((budget - FOLDED_LINE_WORDS).cast("int").alias("left"), F.lit(0).alias("lines"))
+    fitting = F.slice(lines, 1, F.aggregate(lines, start, take)["lines"])
+    too_long = (count > F.size(lines)) | (_words_in(lines["text"]) > budget)
+    return F.when(too_long, bind(fitting, folded)).when(count > 0, F.array_join(lines["text"], "\n"))
+
+
+def _summary(source: Column, with_view: bool) -> Column:
+    """The first section. The ticker and the view's quotations get the words that the rest leaves."""
+
+    def opening(ticker: Column) -> Column:
+        named = (F.coalesce(f"{name}_named", F.lit("none")) for name in ("beats", "misses"))
+        text = stated(SUMMARY, ticker, *map(F.col, [*QUARTER[1:], "revenue", "eps_diluted"]), *named, source)
+        verdict = stated("\n- Decision: {}, with confidence {}%", F.col("decision"), F.col("confidence"))
+        return F.concat(text, verdict) if with_view else text
 
-    return chosen.select("doc_id", "themed_remarks", F.concat_ws("\n", *map(bullet, THEMES)).alias("commentary"))
+    text = opening(_first_words(F.col("ticker"), SUMMARY_WORDS - word_count(opening(F.lit("")))))
+    if not with_view:
+        return text
 
+    def labelled(label: str, quotations: Column) -> Column:
+        return F.transform(F.coalesce(quotations, F.array()), lambda line: F.concat(F.lit(label), on_one_line(line)))
 
-def build_memos(calls: DataFrame, facts: DataFrame) -> DataFrame:
+    grounds = F.concat(labelled("- Catalyst: ", F.col("catalysts")), labelled("- Risk, ", F.col("risks")))
+    return bind(
+        text,
+        lambda head: F.concat_ws(
+            "\n", head, F.when(F.size(grounds) > 0, _fit_quotations(grounds, SUMMARY_WORDS - word_count(head)))
+        ),
+    )
+
+
+def build_memos(calls: DataFrame, lines: DataFrame, views: DataFrame | None = None) -> DataFrame:
     """For each call: its quarter's beats, misses and flags, its themed remarks, and the markdown ``memo``.
 
-    Each section is reduced to one text per quarter before it meets the calls, so calls that share a
-    quarter share the work.
+    ``lines`` are stored ``memo_lines``. With ``views``, the result of ``investment_views``, a memo also has
+    its decision, rationale, catalysts and risks, and names the source of every figure.
     """
-    quarters, commentary = concurrently(
-        calls.sparkSession, [lambda: _quarter_sections(facts), lambda: materialize(_commentary_part(calls))]
-    )
-    gathered = lookup_join(calls.select("doc_id", *QUARTER), quarters, QUARTER).join(commentary, "doc_id", "left")
-
-    def or_else(name: str, text: str) -> Column:
-        return F.coalesce(name, F.lit(text))
-
-    memo = _stated(
-        TEMPLATE,
-        _first_words(F.col("ticker"), NAME_WORDS),
-        F.col("fiscal_year"),
-        F.col("fiscal_quarter"),
-        F.col("revenue"),
-        F.col("eps_diluted"),
-        or_else("ahead", "none"),
-        or_else("behind", "none"),
-        or_else("scorecard", "\n".join(f"| {label} | null | NA | NA | null | null |" for label in LINE_ITEMS.values())),
-        or_else("segments", "- Segment revenue: null"),
-        or_else("commentary", "\n".join(f"- {label}: null" for label in THEME_LABELS.values())),
-        or_else("guidance", "- Guidance midpoint: null"),
-        or_else("flags", "- No flag was raised"),
-    )
-    return gathered.select("doc_id", *COUNTS, memo.alias("memo")).fillna(0, COUNTS)
+    complete = views is not None
+    memos = lookup_join(calls.select("doc_id", *QUARTER), _quarter_sections(lines, complete), QUARTER)
+    memos = memos.join(_commentary(calls), "doc_id", "left")
+    quotations = F.coalesce("quotations", F.lit([f"- {label}: null" for label in THEME_LABELS.values()]))
+    source = or_empty(F.when(F.lit(complete), fill(" [facts {} Q{}]", F.col("fiscal_year"), F.col("fiscal_quarter"))))
+    if complete:
+        memos = memos.join(views.drop(*QUARTER), "doc_id", "left")
+        reasons = F.filter(F.split(or_empty(F.col("rationale")), "\n"), lambda line: line.rlike(CITATION))
+        quotations = F.concat(quotations, F.transform(reasons, lambda line: fill("- {}", on_one_line(line))))
+
+    def body(segments: Column, commentary: Column, guidance: Column) -> Column:
+        blank_scorecard = "\n".join(f"| {label} | null | NA | NA | null | null |" for label in LINE_ITEMS.values())
+        scorecard, flags = F.coalesce("scorecard", F.lit(blank_scorecard)), F.coalesce(
+            "flags", F.lit("- No flag was raised")
+        )
+        return stated(
+            BODY, source, scorecard, segments, or_empty(fill("\n{}", F.col("economics"))), commentary, guidance, flags
+        )
+
+    # Each flexible section gets what the later ones leave, and at least an even share.
+    free, segment_words = F.col("free_words"), _words_in(F.col("segments.text"))
+    for_quotations = F.greatest(free - segment_words - _words_in(F.col("guidance.text")), F.floor(free / 3))
+    for_lines = free - word_count(F.col("commentary"))
+    guidance = _fit_lines("guidance", F.greatest(for_lines - segment_words, F.floor(for_lines / 2)), source)
+    segments = _fit_lines("segments", for_lines - word_count(F.col("outlook")), source)
+    no_segments, no_guidance = F.lit("- Segment revenue: null"), F.lit("- Guidance midpoint: null")
+    steps = {
+        "summary": _summary(source, complete),
+        "free_words": MEMO_WORDS - word_count(F.concat("summary", body(no_segments, F.lit(""), no_guidance))),
+        "commentary": _fit_quotations(quotations, for_quotations),
+        "outlook": F.coalesce(guidance, no_guidance),
+    }
+    for name, value in steps.items():
+        memos = memos.withColumn(name, computed_once(value))
+    memo = F.concat("summary", body(F.coalesce(segments, no_segments), F.col("commentary"), F.col("outlook")))
+    counts = [*COUNTS, "themed_remarks"]
+    return memos.select("doc_id", *["decision"] * complete, *counts, memo.alias("memo")).fillna(0, counts)

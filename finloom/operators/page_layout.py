@@ -7,8 +7,8 @@ from finloom.functions.columns import bind
 from finloom.functions.text import CITATION, lines, matches, strip
 from finloom.operators.documents import unreadable_files
 
-# A label, a colon and a value of a few words.
-LABELLED_VALUE = r"[A-Za-z][A-Za-z -]*+\s*:(?:\s*\S++){1,6}"
+# A label, a colon and a value that is no sentence, which would have a stop after a lower-case word.
+LABELLED_VALUE = r"[A-Za-z][A-Za-z -]*+\s*:(?!.*\s\p{Ll}++[.!?](?:\s|\z))\s*\S.*"
 
 
 def _lines_with_pages(pages: Column) -> Column:

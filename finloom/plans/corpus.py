@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from finloom.functions.models import TextModel
 from finloom.functions.text import term_total
 from finloom.jobs.documents import write_field_proposal
-from finloom.operators import documents, extraction, transcripts
+from finloom.jobs.memos import write_complete_memos, write_memos
+from finloom.operators import documents, extraction, facts, guidance, transcripts
 from finloom.operators.answers import of_kind
 from finloom.operators.investment_view import investment_views
-from finloom.operators.memos import build_memos
+from finloom.operators.prose_extraction import extract_from_prose
 from finloom.sources.location import Location
 from finloom.sources.tables import read_table, read_text_table
 from finloom.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ def extract_filing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_fields_from_prose(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """Find the figures that annual filings state in sentences or unusual layouts, with a model if given."""
-    return extraction.extract_from_prose(_annual_filings(spark, data_dir), model=model)
+    return extract_from_prose(_annual_filings(spark, data_dir), model=model)
 
 
 def responses_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,21 @@ def transcript_guidance_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.guidance_ranges(_calls(spark, data_dir))
 
 
+def spoken_guidance_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each guidance range spoken on a call with what the next quarter reported."""
+    current = facts.current_facts(read_table(spark, data_dir, "earnings_facts"))
+    return guidance.spoken_guidance_vs_actual(_calls(spark, data_dir), current)
+
+
 def analyst_memos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table with a six-section memo for every earnings call."""
-    memos = build_memos(_calls(spark, data_dir), read_table(spark, data_dir, "earnings_facts"))
-    return Warehouse.scratch(spark).replace("analyst_memos", memos)
+    return write_memos(_calls(spark, data_dir), read_table(spark, data_dir, "earnings_facts"), Warehouse.scratch(spark))
+
+
+def complete_analyst_memos(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
+    """Write memos that also hold a decision, catalysts, risks, revenue effects, unit economics and their sources."""
+    figures = read_table(spark, data_dir, "earnings_facts")
+    return write_complete_memos(_calls(spark, data_dir), figures, Warehouse.scratch(spark), model)
 
 
 def memo_investment_view(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:

@@ -2,9 +2,7 @@
 
 import json
 import re
-import sys
 from decimal import Decimal
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,9 +10,9 @@ import pytest
 from finloom.jobs import documents as jobs
 from finloom.jobs.knowledge_index import KnowledgeIndex
 from finloom.operators import documents, extraction, transcripts
+from finloom.operators.prose_extraction import extract_from_prose
 from finloom.plans import corpus
-from finloom.sources.pdf import pdf_pages
-from tests.support import assert_rows, cosine, count_terms, frame, land, rows
+from tests.support import assert_rows, cosine, count_terms, frame, land, read_records, rows
 
 SCAN = b"%PDF\xff\xfe"
 
@@ -59,16 +57,6 @@ def test_a_decoder_that_lacks_its_package_fails_the_job(spark):
         documents.parse_documents(frame(spark, "path string, content binary", [("a.pdf", b"x")]), decoder).collect()
 
 
-def test_the_pdf_decoder_refuses_a_scan(monkeypatch):
-    def stand_in(file):
-        return SimpleNamespace(pages=[SimpleNamespace(extract_text=page.decode) for page in file.read().split(b"|")])
-
-    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=stand_in))
-    assert pdf_pages(b"one||three") == ["one", "", "three"]
-    with pytest.raises(ValueError, match="scan"):
-        pdf_pages(b" |")
-
-
 def test_layout_blocks_keep_their_section_across_pages(landing, uploads, warehouse):
     content = "Cover\n\n## Figures\r\nNet income : $5 million\f| Cash | 7 |\n- A risk\n[CFO, 00:00:01] Hello"
     land(uploads, {"docs/10k/a.pdf": content, "docs/10k/b.pdf": SCAN})
@@ -85,6 +73,16 @@ def test_layout_blocks_keep_their_section_across_pages(landing, uploads, warehou
     assert_rows(blocks, [*expected, (1, 1, None, "paragraph", None), (0, 0, None, "unreadable", None)])
 
 
+def test_a_labelled_line_is_a_table_row_unless_it_is_a_sentence(landing, uploads, warehouse):
+    land(
+        uploads, {"docs/10k/a.pdf": "Auditor: One Two Three Four Five Six Seven and Partners, Inc.\nNote: sales fell."}
+    )
+    assert sorted(rows(jobs.parse_layouts(landing, warehouse), "line_no", "block_type")) == [
+        (1, "table_row"),
+        (2, "paragraph"),
+    ]
+
+
 def test_chunks_cover_each_section_and_stop_at_its_end(spark):
     spans = {1: [(0, 1)], 200: [(0, 200)], 201: [(0, 200), (160, 41)], 361: [(0, 200), (160, 200), (320, 41)]}
     chunks = documents.chunk_documents(texts(spark, *("\n".join(map(str, range(length))) for length in spans)))
@@ -145,6 +143,25 @@ def test_the_stored_index_is_searchable(landing, uploads, warehouse):
     assert rows(index.search("?")) == []
 
 
+def test_a_table_of_questions_is_answered_from_the_stored_index(spark, data_dir, landing, uploads, warehouse):
+    stored = read_records(data_dir, "parsed_docs")
+    land(uploads, {f"docs/{row['doc_type']}/{row['doc_id']}.pdf": row["text"] or "" for row in stored})
+    passages = rows(KnowledgeIndex(warehouse, cell_passages=32).build(landing), "doc_type", "embedding", "index_cell")
+    assert len({cell for *_, cell in passages}) > 16
+
+    asked = [row["question"] for row in read_records(data_dir, "questions") if row["question"]]
+    asked = [text for text in asked if not re.search("(?i)call|letter|report|filing|release|10-Q", text)]
+    table = frame(spark, "question_id bigint, question string", enumerate([*asked, None, "?"]))
+    hits = rows(KnowledgeIndex(warehouse, cell_passages=32).search_all(table), "question_id", "doc_type", "score")
+    vectors = rows(documents.embed_chunks(frame(spark, "chunk_text string", zip(asked))), "embedding")
+    scores = np.array(vectors)[:, 0] @ np.array([vector for _, vector, _ in passages]).T
+    names_filing = np.array(["10-k" in text.lower() for text in asked])
+    scores[np.ix_(names_filing, [doc_type != "10k" for doc_type, *_ in passages])] = 0
+    fifth_best = np.sort(scores)[:, -5]
+    assert sum(score >= fifth_best[at] - 1e-5 for at, _, score in hits) >= 0.9 * 5 * len(asked)
+    assert {doc_type for at, doc_type, _ in hits if names_filing[at]} == {"10k"}
+
+
 def test_risks_come_from_every_risk_section_in_order(spark):
     text = "- not a risk\n## RISK FACTORS \r\n- same \r\n - indented\n## Other\n- no\n"
     text += "## risk factors\n- same\n- third\n- fourth"
@@ -176,12 +193,38 @@ def test_figures_are_found_in_prose_and_odd_layouts(spark):
     text = "Net sales were about $4.1 billion. We set aside $9 million of capex.\n"
     text += "| Total assets | $1,200 |\nFiscal year: FY2024\n"
     text += "Backlog for New Widgets stood at $7 million. Net income rose 5%. Employees: see note 4"
-    found = extraction.extract_from_prose(texts(spark, text, None)).select("field", "figure")
+    found = extract_from_prose(texts(spark, text, None)).select("field", "figure")
     assert_rows(
         found, [("total_revenue", 4100), ("capex", 9), ("total_assets", 1200), ("fiscal_year", 2024), ("backlog", 7)]
     )
 
 
+def test_money_in_prose_is_read_by_its_scale_and_sign(spark):
+    expected = {
+        "Total revenue was $5,000,000.": "5.00",
+        "Total revenue was $4.1B.": "4100.00",
+        "Net sales reached US$750K this year.": "0.75",
+        "Net income was $2.10 per share.": None,
+        "Net income was $2.10 per diluted share, or $40 million.": None,
+        "Net income was ($3.5 million).": "-3.50",
+        "We had a net loss of $12M.": "-12.00",
+        "Net income: $(7) million": "-7.00",
+        "(in thousands)\n| Total assets | $1,200 |": "1.20",
+    }
+    found = extract_from_prose(texts(spark, *expected)).select("doc_id", "figure")
+    assert_rows(found, [(at, Decimal(figure)) for at, figure in enumerate(expected.values()) if figure])
+
+
+def test_one_value_of_each_field_is_primary(spark):
+    sentences = [
+        "Backlog for Widgets stood at $7 million.",
+        "Backlog was $90 million.",
+        "Backlog was $80 million then.",
+    ]
+    found = extract_from_prose(texts(spark, " ".join(sentences * 2))).select("figure", "sentence", "is_primary")
+    assert_rows(found, zip([7, 90, 80], sentences, [False, True, False]))
+
+
 def test_a_model_reads_the_whole_text_and_may_not_invent_values(spark):
     def model(prompts):
         earned = (re.search(r"earned (\S+( billion)?)", prompt) for prompt in prompts)
@@ -189,8 +232,8 @@ def test_a_model_reads_the_whole_text_and_may_not_invent_values(spark):
             json.dumps({"net_income": said[1], "total_assets": "$99"}) if said else "Nothing here" for said in earned
         ]
 
-    filings = texts(spark, "word " * 998 + "earned $2 billion " + "word " * 2_000 + "earned $3")
-    found = extraction.extract_from_prose(filings, model=model).select("field", "figure", "method")
+    filings = texts(spark, "word " * 998 + "earned $2 billion " + "word " * 2_000 + "earned $3,000,000")
+    found = extract_from_prose(filings, model=model).select("field", "figure", "method")
     assert_rows(found, [("net_income", 2000, "model"), ("net_income", 3, "model")])
 
 

@@ -7,9 +7,12 @@ from collections import defaultdict
 import duckdb
 
 from finloom.functions.text import CITATION
+from finloom.jobs.memos import write_complete_memos, write_memos
 from finloom.operators import memo_checks
+from finloom.operators.facts import current_facts
+from finloom.operators.guidance import spoken_guidance_vs_actual
 from finloom.operators.investment_view import investment_views
-from finloom.operators.memos import build_memos
+from finloom.operators.memo_lines import FACT_SOURCE
 from finloom.plans import corpus
 from finloom.plans.definitions import sql_definition
 from tests.support import assert_rows, frame, rows
@@ -88,19 +91,78 @@ def test_memos_count_and_cite_what_the_other_queries_find(spark, data_dir):
         assert memo.count("| Beat |") == beats
 
 
-def test_a_memo_keeps_its_limits_on_extreme_input(spark):
-    def fact(year, quarter, kind, metric, amount, segment=None):
-        return ("A", year, quarter, kind, segment, metric, amount, amount, amount + 2, "usd_millions")
+def fact(year, quarter, kind, metric, amount, segment=None):
+    return ("A", year, quarter, kind, segment, metric, amount, amount, amount + 2, "usd_millions")
 
+
+def fact_table(spark, facts):
+    return frame(spark, "earnings_facts", [(at, *values) for at, values in enumerate(facts)])
+
+
+def test_a_memo_lists_everything_that_fits(spark, warehouse):
+    facts = [fact(2024, 4, "reported", "revenue", 10 + n, f"Segment {n} of the long named kind") for n in range(10)]
+    facts += [fact(2025, 1, "guidance", f"metric{n}", 119) for n in range(6)]
+    sentence = "Our growth came from " + "many " * 40 + "places."
+    ((*_, memo),) = rows(write_memos(calls(spark, f"[CEO, 00:00:01] {sentence}"), fact_table(spark, facts), warehouse))
+    assert_well_formed(memo)
+    assert re.findall(r"Segment (\d) of the long named kind", memo) == list("9876543210")
+    assert re.findall(r"metric(\d): midpoint 120", memo) == list("012345")
+    assert sentence in memo
+
+
+def test_a_complete_memo_has_its_view_and_a_source_for_every_figure(spark, warehouse):
+    factors = {3: {"units_sold": 1_000_000, "unit_price": 10, "fx_rate": 1, "revenue": 10}}
+    factors[4] = {"units_sold": 2_000_000, "unit_price": 11, "fx_rate": 2, "revenue": 44}
+    facts = [
+        fact(2024, quarter, "reported", *item, "Tools") for quarter in factors for item in factors[quarter].items()
+    ]
+    facts += [fact(2024, 4, "reported", *item) for item in {"revenue": 44, "users": 2_000_000, "backlog": 9}.items()]
+    facts += [fact(2024, 3, "reported", "backlog", 8), fact(2025, 1, "guidance", "revenue", 54)]
+    written = write_complete_memos(calls(spark, CALL), fact_table(spark, facts), warehouse)
+    ((decision, memo),) = rows(written, "decision", "memo")
+    assert_well_formed(memo)
+    assert decision == "Hold"
+    for line in [
+        "- Decision: Hold, with confidence 30%",
+        '- Catalyst: "We plan a launch." [CFO, 00:01:00]',
+        '- Risk, supply: "Supply is tight." [CFO, 00:01:00]',
+        "volume +10.0, price +2.0, FX +22.0 [facts 2024 Q4]",
+        "- Unit economics: USD 22 per user,",
+        "midpoint 55, implying null YoY, +25.0% QoQ",
+        "against consensus null [facts 2025 Q1]",
+        "- Green: backlog_durable, from 8 to 9 [facts 2024 Q4]",
+    ]:
+        assert line in memo
+
+
+def test_complete_memos_keep_the_guidelines(spark, data_dir):
+    written = corpus.complete_analyst_memos(spark, data_dir).selectExpr("doc_id AS output_id", "memo AS response")
+    graded = memo_checks.check_guidelines(written, f"{CITATION}|{FACT_SOURCE}").drop("output_id", "units_ok", "passed")
+    assert set(rows(graded)) == {(True,) * 7}
+
+
+def test_spoken_guidance_meets_the_next_quarters_results(spark):
+    call = "[CFO, 00:00:01] We expect revenue of $1.1 to $1.2 billion, "
+    call += "expect EPS of $2 to $3, expect capex of $5 to $6."
+    facts = [fact(2025, 1, "reported", "revenue", 1250), fact(2025, 1, "reported", "eps_diluted", 2)]
+    facts += [fact(2024, 4, "reported", "revenue", 1150), fact(2025, 1, "consensus", "capex", 5)]
+    compared = spoken_guidance_vs_actual(calls(spark, call), current_facts(fact_table(spark, facts)))
+    expected = [("revenue", "above", 100.0), ("eps_diluted", "within", -0.5), ("capex", "unreported", None)]
+    assert_rows(compared.select("metric", "outcome", "gap"), expected)
+    assert set(rows(compared, "fiscal_year", "fiscal_quarter", "citation")) == {(2025, 1, "[CFO, 00:00:01]")}
+
+
+def test_a_memo_keeps_its_limits_on_extreme_input(spark, warehouse):
     wordy = "very long name\n## 2) " * 9
     facts = [fact(2024, 4, "reported", "revenue", n, f"{wordy}{n}") for n in range(40)]
     facts += [fact(2025, 1, "guidance", metric, 119) for metric in ["revenue", *(f"{wordy}{n}" for n in range(40))]]
     facts += [fact(2024, 4, "reported", "revenue", 100)]
     call = "[CEO, 00:00:01] growth demand cost debt [CFO,\t00:00:09] " + "word " * 2_000
-    ((*_, memo),) = rows(
-        build_memos(calls(spark, call), frame(spark, "earnings_facts", [(at, *f) for at, f in enumerate(facts)]))
-    )
+    ((*_, memo),) = rows(write_memos(calls(spark, call), fact_table(spark, facts), warehouse))
     assert_well_formed(memo)
+    shown = [int(amount) for amount in re.findall(r": revenue (\d+),", memo)]
+    assert f"- {40 - len(shown)} more in the detail table, with revenue {sum(range(40)) - sum(shown)}\n" in memo
+    assert warehouse.table("analyst_memo_lines").where("section IN ('segments', 'guidance')").count() == 81
     assert set(re.findall(CITATION, memo)) == {"[CEO, 00:00:01]"}
     assert "| Revenue | 100 | NA | NA | null | null |" in memo
     assert "- Revenue: midpoint 120, implying null YoY, +20.0% QoQ" in memo
@@ -162,6 +224,16 @@ def test_the_view_follows_managements_statements(spark):
     assert (views[3].confidence, views[3].risks) == (0, [])
 
 
+def test_a_negated_cue_counts_the_other_way(spark):
+    denied = "[CEO, 00:00:10] We saw no growth. Margins have not improved. Orders weren't strong."
+    relieved = "[CEO, 00:00:10] There is no supply shortage. Sales were not weak but strong. We not only raised prices."
+    gloomy, upbeat = investment_views(calls(spark, denied, relieved)).orderBy("doc_id").collect()
+    assert (gloomy.decision, upbeat.decision, upbeat.risks) == ("Decrease", "Increase", [])
+    assert gloomy.risks == [
+        f'other: "{said}" [CEO, 00:00:10]' for said in ("We saw no growth.", "Orders weren't strong.")
+    ]
+
+
 def test_a_models_view_is_checked(spark):
     def model(prompts):
         sound = {"decision": "Hold", "confidence": 60, "rationale": "Mixed.", "catalysts": [], "risks": ["a", "b", "c"]}
