@@ -81,7 +81,7 @@ def growth(now: Column, before: Column) -> Column:
 def decimal_mean(value: Column) -> Column:
     """Aggregate: the mean of doubles, summed as decimals so that row order cannot tip a tie.
 
-    A group with a value too large for the decimal is summed as doubles.
+    Each value is split exactly into a multiple of 2**32, which doubles add up, and a rest that fits a decimal.
     """
-    exact = F.try_avg(value.try_cast("decimal(30,18)")).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(value)) < 1e12, exact), F.avg(value))
+    rest = value % 2.0**32
+    return F.avg(value - rest) + F.try_avg(rest.cast("decimal(30,18)")).cast("double")

@@ -57,7 +57,7 @@ def ingest_pdf_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_text_files(landing: Landing, warehouse: Warehouse, max_bytes: int | None = TEXT_BYTES) -> DataFrame:
-    """Replace ``unstructured_docs_raw`` with the text files. One over ``max_bytes``, if given, is marked ``truncated``."""
+    """Replace ``unstructured_docs_raw`` with the text files. One over ``max_bytes`` is marked ``truncated``."""
     return warehouse.replace("unstructured_docs_raw", text_stats(landing.text_files("text", max_bytes=max_bytes)))
 
 

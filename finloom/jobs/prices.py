@@ -1,7 +1,7 @@
 """Loading, updating and exporting the daily price table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,6 +18,7 @@ from finloom.operators.prices import (
     download_report,
     newest_bars,
     normalize_bars,
+    union_feeds,
 )
 from finloom.operators.versions import replace_rows
 from finloom.sources.csv_files import export_csv, read_raw_csv
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 
 
 def load_prices(
-    bars: DataFrame,
+    bars: DataFrame | Mapping[str, DataFrame | None],
     companies: DataFrame,
     warehouse: Warehouse,
     table: str = "ticker_prices",
@@ -38,9 +39,10 @@ def load_prices(
 ) -> DataFrame:
     """Replace the price table from downloaded bars, and record each download's status in ``<table>_downloads``.
 
-    Empty and failed downloads are reported and skipped. If no bar is left, the job fails and the earlier
-    table stays.
+    The bars are one table, or one per named feed. Empty and failed downloads are reported and skipped. If
+    no bar is left, the job fails and the earlier table stays.
     """
+    bars = union_feeds(bars) if isinstance(bars, Mapping) else bars
     downloads = warehouse.replace(f"{table}_downloads", download_report(bars, days))
     by_status = dict(downloads.groupBy("status").count().collect())
     for status in by_status.keys() - {"ok"}:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from finloom.functions.dates import parse_date
 from finloom.functions.numbers import finite, parse_double, parse_whole, round_scaled, whole_number
 from finloom.operators.expectations import conform_schema
+from finloom.operators.joins import lookup_join
 from finloom.operators.versions import dedup_by_key
 
 log = logging.getLogger(__name__)
@@ -95,7 +96,7 @@ def attach_fundamentals(normalized: DataFrame, companies: DataFrame) -> DataFram
     to judge an earlier day looks ahead.
     """
     snapshot = companies.select(*FUNDAMENTALS).withColumnsRenamed(FUNDAMENTALS)
-    rows = scan_prices(normalized.join(snapshot, "company_name", "left"))
+    rows = scan_prices(lookup_join(normalized, snapshot, ["company_name"]))
     return conform_schema(rows, PRICE_COLUMNS, required=["company_name"])
 
 

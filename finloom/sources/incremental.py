@@ -194,7 +194,7 @@ class MergeTable:
         self._publish(changed.select(*values, after.isNull().alias("_deleted"), before), "changes", batch_id)
 
     def write(self, rows: DataFrame, removing: DataFrame, batch_id: int | None = None) -> None:
-        """Delete the stored rows that match one of ``removing``, which has some key columns, and then store ``rows``."""
+        """Delete the stored rows that match one of ``removing`` on its key columns, and then store ``rows``."""
         if self.holds(batch_id):
             return
         if not self.exists():

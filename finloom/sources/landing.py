@@ -62,7 +62,7 @@ def _children(files: FileSystem, folder: str) -> Iterator[tuple[str, int | None,
 
 
 def _list_folders(uri: str, name_pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The matching files under some folders, breadth first, and the folders that are left when the task has done its share."""
+    """The matching files under some folders, breadth first, and the folders left after the task's share."""
     files, root = open_file_system(uri)
 
     def walk(waiting: deque) -> Iterator[tuple]:
@@ -95,7 +95,7 @@ def _read_files(uri: str, limit: int | None, batches: Iterator[pa.RecordBatch])
 
 @dataclass(frozen=True)
 class Listing:
-    """Stored ``files`` with ``path``, ``size_bytes``, ``modified_ms`` and whether Spark's readers take them for ``hidden``."""
+    """Stored ``files`` with ``path``, ``size_bytes``, ``modified_ms`` and whether they are ``hidden`` from Spark."""
 
     files: DataFrame
     count: int

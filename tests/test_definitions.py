@@ -9,11 +9,23 @@ from finloom.plans.definitions import SQL_FOLDER, sql_definition
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture
+def explaining(spark, monkeypatch):
+    """Print the plan of every step that is stored, since the final plan starts after the last of them."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda step: step.explain() or checkpoint(step))
+    monkeypatch.setattr(frame_type, "write", property(lambda step: step.explain() or write(step)))
+
+
+@pytest.mark.usefixtures("explaining")
 @pytest.mark.parametrize("name", [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()])
 def test_query_matches_its_sql(spark, data_dir, capsys, name):
     result = QUERIES[name](spark, data_dir)
     result.explain()
-    plan = capsys.readouterr().out
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"\bSort .*\n.*Exchange SinglePartition", plan)
+    plans = capsys.readouterr().out
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    assert "EvalPython" not in plans.rpartition("== Physical Plan ==")[2]
+    assert not re.search(r"\bSort .*\n.*Exchange SinglePartition", plans)
+    assert not re.search(r"(?:Aggregate\(|\bSort ).*\btext#", plans)
     assert_matches_sql(result, sql_definition(name), data_dir)

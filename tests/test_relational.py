@@ -95,7 +95,7 @@ def test_applying_the_changes_gives_the_new_state(spark):
 @pytest.mark.parametrize("length", [60, 40_000])
 def test_components_follow_long_chains(spark, length):
     edges = [(n, n + 1) for n in range(length)] + [(-1, n) for n in range(-20, -1)] + [(-99, -99), (5, 4)]
-    found = dict(rows(connected_components(frame(spark, "a int, b int", edges))))
+    found = dict(rows(connected_components(frame(spark, "a int, b int", edges), edges_per_task=4_000)))
     assert found.keys() == set(range(-20, length + 1))
     assert len({found[n] for n in range(length + 1)}) == len({found[n] for n in range(-20, 0)}) == 1
     assert found[0] != found[-1]

@@ -121,7 +121,9 @@ def test_a_merge_writes_only_the_rows_that_change(spark, folder):
         table.merge(numbered(20, 2), replace, batch_id)
         assert written() == 10_020
     assert_rows(table.read().groupBy("total").count(), [(1, 9_980), (2, 20)])
-    assert [set(rows(state, "total")) for state in table.changes(0) + table.changes(1)] == [{(1,)}, {(2,)}, set(), set()]
+    assert [
+        set(rows(state, "total")) for state in table.changes(0) + table.changes(1)
+    ] == [{(1,)}, {(2,)}, set(), set()]
 
 
 def test_merges_ignore_a_replay_and_survive_compaction(spark, folder, monkeypatch):
