@@ -13,14 +13,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finloom.functions.columns import computed_once
 from finloom.llm.frames import stage
 from finloom.llm.ragged import Ragged
-from finloom.llm.shingle_sets import SET_KEY, SUMMARY, Similarity, screen_sets, summarize, summarize_documents
+from finloom.llm.shingle_sets import SET_KEY, Similarity, screen_sets, summarize_documents
 from finloom.llm.tasks import derive, hidden, restored, text_bytes
 from finloom.llm.words import odd_multipliers
 from finloom.operators.components import connected_components
 from finloom.operators.joins import lookup_join, salted_join
-from finloom.session import materialize
+from finloom.session import materialize, materialize_with
 
 FILTER_ORDERS = 2
 # Shingles in fewer sets than this are equally rare, which spares storing their counts.
@@ -44,13 +45,14 @@ class ShingleIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, similarity: Similarity, orders: int = FILTER_ORDERS) -> "ShingleIndex":
-        docs = docs.select("doc_id", "text")
-        members = materialize(summarize_documents(docs, similarity))
+        docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        members, shingles = materialize_with(summarize_documents(docs, similarity), F.sum("size"))
+        first = F.min("doc_id").alias("first_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
         sets = members.where("doc_id IS NOT NULL AND size > 0").groupBy(*SET_KEY, "size")
-        sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-        shingles = members.agg(F.sum("size")).first()[0] or 0
-        suspects = materialize(screen_sets(docs, sets, shingles, similarity))
+        sets = materialize(
+            sets.agg(*first, F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id())
+        )
+        suspects = screen_sets(docs, sets, shingles or 0, similarity)
         profiles = stage(_profiles(docs, suspects, similarity, orders), "shingles")
         return cls(similarity, members, sets, profiles, materialize(_rare_first_postings(profiles, similarity)))
 
@@ -70,13 +72,19 @@ class ShingleIndex:
         partners, so a group that is already connected is never paired with itself.
         """
         postings = self.postings.join(components, "node", "left")
-        postings = postings.select("shingle", "node", "size", "rest", F.coalesce("component", "node").alias("component"))
+        postings = postings.select(
+            "shingle", "node", "size", "rest", F.coalesce("component", "node").alias("component")
+        )
         shares = postings.groupBy("shingle", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
         lists = shares.groupBy("shingle").agg(
-            F.max_by("component", "nodes").alias("largest"), F.min("size").alias("smallest"), F.count("*").alias("parts")
+            F.max_by(
+                "component", "nodes"
+            ).alias("largest"), F.min("size").alias("smallest"), F.count("*").alias("parts")
         )
         contested = lookup_join(postings, lists.where("parts > 1").drop("parts"), ["shingle"], "inner")
-        contested = materialize(contested.where(self.similarity.reached(F.col("rest"), F.col("size"), F.col("smallest"))))
+        contested = materialize(
+            contested.where(self.similarity.reached(F.col("rest"), F.col("size"), F.col("smallest")))
+        )
 
         columns = ["node", "size", "rest", "component"]
         outsiders = contested.where("component != largest").select("shingle", *columns)
@@ -102,14 +110,20 @@ class ShingleIndex:
         """The ``pairs`` that are similar, with their ``jaccard`` similarity."""
         paired = self._with_profiles(self.filter_by_orders(pairs), ["size", "shingles"])
         overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
-        compared = paired.withColumn("overlap", F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint"))
+        common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
+        compared = paired.withColumn("overlap", computed_once(common))
         similar = compared.where(self.similarity.reached(overlap, size, other_size))
         return similar.select("node", "other_node", (overlap / (size + other_size - overlap)).alias("jaccard"))
 
     def _with_profiles(self, pairs: DataFrame, columns: list[str]) -> DataFrame:
-        own = self.profiles.select("node", *columns)
-        other = own.toDF(*(f"other_{name}" for name in own.columns))
-        return pairs.join(own.hint("merge"), "node").join(other.hint("merge"), "other_node")
+        """Each pair with ``columns`` of both its profiles. Profiles are read once, and only those in a pair move."""
+        ends = pairs.withColumn("end", F.explode(F.array("node", "other_node")))
+        profiles = self.profiles.select(F.col("node").alias("end"), F.struct(*columns).alias("profile"))
+        halves = lookup_join(profiles, ends, ["end"], "inner").groupBy("node", "other_node")
+        # All tests are symmetric, so it does not matter which profile comes first.
+        paired, both = halves.agg(F.collect_list("profile").alias("both")), F.col("both")
+        own, other = ([both[at][name].alias(side + name) for name in columns] for at, side in enumerate(["", "other_"]))
+        return paired.select("node", "other_node", *own, *other)
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -128,12 +142,12 @@ def _profiles(docs: DataFrame, suspects: DataFrame, similarity: Similarity, orde
             ranks = sets.with_values((sets.values * multiplier >> 32).astype(np.uint32).view(np.int32)).distinct()
             lengths = np.minimum(ranks.lengths, similarity.prefix_length(sets.lengths))
             prefixes.append(ranks.take(np.arange(len(sets)), lengths).to_lists())
-        return [*summarize(sets), sets.view(np.int64).to_lists(), *prefixes]
+        return [sets.lengths, sets.view(np.int64).to_lists(), *prefixes]
 
-    wanted = suspects.select(F.col("first_id").alias("doc_id")).distinct()
-    schema = ", ".join([SUMMARY, "shingles array<bigint>", *(f"prefix_{order} array<int>" for order in range(orders))])
-    described = derive(lookup_join(docs, wanted, ["doc_id"], "inner"), text_bytes(), [], schema, describe)
-    return described.dropDuplicates(SET_KEY).join(suspects.select(*SET_KEY, "node"), SET_KEY).drop(*SET_KEY)
+    wanted = suspects.select(F.col("first_id").alias("doc_id"), "text_hash", "node")
+    texts = lookup_join(docs, wanted, ["doc_id", "text_hash"], "inner").select("node", "text").distinct()
+    schema = ["size bigint", "shingles array<bigint>", *(f"prefix_{order} array<int>" for order in range(orders))]
+    return derive(texts, text_bytes(), ["node"], ", ".join(schema), describe)
 
 
 def _rare_first_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,7 +164,7 @@ def _rare_first_postings(profiles: DataFrame, similarity: Similarity) -> DataFra
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that a chain of similar texts reaches.
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id reached through similar texts.
 
     The groups are exact. A first round links nodes to the hubs of their lists, and a second examines every
     candidate pair that is not yet connected, so a group of near copies costs work in line with its size.
@@ -183,7 +197,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     names = index.sets.select("node", "first_id")
     named = links.join(names, "node").join(names.toDF("other_node", "other_id"), "other_node")
     ends = [F.least("first_id", "other_id").alias("doc_id"), F.greatest("first_id", "other_id").alias("other_doc_id")]
-    members = lookup_join(index.members.where("doc_id IS NOT NULL"), index.sets.drop("size"), SET_KEY, "inner")
+    members = lookup_join(
+        index.members.where("doc_id IS NOT NULL"), index.sets.select(*SET_KEY, "first_id"), SET_KEY, "inner"
+    )
     return named.select(*ends, "jaccard"), members.select("doc_id", F.col("first_id").alias("set_id"))
 
 
@@ -193,7 +209,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with one id and one text, one stays. Rows without words, and distinct texts with a null id, all stay.
     """
     groups = similar_groups(docs, similarity).groupBy("doc_id")
-    fates = groups.agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows"))
+    fates = groups.agg(
+        F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
+    )
     key = [F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")]
     notable = fates.where("NOT stays OR rows > 1").select(*key, "stays")
     marked = lookup_join(docs.select(*hidden(docs.columns), *key, "text"), notable, ["unnamed", "id"])

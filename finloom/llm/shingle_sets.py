@@ -21,7 +21,7 @@ from finloom.session import shuffle_width
 
 Sizes = TypeVar("Sizes", np.ndarray, Column)
 
-POSTINGS_PER_BUCKET = 1_000_000
+SHINGLES_PER_BUCKET = 2_000_000
 FEWEST_BUCKETS = 64
 # Two 64-bit halves of the hash of a whole set.
 SET_KEY = ["set_hash", "set_check"]
@@ -48,7 +48,7 @@ class Similarity:
             raise ValueError("words must be at least 1, and percent from 1 to 100")
 
     def sets(self, texts: Ragged) -> Ragged:
-        """Each text's distinct shingle hashes, ascending. Words end at ASCII white space, and A to Z are lower-cased."""
+        """Each text's distinct shingle hashes, ascending. Words end at ASCII white space; A to Z are folded."""
         return shingle_hashes(split_words(texts).hashes(), self.words).distinct()
 
     def least_overlap(self, size: Sizes) -> Sizes:
@@ -70,8 +70,9 @@ def summarize(sets: Ragged) -> list[np.ndarray]:
 
 
 def summarize_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and the ``SUMMARY`` of its set, for every row."""
-    return derive(docs, text_bytes(), ["doc_id"], SUMMARY, lambda texts: summarize(similarity.sets(texts)))
+    """Every row with the ``SUMMARY`` of its set in place of its text."""
+    others = docs.drop("text").columns
+    return derive(docs, text_bytes(), others, SUMMARY, lambda texts: summarize(similarity.sets(texts)))
 
 
 def _screened(similarity: Similarity, size: Sizes) -> Sizes:
@@ -131,9 +132,10 @@ def screen_sets(docs: DataFrame, sets: DataFrame, shingles: int, similarity: Sim
     (Wang, Li and Feng, 2012), so a shared footer or phrase is not enough to pass. The ``shingles`` of
     ``docs`` are only counted here, never paired, and they cross the network as a few bytes each.
     """
-    buckets, build = max(FEWEST_BUCKETS, math.ceil(shingles / 2 / POSTINGS_PER_BUCKET)), batch_builder(SHARED)
-    blocks = map_slices(docs.select(text_bytes()), BLOCKS, lambda texts: _blocks(similarity.sets(texts), similarity, buckets))
-    dealt = blocks.repartition(max(buckets // 4, shuffle_width(docs.sparkSession)), "bucket")
+    buckets = max(FEWEST_BUCKETS, shuffle_width(docs.sparkSession), math.ceil(shingles / SHINGLES_PER_BUCKET))
+    texts, build = docs.select(text_bytes()), batch_builder(SHARED)
+    blocks = map_slices(texts, BLOCKS, lambda part: _blocks(similarity.sets(part), similarity, buckets))
+    dealt = blocks.repartitionById(buckets, "bucket")
     counted = dealt.groupBy("bucket").applyInArrow(lambda bucket: pa.table(build(*_count_shared(bucket))), SHARED)
     shared = counted.groupBy("set_hash").agg(F.sum("shared").alias("shared"))
     needed = _screened(similarity, similarity.least_overlap(F.col("size")))
