@@ -20,8 +20,9 @@ from finloom.operators.price_history import in_past_months, last_day
 from finloom.operators.requests import ANY_TIME, FILING_TOPICS, PAST_MONTHS, TOPICS, read_requests
 from finloom.operators.retrieval import PASSAGE, company_hits, count_passages, count_questions, current_passages
 from finloom.operators.versions import dedup_by_key
-from finloom.session import materialize, materialize_all
+from finloom.session import materialize, materialize_all, shuffle_width
 
+SEARCH = ["search", "ticker"]
 # A passage has lost its line breaks, so its statements end at a stop, or before a bullet or a speaker.
 STATEMENT_END = rf"(?<=[.!?])\s+|\s+(?=- )|\s*{CITATION}\s*"
 
@@ -112,9 +113,8 @@ def figure_statements(
 ) -> DataFrame:
     """A sourced sentence for each ticker, period and topic that has a figure. ``as_of`` defaults to the last day."""
     today = last_day(prices, as_of)
-    return _price_statements(prices, today).unionByName(
-        _filing_statements(filings, companies, today)
-    ).dropna(subset="text")
+    statements = _price_statements(prices, today).unionByName(_filing_statements(filings, companies, today))
+    return statements.dropna(subset="text")
 
 
 def _told_figures(requests: DataFrame, statements: DataFrame) -> DataFrame:
@@ -138,9 +138,8 @@ def _rankings(told: DataFrame) -> DataFrame:
     """For a figure that is told of several companies, their order by the measure asked for."""
     measure = F.when(F.col("by_growth"), F.col("change")).otherwise(F.col("value"))
     highest_first = F.sort_array(F.collect_list(F.struct(-measure, "ticker")))["ticker"]
-    ranked = told.where(measure.isNotNull()).groupBy(
-        "question_id", "label", "by_growth"
-    ).agg(highest_first.alias("order"))
+    measured = told.where(measure.isNotNull())
+    ranked = measured.groupBy("question_id", "label", "by_growth").agg(highest_first.alias("order"))
     how = F.when(F.col("by_growth"), "fastest growth").otherwise("highest")
     text = fill("{}, {} first: {}.", F.col("label"), how, F.array_join("order", ", "))
     return ranked.where(F.size("order") > 1).select("question_id", text.alias("text"))
@@ -154,22 +153,24 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
     subjects = searches.select(F.col("search").alias("question_id"), F.array_join("subject", " ").alias("question"))
     asked, held = materialize_all(count_questions(subjects.distinct()), count_passages(passages, with_heading=True))
     mentions = searches.select(F.col("search").alias("question_id"), "ticker", "source")
-    hits = company_hits(
-        asked, mentions, held, min_score=0.0, per_company=True
-    ).withColumnRenamed("question_id", "search")
+    hits = company_hits(asked, mentions, held, min_score=0.0, per_company=True)
+    hits = hits.withColumnRenamed("question_id", "search").repartition(shuffle_width(hits.sparkSession), *SEARCH)
 
     def singular(words: Column) -> Column:
         return F.transform(words, lambda word: F.regexp_replace(word, r"s\z", ""))
 
+    def with_terms(text: Column, at: Column) -> Column:
+        said = singular(term_set(F.concat_ws(" ", "section", text)))
+        return F.struct(at.alias("at"), text.alias("statement"), said.alias("said"))
+
+    parts = F.transform(F.split("chunk_text", STATEMENT_END), with_terms).alias("parts")
+    hits = hits.join(searches.withColumn("subject", singular(F.col("subject"))), SEARCH)
     statement, shared, wanted = F.col("statement"), F.col("shared"), F.col("top_count")
-    said = term_set(F.concat_ws(" ", "section", statement))
-    best_first = Window.partitionBy("search", "ticker").orderBy(-shared, ~statement.startswith("- "), *PASSAGE, "at")
+    best_first = Window.partitionBy(*SEARCH).orderBy(-shared, ~statement.startswith("- "), *PASSAGE, "at")
     found = (
-        lookup_join(
-            hits.join(searches, ["search", "ticker"]), passages.select(*PASSAGE, "chunk_text"), PASSAGE, "inner"
-        )
-        .select("*", F.posexplode(F.split("chunk_text", STATEMENT_END)).alias("at", "statement"))
-        .withColumn("shared", F.size(F.array_intersect(singular(said), singular(F.col("subject")))))
+        lookup_join(hits, passages.select(*PASSAGE, "chunk_text", parts), PASSAGE, "inner")
+        .select("*", F.inline("parts"))
+        .withColumn("shared", F.size(F.array_intersect("said", "subject")))
         .where((shared > 0) & (statement != ""))
         .withColumns({"place": F.row_number().over(best_first), "most": F.first(shared).over(best_first)})
         .where(wanted.isNotNull() | (shared == F.col("most")))
@@ -178,7 +179,7 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
     wording = F.regexp_replace(statement, r"\A- ", "").alias("wording")
     text = fill('"{}" [{}]', wording, F.concat_ws(", ", fill("{} {}", F.col("doc_type"), citation), "section"))
     entry = F.struct("place", wording, text.alias("text"), citation, F.col("chunk_text").alias("passage"))
-    gathered = found.groupBy("search", "ticker", "top_count").agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    gathered = found.groupBy(*SEARCH, "top_count").agg(F.sort_array(F.collect_list(entry)).alias("all"))
 
     def is_new(own: Column) -> Column:
         """Overlapping passages repeat a statement, or hold a piece of it."""
@@ -186,7 +187,7 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
         return F.forall(same, lambda other: (other["wording"] == own["wording"]) & (other["place"] >= own["place"]))
 
     chosen = F.slice(F.filter("all", is_new), 1, F.coalesce(wanted, F.size("all")))
-    return gathered.select("search", "ticker", chosen.alias("statements"))
+    return gathered.select(*SEARCH, chosen.alias("statements"))
 
 
 def _quotations(requests: DataFrame, passages: DataFrame) -> DataFrame:
@@ -196,8 +197,8 @@ def _quotations(requests: DataFrame, passages: DataFrame) -> DataFrame:
         .withColumn("source", F.explode_outer("sources"))
         .withColumn("search", F.md5(F.to_json(F.struct("subject", "source", "top_count"))))
     )
-    searches = materialize(searching.select("search", "ticker", "subject", "source", "top_count").distinct())
-    quoted = lookup_join(searching, _best_statements(searches, passages), ["search", "ticker"])
+    searches = materialize(searching.select(*SEARCH, "subject", "source", "top_count").distinct())
+    quoted = lookup_join(searching, _best_statements(searches, passages), SEARCH)
     return quoted.select("question_id", "ticker", "part_no", F.inline_outer("statements")).withColumns(
         {"searched": F.lit(True), "source": F.when(F.isnotnull("citation"), "documents")}
     )

@@ -58,10 +58,8 @@ INSTRUCTION = (
 def _cued(cues: tuple[str, ...]) -> tuple[Column, Column]:
     """Whether a sentence has one of the cues as it stands, and whether it has one negated."""
     run = rf"(?:{'|'.join(cues)})\b(?: (?:{'|'.join(FAVORABLE + UNFAVORABLE)})\b)*"
-    sentence = F.col("sentence")
-    return F.regexp_replace(
-        sentence, f"(?i){NEGATION}{run}", " "
-    ).rlike(rf"(?i)\b{run}"), sentence.rlike(f"(?i){NEGATION}{run}")
+    sentence, negated = F.col("sentence"), f"(?i){NEGATION}{run}"
+    return F.regexp_replace(sentence, negated, " ").rlike(rf"(?i)\b{run}"), sentence.rlike(negated)
 
 
 def _evidence(calls: DataFrame) -> DataFrame:

@@ -48,11 +48,8 @@ def check_guidelines(memos: DataFrame, source: str = CITATION) -> DataFrame:
     ``source`` is the pattern of what counts as citing, by default a remark of the call.
     """
     memo = or_empty(F.col("response"))
-    divided = memos.select(
-        "output_id", memo.alias("memo"), *(
-            F.regexp_extract(memo, _section_pattern(n), 1).alias(f"s{n}") for n in range(1, 7)
-        )
-    )
+    sections = (F.regexp_extract(memo, _section_pattern(number), 1).alias(f"s{number}") for number in range(1, 7))
+    divided = memos.select("output_id", memo.alias("memo"), *sections)
     memo, flags = F.col("memo"), F.col("s6")
     uncited_figure = rf"(?md)^(?!.*(?:{source})).*[0-9]"
     bare_amount = r"\$[0-9][0-9,]*+(?:\.[0-9]++)?+(?! million| billion| per share)"
@@ -108,9 +105,8 @@ def _unspoken_figures(memos: DataFrame, documents: DataFrame) -> DataFrame:
     claimed = memos.select("output_id", "doc_id", F.explode(F.array_distinct(figures(body))).alias("figure"))
     cited_documents = documents.join(memos.select("doc_id").distinct(), "doc_id", "left_semi")
     spoken = cited_documents.select("doc_id", F.explode(F.array_distinct(figures(F.col("text")))).alias("figure"))
-    unspoken = lookup_join(
-        claimed, spoken.withColumn("spoken", F.lit(True)), ["doc_id", "figure"]
-    ).where("spoken IS NULL")
+    matched = lookup_join(claimed, spoken.withColumn("spoken", F.lit(True)), ["doc_id", "figure"])
+    unspoken = matched.where(F.isnull("spoken"))
     return unspoken.groupBy("output_id").agg(F.sort_array(F.collect_list("figure")).alias("unspoken_figures"))
 
 

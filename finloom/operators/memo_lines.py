@@ -12,7 +12,7 @@ from finloom.operators import earnings
 from finloom.operators.earnings import GUIDED_METRICS, SCORED_METRICS
 from finloom.operators.facts import QUARTER, current_facts, shift_quarter
 from finloom.operators.guidance import guidance_issues, guidance_math, last_revisions
-from finloom.session import concurrently, materialize_all
+from finloom.session import concurrently, materialize_all, shuffle_width
 
 METRIC_LABELS = {
     "revenue": "Revenue",
@@ -55,7 +55,8 @@ def _scorecard_lines(current: DataFrame) -> DataFrame:
     expected = F.coalesce(plain_decimal(F.col("consensus")), F.lit("NA"))
     row = stated("| {} | {} | {} | {} | {} | {} |", label, actual, expected, verdict, yearly, percent(F.col("qoq_pct")))
     place, headline = F.array_position(text_array(LINE_ITEMS), item), stated("{}, {} YoY", actual, yearly)
-    return _lines(earnings.earnings_scorecard(current), "scorecard", place, label, row, mark=verdict, headline=headline)
+    scorecard = earnings.earnings_scorecard(current).repartition(shuffle_width(current.sparkSession), *QUARTER)
+    return _lines(scorecard, "scorecard", place, label, row, mark=verdict, headline=headline)
 
 
 def _segment_lines(current: DataFrame, detailed: bool) -> DataFrame:

@@ -16,6 +16,7 @@ from finloom.operators.memo_checks import MEMO_WORDS, SUMMARY_WORDS
 from finloom.operators.memo_lines import LINE_ITEMS, METRIC_LABELS, on_one_line, stated
 from finloom.operators.ordering import top_per_key
 from finloom.operators.transcripts import THEMES, transcript_themes
+from finloom.session import concurrently
 
 THEME_LABELS = {
     "growth": "Growth",
@@ -171,27 +172,18 @@ def _summary(source: Column, with_view: bool) -> Column:
     )
 
 
-def build_memos(calls: DataFrame, lines: DataFrame, views: DataFrame | None = None) -> DataFrame:
-    """For each call: its quarter's beats, misses and flags, its themed remarks, and the markdown ``memo``.
-
-    ``lines`` are stored ``memo_lines``. With ``views``, the result of ``investment_views``, a memo also has
-    its decision, rationale, catalysts and risks, and names the source of every figure.
-    """
-    complete = views is not None
-    memos = lookup_join(calls.select("doc_id", *QUARTER), _quarter_sections(lines, complete), QUARTER)
-    memos = memos.join(_commentary(calls), "doc_id", "left")
+def _writing_steps(complete: bool) -> dict[str, Column]:
+    """The columns that lead up to ``memo``, each of which may use those before it."""
     quotations = F.coalesce("quotations", F.lit([f"- {label}: null" for label in THEME_LABELS.values()]))
     source = or_empty(F.when(F.lit(complete), fill(" [facts {} Q{}]", F.col("fiscal_year"), F.col("fiscal_quarter"))))
     if complete:
-        memos = memos.join(views.drop(*QUARTER), "doc_id", "left")
         reasons = F.filter(F.split(or_empty(F.col("rationale")), "\n"), lambda line: line.rlike(CITATION))
         quotations = F.concat(quotations, F.transform(reasons, lambda line: fill("- {}", on_one_line(line))))
 
     def body(segments: Column, commentary: Column, guidance: Column) -> Column:
         blank_scorecard = "\n".join(f"| {label} | null | NA | NA | null | null |" for label in LINE_ITEMS.values())
-        scorecard, flags = F.coalesce("scorecard", F.lit(blank_scorecard)), F.coalesce(
-            "flags", F.lit("- No flag was raised")
-        )
+        scorecard = F.coalesce("scorecard", F.lit(blank_scorecard))
+        flags = F.coalesce("flags", F.lit("- No flag was raised"))
         return stated(
             BODY, source, scorecard, segments, or_empty(fill("\n{}", F.col("economics"))), commentary, guidance, flags
         )
@@ -203,14 +195,32 @@ def build_memos(calls: DataFrame, lines: DataFrame, views: DataFrame | None = No
     guidance = _fit_lines("guidance", F.greatest(for_lines - segment_words, F.floor(for_lines / 2)), source)
     segments = _fit_lines("segments", for_lines - word_count(F.col("outlook")), source)
     no_segments, no_guidance = F.lit("- Segment revenue: null"), F.lit("- Guidance midpoint: null")
-    steps = {
+    return {
         "summary": _summary(source, complete),
         "free_words": MEMO_WORDS - word_count(F.concat("summary", body(no_segments, F.lit(""), no_guidance))),
         "commentary": _fit_quotations(quotations, for_quotations),
         "outlook": F.coalesce(guidance, no_guidance),
+        "memo": F.concat("summary", body(F.coalesce(segments, no_segments), F.col("commentary"), F.col("outlook"))),
     }
+
+
+def build_memos(calls: DataFrame, lines: DataFrame, views: DataFrame | None = None) -> DataFrame:
+    """For each call: its quarter's beats, misses and flags, its themed remarks, and the markdown ``memo``.
+
+    ``lines`` are stored ``memo_lines``. With ``views``, the result of ``investment_views``, a memo also has
+    its decision, rationale, catalysts and risks, and names the source of every figure.
+    """
+    complete = views is not None
+    parts = [
+        lambda: lookup_join(calls.select("doc_id", *QUARTER), _quarter_sections(lines, complete), QUARTER),
+        lambda: _commentary(calls),
+        lambda: _writing_steps(complete),
+    ]
+    memos, commentary, steps = concurrently(calls.sparkSession, parts)
+    memos = memos.join(commentary, "doc_id", "left")
+    if complete:
+        memos = memos.join(views.drop(*QUARTER), "doc_id", "left")
     for name, value in steps.items():
         memos = memos.withColumn(name, computed_once(value))
-    memo = F.concat("summary", body(F.coalesce(segments, no_segments), F.col("commentary"), F.col("outlook")))
     counts = [*COUNTS, "themed_remarks"]
-    return memos.select("doc_id", *["decision"] * complete, *counts, memo.alias("memo")).fillna(0, counts)
+    return memos.select("doc_id", *["decision"] * complete, *counts, "memo").fillna(0, counts)

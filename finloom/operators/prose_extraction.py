@@ -87,9 +87,8 @@ def _stated_by_model(documents: DataFrame, fields: Sequence[Field], model: TextM
         ["doc_id", "table_scale", "chunk_no", "word_count", "chunk_text"], names, "field", "stated"
     )
     sentence = F.get(F.filter(F.split(passage, SENTENCE_END), lambda candidate: candidate.contains(stated)), 0)
-    return values.where(~is_cut).withColumns(
-        {"place": F.col("chunk_no"), "sentence": sentence}
-    ).dropna(subset="sentence")
+    placed = values.where(~is_cut).withColumns({"place": F.col("chunk_no"), "sentence": sentence})
+    return placed.dropna(subset="sentence")
 
 
 def _figure(fields: Sequence[Field]) -> Column:

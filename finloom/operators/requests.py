@@ -94,6 +94,11 @@ def _subject(said: Column) -> Column:
     return F.array_sort(F.array_except(F.flatten(present(terms(wording), *related)), text_array(FRAMING_TERMS)))
 
 
+def _top_count(said: Column) -> Column:
+    count = F.regexp_extract(said, rf"\b{TOP_COUNT}\b", 1)
+    return F.coalesce(count.try_cast("int"), F.nullifzero(F.array_position(text_array(COUNT_WORDS), count)))
+
+
 def read_requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per question, part and named company; the ``ticker`` is null if a question names none.
 
@@ -110,12 +115,13 @@ def read_requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
 
     spaced = F.concat_ws(" ", F.lit(""), terms(F.col("part")), F.lit(""))
     nameless = F.aggregate(F.sort_array("names", asc=False), spaced, remove)
-    said, count = F.col("said"), F.regexp_extract("said", rf"\b{TOP_COUNT}\b", 1)
+    said = F.col("said")
     unread = F.regexp_substr(_without(said, *RELATIVE_PERIODS.values()), F.lit(rf"\b(?:{OTHER_PERIOD})\b"))
     return (
         questions.repartition(shuffle_width(questions.sparkSession), "question_id")
         .join(named, "question_id", "left")
         .select("question_id", "tickers", "names", F.posexplode(parts).alias("part_no", "part"))
+        .where((F.col("part") != "") | (F.col("part_no") == 0))
         .withColumn("said", computed_once(F.replace(nameless, F.lit("research and development"), F.lit("research"))))
         .select(
             "question_id",
@@ -127,8 +133,6 @@ def read_requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
             says(said, GROWTH).alias("by_growth"),
             _subject(said).alias("subject"),
             named_sources(said).alias("sources"),
-            F.coalesce(
-                count.try_cast("int"), F.nullifzero(F.array_position(text_array(COUNT_WORDS), count))
-            ).alias("top_count"),
+            _top_count(said).alias("top_count"),
         )
     )

@@ -135,13 +135,9 @@ def _champion_hits(asked: DataFrame, held: DataFrame, champions: DataFrame, limi
     """The best passages among the champions of a question's terms. Each pair fetches its term counts once."""
     visits = salted_join(asked.select("question_id", F.explode(F.map_keys("asked")).alias("term")), champions, ["term"])
     pairs = visits.drop("term").repartition(shuffle_width(asked.sparkSession), "question_id").distinct()
-
-    def add_product(total: Column, entry: Column) -> Column:
-        return total + entry["value"].cast("bigint") * F.coalesce(F.col("held")[entry["key"]], F.lit(0))
-
-    score = _cosine(F.aggregate(F.map_entries("asked"), F.lit(0).cast("bigint"), add_product))
     counted = lookup_join(pairs.join(asked.hint("merge"), "question_id"), held, PASSAGE, "inner")
-    return _best(counted.select("question_id", *PASSAGE, score.alias("score")), limit)
+    matches = counted.select("*", F.explode("asked").alias("term", "asked_count"))
+    return _best(_sum_matches(matches.withColumn("held_count", F.col("held")[F.col("term")])), limit)
 
 
 def _first_copies(chunks: DataFrame, limit: int) -> DataFrame:

@@ -9,6 +9,7 @@ from finloom.operators.answers import score_answers
 from finloom.operators.cited_answers import cited_answers, claims, figure_statements
 from finloom.operators.documents import chunk_documents
 from finloom.operators.prices import scan_prices
+from finloom.session import spread
 from finloom.sources.tables import read_table, read_tables, read_text_table
 
 
@@ -49,13 +50,13 @@ def question_evidence_packs(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_cited_answers(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
     """Answer every question in prose with its sources, and decline those about no covered company."""
     prices, filings, companies = read_tables(spark, data_dir, "ticker_prices", "filings_wide", "companies")
-    statements = figure_statements(scan_prices(prices), filings, companies)
+    statements = figure_statements(scan_prices(spread(prices)), filings, companies)
     asked, documents = read_text_table(spark, data_dir, "questions"), read_table(spark, data_dir, "parsed_docs")
     return cited_answers(asked, companies, statements, documents, model)
 
 
 def score_cited_answers(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
-    """Score the written answers for groundedness in their evidence, and against reviewers' expected answers."""
+    """Score the written answers for groundedness in their evidence, and against the expected answers."""
     answers = write_cited_answers(spark, data_dir, model).withColumn("response", claims(F.col("answer")))
     scored = score_answers(answers, read_table(spark, data_dir, "questions"))
     return scored.select("question_id", "status", "sources", "groundedness", "correctness", "passed")

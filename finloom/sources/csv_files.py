@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from finloom.functions.columns import quoted
+from finloom.operators.joins import lookup_join
 from finloom.session import task_slots
 from finloom.sources.landing import Landing, Listing, open_file_system
 from finloom.sources.tables import FILE_STREAM_OPTIONS
@@ -107,10 +108,11 @@ def scan_csv(
     ``multiline`` a line break always ends a record, which lets Spark split a large file among tasks.
     """
     reader = landing.spark.readStream.options(**FILE_STREAM_OPTIONS) if stream else landing.spark.read
+    spare = f", {SPARE} boolean" if multiline else ""
     records = (
-        reader.schema(f"{_text_schema(names)}, {f'{SPARE} boolean, ' * multiline}{UNEVEN} string")
+        reader.schema(f"{_text_schema(names)}{spare}, {UNEVEN} string")
         .options(header=True, multiLine=multiline, columnNameOfCorruptRecord=UNEVEN, **VERBATIM)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", **({"lineSep": "\n"} if multiline else {}))
+        .options(recursiveFileLookup=True, pathGlobFilter=CSV, **({"lineSep": "\n"} if multiline else {}))
         .csv(landing.pattern(folder))
     )
     if multiline:
@@ -216,7 +218,7 @@ class CsvFiles:
         as_text = records.select(F.col(RECORD).withField("text", record_text(records)).alias(RECORD), f"{RECORD}.path")
         reparsed = as_text.withColumn("fields", F.from_csv(f"{RECORD}.text", _text_schema(slots), VERBATIM))
         fields = F.array(*(f"fields.{slot}" for slot in slots))
-        return reparsed.join(self.headers.join(F.broadcast(by_layout), "header").hint("merge"), "path").select(
+        return lookup_join(reparsed, self.headers.join(F.broadcast(by_layout), "header"), ["path"], "inner").select(
             *(F.get(fields, F.col("place")[key]).alias(name) for key, name in columns.items()),
             F.col(RECORD).withField("header_count", F.size("header")).alias(RECORD),
         )

@@ -15,6 +15,8 @@ from finloom.session import materialize, materialize_with
 from finloom.sources.location import Location
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 SCHEMA_FILE = "_schema.json"
 # A table is compacted once it has this many batches of changes, and they have this share of its size.
 COMPACT_FROM_BATCHES = 16
@@ -172,49 +174,45 @@ class MergeTable:
         """Make ``rows`` the whole table. ``replace(read())`` compacts it."""
         self._publish(rows, "whole", batch_id)
 
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
+    def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the stored rows that have the keys of ``updates`` with ``combine(those rows, updates)``."""
-        if self.holds(batch_id):
-            return
         if not self.exists():
             self.replace(combine(empty_table(self.folder.spark, updates.schema), updates), batch_id)
-            return
-        self._compact_if_due()
-        updates, key_bytes = materialize_with(updates, total_bytes(updates.select(*self.keys)))
-        keys = updates.select(*self.keys)
-        stored = materialize(self.read(F.broadcast(keys) if key_bytes <= BROADCAST_BYTES else keys.distinct()))
-
-        row, before, after = F.struct(*stored.columns), F.col("_before"), F.col("_after")
-        old = stored.select(*self.keys, row.alias("_before"))
-        new = combine(stored, updates).select(*self.keys, row.alias("_after"))
-        changed = null_safe_join(old, new, self.keys, "full").where(~before.eqNullSafe(after))
-        values = (name if name in self.keys else after[name].alias(name) for name in stored.columns)
-        self._publish(changed.select(*values, after.isNull().alias("_deleted"), before), "changes", batch_id)
+        elif not self.holds(batch_id):
+            self._append(self._differences(updates, combine), batch_id)
 
     def write(self, rows: DataFrame, removing: DataFrame, batch_id: int | None = None) -> None:
         """Delete the stored rows that match one of ``removing`` on its key columns, and then store ``rows``."""
-        if self.holds(batch_id):
-            return
         if not self.exists():
             self.replace(rows, batch_id)
-            return
-        self._compact_if_due()
-        deleted = self.read(removing).select(*self.keys, F.lit(True).alias("_deleted"))
-        changes = rows.withColumn("_deleted", F.lit(False)).unionByName(deleted, allowMissingColumns=True)
-        self._publish(changes, "changes", batch_id)
+        elif not self.holds(batch_id):
+            deleted = self.read(removing).select(*self.keys, F.lit(True).alias("_deleted"))
+            written = rows.withColumn("_deleted", F.lit(False))
+            self._append(written.unionByName(deleted, allowMissingColumns=True), batch_id)
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the last compaction, which a retention policy may remove between runs."""
         return [(self.folder / step).path for step in self._steps()[: -len(self._current_steps())]]
 
-    def _compact_if_due(self) -> None:
+    def _differences(self, updates: DataFrame, combine: Combine) -> DataFrame:
+        updates, key_bytes = materialize_with(updates, total_bytes(updates.select(*self.keys)))
+        keys = updates.select(*self.keys)
+        stored = materialize(self.read(F.broadcast(keys) if key_bytes <= BROADCAST_BYTES else keys.distinct()))
+
+        row, before, after = F.struct(*stored.columns), F.col("_before"), F.col("_after")
+        old = stored.select(*self.keys, row.alias("_before"))
+        new = combine(stored, updates).select(*self.keys, row.alias("_after"))
+        changed = null_safe_join(old, new, self.keys, "full").where(~before.eqNullSafe(after))
+        values = (name if name in self.keys else after[name].alias(name) for name in stored.columns)
+        return changed.select(*values, after.isNull().alias("_deleted"), before)
+
+    def _append(self, changes: DataFrame, batch_id: int | None) -> None:
         steps = self._current_steps()
         if len(steps) > COMPACT_FROM_BATCHES:
             whole, *later = ((self.folder / step).size_bytes() for step in steps)
             if sum(later) >= COMPACT_FROM_SHARE * whole:
                 self.replace(self.read().hint("rebalance"))
+        self._publish(changes, "changes", batch_id)
 
     def _publish(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         last = max(self._steps(), default=_Step(-1, kind, -1))

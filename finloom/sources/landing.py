@@ -144,7 +144,7 @@ class Landing:
     def listing(self, folders: Sequence[str], name_pattern: str = "*") -> Listing:
         """The files at any depth under ``folders`` whose names match a pattern. One of the folders must exist.
 
-        Each task lists a bounded share of the tree, and the folders that it leaves are dealt out for another round.
+        Each task lists a bounded share of the tree, and the folders that it leaves are dealt out for another pass.
         """
         present = [folder for folder in folders if (self.root / folder).exists()]
         if not present:
@@ -154,14 +154,14 @@ class Landing:
         )
         is_file = F.col("size_bytes").isNotNull()
         tallies = F.count_if(~is_file), F.count_if(is_file), F.count_if(is_file & F.col("hidden")), F.max("size_bytes")
-        rounds, left = [], len(present)
+        passes, left = [], len(present)
         while left:
             listed = waiting.mapInArrow(partial(_list_folders, self.root.uri, name_pattern), from_arrow_schema(ENTRY))
             entries, left, *found = materialize_with(listed, *tallies)
-            rounds.append([entries.where(is_file), *(value or 0 for value in found)])
+            passes.append([entries.where(is_file), *(value or 0 for value in found)])
             tasks = max(task_slots(self.spark), (left or 0) // FOLDERS_PER_TASK)
             waiting = entries.where(~is_file).repartition(tasks, "path")
-        files, counts, hidden, largest = zip(*rounds)
+        files, counts, hidden, largest = zip(*passes)
         return Listing(reduce(DataFrame.union, files), sum(counts), sum(hidden), max(largest))
 
     def list_files(self, folder: str = "") -> DataFrame:

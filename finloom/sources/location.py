@@ -27,9 +27,13 @@ class Location:
         self.path: str = self._files.makeQualified(given).toString()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Location":
-        """An unused path in the session's shared folder."""
-        return cls(spark, shared_folder(spark)).fresh_child(f"{purpose}-")
+    def scratch(cls, spark: SparkSession, purpose: str, *, temporary: bool = False) -> "Location":
+        """An unused path in the session's shared folder. A ``temporary`` one is made now and goes with the process."""
+        fresh = cls(spark, shared_folder(spark)).fresh_child(f"{purpose}-")
+        if temporary:
+            fresh.make_folder()
+            fresh._files.deleteOnExit(fresh._path)
+        return fresh
 
     def __truediv__(self, name: object) -> "Location":
         child = copy.copy(self)

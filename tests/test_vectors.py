@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from finloom.jobs.vector_index import write_bucket_index, write_cell_index
-from finloom.operators import neighbors
+from finloom.operators import neighbors, vector_cells
 from finloom.operators.vector_cells import assign_cells, usable_vectors
 from tests.support import frame, rows
 
