@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from finloom.llm.columns import text_bytes
 from finloom.llm.ragged import Ragged
-from finloom.llm.tasks import derive, per_worker, text_bytes
+from finloom.llm.tasks import derive, per_worker
 from finloom.llm.tokenizing import ID_TYPE, PieceEncoder, word_splitter
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import bind, quoted
-from finloom.llm.tasks import hidden, kept_names, restored
+from finloom.llm.columns import hidden, kept_names, restored
 from finloom.operators.ordering import top_per_key
 
 SKETCH_SIZE = 128

@@ -20,7 +20,7 @@ BANDS_PER_DOUBLING = 8
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute wide ``rows`` once into the shared folder. Unlike a checkpoint, this can be read column by column."""
-    location = Location.scratch(rows.sparkSession, purpose)
+    location = Location.scratch(rows.sparkSession, purpose, temporary=True) / "rows"
     # Small row groups keep the writers' buffers small and let the readers split a file.
     rows.write.options(compression="zstd", **{"parquet.block.size": str(8 * 2**20)}).parquet(location.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location.pattern)

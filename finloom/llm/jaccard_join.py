@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finloom.functions.columns import computed_once
+from finloom.llm.columns import hidden, restored, text_bytes
 from finloom.llm.frames import stage
 from finloom.llm.ragged import Ragged
 from finloom.llm.shingle_sets import SET_KEY, Similarity, screen_sets, summarize_documents
-from finloom.llm.tasks import derive, hidden, restored, text_bytes
+from finloom.llm.tasks import derive
 from finloom.llm.words import odd_multipliers
 from finloom.operators.components import connected_components
 from finloom.operators.joins import lookup_join, salted_join
@@ -48,10 +49,9 @@ class ShingleIndex:
         docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         members, shingles = materialize_with(summarize_documents(docs, similarity), F.sum("size"))
         first = F.min("doc_id").alias("first_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
-        sets = members.where("doc_id IS NOT NULL AND size > 0").groupBy(*SET_KEY, "size")
-        sets = materialize(
-            sets.agg(*first, F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id())
-        )
+        linkable = members.where("doc_id IS NOT NULL AND size > 0")
+        sets = linkable.groupBy(*SET_KEY, "size").agg(*first, F.count("*").alias("copies"))
+        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
         suspects = screen_sets(docs, sets, shingles or 0, similarity)
         profiles = stage(_profiles(docs, suspects, similarity, orders), "shingles")
         return cls(similarity, members, sets, profiles, materialize(_rare_first_postings(profiles, similarity)))
@@ -71,15 +71,13 @@ class ShingleIndex:
         Each such pair has a node outside the largest component of its list. Only those nodes look for
         partners, so a group that is already connected is never paired with itself.
         """
-        postings = self.postings.join(components, "node", "left")
-        postings = postings.select(
-            "shingle", "node", "size", "rest", F.coalesce("component", "node").alias("component")
-        )
+        postings = self.postings.select("shingle", "node", "size", "rest").join(components, "node", "left")
+        postings = postings.withColumn("component", F.coalesce("component", "node"))
         shares = postings.groupBy("shingle", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
         lists = shares.groupBy("shingle").agg(
-            F.max_by(
-                "component", "nodes"
-            ).alias("largest"), F.min("size").alias("smallest"), F.count("*").alias("parts")
+            F.max_by("component", "nodes").alias("largest"),
+            F.min("size").alias("smallest"),
+            F.count("*").alias("parts"),
         )
         contested = lookup_join(postings, lists.where("parts > 1").drop("parts"), ["shingle"], "inner")
         contested = materialize(
@@ -166,7 +164,7 @@ def _rare_first_postings(profiles: DataFrame, similarity: Similarity) -> DataFra
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id reached through similar texts.
 
-    The groups are exact. A first round links nodes to the hubs of their lists, and a second examines every
+    The groups are exact. A first pass links nodes to the hubs of their lists, and a second examines every
     candidate pair that is not yet connected, so a group of near copies costs work in line with its size.
 
     A text with fewer words than a shingle has one shingle of them all. A null or blank text has none and

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from finloom.llm.adam import Adam
 from finloom.llm.attention import Architecture, AttentionModel, cut_windows
+from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_sample, stage, sum_vectors
 from finloom.llm.ragged import Ragged
-from finloom.llm.tasks import derive, hidden, kept_names, map_slices, restored, slices, text_bytes
+from finloom.llm.tasks import derive, map_slices, slices
 from finloom.llm.tokenizing import SharedTokenizer
 
 RESULTS = ["n_subwords", "score"]

@@ -7,9 +7,10 @@ from itertools import islice
 import ahocorasick
 from pyspark.sql import DataFrame
 
+from finloom.llm.columns import text_bytes
 from finloom.llm.license_expressions import RESTRICTION, UNKNOWN, ExpressionError, evaluate, to_postfix
 from finloom.llm.ragged import Ragged
-from finloom.llm.tasks import derive, per_worker, text_bytes
+from finloom.llm.tasks import derive, per_worker
 from finloom.llm.words import AT_PUNCTUATION
 
 # Phrases by which notices name a licence, and its family.

@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finloom.llm.columns import text_bytes
 from finloom.llm.frames import running_offsets, stage
 from finloom.llm.hilbert import document_keys
 from finloom.llm.ragged import Ragged, offsets_of, ranges
-from finloom.llm.tasks import derive, map_slices, text_bytes
+from finloom.llm.tasks import derive, map_slices
 from finloom.llm.tokenizing import ID_TYPE, SharedTokenizer
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"

@@ -7,10 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_sample, drawn, stage
 from finloom.llm.ragged import Ragged, run_starts
 from finloom.llm.site_priors import with_site_prior
-from finloom.llm.tasks import derive, hidden, kept_names, restored, text_bytes
+from finloom.llm.tasks import derive
 from finloom.llm.words import shingle_hashes, split_words
 from finloom.operators.joins import lookup_join
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finloom.llm.bpe import encode_texts
+from finloom.llm.columns import hidden, restored
 from finloom.llm.jaccard_join import drop_near_duplicates, similar_groups
 from finloom.llm.language_model import score_with_attention
 from finloom.llm.licenses import COMMON_NOTICES, scan_licenses
 from finloom.llm.packing import pack_documents
 from finloom.llm.quality import score_quality
 from finloom.llm.search import quantize, top_inner_products
-from finloom.llm.tasks import hidden, restored
 from finloom.llm.token_files import read_token_set, write_token_set
 from finloom.llm.tokenizing import tokenizer_file
 from finloom.llm.toxicity import ToxicityModel, train_toxicity
@@ -38,10 +38,11 @@ def definition(name: str) -> str:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, shared out among all cores."""
-    return spread(_read(spark, data_dir, "documents"))
+    return spread(scan(spark, data_dir, "documents"))
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
@@ -92,7 +93,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, with the labels of a fifth held out. A source has a path per language."""
     held_out = in_fold(0, 5)
-    labels = _read(spark, data_dir, "labels").where(~held_out)
+    labels = scan(spark, data_dir, "labels").where(~held_out)
     scored = score_quality(read_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "text_score", "site_prior")
 
@@ -100,7 +101,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as a token set, and give each one's place and checksum as read back from the files."""
     path = Location.scratch(spark, "tokens").path
-    write_token_set(_read(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER), end_id=2)
+    write_token_set(scan(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER), end_id=2)
     return read_token_set(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -119,7 +120,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, with a fifth of the documents and their labels held out."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
-    model = _toxicity_model(docs.where(~held_out), _read(spark, data_dir, "labels").where(~held_out))
+    model = _toxicity_model(docs.where(~held_out), scan(spark, data_dir, "labels").where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -132,14 +133,14 @@ def _toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier, trained on them and their confirmed toxic examples, does not find toxic."""
     carried = spread(docs).select(*hidden(docs.columns), "doc_id", "text")
-    model = _toxicity_model(carried, _read(spark, data_dir, "labels"))
+    model = _toxicity_model(carried, scan(spark, data_dir, "labels"))
     return model.score(carried, carried.columns[:-2]).where("predicted = 0").select(*restored(docs.columns))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are at least as likely to be good as bad."""
     carried = spread(docs).select(*hidden(docs.columns), "doc_id", "text", "source", "lang")
-    labels = _read(spark, data_dir, "labels")
+    labels = scan(spark, data_dir, "labels")
     scored = score_quality(carried, labels, F.col("source"), F.col("lang"), carried.columns[:-4])
     return scored.where("predicted = 1").select(*restored(docs.columns))
 

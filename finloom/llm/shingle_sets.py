@@ -14,8 +14,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finloom.llm.columns import text_bytes
 from finloom.llm.ragged import Ragged, run_starts
-from finloom.llm.tasks import batch_builder, derive, map_slices, text_bytes
+from finloom.llm.tasks import batch_builder, derive, map_slices
 from finloom.llm.words import shingle_hashes, split_words
 from finloom.session import shuffle_width
 

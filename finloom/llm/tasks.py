@@ -7,11 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from finloom.functions.columns import quoted
+from finloom.llm.columns import hidden, kept_names
 from finloom.llm.ragged import Ragged, offsets_of
 
 T = TypeVar("T")
@@ -20,11 +19,6 @@ SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 4096
 
 
-def text_bytes(column: str = "text") -> Column:
-    """A text as valid UTF-8. Null counts as empty."""
-    return F.make_valid_utf8(F.coalesce(F.col(quoted(column)).cast("string"), F.lit(""))).cast("binary")
-
-
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], Ragged]]:
     """Batches whose last column holds bytes, cut to ``SLICE_BYTES`` of them: the other columns, and the bytes.
 
@@ -64,21 +58,6 @@ def map_slices(rows: DataFrame, schema: str | StructType, compute: Callable[...,
     return rows.mapInArrow(run, schema)
 
 
-def kept_names(keep: Sequence[str], results: Sequence[str]) -> list[str]:
-    """The columns of ``keep`` that no result column replaces."""
-    return [name for name in keep if name.lower() not in results]
-
-
-def hidden(names: Sequence[str]) -> list[Column]:
-    """Columns under names that cannot clash with an operator's working columns."""
-    return [F.col(quoted(name)).alias(f"_kept_{at}") for at, name in enumerate(names)]
-
-
-def restored(names: Sequence[str]) -> list[Column]:
-    """The ``hidden`` columns under their own names again."""
-    return [F.col(f"_kept_{at}").alias(name) for at, name in enumerate(names)]
-
-
 def derive(
     rows: DataFrame, content: Column, keep: Sequence[str], schema: str, compute: Callable[[Ragged], Sequence]
 ) -> DataFrame:

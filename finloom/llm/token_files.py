@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finloom.llm import addressable_codes as codes
+from finloom.llm.columns import text_bytes
 from finloom.llm.frames import running_offsets
 from finloom.llm.ragged import Ragged, offsets_of
-from finloom.llm.tasks import batch_builder, slices, text_bytes
+from finloom.llm.tasks import batch_builder, slices
 from finloom.llm.tokenizing import ID_TYPE, SharedTokenizer
 from finloom.operators.joins import lookup_join
 from finloom.session import materialize, shuffle_width
@@ -133,9 +134,8 @@ def write_token_set(
     tasks = max(shuffle_width(spark), (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // TEXT_BYTES_PER_TASK)
     # The partition lets even equal rows spread over several ranges.
     keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange(
-        tasks, "doc_id", "text_hash", "origin"
-    ).sortWithinPartitions("doc_id", "text_hash")
+    order = ["doc_id", "text_hash"]
+    ordered = keyed.repartitionByRange(tasks, *order, "origin").sortWithinPartitions(*order)
     files = ordered.select("doc_id", "text").mapInArrow(write, FILES)
     files = materialize(files.withColumn("place", F.monotonically_increasing_id()))
     running_offsets(files, ["place"], "n_tokens", "start")[0].drop("place").write.parquet((root / "manifest").path)

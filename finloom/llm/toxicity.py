@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finloom.llm.adam import Adam
+from finloom.llm.columns import text_bytes
 from finloom.llm.frames import collect_most_frequent, collect_sample, drawn
 from finloom.llm.ragged import Ragged, offsets_of
-from finloom.llm.tasks import derive, map_slices, text_bytes
+from finloom.llm.tasks import derive, map_slices
 from finloom.llm.words import AT_PUNCTUATION, split_words
 from finloom.operators.joins import lookup_join
 from finloom.session import materialize
@@ -34,7 +35,7 @@ LEAST_EVIDENCE = 7.0
 # Each example is also shown with a random share of its terms, so that every insult learns to convict alone.
 THINNED_COPIES, THINNED_SHARE = 2, 0.3
 WEIGHT_PENALTY = 0.05
-STEPS_PER_ROUND = 40
+STEPS_PER_CHECK = 40
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def fit_positive_unlabelled(toxic: Ragged, unlabelled: Ragged, prior: float, siz
 
     optimizer, rate, lowest = Adam(weights, penalty), 0.5, np.inf
     while rate > 0.05:
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_CHECK):
             (on_toxic, toxic_slope), (on_all, all_slope) = mean_chance(toxic), mean_chance(unlabelled)
             clean_risk, clean_slope = on_all - prior * on_toxic, all_slope - prior * toxic_slope
             optimizer.step(penalty - prior * toxic_slope + (clean_slope if clean_risk > 0 else 0), rate)
@@ -128,11 +129,11 @@ class ToxicityModel:
         Only the text is read. One without any of the terms, such as a null or empty one, scores 0.047.
         """
 
-        def judge(texts: Ragged) -> list:
+        def classify(texts: Ragged) -> list:
             chances = _chances(known_terms(texts, self.terms), self.weights)
             return [chances, (chances >= 0.5).astype(np.int32)]
 
-        return derive(docs, text_bytes(), keep, "score double, predicted int", judge)
+        return derive(docs, text_bytes(), keep, "score double, predicted int", classify)
 
 
 def _telling_terms(

@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_most_frequent, stage
 from finloom.llm.ragged import Ragged
-from finloom.llm.tasks import derive, hidden, kept_names, map_slices, restored, text_bytes
+from finloom.llm.tasks import derive, map_slices
 from finloom.llm.words import split_words
 from finloom.session import materialize_with
 

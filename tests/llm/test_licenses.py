@@ -1,3 +1,5 @@
+"""The licence notices here are made up for the tests."""
+
 import re
 
 import pytest
