@@ -1,4 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
+
+from finloom.operators import joins
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -9,3 +12,9 @@ def many_partitions(spark):
     spark.conf.set(COALESCING, "false")
     yield
     spark.conf.unset(COALESCING)
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch):
+    """Treat every lookup as too large to broadcast, as it would be on a large corpus."""
+    monkeypatch.setattr(joins, "total_bytes", lambda rows: F.count("*") + joins.BROADCAST_BYTES + 1)

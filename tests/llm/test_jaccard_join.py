@@ -91,6 +91,7 @@ def test_further_orders_reject_candidates_before_they_are_verified(spark):
     assert index.filter_by_orders(index.star_pairs()).isEmpty()
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     stay = [(1, span(0, 90)), (2, None), (3, ""), (4, "twice"), (None, span(0, 90)), (0, "zero")]
     docs = documents(spark, [*stay, (9, span(0, 100)), (8, span(0, 90).upper()), (4, "twice"), (9, span(0, 100))])

@@ -19,6 +19,7 @@ def test_held_out_documents_are_judged_right(spark, data_dir):
         assert sum(judged) >= share * len(judged) > 0
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_sites_decide_where_texts_cannot_and_sparse_sites_are_shrunk(spark):
     # Per host and path: the good and bad labelled documents. Each also has one unlabelled document.
     sites = {("fine", "a"): (95, 5), ("fine", "b"): (90, 10), ("fine", "forum"): (25, 75), ("fine", "new"): (0, 0)}
