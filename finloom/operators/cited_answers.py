@@ -148,7 +148,8 @@ def _rankings(told: DataFrame) -> DataFrame:
 def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
     """Per ``search`` and ticker, the ``statements`` of its best passages that share most with its subject.
 
-    A statement also has the terms of its heading. If a number of them is asked for, bullets go first.
+    A statement also has the terms of its heading, and must touch the focus if there is one. If a number of
+    them is asked for, bullets go first.
     """
     subjects = searches.select(F.col("search").alias("question_id"), F.array_join("subject", " ").alias("question"))
     asked, held = materialize_all(count_questions(subjects.distinct()), count_passages(passages, with_heading=True))
@@ -164,7 +165,7 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
         return F.struct(at.alias("at"), text.alias("statement"), said.alias("said"))
 
     parts = F.transform(F.split("chunk_text", STATEMENT_END), with_terms).alias("parts")
-    hits = hits.join(searches.withColumn("subject", singular(F.col("subject"))), SEARCH)
+    hits = hits.join(searches.withColumns({name: singular(F.col(name)) for name in ("subject", "focus")}), SEARCH)
     statement, shared, wanted = F.col("statement"), F.col("shared"), F.col("top_count")
     best_first = Window.partitionBy(*SEARCH).orderBy(-shared, ~statement.startswith("- "), *PASSAGE, "at")
     found = (
@@ -172,6 +173,7 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
         .select("*", F.inline("parts"))
         .withColumn("shared", F.size(F.array_intersect("said", "subject")))
         .where((shared > 0) & (statement != ""))
+        .where(F.arrays_overlap("said", "focus") | ~F.arrays_overlap("subject", "focus"))
         .withColumns({"place": F.row_number().over(best_first), "most": F.first(shared).over(best_first)})
         .where(wanted.isNotNull() | (shared == F.col("most")))
     )
@@ -195,9 +197,9 @@ def _quotations(requests: DataFrame, passages: DataFrame) -> DataFrame:
     searching = (
         requests.where(F.isnotnull("ticker") & (F.size("subject") > 0))
         .withColumn("source", F.explode_outer("sources"))
-        .withColumn("search", F.md5(F.to_json(F.struct("subject", "source", "top_count"))))
+        .withColumn("search", F.md5(F.to_json(F.struct("subject", "focus", "source", "top_count"))))
     )
-    searches = materialize(searching.select(*SEARCH, "subject", "source", "top_count").distinct())
+    searches = materialize(searching.select(*SEARCH, "subject", "focus", "source", "top_count").distinct())
     quoted = lookup_join(searching, _best_statements(searches, passages), SEARCH)
     return quoted.select("question_id", "ticker", "part_no", F.inline_outer("statements")).withColumns(
         {"searched": F.lit(True), "source": F.when(F.isnotnull("citation"), "documents")}

@@ -63,8 +63,13 @@ COUNT_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "
 TOP_COUNT = rf"top ([0-9]+|{'|'.join(COUNT_WORDS)})"
 # A part ends at a question mark, a semicolon, ", and" before a new question, or a full stop after a lower-case word.
 PART_END = r"(?<=[?;])|(?i:, and (?=wh|how|ha[sv]|did|do|is|are))|(?<=\b\p{Ll}{2,20}\.)\s|(?<=\b[0-9]{4}\.)\s"
-# A sentence in which the asker only speaks of themselves.
-BACKGROUND = r"(?:\A|(?<=[.?!] ))(?:I|We) (?!want|need|would|wonder)[^.?!]*\.(?=\s+\S)"
+# A sentence in which the asker only speaks of themselves, and what they offer as background.
+BACKGROUND = (
+    r"(?:\A|(?<=[.?!] ))(?:I|We) (?!want|need|would|wonder)[^.?!]*\.(?=\s+\S)"
+    r"|(?i:(?<=\?)\s*for (?:background|context):[^?]*+\z)"
+)
+# What narrows a subject, as in "risks around batteries".
+FOCUS = r"\b(?:about|around|concerning|regarding) (.*)"
 
 
 def _without(said: Column, *phrases: str) -> Column:
@@ -90,6 +95,10 @@ def _subject(said: Column) -> Column:
         F.split(said, r"(?<!\br) and "), lambda half: says(half, "|".join(DOCUMENT_TERMS)) | ~says(half, ANY_TOPIC)
     )
     wording = _without(F.array_join(halves, " "), TOP_COUNT, YEAR, *RELATIVE_PERIODS.values(), *SOURCE_PHRASES.values())
+    return _telling_terms(wording)
+
+
+def _telling_terms(wording: Column) -> Column:
     related = [F.when(says(wording, cue), text_array(more)) for cue, more in RELATED_TERMS.items()]
     return F.array_sort(F.array_except(F.flatten(present(terms(wording), *related)), text_array(FRAMING_TERMS)))
 
@@ -104,7 +113,7 @@ def read_requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
 
     Each part is read by itself, so a period or source belongs only to the part that names it. A part has
     ``topics`` for ``periods``, or an ``unread_period``, and may ask ``by_growth``. It has a ``subject`` to
-    look up in ``sources`` (none means all), of which it may want a ``top_count``.
+    look up in ``sources`` (none means all), perhaps with a ``focus`` and a ``top_count`` of statements.
     """
     named = named_companies(questions, companies).groupBy("question_id")
     named = named.agg(F.collect_set("ticker").alias("tickers"), F.collect_set("phrase").alias("names"))
@@ -132,6 +141,7 @@ def read_requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
             unread.alias("unread_period"),
             says(said, GROWTH).alias("by_growth"),
             _subject(said).alias("subject"),
+            _telling_terms(F.regexp_extract(said, FOCUS, 1)).alias("focus"),
             named_sources(said).alias("sources"),
             _top_count(said).alias("top_count"),
         )

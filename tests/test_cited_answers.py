@@ -65,6 +65,9 @@ ANSWERS = {
     "What was Crate's volume last month?": "CD. Trading volume: 42 shares from 2025-11-03 to 2025-11-28 [prices].",
     "Where did Crate shares finish last week?": "CD. Last close: $81.00 on 2025-12-26 [prices].",
     "What was Crate's highest price in Q1 2025?": 'CD. Highest close: the period "q1" could not be read.',
+    "Which risks around batteries does Crate list? For background: demand doubled.": (
+        "CD. Its latest documents do not address this."
+    ),
     "What was Crate's revenue last month?": "CD. Total revenue in the previous month: not on record.",
 }
 
