@@ -4,6 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from finloom.llm import frames, tasks
+from finloom.llm.columns import text_bytes
 from finloom.llm.words import shingle_hashes, split_words
 from tests.llm.samples import as_slice
 from tests.support import frame, rows
@@ -28,7 +29,7 @@ def test_slices_are_bounded_but_never_cut_a_row(monkeypatch):
 
 def test_a_result_replaces_a_kept_column_of_its_name(spark):
     docs = frame(spark, "`a.b` array<int>, Size string, text string", [([1], "x", "abc"), (None, None, None)])
-    sized = tasks.derive(docs, tasks.text_bytes(), docs.columns, "size bigint", lambda texts: [texts.lengths])
+    sized = tasks.derive(docs, text_bytes(), docs.columns, "size bigint", lambda texts: [texts.lengths])
     assert sized.columns == ["a.b", "text", "size"]
     assert rows(sized) == [([1], "abc", 3), (None, None, 0)]
 
