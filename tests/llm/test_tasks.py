@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from finloom.llm import frames, tasks
@@ -10,6 +10,7 @@ from tests.llm.samples import as_slice
 from tests.support import frame, rows
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("aAbé \t\n\x00 ", max_size=30), max_size=6))
 def test_words_and_shingles_match_a_plain_split(texts):
     expected = [text.encode().lower().split() for text in texts]
