@@ -48,10 +48,10 @@ class ShingleIndex:
     def build(cls, docs: DataFrame, similarity: Similarity, orders: int = FILTER_ORDERS) -> "ShingleIndex":
         docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         members, shingles = materialize_with(summarize_documents(docs, similarity), F.sum("size"))
-        first = F.min("doc_id").alias("first_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
+        first = F.min(F.struct(F.col("doc_id").alias("first_id"), "text_hash")).alias("first")
         linkable = members.where("doc_id IS NOT NULL AND size > 0")
-        sets = linkable.groupBy(*SET_KEY, "size").agg(*first, F.count("*").alias("copies"))
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+        sets = linkable.groupBy(*SET_KEY, "size").agg(first, F.count("*").alias("copies"))
+        sets = materialize(sets.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first"))
         suspects = screen_sets(docs, sets, shingles or 0, similarity)
         profiles = stage(_profiles(docs, suspects, similarity, orders), "shingles")
         return cls(similarity, members, sets, profiles, materialize(_rare_first_postings(profiles, similarity)))
@@ -161,6 +161,18 @@ def _rare_first_postings(profiles: DataFrame, similarity: Similarity) -> DataFra
     return ranked.where(F.col("rest") >= similarity.least_overlap(F.col("size")))
 
 
+def _with_first_of_group(index: ShingleIndex) -> DataFrame:
+    """The members, each with the ``first_id`` and ``first_hash`` of its group's first row; null if it is alone."""
+    stars = connected_components(index.links(index.star_pairs()).drop("jaccard"))
+    components = connected_components(stars.union(index.links(index.remaining_pairs(stars)).drop("jaccard")))
+    sets = index.sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    first = F.struct("first_id", F.col("text_hash").alias("first_hash")).alias("first")
+    sets = materialize(sets.select(*SET_KEY, first, F.coalesce("component", "node").alias("component")))
+    smallest = sets.groupBy("component").agg(F.min("first").alias("first")).select("component", "first.*")
+    named = lookup_join(sets.drop("first"), smallest, ["component"]).drop("component")
+    return lookup_join(index.members, named, SET_KEY)
+
+
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id reached through similar texts.
 
@@ -171,15 +183,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     is a group of its own. Rows with a null id are linked to nothing and have a null group. Rows with one
     id are judged each by its own text.
     """
-    index = ShingleIndex.build(docs, similarity)
-    stars = connected_components(index.links(index.star_pairs()).drop("jaccard"))
-    components = connected_components(stars.union(index.links(index.remaining_pairs(stars)).drop("jaccard")))
-    sets = index.sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    sets = materialize(sets.select(*SET_KEY, "first_id", F.coalesce("component", "node").alias("component")))
-    smallest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(sets, smallest, ["component"]).select(*SET_KEY, "component_id")
-    group = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    members = lookup_join(index.members, named, SET_KEY)
+    group = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
+    members = _with_first_of_group(ShingleIndex.build(docs, similarity))
     return members.select("doc_id", F.col("size").alias("n_shingles"), group.alias("component_id"))
 
 
@@ -202,16 +207,18 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of their group in ``similar_groups``.
+    """One row, with all its columns, of each group in ``similar_groups``: that with the smallest id.
 
-    Of rows with one id and one text, one stays. Rows without words, and distinct texts with a null id, all stay.
+    Rows with one id are judged each by its own text, and within a group the smaller hash of the text wins.
+    Of rows with one id and one text, one stays. Other rows without words, or with a null id, all stay.
     """
-    groups = similar_groups(docs, similarity).groupBy("doc_id")
-    fates = groups.agg(
-        F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
-    )
-    key = [F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")]
-    notable = fates.where("NOT stays OR rows > 1").select(*key, "stays")
-    marked = lookup_join(docs.select(*hidden(docs.columns), *key, "text"), notable, ["unnamed", "id"])
-    repeated = marked.where("stays").dropDuplicates(["unnamed", "id", "text"])
+    is_first = F.expr("doc_id IS NULL OR first_id IS NULL OR (doc_id = first_id AND text_hash = first_hash)")
+    copies = _with_first_of_group(ShingleIndex.build(docs, similarity)).groupBy("doc_id", "text_hash")
+    fates = copies.agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
+    named = [F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")]
+    notable = fates.where("NOT stays OR rows > 1").select(*named, "text_hash", "stays")
+    rows = docs.select(*hidden(docs.columns), *named, F.xxhash64("text").alias("text_hash"))
+    key = ["unnamed", "id", "text_hash"]
+    marked = lookup_join(rows, notable, key)
+    repeated = marked.where("stays").dropDuplicates(key)
     return marked.where("stays IS NULL").union(repeated).select(*restored(docs.columns))

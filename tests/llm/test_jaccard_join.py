@@ -100,6 +100,13 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), stay)
 
 
+def test_rows_that_share_an_id_stay_or_go_by_their_own_text(spark):
+    stay = [(1, span(0, 90)), (5, span(0, 90, "own"))]
+    one_group = [(7, span(0, 90, "v")), (7, span(0, 95, "v")), (7, span(0, 90, "V"))]
+    kept = rows(drop_near_duplicates(documents(spark, [*stay, (5, span(0, 95)), *one_group])), "doc_id", "text")
+    assert sorted(kept) in [[*stay, row] for row in one_group]
+
+
 @pytest.mark.parametrize("records", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, records):
     assert sorted(rows(similar_groups(documents(spark, records)))) == [(at, 0, at) for at, _ in records]
