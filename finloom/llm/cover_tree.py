@@ -3,7 +3,7 @@
 Trees follow Beygelzimer, Kakade and Langford (2006); the search follows Curtin and Ram (2014).
 """
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from io import BytesIO
 
 import numpy as np
@@ -91,27 +91,56 @@ class CoverTree:
         """The positions of the points that ``nodes`` cover."""
         return ranges(self.start[nodes], self.size[nodes])
 
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.children == 0)
+
+    def nearest_leaves(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of some other ``points``, the leaf with the nearest centre and the distance to that."""
+        leaves = self.leaves
+        centres = self.points[self.start[leaves]].astype(np.float64)
+        half_squares = np.einsum("ij,ij->i", centres, centres) / 2
+        parts = np.split(points, range(LEAF_POINTS, len(points), LEAF_POINTS))
+        nearest = np.concatenate([(part @ centres.T - half_squares).argmax(1) for part in parts])
+        return leaves[nearest], _distances(points, centres[nearest])
+
+    def widened(self, leaves: np.ndarray, radius: np.ndarray, longest: np.ndarray) -> "CoverTree":
+        """This tree with ``leaves`` whose bounds also hold for other points, which lie as far out as given."""
+        wide = replace(self, radius=self.radius.copy(), longest=self.longest.copy())
+        np.maximum.at(wide.radius, leaves, radius)
+        np.maximum.at(wide.longest, leaves, longest)
+        return wide
+
 
 class DualTreeSearch:
-    """The ``k`` best data points of every query, by score and then by smaller id. Equal ids never match."""
+    """The ``k`` best data points of every query, by score and then by smaller id. Equal ids never match.
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    ``kth`` holds a score that each query is known to reach ``k`` times. If it comes from a search of other
+    data, only the matches that reach it are found.
+    """
+
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, kth: np.ndarray | None = None):
         self.queries, self.data, self.k = queries, data, k
         self.products = 0
         self._query_centres, self._centres = (tree.points[tree.start].astype(np.float64) for tree in (queries, data))
         self._centre_lengths = np.linalg.norm(self._centres, axis=1)
         self._exact_type = np.float64 if queries.longest[0] * data.longest[0] < 2**52 else np.int64
-        self._kth = np.full(len(queries.ids), NO_SCORE)
+        self.kth = np.full(len(queries.ids), NO_SCORE) if kth is None else kth.copy()
 
     def run(self) -> np.ndarray:
         """Rows of query position, data id and score."""
-        leaves = np.flatnonzero(self.data.children == 0)
+        leaves = self.data.leaves
         # A first look at the most promising leaves gives the top of the descent something to prune against.
-        for node in np.flatnonzero(self.queries.children == 0):
-            promising = leaves[np.argsort(-(self._centres[leaves] @ self._query_centres[node]))]
-            self._score(node, promising[: self._leaves_per_product(promising)])
+        for node in self.queries.leaves:
+            if self._worst_kth(node) == NO_SCORE:
+                promising = leaves[np.argsort(-(self._centres[leaves] @ self._query_centres[node]))]
+                self._score(node, promising[: self._leaves_per_product(promising)])
         return np.concatenate(self._descend(0, np.array([0])))
 
+    def may_matter(self, rivals: np.ndarray) -> np.ndarray:
+        """Whether each of some data nodes can reach the worst kth score of any query leaf."""
+        return np.any([self._bounds(node, rivals) >= self._worst_kth(node) for node in self.queries.leaves], axis=0)
+
     def _descend(self, node: int, rivals: np.ndarray) -> list[np.ndarray]:
         """Open the data nodes that are wider than this query node and may matter to it; then open the query node."""
         first, children = self.queries.first_child[node], self.queries.children[node]
@@ -135,7 +164,9 @@ class DualTreeSearch:
             taken = self._leaves_per_product(leaves)
             best = np.concatenate([best, self._score(node, leaves[:taken])])
             best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
-            best = best[np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0]) < self.k]
+            rank = 1 + np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
+            np.maximum.at(self.kth, best[rank == self.k, 0], best[rank == self.k, 2])
+            best = best[rank <= self.k]
             hopeful = bounds[taken:] >= self._worst_kth(node)
             leaves, bounds = leaves[taken:][hopeful], bounds[taken:][hopeful]
         return best
@@ -149,9 +180,11 @@ class DualTreeSearch:
         scores = (left @ right.T).astype(np.int64)
         scores[self.queries.ids[asking, None] == self.data.ids[rows]] = NO_SCORE
         self.products += scores.size
+        hopeful = scores.max(1) >= self.kth[asking]
+        asking, scores = asking[hopeful], scores[hopeful]
         if len(rows) >= self.k:
-            self._kth[asking] = np.maximum(self._kth[asking], np.partition(scores, -self.k, axis=1)[:, -self.k])
-        query, point = np.nonzero(scores >= np.maximum(self._kth[asking, None], NO_SCORE + 1))
+            self.kth[asking] = np.maximum(self.kth[asking], np.partition(scores, -self.k, axis=1)[:, -self.k])
+        query, point = np.nonzero(scores >= np.maximum(self.kth[asking, None], NO_SCORE + 1))
         return np.column_stack([asking[query], self.data.ids[rows[point]], scores[query, point]])
 
     def _bounds(self, node: int, rivals: np.ndarray) -> np.ndarray:
@@ -165,7 +198,7 @@ class DualTreeSearch:
 
     def _worst_kth(self, node: int) -> int:
         start = self.queries.start[node]
-        return self._kth[start : start + self.queries.size[node]].min()
+        return self.kth[start : start + self.queries.size[node]].min()
 
     def _leaves_per_product(self, leaves: np.ndarray) -> int:
         return int(np.searchsorted(np.cumsum(self.data.size[leaves]), POINTS_PER_PRODUCT)) + 1

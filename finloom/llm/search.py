@@ -1,22 +1,37 @@
-"""Exact search for the vectors with the largest inner product."""
+"""Exact search for the vectors with the largest inner product.
+
+A cover tree of a bounded sample, the guide, is the top of the index of queries and vectors alike. Its
+leaves are regions, which are cut into blocks, and every block has a cover tree of its own. So pruning by
+covering radii decides first which blocks meet at all, and then which of their nodes do.
+"""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.llm.cover_tree import CoverTree, DualTreeSearch
+from finloom.llm.cover_tree import LEAF_POINTS, CoverTree, DualTreeSearch
+from finloom.llm.frames import collect_sample, stage
+from finloom.llm.ragged import ranges
 from finloom.llm.tasks import batch_builder
 from finloom.operators.ordering import top_per_key
-from finloom.session import materialize, shuffle_width
+from finloom.session import materialize, materialize_with, shuffle_width
 
 BLOCK_ROWS = 8192
+# The guide holds this share of the vectors, and never more than so many.
+GUIDE_SHARE, GUIDE_ROWS = 1 / 16, 65_536
+# No leaf of the guide holds more than one in so many of its points.
+FEWEST_REGIONS = 128
 # Below this squared length, every inner product fits a 64-bit integer.
 LARGEST_SQUARE = 2.0**62
-TREES = "block int, tree binary"
+LOCATED = "vec_id bigint, vector array<bigint>, region int, distance double, length double"
+TILES = "query_block int, data_block int, query_tree binary, kth binary, data_tree binary"
 MATCHES = "query_block int, query_row bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -30,64 +45,131 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.transform(vector, scaled)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows that take part, their number, and the most components that one has."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return materialize(rows.where(F.col("vec_id").isNotNull() & (square < LARGEST_SQUARE)))
+    rows = rows.where(F.col("vec_id").isNotNull() & (square < LARGEST_SQUARE))
+    return materialize_with(rows, F.count("*"), F.zeroifnull(F.max(F.size("vector"))))
+
+
+def _points(lists: pa.ListArray, width: int) -> np.ndarray:
+    points = np.zeros((len(lists), width), np.int64)
+    points[np.arange(width) < np.asarray(lists.value_lengths())[:, None]] = lists.flatten()
+    return points
+
+
+def _tree(rows: pa.Table, width: int, leaf_points: int = LEAF_POINTS) -> CoverTree:
+    return CoverTree.build(rows["vec_id"].to_numpy(), _points(rows["vector"].combine_chunks(), width), leaf_points)
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Vectors, each stored with its nearest leaf of the guide.
+
+    ``summary`` has a row for each leaf in use, in the guide's order: how many ``rows`` it has and how many
+    come ``before`` it, their covering ``radius`` and the length of the ``longest``.
+    """
+
+    located: DataFrame
+    summary: pd.DataFrame
+    width: int
 
+    @classmethod
+    def of(cls, vectors: DataFrame, guide: CoverTree) -> "Regions":
+        build, width = batch_builder(LOCATED), guide.points.shape[1]
 
-def _trees(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
-    """One cover tree per block. Rows are dealt by their place in the stored table, so copies spread evenly."""
-    build = batch_builder(TREES)
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points = _points(batch["vector"], width).astype(np.float64)
+                yield build(*batch.columns, *guide.nearest_leaves(points), np.linalg.norm(points, axis=1))
 
-    def plant(key: tuple, block: pa.Table) -> pa.Table:
-        lists = block["vector"].combine_chunks()
-        points = np.zeros((len(lists), width), np.int64)
-        points[np.arange(width) < np.asarray(lists.value_lengths())[:, None]] = lists.flatten()
-        tree = CoverTree.build(block["vec_id"].to_numpy(), points)
-        return pa.table(build([key[0].as_py()], [tree.to_bytes()]))
+        lot = F.xxhash64(F.monotonically_increasing_id())
+        located = stage(vectors.mapInArrow(locate, LOCATED).withColumn("lot", lot), "vectors")
+        summary = located.groupBy("region").agg(
+            F.count("*").alias("rows"), F.max("distance").alias("radius"), F.max("length").alias("longest")
+        )
+        summary = summary.toArrow().to_pandas().sort_values("region", key=guide.start.take)
+        return cls(located, summary.assign(before=summary["rows"].cumsum() - summary["rows"]), width)
 
-    dealt = vectors.withColumn("block", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(blocks)))
-    spread = dealt.repartition(max(blocks, shuffle_width(vectors.sparkSession)), "block")
-    return spread.groupBy("block").applyInArrow(plant, TREES)
+    def map_trees(self, block_rows: int, schema: str, describe: Callable[[CoverTree], list]) -> DataFrame:
+        """One row per block: its number, and the values that ``describe`` gives for its cover tree.
 
+        The regions are laid end to end and cut every ``block_rows`` rows. A row's place in its region is
+        drawn by lot, so a crowded region, or a heap of copies, fills many blocks evenly.
+        """
+        spark, build, width = self.located.sparkSession, batch_builder(schema), self.width
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        def plant(key: tuple, block: pa.Table) -> pa.Table:
+            return pa.table(build([key[0].as_py()], *([value] for value in describe(_tree(block, width)))))
+
+        places = F.broadcast(spark.createDataFrame(pa.table(self.summary)).select("region", "rows", "before"))
+        block = F.expr(f"int((before + pmod(lot, rows)) div {block_rows})").alias("block")
+        dealt = self.located.join(places, "region").select("vec_id", "vector", block)
+        tasks = max(math.ceil(self.summary["rows"].sum() / block_rows), shuffle_width(spark))
+        return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(plant, schema)
+
+
+def block_pairs(
+    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, guide_rows: int = GUIDE_ROWS
+) -> DataFrame:
+    """The ``TILES`` that pruning leaves: a tree of queries with their kth scores so far, and a tree of vectors.
+
+    The guide's points are vectors too, so a query's kth score among them is one that it will reach. A
+    region is ruled out for a group of queries if, by its covering radius, it stays below their worst one.
+    """
+    spark = vectors.sparkSession
+    (queries, asked, query_width), (vectors, count, width) = _usable(queries), _usable(vectors)
+    if not asked or not count:
+        return spark.createDataFrame([], TILES)
+    share = min(1.0, max(LEAF_POINTS, min(GUIDE_SHARE * count, guide_rows)) / count)
+    sample = collect_sample(vectors.sample(fraction=share, seed=0), guide_rows)
+    guide = _tree(sample, max(query_width, width, 1), math.ceil(len(sample) / FEWEST_REGIONS))
+    data = Regions.of(vectors, guide)
+    region, rows, radius, longest, before = (data.summary[name].to_numpy() for name in data.summary)
+    covering, first_block = guide.widened(region, radius, longest), before // block_rows
+    blocks = (before + rows - 1) // block_rows - first_block + 1
+
+    def aim(asking: CoverTree) -> list:
+        search = DualTreeSearch(asking, covering, k)
+        search.run()
+        wanted = search.may_matter(region)
+        return [asking.to_bytes(), search.kth.tobytes(), np.unique(ranges(first_block[wanted], blocks[wanted]))]
+
+    schema = "query_block int, query_tree binary, kth binary, partners array<int>"
+    # Materialized, because all tiles must agree on each query's position in its tree.
+    aimed = materialize(Regions.of(queries, guide).map_trees(block_rows, schema, aim))
+    query_tiles = aimed.withColumn("data_block", F.explode("partners")).drop("partners")
+    trees = data.map_trees(block_rows, "data_block int, data_tree binary", lambda tree: [tree.to_bytes()])
+    pair, tasks = ["query_block", "data_block"], max(math.ceil(max(asked, count) / block_rows), shuffle_width(spark))
+    data_tiles = trees.join(query_tiles.select(*pair).hint("shuffle_hash"), "data_block")
+    return query_tiles.repartition(tasks, *pair).join(data_tiles.repartition(tasks, *pair).hint("merge"), pair)
+
+
+def top_inner_products(
+    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, guide_rows: int = GUIDE_ROWS
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all if fewer.
 
     Both inputs have ``vec_id`` and an integer ``vector``. Each is cut into blocks of about ``block_rows``
-    and every block is indexed once. A task descends a tree of queries and a tree of vectors together, and
-    skips two nodes if their covering radii rule out the worst kth score of the queries concerned.
+    neighbours and every block is indexed once. A task descends a tree of queries and a tree of vectors
+    together, and skips two nodes if their covering radii rule out the worst kth score of the queries
+    concerned. The sample of at most ``guide_rows`` vectors decides only the speed, never the result.
 
     Ties go to the smaller ``vec_id``, and rows with the query's own id are not its candidates. Repeated
     rows count separately. A shorter vector is padded with zeros. Rows with a null id, a null in the
     vector, or a length of 2**31 or more take no part.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    queries, vectors = _usable(queries), _usable(vectors)
-    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)]
-    query_blocks, data_blocks = (max(1, math.ceil(count / block_rows)) for count, _ in sizes)
-    width = max(widest or 1 for _, widest in sizes)
-
-    def against(trees: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
-        partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"{other}_block")
-        tiles = trees.toDF(f"{own}_block", f"{own}_tree").select("*", partners)
-        tasks = max(query_blocks, data_blocks, min(query_blocks * data_blocks, shuffle_width(trees.sparkSession)))
-        return tiles.repartition(tasks, "query_block", "data_block")
-
+    if min(k, block_rows, guide_rows) < 1:
+        raise ValueError("k, block_rows and guide_rows must be at least 1")
     build = batch_builder(MATCHES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, *stored in zip(batch["query_block"], batch["query_tree"], batch["data_tree"]):
-                asking, data = (CoverTree.from_bytes(tree.as_py()) for tree in stored)
-                row, vec_id, score = DualTreeSearch(asking, data, k).run().T
-                yield build(np.full(len(row), block.as_py()), row, asking.ids[row], vec_id, score)
+        for tile in chain.from_iterable(batch.to_struct_array() for batch in batches):
+            asking, data = (CoverTree.from_bytes(tile[name].as_py()) for name in ("query_tree", "data_tree"))
+            row, vec_id, score = DualTreeSearch(asking, data, k, np.frombuffer(tile["kth"].as_py(), np.int64)).run().T
+            yield build(np.full(len(row), tile["query_block"].as_py()), row, asking.ids[row], vec_id, score)
 
-    # Materialized, because all tiles must agree on each query's position in its tree.
-    query_tiles = against(materialize(_trees(queries, query_blocks, width)), "query", "data", data_blocks)
-    data_tiles = against(_trees(vectors, data_blocks, width), "data", "query", query_blocks)
-    matches = query_tiles.join(data_tiles.hint("merge"), ["query_block", "data_block"]).mapInArrow(search, MATCHES)
+    matches = block_pairs(queries, vectors, k, block_rows, guide_rows).mapInArrow(search, MATCHES)
     best = top_per_key(matches, ["query_block", "query_row"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from finloom.llm import queries
 from finloom.llm.cover_tree import CoverTree, DualTreeSearch
-from finloom.llm.search import quantize, top_inner_products
+from finloom.llm.search import block_pairs, quantize, top_inner_products
 from tests.support import assert_matches_sql, assert_rows, evaluate, frame
 
 VECTORS = "vec_id bigint, vector array<bigint>, score string, block string"
@@ -61,6 +61,20 @@ def test_blocks_give_the_brute_force_result_on_odd_rows(spark):
     assert_rows(found, brute_force([row for row in usable if row[0] % 7 == 0], usable, 3))
 
 
+def test_most_blocks_of_clustered_vectors_never_meet(spark):
+    vectors = frame(spark, VECTORS, list(enumerate(clustered(20_000, 5).tolist())))
+    assert block_pairs(vectors, vectors, k=3, block_rows=500).count() < 0.5 * 40 * 40
+
+
+def test_a_far_vector_that_the_sample_missed_is_still_found(spark):
+    points = clustered(6_000, 6)
+    points[1::997] = np.random.default_rng(7).integers(-1_500, 1_500, points[1::997].shape)
+    stored = list(enumerate(points.tolist()))
+    vectors = frame(spark, VECTORS, stored)
+    found = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=2, block_rows=100)
+    assert_rows(found, brute_force(stored[::50], stored, 2))
+
+
 def test_few_or_no_candidates(spark):
     vectors = frame(spark, VECTORS, [(0, [2]), (1, [-3])])
     assert_rows(top_inner_products(vectors, vectors, k=5), [(0, 1, 1, -6), (1, 1, 0, -6)])
