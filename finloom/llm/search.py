@@ -21,7 +21,7 @@ from finloom.llm.frames import collect_sample, stage
 from finloom.llm.ragged import ranges
 from finloom.llm.tasks import batch_builder
 from finloom.operators.ordering import top_per_key
-from finloom.session import materialize, materialize_with, shuffle_width
+from finloom.session import materialize, materialize_with, shuffle_width, task_slots
 
 BLOCK_ROWS = 8192
 # The guide holds this share of the vectors, and never more than so many.
@@ -125,10 +125,11 @@ def block_pairs(
     share = min(1.0, max(LEAF_POINTS, min(GUIDE_SHARE * count, guide_rows)) / count)
     sample = collect_sample(vectors.sample(fraction=share, seed=0), guide_rows)
     guide = _tree(sample, max(query_width, width, 1), math.ceil(len(sample) / FEWEST_REGIONS))
-    data = Regions.of(vectors, guide)
+    # Every core gets a block, however few the vectors are.
+    data, data_rows = Regions.of(vectors, guide), min(block_rows, math.ceil(count / task_slots(spark)))
     region, rows, radius, longest, before = (data.summary[name].to_numpy() for name in data.summary)
-    covering, first_block = guide.widened(region, radius, longest), before // block_rows
-    blocks = (before + rows - 1) // block_rows - first_block + 1
+    covering, first_block = guide.widened(region, radius, longest), before // data_rows
+    blocks = (before + rows - 1) // data_rows - first_block + 1
 
     def aim(asking: CoverTree) -> list:
         search = DualTreeSearch(asking, covering, k)
@@ -140,7 +141,7 @@ def block_pairs(
     # Materialized, because all tiles must agree on each query's position in its tree.
     aimed = materialize(Regions.of(queries, guide).map_trees(block_rows, schema, aim))
     query_tiles = aimed.withColumn("data_block", F.explode("partners")).drop("partners")
-    trees = data.map_trees(block_rows, "data_block int, data_tree binary", lambda tree: [tree.to_bytes()])
+    trees = data.map_trees(data_rows, "data_block int, data_tree binary", lambda tree: [tree.to_bytes()])
     pair, tasks = ["query_block", "data_block"], max(math.ceil(max(asked, count) / block_rows), shuffle_width(spark))
     data_tiles = trees.join(query_tiles.select(*pair).hint("shuffle_hash"), "data_block")
     return query_tiles.repartition(tasks, *pair).join(data_tiles.repartition(tasks, *pair).hint("merge"), pair)
