@@ -21,7 +21,7 @@ from finloom.llm.ragged import Ragged, offsets_of
 from finloom.llm.tasks import derive, map_slices
 from finloom.llm.words import AT_PUNCTUATION, split_words
 from finloom.operators.joins import lookup_join
-from finloom.session import materialize
+from finloom.session import materialize, materialize_with
 
 # Besides itself, a word stands for what its inflected forms share: its beginnings of these lengths,
 # written "stup*", and what is left without an ending of these lengths, written "stupi-".
@@ -40,12 +40,11 @@ STEPS_PER_CHECK = 40
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on what training gathers: examples of each kind, terms that are counted, and terms in the model."""
+    """Bounds on what training gathers: examples of each kind, and terms that are counted."""
 
     toxic_examples: int = 20_000
     unlabelled_examples: int = 100_000
     counted_terms: int = 200_000
-    model_terms: int = 4096
 
 
 def slice_terms(texts: Ragged) -> tuple[Ragged, pa.Array, np.ndarray]:
@@ -78,6 +77,11 @@ def known_terms(texts: Ragged, vocabulary: pa.Array) -> Ragged:
     return _numbered_terms(words, sources, pc.index_in(terms, vocabulary))
 
 
+def _count_texts(terms: Ragged, copies: pa.Array) -> np.ndarray:
+    """How many texts have each term. The ``copies`` of a text share one count, wherever they lie."""
+    return np.bincount(terms.values, np.repeat(1 / np.asarray(copies), terms.lengths))
+
+
 def _count_all_terms(texts: Ragged) -> list:
     words, terms, sources = slice_terms(texts)
     encoded = terms.dictionary_encode()
@@ -139,7 +143,7 @@ class ToxicityModel:
 def _telling_terms(
     toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, limits: Limits
 ) -> pa.Array:
-    """The terms whose documents are confirmed about as often as toxic ones are. All documents are counted."""
+    """The terms whose texts are confirmed about as often as toxic ones are. Every distinct text counts once."""
     counted = (
         map_slices(toxic.select("text"), "term string, toxic bigint", _count_all_terms)
         .groupBy("term")
@@ -149,22 +153,31 @@ def _telling_terms(
     counted = collect_most_frequent(materialize(counted), "toxic", limits.counted_terms).sort_by("term")
     candidates = texts.sparkSession.sparkContext.broadcast(counted["term"].combine_chunks())
 
-    def count(slice_texts: Ragged) -> list:
-        counts = np.bincount(known_terms(slice_texts, candidates.value).values)
+    def count(copies: pa.Array, slice_texts: Ragged) -> list:
+        counts = _count_texts(known_terms(slice_texts, candidates.value), copies)
         return [np.flatnonzero(counts), counts[counts > 0]]
 
-    overall = map_slices(texts.select("text"), "number int, documents bigint", count)
-    overall = overall.groupBy("number").agg(F.sum("documents").alias("documents")).toArrow().sort_by("number")
+    overall = map_slices(texts.select("copies", "text"), "number int, documents double", count)
+    overall = overall.groupBy("number").agg(F.rint(F.sum("documents")).alias("documents")).toArrow().sort_by("number")
     confirmed, documents = counted["toxic"].to_numpy(), overall["documents"].to_numpy()
     # This share of toxic documents is confirmed. It stays below 1, so that one exception cannot disqualify a term.
     confirmed_share = min(0.95, sizes[0] / (prior * sizes[1]))
     unrelated = confirmed_share * prior
     rate = np.clip(confirmed / documents, (confirmed_share + unrelated) / 2, confirmed_share)
     evidence = confirmed * np.log(rate / unrelated) + (documents - confirmed) * np.log((1 - rate) / (1 - unrelated))
-    best = np.argsort(-evidence, kind="stable")[: limits.model_terms]
+    best = np.argsort(-evidence, kind="stable")
     return counted["term"].combine_chunks().take(best[evidence[best] >= LEAST_EVIDENCE])
 
 
+def _distinct_toxic_texts(confirmed: DataFrame, chance: float) -> float:
+    """How many distinct texts are toxic, if each toxic document is confirmed with this ``chance``.
+
+    A confirmed text stands for one over the chance that any of its ``copies`` is (Horvitz and Thompson, 1952).
+    """
+    sizes = sorted(confirmed.groupBy("copies").count().collect())
+    return sum(texts / (1 - (1 - chance) ** copies) for copies, texts in sizes)
+
+
 def _with_thinned_copies(examples: Ragged) -> Ragged:
     copies = examples.take(np.tile(np.arange(len(examples)), 1 + THINNED_COPIES))
     kept = np.random.default_rng(0).random(len(copies.values)) < THINNED_SHARE
@@ -175,27 +188,36 @@ def _with_thinned_copies(examples: Ragged) -> Ragged:
 def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, limits: Limits = Limits()) -> ToxicityModel:
     """Learn from all of ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``confirmed`` as toxic.
 
-    ``prior`` is the share of toxic documents among ``docs``, as a small random audit shows it. Terms are
-    chosen by their counts in all documents; their weights are fitted to samples that ``limits`` bounds.
+    ``prior`` is the share of toxic documents among ``docs``, as a small random audit shows it. Every term
+    with enough evidence in all documents is kept; the weights are fitted to samples that ``limits`` bounds.
+    Exact copies count as one text, which is confirmed if any of them is, so they cannot crowd out the others.
     Ids that are null, repeated or unknown in ``confirmed`` do no harm. Without a confirmed document, or
     with a prior of 0, the model has no terms and finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
-    texts = docs.select("doc_id", text_bytes().alias("text"))
-    toxic = materialize(lookup_join(texts, confirmed.select("doc_id").distinct(), ["doc_id"], "inner"))
-    sizes = toxic.count(), texts.count()
-    if not sizes[0] or not prior:
+    texts = docs.select("doc_id", text_bytes().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    of_group = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    toxic = lookup_join(texts, confirmed.select("doc_id").distinct(), ["doc_id"], "inner")
+    toxic = toxic.groupBy("text_hash").agg(*of_group, F.first("text").alias("text"))
+    toxic, toxic_texts, toxic_rows = materialize_with(toxic, F.count("*"), F.zeroifnull(F.sum("copies")))
+    if not toxic_texts or not prior:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0))
-    terms = _telling_terms(toxic, texts, sizes, prior, limits)
-
-    def examples(rows: DataFrame, count: int, limit: int) -> Ragged:
-        sample = rows.where(drawn(count, limit))
-        found = derive(sample, F.col("text"), ["doc_id"], "terms binary", lambda t: [known_terms(t, terms).to_binary()])
-        collected = collect_sample(found, limit)["terms"].combine_chunks()
+    groups = texts.groupBy("text_hash").agg(*of_group)
+    groups, all_texts, all_rows = materialize_with(groups, F.count("*"), F.sum("copies"))
+    chance = min(1, toxic_rows / (prior * all_rows))
+    text_prior = min(1, _distinct_toxic_texts(groups.join(toxic, "text_hash", "left_semi"), chance) / all_texts)
+    with_copies = lookup_join(texts, groups.where(F.col("copies") > 1), ["text_hash"]).fillna({"copies": 1})
+    terms = _telling_terms(toxic, with_copies, (toxic_texts, all_texts), text_prior, limits)
+
+    def examples(sample: DataFrame, limit: int) -> Ragged:
+        key = ["doc_id", "text_hash"]
+        found = derive(sample, F.col("text"), key, "terms binary", lambda t: [known_terms(t, terms).to_binary()])
+        collected = collect_sample(found.distinct().drop("text_hash"), limit)["terms"].combine_chunks()
         return _with_thinned_copies(Ragged.from_binary(collected, np.int32))
 
-    positives = examples(toxic, sizes[0], limits.toxic_examples)
-    unlabelled = examples(texts, sizes[1], limits.unlabelled_examples)
-    weights = fit_positive_unlabelled(positives, unlabelled, prior, len(terms))
+    positives = examples(toxic.where(drawn(toxic_texts, limits.toxic_examples)), limits.toxic_examples)
+    chosen = groups.where(drawn(all_texts, limits.unlabelled_examples)).drop("copies")
+    unlabelled = examples(lookup_join(texts.drop("doc_id"), chosen, ["text_hash"], "inner"), limits.unlabelled_examples)
+    weights = fit_positive_unlabelled(positives, unlabelled, text_prior, len(terms))
     return ToxicityModel(terms.filter(weights > 0), weights[weights > 0])

@@ -38,6 +38,26 @@ def test_unconfirmed_toxic_documents_are_found(spark, limits):
     assert all(0 <= score <= 1 for _, score, _ in scored)
 
 
+def harmless(count):
+    """Made-up words that no other text has."""
+    return " ".join(f"{at:04d}note" for at in range(count))
+
+
+def test_a_thousand_copies_of_a_long_toxic_text_count_once(spark):
+    records = corpus(2_000) + [(at, f"{harmless(1_000)} blorfhead") for at in range(2_000, 3_000)]
+    docs = documents(spark, records)
+    model = train_toxicity(docs, confirmed(spark, [*range(0, 2_000, 20), *range(2_000, 3_000, 4)]), 1_400 / 3_000)
+    assert_rows(model.score(docs).drop("score"), [(at, int(at % 5 == 0 or at >= 2_000)) for at, _ in records])
+    assert not any(term[0].isdigit() for term in model.terms.to_pylist())
+
+
+def test_thousands_of_terms_with_more_evidence_do_not_displace_an_insult(spark):
+    records = corpus(500) + [(at, f"{harmless(1_000)} blorfhead {at}") for at in range(2_000, 2_120)]
+    docs = documents(spark, records)
+    model = train_toxicity(docs, confirmed(spark, [*range(0, 500, 10), *range(2_000, 2_120, 2)]), 220 / 620)
+    assert_rows(model.score(docs).drop("score"), [(at, int(at % 5 == 0 or at >= 2_000)) for at, _ in records])
+
+
 @pytest.mark.parametrize(
     ("count", "doc_ids", "prior"), [(0, [1], 0.1), (9, [], 0.1), (9, [0], 0), (9, [0], 0.1), (9, [0, 5], 1)]
 )
