@@ -5,6 +5,7 @@ loss as clean text, less the share that the toxic documents in it must cause, es
 text. Keeping that estimate from going negative stops overfitting (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from finloom.llm.adam import Adam
 from finloom.llm.columns import text_bytes
-from finloom.llm.frames import collect_most_frequent, collect_sample, drawn
+from finloom.llm.frames import collect_sample, drawn
 from finloom.llm.ragged import Ragged, offsets_of
 from finloom.llm.tasks import derive, map_slices
 from finloom.llm.words import AT_PUNCTUATION, split_words
@@ -27,7 +28,6 @@ from finloom.session import materialize, materialize_with
 # written "stup*", and what is left without an ending of these lengths, written "stupi-".
 STEM_LENGTHS = (4, 6)
 ENDING_LENGTHS = (1, 2, 3)
-LONGEST_TERM_BYTES = 64
 # The log odds of a text without any term of the model.
 BASE_LOG_ODDS = -3.0
 # The log of how much better "mostly toxic" must explain a term's counts than "unrelated" does.
@@ -40,7 +40,10 @@ STEPS_PER_CHECK = 40
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on what training gathers: examples of each kind, and terms that are counted."""
+    """Bounds on what training gathers: examples of each kind, and rows that tell the tasks which terms to count.
+
+    Any number of terms can share those ``counted_terms`` rows, so they decide the speed and never the model.
+    """
 
     toxic_examples: int = 20_000
     unlabelled_examples: int = 100_000
@@ -77,15 +80,12 @@ def known_terms(texts: Ragged, vocabulary: pa.Array) -> Ragged:
     return _numbered_terms(words, sources, pc.index_in(terms, vocabulary))
 
 
-def _count_texts(terms: Ragged, copies: pa.Array) -> np.ndarray:
-    """How many texts have each term. The ``copies`` of a text share one count, wherever they lie."""
-    return np.bincount(terms.values, np.repeat(1 / np.asarray(copies), terms.lengths))
-
-
-def _count_all_terms(texts: Ragged) -> list:
+def _count_all_terms(copies: pa.Array, texts: Ragged) -> list:
+    """Each term, and how many texts have it. The ``copies`` of a text share one count, wherever they lie."""
     words, terms, sources = slice_terms(texts)
     encoded = terms.dictionary_encode()
-    return [encoded.dictionary, np.bincount(_numbered_terms(words, sources, encoded.indices).values)]
+    found = _numbered_terms(words, sources, encoded.indices)
+    return [encoded.dictionary, np.bincount(found.values, np.repeat(1 / np.asarray(copies), found.lengths))]
 
 
 def _chances(terms: Ragged, weights: np.ndarray) -> np.ndarray:
@@ -140,33 +140,35 @@ class ToxicityModel:
         return derive(docs, text_bytes(), keep, "score double, predicted int", classify)
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame, slots: int) -> DataFrame:
+    """All ``rows`` whose ``term`` is ``wanted``, and some others, by a Bloom filter of ``slots`` 64-bit words."""
+    slot = F.pmod(F.xxhash64("term"), F.lit(max(slots, 1))).alias("slot")
+    bits = F.expr("shiftleft(1L, hash(term) & 63) | shiftleft(1L, shiftright(hash(term), 6) & 63)")
+    marks = F.broadcast(wanted.groupBy(slot).agg(F.bit_or(bits).alias("marks")))
+    return rows.select("*", slot).join(marks, "slot").where(bits.bitwiseAND(marks.marks) == bits).select(rows.columns)
+
+
 def _telling_terms(
     toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, limits: Limits
 ) -> pa.Array:
     """The terms whose texts are confirmed about as often as toxic ones are. Every distinct text counts once."""
-    counted = (
-        map_slices(toxic.select("text"), "term string, toxic bigint", _count_all_terms)
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") > 1) & (F.octet_length("term") <= LONGEST_TERM_BYTES))
-    )
-    counted = collect_most_frequent(materialize(counted), "toxic", limits.counted_terms).sort_by("term")
-    candidates = texts.sparkSession.sparkContext.broadcast(counted["term"].combine_chunks())
-
-    def count(copies: pa.Array, slice_texts: Ragged) -> list:
-        counts = _count_texts(known_terms(slice_texts, candidates.value), copies)
-        return [np.flatnonzero(counts), counts[counts > 0]]
-
-    overall = map_slices(texts.select("copies", "text"), "number int, documents double", count)
-    overall = overall.groupBy("number").agg(F.rint(F.sum("documents")).alias("documents")).toArrow().sort_by("number")
-    confirmed, documents = counted["toxic"].to_numpy(), overall["documents"].to_numpy()
+    schema, total = "term string, texts double", F.rint(F.sum("texts"))
+    confirmed, documents = F.col("confirmed"), F.col("documents")
+    in_toxic = map_slices(toxic.select(F.lit(1).alias("copies"), "text"), schema, _count_all_terms)
+    # One text cannot tell its insults from its other rare words, and each adds at most -log(prior) to the evidence.
+    can_pass = (confirmed > 1) & (confirmed * -math.log(prior) >= LEAST_EVIDENCE)
+    candidates = materialize(in_toxic.groupBy("term").agg(total.alias("confirmed")).where(can_pass))
+    overall = map_slices(texts.select("copies", "text"), schema, _count_all_terms)
+    overall = _possibly_among(overall, candidates, limits.counted_terms)
+    counted = overall.groupBy("term").agg(total.alias("documents")).join(candidates, "term")
+
     # This share of toxic documents is confirmed. It stays below 1, so that one exception cannot disqualify a term.
     confirmed_share = min(0.95, sizes[0] / (prior * sizes[1]))
     unrelated = confirmed_share * prior
-    rate = np.clip(confirmed / documents, (confirmed_share + unrelated) / 2, confirmed_share)
-    evidence = confirmed * np.log(rate / unrelated) + (documents - confirmed) * np.log((1 - rate) / (1 - unrelated))
-    best = np.argsort(-evidence, kind="stable")
-    return counted["term"].combine_chunks().take(best[evidence[best] >= LEAST_EVIDENCE])
+    rate = F.least(F.greatest(confirmed / documents, F.lit((confirmed_share + unrelated) / 2)), F.lit(confirmed_share))
+    evidence = confirmed * F.log(rate / unrelated) + (documents - confirmed) * F.log((1 - rate) / (1 - unrelated))
+    telling = counted.select("term", evidence.alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE)
+    return telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
 def _distinct_toxic_texts(confirmed: DataFrame, chance: float) -> float:

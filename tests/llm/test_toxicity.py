@@ -58,6 +58,15 @@ def test_thousands_of_terms_with_more_evidence_do_not_displace_an_insult(spark):
     assert_rows(model.score(docs).drop("score"), [(at, int(at % 5 == 0 or at >= 2_000)) for at, _ in records])
 
 
+def test_the_model_is_the_same_however_few_terms_may_be_broadcast(spark, without_broadcasts):
+    docs = documents(spark, corpus(500) + corpus(50))
+    toxic = confirmed(spark, range(0, 500, 10))
+    usual, joined = (train_toxicity(docs, toxic, 0.2, limits) for limits in (Limits(), Limits(counted_terms=10)))
+    assert joined.terms.to_pylist() == usual.terms.to_pylist()
+    assert joined.weights.tolist() == usual.weights.tolist()
+    assert rows(joined.score(documents(spark, [(0, "snivwit")])), "predicted") == [(1,)]
+
+
 @pytest.mark.parametrize(
     ("count", "doc_ids", "prior"), [(0, [1], 0.1), (9, [], 0.1), (9, [0], 0), (9, [0], 0.1), (9, [0, 5], 1)]
 )
