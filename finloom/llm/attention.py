@@ -36,6 +36,11 @@ class Architecture:
         if not 0 <= self.overlap < self.window:
             raise ValueError("overlap must be at least 0 and less than window")
 
+    @property
+    def own_embeddings(self) -> int:
+        """How many tokens have an embedding to themselves."""
+        return self.embeddings - max(1, self.embeddings // 8)
+
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """With one head, queries and keys fold into ``affinity``, and values into ``from_context``."""
         return {
@@ -65,22 +70,29 @@ def cut_windows(ids: Ragged, end_id: int, window: int, overlap: int) -> tuple[np
     return stream[np.repeat(ids.offsets[:-1], counts) + starts], counted
 
 
-def assign_tokens(windows: np.ndarray, vocabulary: int, shape: Architecture) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's embedding and class, from sample windows.
+def token_ranks(counts: np.ndarray) -> np.ndarray:
+    """Each token's place by its count, from 0 for the most frequent."""
+    return np.argsort(np.argsort(-counts, kind="stable"))
+
+
+def count_contexts(before: np.ndarray, after: np.ndarray, shape: Architecture) -> np.ndarray:
+    """How often each frequent token follows each context, row after row, given the ranks of neighbouring tokens."""
+    cells = (after * CLUSTERING_CONTEXTS + before % CLUSTERING_CONTEXTS)[after < shape.own_embeddings]
+    return np.bincount(cells, minlength=shape.own_embeddings * CLUSTERING_CONTEXTS)
+
+
+def assign_tokens(counts: np.ndarray, contexts: np.ndarray, shape: Architecture) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's embedding and class, from the counts of tokens and of their contexts.
 
     Frequent tokens get an embedding of their own, and the rest share the last eighth. Tokens that follow
     the same tokens share a class, which is k-means under the likelihood. The last class takes
-    those that the sample says too little about.
+    those that are unseen or share an embedding.
     """
-    counts = np.bincount(windows.ravel(), minlength=vocabulary)
-    rank = np.argsort(np.argsort(-counts, kind="stable"))
-    own = shape.embeddings - max(1, shape.embeddings // 8)
+    vocabulary, rank, own = len(counts), token_ranks(counts), shape.own_embeddings
     embeddings = np.where(rank < own, rank, own + rank % (shape.embeddings - own))
 
     seen, clusters = min(own, np.count_nonzero(counts)), shape.classes - 1
-    before, after = rank[windows[:, :-1].ravel()], rank[windows[:, 1:].ravel()]
-    contexts = np.zeros((seen, CLUSTERING_CONTEXTS))
-    np.add.at(contexts, (after[after < seen], before[after < seen] % CLUSTERING_CONTEXTS), 1)
+    contexts = contexts.reshape(own, CLUSTERING_CONTEXTS)[:seen].astype(np.float64)
     cluster, likelihood = np.arange(seen) % clusters, -math.inf
     while seen > clusters:
         profiles = np.eye(clusters)[cluster].T @ contexts + TOKEN_PSEUDO_COUNT
@@ -114,9 +126,17 @@ class AttentionModel:
 
     @classmethod
     def untrained(cls, shape: Architecture, vocabulary: int, sample: np.ndarray, seed: int) -> "AttentionModel":
+        """A model with random weights for windows that are all in memory."""
+        counts = np.bincount(sample.ravel(), minlength=vocabulary)
+        ranks = token_ranks(counts).take(sample)
+        return cls.from_counts(shape, counts, count_contexts(ranks[:, :-1], ranks[:, 1:], shape), seed)
+
+    @classmethod
+    def from_counts(cls, shape: Architecture, counts: np.ndarray, contexts: np.ndarray, seed: int) -> "AttentionModel":
+        """A model with random weights for a corpus with these counts of tokens and of their contexts."""
         size = sum(map(math.prod, shape.shapes().values()))
         weights = np.random.default_rng(seed).normal(0, 0.15, size).astype(np.float32)
-        return cls(shape, *assign_tokens(sample, vocabulary, shape), np.zeros(vocabulary), weights)
+        return cls(shape, *assign_tokens(counts, contexts, shape), np.zeros(len(counts)), weights)
 
     @property
     def end_id(self) -> int:

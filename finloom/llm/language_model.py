@@ -1,7 +1,7 @@
 """Training the attention model on a corpus, and scoring every document with it."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.llm.adam import Adam
-from finloom.llm.attention import Architecture, AttentionModel, cut_windows
+from finloom.llm.attention import (
+    CLUSTERING_CONTEXTS,
+    Architecture,
+    AttentionModel,
+    count_contexts,
+    cut_windows,
+    token_ranks,
+)
 from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_sample, stage, sum_vectors
 from finloom.llm.ragged import Ragged
@@ -33,6 +40,31 @@ class Schedule:
     seed: int = 0
 
 
+def _untrained(stored: DataFrame, vocabulary: int, shape: Architecture, seed: int) -> AttentionModel:
+    """A model whose embeddings and classes are assigned by the counts of all ``stored`` ids and their contexts."""
+    id_type = np.min_scalar_type(vocabulary - 1)
+
+    def total(size: int, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((count(ids.view(id_type).values) for _, ids in slices(batches)), np.zeros(size, np.int64))
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
+
+        cells = stored.select("ids").mapInArrow(add, "cell bigint, count bigint")
+        cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+        return np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), size)
+
+    counts = total(vocabulary, lambda ids: np.bincount(ids, minlength=vocabulary))
+    rank = token_ranks(counts)
+
+    def in_context(ids: np.ndarray) -> np.ndarray:
+        # Every text ends in the end mark, so rolling also puts that before the first id of each.
+        ranks = rank.take(ids)
+        return count_contexts(np.roll(ranks, 1), ranks, shape)
+
+    contexts = total(shape.own_embeddings * CLUSTERING_CONTEXTS, in_context)
+    return AttentionModel.from_counts(shape, counts, contexts, seed)
+
+
 def _warm_up(stored: DataFrame, vocabulary: int, shape: Architecture, schedule: Schedule) -> AttentionModel:
     """A common starting point, close enough to a minimum that copies trained from it can be averaged."""
     id_type = np.min_scalar_type(vocabulary - 1)
@@ -49,7 +81,7 @@ def _warm_up(stored: DataFrame, vocabulary: int, shape: Architecture, schedule:
     windows = np.frombuffer(b"".join(sample["window"].to_pylist()), id_type).reshape(-1, shape.window + 1)
     counted = np.arange(shape.window) < sample["length"].to_numpy()[:, None]
 
-    model = AttentionModel.untrained(shape, vocabulary, windows, schedule.seed)
+    model = _untrained(stored, vocabulary, shape, schedule.seed)
     optimizer, random = Adam(model.weights), np.random.default_rng(schedule.seed)
     for rate in np.linspace(schedule.warm_up_rate, schedule.rate, schedule.warm_up_steps if len(windows) else 0):
         batch = random.integers(len(windows), size=shape.batch_windows)

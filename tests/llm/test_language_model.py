@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from finloom.llm import queries
 from finloom.llm.attention import Architecture, AttentionModel, cut_windows
-from finloom.llm.language_model import Schedule, score_with_attention
+from finloom.llm.language_model import Schedule, _warm_up, score_with_attention
 from finloom.llm.ragged import Ragged, offsets_of
 from finloom.llm.tokenizing import tokenizer_file
 from finloom.llm.unigrams import score_unigrams
 from tests.llm.samples import documents, odd_rows
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, frame, rows
 
 TINY = Architecture(window=5, overlap=2, width=4, hidden=6, classes=3, embeddings=8, batch_windows=3)
 END = 11
@@ -83,6 +83,17 @@ def test_held_out_text_is_likelier_when_it_keeps_a_rule_that_needs_attention(spa
     assert all(scores[at] < -48 for at in range(210, 220))
 
 
+def test_embeddings_and_classes_come_from_all_training_ids_however_small_the_warm_up(spark):
+    random, shares = np.random.default_rng(0), np.arange(1, END + 1) / sum(range(END + 1))
+    texts = [np.append(random.choice(END, 30, p=shares), END).astype(np.uint8) for _ in range(300)]
+    stored = frame(spark, "n_subwords bigint, ids binary", [(len(ids), ids.tobytes()) for ids in texts])
+    warmed = _warm_up(stored.repartition(3), END + 1, TINY, Schedule(warm_up_windows=2, warm_up_steps=1))
+    whole = AttentionModel.untrained(TINY, END + 1, np.concatenate([[END], *texts])[None], seed=0)
+    commonest = [token for token, _ in Counter(np.concatenate(texts).tolist()).most_common(7)]
+    assert warmed.token_embedding[commonest].tolist() == list(range(7))
+    assert warmed.token_class.tolist() == whole.token_class.tolist()
+
+
 @pytest.mark.parametrize("frequent_words", [0, 25])
 def test_word_counts_are_exact_however_few_are_broadcast(spark, frequent_words):
     records = odd_rows()
