@@ -7,9 +7,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from finloom.functions.vectors import unit_rows
 from finloom.jobs import documents as jobs
 from finloom.jobs.knowledge_index import KnowledgeIndex
-from finloom.operators import documents, extraction, transcripts
+from finloom.operators import documents, extraction, index_search, transcripts
 from finloom.operators.prose_extraction import extract_from_prose
 from finloom.plans import corpus
 from tests.support import assert_rows, cosine, count_terms, frame, land, read_records, rows
@@ -162,6 +163,35 @@ def test_a_table_of_questions_is_answered_from_the_stored_index(spark, data_dir,
     assert {doc_type for at, doc_type, _ in hits if names_filing[at]} == {"10k"}
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_search_is_exact_within_reach_and_copies_no_question_to_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(index_search, "_reach_needed", lambda *_: 7)
+    monkeypatch.setattr(index_search, "BLOCK_QUESTIONS", 128, raising=False)
+    monkeypatch.setattr(index_search, "BLOCK_ROWS", 90, raising=False)
+    random, types = np.random.default_rng(0), np.array(["10k", "10q"] * 512)
+    questions, passages = random.integers(-9, 10, (300, 8)), np.tile(random.integers(-9, 10, (128, 8)), (8, 1))
+    asked = [(str(at), row.tolist(), at, ["10q"] * (at % 2)) for at, row in enumerate(questions)]
+    filed = [(f"{at:04}", 0, str(types[at]), None, row.tolist(), at) for at, row in enumerate(passages)][::-1]
+    vector = "embedding array<float>, index_cell int"
+    asked = frame(spark, f"asker string, {vector}, sources array<string>", asked)
+    index = frame(spark, f"path string, chunk_no int, doc_type string, section string, {vector}", filed)
+
+    before = shuffled_bytes(spark)
+    hits = rows(index_search.search_index(asked, index, 10, 5, 1.0), "asker", "hit_rank", "path", "score")
+    assert shuffled_bytes(spark) - before < 2_000 * len(questions)
+
+    scores = (unit_rows(questions) @ unit_rows(passages).T).round(6)
+    scores[1::2, types != "10q"] = 0
+    scores[np.bitwise_count(np.arange(len(questions))[:, None] ^ np.arange(len(passages))) > 7] = 0
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert_rows(hits, [(str(at), n + 1, f"{row:04}", scores[at, row]) for (at, n), row in np.ndenumerate(best)])
+
+
 def test_risks_come_from_every_risk_section_in_order(spark):
     text = "- not a risk\n## RISK FACTORS \r\n- same \r\n - indented\n## Other\n- no\n"
     text += "## risk factors\n- same\n- third\n- fourth"
