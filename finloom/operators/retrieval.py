@@ -1,16 +1,25 @@
 """Finding passages for questions. A score is the cosine between the term counts of the two texts."""
 
 import logging
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from finloom.functions.columns import occurrences, value_hash
+from finloom.functions.term_counts import Scored, best_of_all, listed_pairs
 from finloom.functions.text import term_hashes
 from finloom.operators.audits import AUDIT_GROWTH, FIRST_AUDIT, attained_share
 from finloom.operators.documents import chunk_documents, latest_documents
-from finloom.operators.joins import TILE, join_tiles, lookup_join, salted_join, tile_hot_keys
+from finloom.operators.joins import TILE, join_tiles, lookup_join, tile_hot_keys
 from finloom.operators.ordering import top_per_key
 from finloom.operators.questions import company_mentions
 from finloom.session import materialize, materialize_all, materialize_with, shuffle_width
@@ -24,6 +33,18 @@ MIN_SCORE = 0.1
 FIRST_DEPTH = 8
 DEPTH_STEP = 4
 SEARCH_QUALITY = 0.87
+FAVOURITES = 10_000
+BLOCK_QUESTIONS = 4_096
+TILE_DEPTH = 8
+
+
+@dataclass(frozen=True)
+class Shortlists:
+    """What a question is compared with: ``depth`` ``champions`` of each of its terms, and all ``favourites``."""
+
+    depth: int
+    champions: DataFrame
+    favourites: Broadcast | None = None
 
 
 def _counted(rows: DataFrame, text: str, side: str) -> DataFrame:
@@ -131,13 +152,93 @@ def _champions(held: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _champion_hits(asked: DataFrame, held: DataFrame, champions: DataFrame, limit: int) -> DataFrame:
-    """The best passages among the champions of a question's terms. Each pair fetches its term counts once."""
-    visits = salted_join(asked.select("question_id", F.explode(F.map_keys("asked")).alias("term")), champions, ["term"])
-    pairs = visits.drop("term").repartition(shuffle_width(asked.sparkSession), "question_id").distinct()
-    counted = lookup_join(pairs.join(asked.hint("merge"), "question_id"), held, PASSAGE, "inner")
-    matches = counted.select("*", F.explode("asked").alias("term", "asked_count"))
-    return _best(_sum_matches(matches.withColumn("held_count", F.col("held")[F.col("term")])), limit)
+def _hit_schema(held: DataFrame) -> StructType:
+    schema = StructType().add("question_id", "string")
+    for name in PASSAGE:
+        schema.add(name, held.schema[name].dataType)
+    return schema.add("score", "double")
+
+
+def _first_rows(question: np.ndarray, limit: int, *order: np.ndarray) -> np.ndarray:
+    """The positions of each question's first ``limit`` rows under ``order``."""
+    ranked = np.lexsort([*reversed(order), question])
+    return ranked[np.arange(len(ranked)) - np.searchsorted(question[ranked], question[ranked]) < limit]
+
+
+def _batch_hits(
+    questions: pa.Table, passages: pa.Table, score: Callable[[pa.Table, pa.Table], Iterator[Scored]], limit: int
+) -> pa.Table:
+    """Each question's best hits among the pairs that ``score`` gives for two bounded batches."""
+    passages = passages.sort_by([(name, "ascending") for name in PASSAGE], null_placement="at_start")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for question, passage, scores in score(questions, passages) if len(passages) else ():
+        first = _first_rows(question, limit, -scores, passage)
+        found.append((question[first], passage[first], scores[first]))
+    question, passage, scores = map(np.concatenate, zip(*found))
+    cited = passages.select(PASSAGE).take(passage).columns
+    hits = pa.table([questions["question_id"].take(question), *cited, scores], ["question_id", *PASSAGE, "score"])
+    return hits.filter(scores > 0)
+
+
+def _all_pair_hits(questions: pa.Table, passages: pa.Table, limit: int) -> pa.Table:
+    return _batch_hits(questions, passages, partial(best_of_all, limit=limit), limit)
+
+
+def _exact_hits(sample: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+    """Exactly the best passages for a sample of questions, from one pass over the passages where they lie."""
+    questions = held.sparkSession.sparkContext.broadcast(sample.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _all_pair_hits(questions.value, pa.table(batch), limit).to_batches()
+
+    return _best(held.mapInArrow(search, _hit_schema(held)), limit)
+
+
+def _favourites(asked: DataFrame, held: DataFrame, limit: int) -> Broadcast:
+    """The passages, ``FAVOURITES`` at most, that are exact hits of a random sample of the questions."""
+    # Drawn independently of the audit's sample, which would otherwise flatter them.
+    sample = asked.orderBy(F.xxhash64(F.lit("favourites"), "question_id")).limit(FAVOURITES // limit)
+    favourites = held.join(F.broadcast(_exact_hits(sample, held, limit).select(*PASSAGE)), PASSAGE, "semi")
+    return held.sparkSession.sparkContext.broadcast(favourites.toArrow())
+
+
+def _champion_hits(asked: DataFrame, count: int, held: DataFrame, lists: Shortlists, limit: int) -> DataFrame:
+    """The best champions of each of ``count`` questions, per tile. A block of questions fetches a passage once.
+
+    Deeper lists are dealt over more tiles, so that a tile's size depends on neither the corpus nor the depth.
+    """
+    tasks, shards = shuffle_width(asked.sparkSession), math.ceil(lists.depth / TILE_DEPTH)
+    blocks = count // BLOCK_QUESTIONS + 1
+    asked = asked.withColumn("block", F.pmod(F.hash("question_id"), F.lit(blocks)))
+    wanted = asked.select("block", F.explode(F.map_keys("asked")).alias("term")).distinct()
+    visited = wanted.join(lists.champions, "term").repartition(tasks, *PASSAGE)
+    listed = visited.groupBy(*PASSAGE, "block").agg(F.collect_list("term").alias("listed"))
+    sides = (
+        asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
+        listed.join(held.hint("merge"), PASSAGE).withColumn("shard", F.pmod(F.hash(*PASSAGE), F.lit(shards))),
+    )
+    # toDF gives each side columns of its own, without which Spark cannot cogroup rows of one origin.
+    visitors, residents = (
+        side.toDF(*side.columns).repartition(tasks, "block", "shard").groupBy("block", "shard") for side in sides
+    )
+    return visitors.cogroup(residents).applyInArrow(
+        lambda questions, passages: _batch_hits(questions, passages, listed_pairs, limit), _hit_schema(held)
+    )
+
+
+def _shortlisted_hits(asked: DataFrame, count: int, held: DataFrame, lists: Shortlists, limit: int) -> DataFrame:
+    """The best passages among the champions of a question's terms and the favourites, if there are any."""
+    hits, favourites = _champion_hits(asked, count, held, lists, limit), lists.favourites
+    if favourites is None:
+        return _best(hits, limit)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _all_pair_hits(pa.table(batch), favourites.value, limit).to_batches()
+
+    hits = hits.union(asked.mapInArrow(search, _hit_schema(held)))
+    return _best(hits.repartition(shuffle_width(asked.sparkSession), "question_id").distinct(), limit)
 
 
 def _first_copies(chunks: DataFrame, limit: int) -> DataFrame:
@@ -155,38 +256,39 @@ def _with_copies(hits: DataFrame, copies: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _settled_champions(
+def _settled_shortlists(
     asked: DataFrame, count: int, held: DataFrame, limit: int, quality: float, depth: int
-) -> DataFrame:
-    """Champion lists that are deep enough for ``count`` questions, as a growing random sample of them shows."""
+) -> Shortlists:
+    """Shortlists that are long enough for ``count`` questions, as a growing random sample of them shows."""
 
     def totals(hits: DataFrame) -> pd.Series:
         return hits.groupBy("question_id").agg(F.sum("score")).toArrow().to_pandas().set_index("question_id").iloc[:, 0]
 
     def audit(size: int) -> tuple[DataFrame, pd.Series]:
         sample = materialize(asked.orderBy(F.xxhash64("question_id")).limit(size))
-        shared = lookup_join(
-            _postings(held, "held", *PASSAGE), _postings(sample, "asked", "question_id"), ["term"], "inner"
-        )
-        return sample, totals(_best(_sum_matches(shared), limit))
+        return sample, totals(_exact_hits(sample, held, limit))
 
     size, depth = FIRST_AUDIT, max(depth, limit)
-    (audited, attainable), champions = audit(size), _champions(held, depth)
+    (audited, attainable), lists = audit(size), Shortlists(depth, _champions(held, depth))
     while True:
-        attained = totals(_champion_hits(audited, held, champions, limit)).reindex(attainable.index, fill_value=0.0)
+        attained = totals(_shortlisted_hits(audited, size, held, lists, limit))
+        attained = attained.reindex(attainable.index, fill_value=0.0)
         share, at_least = attained_share(attained.to_numpy(), attainable.to_numpy(), count)
         log.info(
             "Search depth %d attains %.3f, and at least %.3f, on %d questions", depth, share, at_least, len(attained)
         )
         if (share if size >= count else at_least) >= quality or depth >= held.count():
-            return champions
+            return lists
         # A larger audit is only worth its cost if halving the margin would settle the matter.
         if size < count and (share + at_least) / 2 >= quality:
             size *= AUDIT_GROWTH
             audited, attainable = audit(size)
+        elif lists.favourites is None:
+            lists = replace(lists, favourites=_favourites(asked, held, limit))
+            log.info("Every question also visits %d favourite passages", len(lists.favourites.value))
         else:
             depth *= DEPTH_STEP
-            champions = _champions(held, depth)
+            lists = replace(lists, depth=depth, champions=_champions(held, depth))
 
 
 def search_corpus(
@@ -204,6 +306,10 @@ def search_corpus(
     lower confidence bound on the share of the exact total score reaches ``quality``. At full depth the
     search is exact.
 
+    The larger the corpus, the more often the best passage combines several common words without being a
+    champion of any. So before the lists are deepened, every question also visits a bounded number of
+    favourites: the exact hits of another sample of the questions.
+
     Equal questions are searched once, and equal passages as one, so boilerplate cannot fill a list. Ties
     go to the lower ids, so only the first ``limit`` copies can be hits.
     """
@@ -212,8 +318,8 @@ def search_corpus(
     asked, count = materialize_with(distinct.where(F.size("asked") > 0), F.count("*"))
     copies = materialize(count_passages(_first_copies(chunks, limit)))
     held = copies.where(F.col("copy_no") == 1).select(*PASSAGE, "held", "held_squares")
-    hits = _champion_hits(asked, held, _settled_champions(asked, count, held, limit, quality, depth), limit)
-    hits = _with_copies(hits, copies, limit).withColumnRenamed("question_id", "wording")
+    hits = _shortlisted_hits(asked, count, held, _settled_shortlists(asked, count, held, limit, quality, depth), limit)
+    hits = _with_copies(materialize(hits), copies, limit).withColumnRenamed("question_id", "wording")
     return lookup_join(worded, hits, ["wording"], "inner").select(
         "question_id", "hit_rank", *PASSAGE, "section", "score"
     )

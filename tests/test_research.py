@@ -11,7 +11,7 @@ from finloom.operators import questions, retrieval
 from finloom.operators.cited_answers import DECLINED
 from finloom.operators.documents import chunk_documents
 from finloom.plans import corpus, research
-from tests.support import add_file, cosine, count_terms, frame, read_records, rows, utc
+from tests.support import add_file, assert_rows, cosine, count_terms, frame, read_records, rows, utc
 
 COMPANIES = [
     ("AB", "Acmé Tool & Die", ["Big Two", "?", None]),
@@ -114,3 +114,17 @@ def test_corpus_search_goes_deeper_when_champions_mislead_but_not_for_copies(spa
         (0, n, 35 + n, 1.0) for n in range(1, 6)
     ]
     assert caplog.text.count("Search depth") == attempts
+
+
+def test_passages_that_combine_common_words_are_found_without_deeper_lists(spark, caplog, monkeypatch):
+    monkeypatch.setattr(retrieval, "FAVOURITES", 50, raising=False)
+    monkeypatch.setattr(retrieval, "BLOCK_QUESTIONS", 16, raising=False)
+    texts = [f"{term} " * times for term in "abcd" for times in range(1, 151)]
+    texts += ["a b c d " * times for times in range(1, 6)] + ["a b c d name7", "?"]
+    chunks = chunk_documents(frame(spark, "doc_id bigint, text string", enumerate(texts)))
+    table = frame(spark, "questions", asked(*(f"a b c d name{at}" for at in range(60))))
+    with caplog.at_level(logging.INFO, "finloom"):
+        hits = retrieval.search_corpus(table, chunks).select("question_id", "hit_rank", "doc_id", "score")
+    expected = [(at, n + 1, 600 + n, 0.8**0.5) for at in range(60) for n in range(5) if at != 7]
+    assert_rows(hits, [*expected, (7, 1, 605, 1.0), *((7, n + 2, 600 + n, 0.8**0.5) for n in range(4))])
+    assert caplog.text.count("Search depth") == caplog.text.count("Search depth 8 ") == 2
