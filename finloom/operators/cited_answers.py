@@ -55,9 +55,10 @@ def _periods_of(day: Column, today: Column) -> Column:
 
 def _price_statements(prices: DataFrame, today: Column) -> DataFrame:
     close, day = F.col("price_close"), F.col("date")
+    calendar = prices.select(day).dropna().distinct().withColumn("periods", _periods_of(day, today))
     periods = (
-        prices.where(day.isNotNull())
-        .withColumn("period", F.explode(_periods_of(day, today)))
+        lookup_join(prices, calendar, ["date"], "inner")
+        .withColumn("period", F.explode("periods"))
         .groupBy(F.col("company_name").alias("ticker"), "period")
         .agg(
             F.max(F.struct(close, -F.unix_date(day), day)).alias("peak"),
@@ -131,7 +132,8 @@ def _told_figures(requests: DataFrame, statements: DataFrame) -> DataFrame:
     text = F.coalesce(
         "text", fill('{}: the period "{}" could not be read.', name, unread), fill("{}: not on record.", label)
     )
-    return lookup_join(wanted, statements, ["ticker", "period", "topic"]).withColumns({"label": label, "text": text})
+    told = lookup_join(materialize(wanted), statements, ["ticker", "period", "topic"])
+    return materialize(told.withColumns({"label": label, "text": text}))
 
 
 def _rankings(told: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
     hits = hits.withColumnRenamed("question_id", "search").repartition(shuffle_width(hits.sparkSession), *SEARCH)
 
     def singular(words: Column) -> Column:
-        return F.transform(words, lambda word: F.regexp_replace(word, r"s\z", ""))
+        return F.transform(words, lambda word: F.left(word, F.length(word) - word.endswith("s").cast("int")))
 
     def with_terms(text: Column, at: Column) -> Column:
         said = singular(term_set(F.concat_ws(" ", "section", text)))
@@ -169,7 +171,7 @@ def _best_statements(searches: DataFrame, passages: DataFrame) -> DataFrame:
     statement, shared, wanted = F.col("statement"), F.col("shared"), F.col("top_count")
     best_first = Window.partitionBy(*SEARCH).orderBy(-shared, ~statement.startswith("- "), *PASSAGE, "at")
     found = (
-        lookup_join(hits, passages.select(*PASSAGE, "chunk_text", parts), PASSAGE, "inner")
+        lookup_join(materialize(hits), passages.select(*PASSAGE, "chunk_text", parts), PASSAGE, "inner")
         .select("*", F.inline("parts"))
         .withColumn("shared", F.size(F.array_intersect("said", "subject")))
         .where((shared > 0) & (statement != ""))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finloom.functions.columns import computed_once, present, text_array
+from finloom.functions.columns import bind, computed_once, present, text_array
 from finloom.functions.text import find_all, or_empty, terms
+from finloom.operators.joins import lookup_join
 from finloom.operators.questions import DOCUMENT_TERMS, SOURCE_PHRASES, named_companies, named_sources, says
-from finloom.session import shuffle_width
+from finloom.session import materialize, shuffle_width
 
 PRICE_WORDS = "close|closing|prices?|stock|shares?"
 # Each topic as (what an answer calls it, the phrases that ask for it).
@@ -86,7 +87,7 @@ def _topics(said: Column) -> Column:
 def _periods(said: Column) -> Column:
     relative = present(*(F.when(says(said, phrases), name) for name, phrases in RELATIVE_PERIODS.items()))
     named = F.array_distinct(F.concat(relative, find_all(said, rf"\b{YEAR}\b", 1)))
-    return F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(ANY_TIME)))
+    return bind(named, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(ANY_TIME))))
 
 
 def _subject(said: Column) -> Column:
@@ -95,7 +96,7 @@ def _subject(said: Column) -> Column:
         F.split(said, r"(?<!\br) and "), lambda half: says(half, "|".join(DOCUMENT_TERMS)) | ~says(half, ANY_TOPIC)
     )
     wording = _without(F.array_join(halves, " "), TOP_COUNT, YEAR, *RELATIVE_PERIODS.values(), *SOURCE_PHRASES.values())
-    return _telling_terms(wording)
+    return bind(wording, _telling_terms)
 
 
 def _telling_terms(wording: Column) -> Column:
@@ -126,23 +127,27 @@ def read_requests(questions: DataFrame, companies: DataFrame) -> DataFrame:
     nameless = F.aggregate(F.sort_array("names", asc=False), spaced, remove)
     said = F.col("said")
     unread = F.regexp_substr(_without(said, *RELATIVE_PERIODS.values()), F.lit(rf"\b(?:{OTHER_PERIOD})\b"))
-    return (
-        questions.repartition(shuffle_width(questions.sparkSession), "question_id")
+    tasks = shuffle_width(questions.sparkSession)
+    asked = materialize(
+        questions.repartition(tasks, "question_id")
         .join(named, "question_id", "left")
         .select("question_id", "tickers", "names", F.posexplode(parts).alias("part_no", "part"))
         .where((F.col("part") != "") | (F.col("part_no") == 0))
         .withColumn("said", computed_once(F.replace(nameless, F.lit("research and development"), F.lit("research"))))
-        .select(
-            "question_id",
-            "part_no",
-            F.explode_outer("tickers").alias("ticker"),
-            _topics(said).alias("topics"),
-            _periods(said).alias("periods"),
-            unread.alias("unread_period"),
-            says(said, GROWTH).alias("by_growth"),
-            _subject(said).alias("subject"),
-            _telling_terms(F.regexp_extract(said, FOCUS, 1)).alias("focus"),
-            named_sources(said).alias("sources"),
-            _top_count(said).alias("top_count"),
-        )
+        .select("question_id", "part_no", F.explode_outer("tickers").alias("ticker"), said)
     )
+    wordings = asked.select(said).distinct().repartition(tasks)
+    # What is said is null if a question names no company, and otherwise never empty.
+    wording = or_empty(said).alias("wording")
+    readings = wordings.select(
+        wording,
+        _topics(said).alias("topics"),
+        _periods(said).alias("periods"),
+        unread.alias("unread_period"),
+        says(said, GROWTH).alias("by_growth"),
+        _subject(said).alias("subject"),
+        bind(F.regexp_extract(said, FOCUS, 1), _telling_terms).alias("focus"),
+        named_sources(said).alias("sources"),
+        _top_count(said).alias("top_count"),
+    )
+    return lookup_join(asked.select("*", wording), readings, ["wording"], "inner").drop("said", "wording")

@@ -114,7 +114,7 @@ def company_hits(
         matches = matches.where(F.coalesce("source", "doc_type") == F.col("doc_type"))
     within = ["ticker"] if per_company else []
     scored = _sum_matches(matches, *within).withColumn("score", F.round("score", 6))
-    best = _best(scored.where(F.col("score") >= min_score), limit, *within).drop("ticker")
+    best = materialize(_best(scored.where(F.col("score") >= min_score), limit, *within).drop("ticker"))
     return lookup_join(best, held.select(*PASSAGE, "ticker", "doc_type", "section"), PASSAGE, "inner")
 
 

@@ -1,9 +1,12 @@
 """Typical research questions with hand-worked answers. The companies and documents are made up for the tests."""
 
 from datetime import date
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from finloom.operators import cited_answers, joins, requests, retrieval
 from finloom.plans import research
 from tests.support import add_file, rows, utc
 
@@ -101,3 +104,17 @@ def test_written_answers_are_scored_against_their_evidence_and_the_expected_answ
     scored = research.score_cited_answers(spark, library).orderBy("question_id")
     scores = rows(scored, "groundedness", "correctness", "passed")
     assert [scores[at] for at in (0, 1, 8)] == [(1.0, None, None), (1.0, 0.0, False), (1.0, pytest.approx(4 / 6), True)]
+
+
+def test_lookups_too_large_to_broadcast_give_the_same_answers_without_searching_again(spark, library, monkeypatch):
+    scored, sum_matches = spark.sparkContext.accumulator(0), retrieval._sum_matches
+    counted = F.udf(lambda score: scored.add(1) or score, "double").asNondeterministic()
+    monkeypatch.setattr(retrieval, "_sum_matches", lambda *by: sum_matches(*by).withColumn("score", counted("score")))
+    rows(research.write_cited_answers(spark, library))
+    once = scored.value
+
+    for module in (cited_answers, requests, retrieval):
+        monkeypatch.setattr(module, "lookup_join", partial(joins.lookup_join, broadcast_bytes=0), raising=False)
+    answers = rows(research.write_cited_answers(spark, library), "question_id", "answer")
+    assert sorted(answers) == list(enumerate(ANSWERS.values()))
+    assert scored.value - once == once > 0
