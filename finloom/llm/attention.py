@@ -8,6 +8,7 @@ not over the vocabulary, and the probabilities of all tokens still add up to one
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -18,6 +19,8 @@ from finloom.llm.ragged import Ragged, ranges
 LARGEST_SCORE = 30.0
 TOKEN_PSEUDO_COUNT = 0.1
 CLUSTERING_CONTEXTS = 256
+# Up to this many rows, BLAS multiplies narrow matrices where they lie instead of repacking them first.
+PRODUCT_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,41 @@ def assign_tokens(counts: np.ndarray, contexts: np.ndarray, shape: Architecture)
     return embeddings, np.where(from_last <= clusters, from_last, np.append(cluster, clusters)[np.minimum(rank, seen)])
 
 
+@lru_cache(maxsize=16)
+def _bound(value: float, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """NumPy compares with a whole array several times faster than with a number."""
+    return np.full(shape, value, dtype)
+
+
 def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -LARGEST_SCORE, LARGEST_SCORE, out=scores), out=scores)
+    np.minimum(scores, _bound(LARGEST_SCORE, scores.shape, scores.dtype), out=scores)
+    np.maximum(scores, _bound(-LARGEST_SCORE, scores.shape, scores.dtype), out=scores)
+    return np.exp(scores, out=scores)
+
+
+def _times(tall: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """``tall @ layer``, in slabs of rows."""
+    product, layer = np.empty((len(tall), layer.shape[1]), tall.dtype), np.ascontiguousarray(layer)
+    for start in range(0, len(tall), PRODUCT_ROWS):
+        np.matmul(tall[start : start + PRODUCT_ROWS], layer, out=product[start : start + PRODUCT_ROWS])
+    return product
+
+
+@cache
+def _causal_mask(window: int, dtype: np.dtype) -> np.ndarray:
+    return np.tri(window, dtype=dtype)
+
+
+@cache
+def _cell_numbers(shape: tuple[int, ...]) -> np.ndarray:
+    return np.arange(math.prod(shape)).reshape(shape)
+
+
+def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to its row of ``totals``. Read as complex numbers, they go two at a time."""
+    if totals.shape[1] % 2 == 0:
+        totals, values = (part.view(np.result_type(part, np.complex64)) for part in (totals, values))
+    np.add.at(totals.ravel(), _cell_numbers(totals.shape).take(rows, axis=0).ravel(), values.ravel())
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -146,10 +182,13 @@ class AttentionModel:
         """The natural log of the probability of each id after those before it. Rows end in ``end_id``."""
         windows, counted = cut_windows(ids, self.end_id, self.shape.window, self.shape.overlap)
         of_class, layers = np.empty(counted.shape, self.weights.dtype), self._layers(self.weights)
-        for batch in self.batches(len(windows)):
-            *_, odds = self._forward(layers, self.token_embedding.take(windows[batch, :-1]))
-            chosen = odds.take(self._targets(windows[batch]))
-            of_class[batch] = np.log(chosen / _row_sums(odds)).reshape(-1, self.shape.window)
+        # Past a text's first window, the overlap is only context and needs no predictions.
+        for first, group in ((0, np.flatnonzero(counted[:, 0])), (self.shape.overlap, np.flatnonzero(~counted[:, 0]))):
+            for batch in self.batches(len(group)):
+                scored = windows.take(group[batch], axis=0)
+                *_, odds = self._forward(layers, self.token_embedding.take(scored[:, :-1]), first)
+                chosen = odds.take(self._targets(scored[:, first:]))
+                of_class[group[batch], first:] = np.log(chosen / _row_sums(odds)).reshape(len(scored), -1)
         counts = self.token_counts + TOKEN_PSEUDO_COUNT
         in_class = np.log(counts / np.bincount(self.token_class, counts)[self.token_class])
         return ids.with_values(of_class[counted] + in_class.take(ids.values))
@@ -157,7 +196,7 @@ class AttentionModel:
     def gradient(self, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy of the counted predictions."""
         layers, rows = self._layers(self.weights), self.token_embedding.take(windows[:, :-1])
-        inputs, queries, attention, context, hidden, odds = self._forward(layers, rows)
+        inputs, keys, queries, attention, context, hidden, odds = self._forward(layers, rows)
         gradient = np.empty_like(self.weights)
         into, flat = self._layers(gradient), inputs.reshape(context.shape)
 
@@ -165,13 +204,13 @@ class AttentionModel:
         d_scores = np.multiply(odds, (share / _row_sums(odds))[:, None], out=odds)
         d_scores.ravel()[self._targets(windows)] -= share
         into["to_class"][:] = hidden.T @ d_scores
-        d_hidden = d_scores @ layers["to_class"].T
+        d_hidden = _times(d_scores, layers["to_class"].T)
         d_hidden *= hidden > 0
         into["from_token"][:] = flat.T @ d_hidden
         into["from_context"][:] = context.T @ d_hidden
 
-        d_context = d_hidden @ layers["from_context"].T
-        d_affinities = d_context.reshape(inputs.shape) @ inputs.transpose(0, 2, 1)
+        d_context = _times(d_hidden, layers["from_context"].T)
+        d_affinities = d_context.reshape(inputs.shape) @ keys
         d_affinities -= _row_sums(d_context * context).reshape(*rows.shape, 1)
         d_affinities *= attention
         d_queries = (d_affinities @ inputs).reshape(flat.shape)
@@ -179,30 +218,33 @@ class AttentionModel:
 
         d_inputs = attention.transpose(0, 2, 1) @ d_context.reshape(inputs.shape)
         d_inputs += d_affinities.transpose(0, 2, 1) @ queries
-        d_inputs += (d_hidden @ layers["from_token"].T + d_queries @ layers["affinity"].T).reshape(inputs.shape)
+        d_flat = _times(d_hidden, layers["from_token"].T)
+        d_flat += _times(d_queries, layers["affinity"].T)
+        d_inputs += d_flat.reshape(inputs.shape)
         into["position"][:] = d_inputs.sum(0)
         into["embedding"][:] = 0
-        cells = rows.reshape(-1, 1) * self.shape.width + np.arange(self.shape.width)
-        np.add.at(into["embedding"].ravel(), cells.ravel(), d_inputs.ravel())
+        _add_rows(into["embedding"], rows, d_inputs)
         return gradient
 
     def batches(self, windows: int) -> Iterator[slice]:
         step = self.shape.batch_windows
         return (slice(start, start + step) for start in range(0, windows, step))
 
-    def _forward(self, layers: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, layers: dict[str, np.ndarray], rows: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
+        """The inputs of whole windows, and every later layer's values at the places from ``first`` on."""
         inputs = layers["embedding"].take(rows, axis=0)
         inputs += layers["position"]
-        flat = inputs.reshape(-1, self.shape.width)
-        queries = (flat @ layers["affinity"]).reshape(inputs.shape)
-        attention = _exponentials(queries @ inputs.transpose(0, 2, 1))
-        attention *= np.tri(self.shape.window, dtype=attention.dtype)
-        attention *= (1 / _row_sums(attention.reshape(-1, self.shape.window))).reshape(*rows.shape, 1)
+        flat = inputs[:, first:].reshape(-1, self.shape.width)
+        queries = _times(flat, layers["affinity"]).reshape(len(rows), -1, self.shape.width)
+        keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
+        attention = _exponentials(queries @ keys)
+        attention *= _causal_mask(self.shape.window, attention.dtype)[first:]
+        attention *= (1 / _row_sums(attention.reshape(-1, self.shape.window))).reshape(len(rows), -1, 1)
         context = (attention @ inputs).reshape(flat.shape)
-        hidden = flat @ layers["from_token"]
-        hidden += context @ layers["from_context"]
-        np.clip(hidden, 0, np.inf, out=hidden)
-        return inputs, queries, attention, context, hidden, _exponentials(hidden @ layers["to_class"])
+        hidden = _times(flat, layers["from_token"])
+        hidden += _times(context, layers["from_context"])
+        np.maximum(hidden, _bound(0.0, hidden.shape, hidden.dtype), out=hidden)
+        return inputs, keys, queries, attention, context, hidden, _exponentials(_times(hidden, layers["to_class"]))
 
     def _targets(self, windows: np.ndarray) -> np.ndarray:
         """Where the class of each predicted token lies among the flattened scores."""

@@ -59,6 +59,22 @@ def test_a_prediction_sees_only_earlier_tokens_of_its_text_and_adds_up_to_one(mo
     assert other_history[6] != pytest.approx(scored[0, 6])
 
 
+def test_scoring_makes_no_predictions_for_the_overlap(model, monkeypatch):
+    ids, forward, predicted = id_rows([*range(END), 3, 1, END]), model._forward, []
+    windows, counted = cut_windows(ids, END, TINY.window, TINY.overlap)
+    everywhere = forward(model._layers(model.weights), model.token_embedding.take(windows[:, :-1]))[-1]
+
+    def recorded(*arguments):
+        layers = forward(*arguments)
+        predicted.extend(layers[-1])
+        return layers
+
+    monkeypatch.setattr(model, "_forward", recorded)
+    model.log_probabilities(ids)
+    assert len(predicted) == len(ids.values)
+    assert np.allclose(predicted, everywhere[counted.ravel()])
+
+
 def test_the_gradient_is_that_of_the_log_probability(model):
     ids = id_rows([3, 1, 4, 1, 5, 9, 2, 6, END], [END], [7, 7, END])
     gradient = model.gradient(*cut_windows(ids, END, TINY.window, TINY.overlap))
