@@ -6,6 +6,7 @@ not over the vocabulary, and the probabilities of all tokens still add up to one
 """
 
 import math
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -18,9 +19,11 @@ from finloom.llm.ragged import Ragged, ranges
 # Scores are clipped to this size before exponentials are taken, which keeps those within 32-bit floats.
 LARGEST_SCORE = 30.0
 TOKEN_PSEUDO_COUNT = 0.1
+# A power of two, so that the low bits of a rank give its context.
 CLUSTERING_CONTEXTS = 256
 # Up to this many rows, BLAS multiplies narrow matrices where they lie instead of repacking them first.
 PRODUCT_ROWS = 1024
+LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -67,9 +70,11 @@ def cut_windows(ids: Ragged, end_id: int, window: int, overlap: int) -> tuple[np
     starts = ranges(np.zeros_like(counts), counts) * stride
     edge = np.full(window + 1, end_id, ids.values.dtype)
     stream = sliding_window_view(np.concatenate([edge[:1], ids.values, edge]), window + 1)
-    places = np.arange(window)
-    counted = places < (np.repeat(lengths, counts) - starts)[:, None]
-    counted[starts > 0, :overlap] = False
+    # What counts depends only on how many ids are left, and on whether the window is its row's first.
+    patterns = np.tile(np.tri(window + 1, window, -1, bool), (2, 1))
+    patterns[window + 1 :, :overlap] = False
+    left = np.minimum(np.repeat(lengths, counts) - starts, window)
+    counted = patterns.take(left + (window + 1) * (starts > 0), axis=0)
     return stream[np.repeat(ids.offsets[:-1], counts) + starts], counted
 
 
@@ -80,7 +85,7 @@ def token_ranks(counts: np.ndarray) -> np.ndarray:
 
 def count_contexts(before: np.ndarray, after: np.ndarray, shape: Architecture) -> np.ndarray:
     """How often each frequent token follows each context, row after row, given the ranks of neighbouring tokens."""
-    cells = (after * CLUSTERING_CONTEXTS + before % CLUSTERING_CONTEXTS)[after < shape.own_embeddings]
+    cells = (after * CLUSTERING_CONTEXTS + (before & (CLUSTERING_CONTEXTS - 1)))[after < shape.own_embeddings]
     return np.bincount(cells, minlength=shape.own_embeddings * CLUSTERING_CONTEXTS)
 
 
@@ -108,29 +113,59 @@ def assign_tokens(counts: np.ndarray, contexts: np.ndarray, shape: Architecture)
     return embeddings, np.where(from_last <= clusters, from_last, np.append(cluster, clusters)[np.minimum(rank, seen)])
 
 
-@lru_cache(maxsize=16)
-def _bound(value: float, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
-    """NumPy compares with a whole array several times faster than with a number."""
-    return np.full(shape, value, dtype)
+def _exponentials(scores: np.ndarray, out: np.ndarray | None) -> np.ndarray:
+    if scores.max() > LARGEST_SCORE or scores.min() < -LARGEST_SCORE:
+        scores.clip(-LARGEST_SCORE, LARGEST_SCORE, out=scores)
+    return np.exp(scores, out=out)
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    np.minimum(scores, _bound(LARGEST_SCORE, scores.shape, scores.dtype), out=scores)
-    np.maximum(scores, _bound(-LARGEST_SCORE, scores.shape, scores.dtype), out=scores)
-    return np.exp(scores, out=scores)
+class _Buffer:
+    """An array with one matrix for each of a batch's ``windows``, also seen as ``rows`` and as ``slabs`` of rows."""
 
+    def __init__(self, memory: np.ndarray, windows: int, rows: int, columns: int):
+        self.windows = memory[: windows * rows * columns].reshape(windows, rows, columns)
+        self.rows = self.windows.reshape(-1, columns)
+        self.slabs = self.windows.reshape(-1, math.gcd(windows * rows, PRODUCT_ROWS), columns)
 
-def _times(tall: np.ndarray, layer: np.ndarray) -> np.ndarray:
-    """``tall @ layer``, in slabs of rows."""
-    product, layer = np.empty((len(tall), layer.shape[1]), tall.dtype), np.ascontiguousarray(layer)
-    for start in range(0, len(tall), PRODUCT_ROWS):
-        np.matmul(tall[start : start + PRODUCT_ROWS], layer, out=product[start : start + PRODUCT_ROWS])
-    return product
 
+class _Workspace:
+    """The buffers for batches of one size. Those that are never needed at the same time share their memory.
 
-@cache
-def _causal_mask(window: int, dtype: np.dtype) -> np.ndarray:
-    return np.tri(window, dtype=dtype)
+    They lie end to end and each starts a cache line, which vector instructions prefer to NumPy's own placement.
+    """
+
+    def __init__(self, shape: Architecture, windows: int, first: int, dtype: np.dtype):
+        window, width, places = shape.window, shape.width, shape.window - first
+        room = windows * window * max(window, width, shape.hidden, shape.classes) + LINE_BYTES
+        free = np.empty(7 * room, dtype)
+
+        def sharing(*matrices: tuple[int, int]) -> list[_Buffer]:
+            nonlocal free
+            aligned = free[-free.ctypes.data % LINE_BYTES // dtype.itemsize :]
+            free = aligned[windows * max(map(math.prod, matrices)) :]
+            return [_Buffer(aligned, windows, *matrix) for matrix in matrices]
+
+        self.inputs, self.d_direct = sharing((window, width), (window, width))
+        self.keys, self.d_inputs = sharing((width, window), (window, width))
+        self.queries, self.d_queries = sharing((places, width), (places, width))
+        self.attention, self.d_part = sharing((places, window), (window, width))
+        self.context, self.d_affinities = sharing((places, width), (places, window))
+        self.hidden, self.d_hidden = sharing((places, shape.hidden), (places, shape.hidden))
+        self.tokens, self.part, self.scores, self.d_context = sharing(
+            (places, width), (places, shape.hidden), (places, shape.classes), (places, width)
+        )
+        self.identity, self.causal_mask = np.eye(window, dtype=dtype), np.tri(window, dtype=dtype)[first:]
+
+
+@lru_cache(maxsize=6)
+def _workspace(thread: int, shape: Architecture, windows: int, first: int, dtype: np.dtype) -> _Workspace:
+    """A workspace that ``thread`` has to itself from batch to batch."""
+    return _Workspace(shape, windows, first, dtype)
+
+
+def _across(values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """One value for each row of ``like``, repeated along it. For short rows this is faster than broadcasting."""
+    return values.repeat(like.shape[-1]).reshape(like.shape)
 
 
 @cache
@@ -145,9 +180,14 @@ def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     np.add.at(totals.ravel(), _cell_numbers(totals.shape).take(rows, axis=0).ravel(), values.ravel())
 
 
+@cache
+def _ones(size: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones(size, dtype)
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """Much faster than ``sum`` for short rows."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+    return matrix @ _ones(matrix.shape[1], matrix.dtype)
 
 
 @dataclass
@@ -185,10 +225,7 @@ class AttentionModel:
         # Past a text's first window, the overlap is only context and needs no predictions.
         for first, group in ((0, np.flatnonzero(counted[:, 0])), (self.shape.overlap, np.flatnonzero(~counted[:, 0]))):
             for batch in self.batches(len(group)):
-                scored = windows.take(group[batch], axis=0)
-                *_, odds = self._forward(layers, self.token_embedding.take(scored[:, :-1]), first)
-                chosen = odds.take(self._targets(scored[:, first:]))
-                of_class[group[batch], first:] = np.log(chosen / _row_sums(odds)).reshape(len(scored), -1)
+                of_class[group[batch], first:] = self._class_scores(layers, windows.take(group[batch], axis=0), first)
         counts = self.token_counts + TOKEN_PSEUDO_COUNT
         in_class = np.log(counts / np.bincount(self.token_class, counts)[self.token_class])
         return ids.with_values(of_class[counted] + in_class.take(ids.values))
@@ -196,33 +233,40 @@ class AttentionModel:
     def gradient(self, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy of the counted predictions."""
         layers, rows = self._layers(self.weights), self.token_embedding.take(windows[:, :-1])
-        inputs, keys, queries, attention, context, hidden, odds = self._forward(layers, rows)
-        gradient = np.empty_like(self.weights)
-        into, flat = self._layers(gradient), inputs.reshape(context.shape)
+        work, odds = self._forward(layers, rows, in_place=True)
+        inputs, attention, context, hidden = work.inputs, work.attention, work.context, work.hidden
+        gradient = np.zeros_like(self.weights)
+        into = self._layers(gradient)
+
+        def back(d_outputs: np.ndarray, layer: str, out: _Buffer) -> _Buffer:
+            np.matmul(d_outputs, np.ascontiguousarray(layers[layer].T), out=out.slabs)
+            return out
 
-        share = (counted.ravel() / max(1, np.count_nonzero(counted))).astype(odds.dtype)
-        d_scores = np.multiply(odds, (share / _row_sums(odds))[:, None], out=odds)
+        share = counted.ravel() * odds.dtype.type(1 / max(1, np.count_nonzero(counted)))
+        d_scores = np.multiply(odds, _across(share / _row_sums(odds), odds), out=odds)
         d_scores.ravel()[self._targets(windows)] -= share
-        into["to_class"][:] = hidden.T @ d_scores
-        d_hidden = _times(d_scores, layers["to_class"].T)
-        d_hidden *= hidden > 0
-        into["from_token"][:] = flat.T @ d_hidden
-        into["from_context"][:] = context.T @ d_hidden
-
-        d_context = _times(d_hidden, layers["from_context"].T)
-        d_affinities = d_context.reshape(inputs.shape) @ keys
-        d_affinities -= _row_sums(d_context * context).reshape(*rows.shape, 1)
-        d_affinities *= attention
-        d_queries = (d_affinities @ inputs).reshape(flat.shape)
-        into["affinity"][:] = flat.T @ d_queries
-
-        d_inputs = attention.transpose(0, 2, 1) @ d_context.reshape(inputs.shape)
-        d_inputs += d_affinities.transpose(0, 2, 1) @ queries
-        d_flat = _times(d_hidden, layers["from_token"].T)
-        d_flat += _times(d_queries, layers["affinity"].T)
-        d_inputs += d_flat.reshape(inputs.shape)
-        into["position"][:] = d_inputs.sum(0)
-        into["embedding"][:] = 0
+        np.matmul(hidden.rows.T, d_scores, out=into["to_class"])
+        active = hidden.rows > 0
+        d_hidden = back(work.scores.slabs, "to_class", work.d_hidden)
+        d_hidden.rows *= active
+        np.matmul(inputs.rows.T, d_hidden.rows, out=into["from_token"])
+        np.matmul(context.rows.T, d_hidden.rows, out=into["from_context"])
+
+        d_context, d_affinities = back(d_hidden.slabs, "from_context", work.d_context), work.d_affinities
+        expected = _row_sums(np.multiply(d_context.rows, context.rows, out=context.rows))
+        np.matmul(d_context.windows, work.keys.windows, out=d_affinities.windows)
+        d_affinities.rows -= _across(expected, d_affinities.rows)
+        d_affinities.rows *= attention.rows
+
+        d_inputs, d_queries = work.d_inputs.windows, work.d_queries
+        np.matmul(attention.windows.mT, d_context.windows, out=d_inputs)
+        d_inputs += np.matmul(d_affinities.windows.mT, work.queries.windows, out=work.d_part.windows)
+        np.matmul(d_affinities.windows, inputs.windows, out=d_queries.windows)
+        np.matmul(inputs.rows.T, d_queries.rows, out=into["affinity"])
+        d_direct = back(d_queries.slabs, "affinity", work.d_direct)
+        d_direct.rows += back(d_hidden.slabs, "from_token", work.d_part).rows
+        d_inputs += d_direct.windows
+        d_inputs.sum(0, out=into["position"])
         _add_rows(into["embedding"], rows, d_inputs)
         return gradient
 
@@ -230,26 +274,45 @@ class AttentionModel:
         step = self.shape.batch_windows
         return (slice(start, start + step) for start in range(0, windows, step))
 
-    def _forward(self, layers: dict[str, np.ndarray], rows: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
-        """The inputs of whole windows, and every later layer's values at the places from ``first`` on."""
-        inputs = layers["embedding"].take(rows, axis=0)
+    def _class_scores(self, layers: dict[str, np.ndarray], windows: np.ndarray, first: int) -> np.ndarray:
+        """The log probability of the next token's class at the places from ``first`` on."""
+        odds = self._forward(layers, self.token_embedding.take(windows[:, :-1]), first)[-1]
+        chosen = odds.take(self._targets(windows[:, first:]))
+        return np.log(chosen / _row_sums(odds)).reshape(len(windows), -1)
+
+    def _forward(
+        self, layers: dict[str, np.ndarray], rows: np.ndarray, first: int = 0, in_place: bool = False
+    ) -> tuple[_Workspace, np.ndarray]:
+        """Every layer's values, and the odds of the classes at the places from ``first`` on.
+
+        The next batch overwrites the workspace, and also the odds if they are computed ``in_place``.
+        """
+        work = _workspace(threading.get_ident(), self.shape, len(rows), first, self.weights.dtype)
+        inputs, attention, hidden = work.inputs.windows, work.attention, work.hidden
+        # No row is out of range; the mode only spares NumPy a copy of the result.
+        layers["embedding"].take(rows, axis=0, out=inputs, mode="clip")
         inputs += layers["position"]
-        flat = inputs[:, first:].reshape(-1, self.shape.width)
-        queries = _times(flat, layers["affinity"]).reshape(len(rows), -1, self.shape.width)
-        keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
-        attention = _exponentials(queries @ keys)
-        attention *= _causal_mask(self.shape.window, attention.dtype)[first:]
-        attention *= (1 / _row_sums(attention.reshape(-1, self.shape.window))).reshape(len(rows), -1, 1)
-        context = (attention @ inputs).reshape(flat.shape)
-        hidden = _times(flat, layers["from_token"])
-        hidden += _times(context, layers["from_context"])
-        np.maximum(hidden, _bound(0.0, hidden.shape, hidden.dtype), out=hidden)
-        return inputs, keys, queries, attention, context, hidden, _exponentials(_times(hidden, layers["to_class"]))
+        tokens = work.tokens if first else work.inputs
+        if first:
+            tokens.windows[:] = inputs[:, first:]
+        np.matmul(tokens.slabs, layers["affinity"], out=work.queries.slabs)
+        # A product with the identity transposes faster than a copy does.
+        np.matmul(inputs.mT, work.identity, out=work.keys.windows)
+        np.matmul(work.queries.windows, work.keys.windows, out=attention.windows)
+        _exponentials(attention.rows, attention.rows)
+        attention.windows *= work.causal_mask
+        attention.rows *= _across(1 / _row_sums(attention.rows), attention.rows)
+        np.matmul(attention.windows, inputs, out=work.context.windows)
+        np.matmul(tokens.slabs, layers["from_token"], out=hidden.slabs)
+        hidden.slabs += np.matmul(work.context.slabs, layers["from_context"], out=work.part.slabs)
+        hidden.rows.clip(0, np.inf, out=hidden.rows)
+        np.matmul(hidden.slabs, layers["to_class"], out=work.scores.slabs)
+        return work, _exponentials(work.scores.rows, work.scores.rows if in_place else None)
 
     def _targets(self, windows: np.ndarray) -> np.ndarray:
         """Where the class of each predicted token lies among the flattened scores."""
         classes = self.token_class.take(windows[:, 1:]).ravel()
-        return np.arange(len(classes)) * self.shape.classes + classes
+        return np.arange(0, len(classes) * self.shape.classes, self.shape.classes) + classes
 
     def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         layers, start = {}, 0

@@ -54,7 +54,7 @@ def _untrained(stored: DataFrame, vocabulary: int, shape: Architecture, seed: in
         return np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), size)
 
     counts = total(vocabulary, lambda ids: np.bincount(ids, minlength=vocabulary))
-    rank = token_ranks(counts)
+    rank = token_ranks(counts).astype(np.int32)
 
     def in_context(ids: np.ndarray) -> np.ndarray:
         # Every text ends in the end mark, so rolling also puts that before the first id of each.
@@ -103,8 +103,9 @@ def _train_epoch(stored: DataFrame, model: AttentionModel, schedule: Schedule, e
             counts += np.bincount(ids.values, minlength=vocabulary)
             windows, counted = cut_windows(ids, copy.end_id, copy.shape.window, 0)
             order = random.permutation(len(windows))
+            windows, counted = windows.take(order, axis=0), counted.take(order, axis=0)
             for batch in copy.batches(len(windows)):
-                optimizer.step(copy.gradient(windows[order[batch]], counted[order[batch]]), schedule.rate)
+                optimizer.step(copy.gradient(windows[batch], counted[batch]), schedule.rate)
         if counts.any():
             yield pa.record_batch({"vector": [np.concatenate([counts, copy.weights * counts.sum()]).tobytes()]})
 

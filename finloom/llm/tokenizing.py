@@ -1,18 +1,19 @@
 """Token ids for slices of texts. Each distinct word is encoded once per worker, not once per occurrence."""
 
+import operator
 import os
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from finloom.llm.ragged import Ragged
+from finloom.llm.lexicon import Lexicon
+from finloom.llm.ragged import Ragged, offsets_of
 from finloom.llm.tasks import per_worker
 
 Encode = Callable[[str], Sequence[int]]
@@ -22,9 +23,9 @@ ID_TYPE = np.dtype("<u4")
 CACHED_PIECES = 500_000
 CACHED_PIECE_BYTES = 32
 LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
+PLAIN_WORD = f"^ ?[{LATIN_LETTERS}]+$"
 # Every kind of place at which ``cut_pieces`` cuts or must not cut, and every letter of a plain word.
-PROBE = f"It's one,  two...\n\nA\nB \n c  d  6 7.5, é ́x.'s (y)!! z-z {LATIN_LETTERS}"
+PROBE = f"It's one,  two...\n\nA\nB \n c  d  6 7.5, é ́x.'s (y)!! z-z é,\nÉ ×. ÷! {LATIN_LETTERS}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,6 +41,10 @@ def cut_pieces(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
     """
     data = texts.values
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # In UTF-8, 0xC3 starts the accented ``LATIN_LETTERS`` and the signs for times and divided by.
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
     sign = (data > ord(" ")) & (data <= ord("/")) & (data != ord("'"))
     line_feed = data == ord("\n")
     cuts = np.zeros(len(data) + 1, bool)
@@ -60,6 +65,14 @@ def word_splitter(rules: Tokenizer) -> Callable[[str], list[str]]:
     return lambda text: [word for word, _ in split(normalize(text))]
 
 
+def _id_rows(rows: Iterable[Sequence[int]]) -> Ragged:
+    ids, offsets = [], [0]
+    for row in rows:
+        ids += row
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+
 class PieceEncoder:
     """Gives the ids of ``encode_text`` for many texts, piece by piece, and remembers a bounded number of pieces.
 
@@ -69,39 +82,48 @@ class PieceEncoder:
 
     def __init__(self, rules: Tokenizer, encode_text: Encode, encode_word: Encode):
         self._encode_text, self._encode_word = encode_text, encode_word
-        self._known: dict[bytes, bytes] = {}
+        self._known, self._known_ids = Lexicon(CACHED_PIECES), pa.array([], pa.large_binary())
         split = word_splitter(rules)
-        self._spelling = ["".join(split(chr(code))) for code in range(0x100)]
+        self._spelling = pa.array(["".join(split(chr(code))) for code in range(0x100)], pa.large_string())
         added = [token.content for token in rules.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, *added, PROBE])
         pieces, _ = cut_pieces(Ragged.from_binary(pa.array([probe])))
-        self.piecewise = b"".join(map(self._piece_ids, pieces.to_pylist())) == self._pack(encode_text(probe))
+        self.piecewise = np.array_equal(self._encode_pieces(pieces).values, encode_text(probe))
 
     def __call__(self, texts: Ragged) -> Ragged:
         if not self.piecewise:
-            whole = [self._pack(self._encode_text(text.tobytes().decode())) for text in texts]
-            return Ragged.from_binary(pa.array(whole, pa.large_binary()), ID_TYPE)
+            return _id_rows(self._encode_text(text.tobytes().decode()) for text in texts)
         pieces, offsets = cut_pieces(texts)
-        pieces = pieces.dictionary_encode()
-        known = self._known.get
-        encoded = [known(piece) or self._piece_ids(piece) for piece in pieces.dictionary.to_numpy(False).tolist()]
-        # The pieces that were met last are the rarest, so they go first.
-        while len(self._known) > CACHED_PIECES * 0.9:
-            self._known.popitem()
-        ids = Ragged.from_binary(pa.array(encoded, pa.large_binary()).take(pieces.indices), ID_TYPE)
+        numbers = self._known.find(pieces)
+        missing = np.flatnonzero(numbers < 0)
+        new = pieces.take(missing).dictionary_encode()
+        new_ids = self._encode_pieces(new.dictionary).to_binary()
+        numbers[missing] = len(self._known) + np.asarray(new.indices)
+        ids = Ragged.from_binary(pa.concat_arrays([self._known_ids, new_ids]).take(numbers), ID_TYPE)
+        self._remember(new.dictionary, new_ids)
         return Ragged(ids.values, ids.offsets[offsets])
 
-    def _piece_ids(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        plain = PLAIN_WORD.fullmatch(text)
-        ids = self._pack(self._encode_word(text.translate(self._spelling)) if plain else self._encode_text(text))
-        if len(piece) <= CACHED_PIECE_BYTES and len(self._known) < CACHED_PIECES:
-            self._known[piece] = ids
-        return ids
-
-    @staticmethod
-    def _pack(ids: Sequence[int]) -> bytes:
-        return pack(f"<{len(ids)}I", *ids)
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Keep short pieces while there is room. Those that are met later are the rarer ones."""
+        short = np.flatnonzero(np.asarray(pc.binary_length(pieces)) <= CACHED_PIECE_BYTES)
+        kept = short[: CACHED_PIECES - len(self._known)]
+        if len(kept):
+            self._known.add(pieces.take(kept))
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(kept)])
+
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
+        texts = pieces.cast(pa.large_string())
+        plain = pc.match_substring_regex(texts, PLAIN_WORD)
+        texts = pc.replace_with_mask(texts, plain, self._spelled(texts.filter(plain)))
+        encoders = np.where(plain.to_numpy(False), self._encode_word, self._encode_text)
+        return _id_rows(map(operator.call, encoders, texts.to_numpy(False)))
+
+    def _spelled(self, words: pa.Array) -> pa.Array:
+        """Plain words as the tokenizer's model is given them."""
+        letters = Ragged.from_binary(words).values.tobytes().decode().encode("latin-1")
+        spelled = Ragged.from_binary(self._spelling.take(np.frombuffer(letters, np.uint8)))
+        offsets = offsets_of(np.asarray(pc.utf8_length(words)))
+        return Ragged(spelled.values, spelled.offsets[offsets]).to_binary().cast(words.type)
 
 
 def library_encoder(definition: str) -> PieceEncoder:

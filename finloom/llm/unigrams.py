@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_most_frequent, stage
+from finloom.llm.lexicon import Lexicon
 from finloom.llm.ragged import Ragged
-from finloom.llm.tasks import derive, map_slices
-from finloom.llm.words import split_words
+from finloom.llm.tasks import derive, map_slices, per_worker
+from finloom.llm.words import cut_words, split_words
 from finloom.session import materialize_with
 
 FREQUENT_WORDS = 200_000
@@ -27,6 +27,13 @@ def _count_words(in_training: pa.Array, texts: Ragged) -> list:
     return [words.vocabulary, np.bincount(trained, minlength=len(words.vocabulary)), np.bincount(words.codes.values)]
 
 
+def _log_counts(counted: pa.Table) -> tuple[Lexicon, np.ndarray]:
+    """The ``counted`` words and ``log10(count + 1)`` of each, followed by a 0 for any other word."""
+    lexicon = Lexicon(len(counted))
+    lexicon.add(counted["word"].combine_chunks())
+    return lexicon, np.log10(np.append(counted["count"].to_numpy(), 0) + 1)
+
+
 def score_unigrams(
     docs: DataFrame, training: Column, keep: Sequence[str] = ("doc_id",), frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
@@ -47,19 +54,18 @@ def score_unigrams(
     counts, words, distinct = materialize_with(counts, F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0))
     ends = texts.where("training").count()
     short = counts.where(F.length("word") <= FREQUENT_WORD_BYTES)
-    frequent = docs.sparkSession.sparkContext.broadcast(collect_most_frequent(short, "uses", frequent_words))
+    frequent = per_worker(docs.sparkSession, collect_most_frequent(short, "uses", frequent_words), _log_counts)
 
     def add_frequent(slice_texts: Ragged) -> list:
-        found = split_words(slice_texts)
-        places = pc.index_in(found.vocabulary, frequent.value["word"].cast(found.vocabulary.type))
-        count = np.asarray(frequent.value["count"].take(places).fill_null(0))
-        codes = found.codes
-        others = codes.where(np.asarray(places.is_null()).take(codes.values))
+        lexicon, log_counts = frequent()
+        found, offsets = cut_words(slice_texts)
+        numbers = lexicon.find(found)
+        logs, others = Ragged(log_counts.take(numbers), offsets), np.flatnonzero(numbers < 0)
         return [
-            codes.lengths,
-            codes.with_values((count > 0).take(codes.values)).sums(np.int64),
-            codes.with_values(np.log10(count + 1).take(codes.values)).sums(),
-            pa.LargeListArray.from_arrays(others.offsets, found.vocabulary.take(others.values)),
+            logs.lengths,
+            logs.with_values(logs.values > 0).sums(np.int64),
+            logs.sums(),
+            pa.LargeListArray.from_arrays(np.searchsorted(others, offsets), found.take(others)),
         ]
 
     partial = derive(texts, F.col("text"), texts.columns[:-2], PARTIAL_SUMS, add_frequent)

@@ -33,8 +33,8 @@ class Words:
         return self.codes.with_values(known[self.codes.values])
 
 
-def split_words(texts: Ragged, table: bytes = AT_WHITE_SPACE) -> Words:
-    """The runs of bytes that a ``folding`` table does not turn into spaces."""
+def cut_words(texts: Ragged, table: bytes = AT_WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
+    """The runs of bytes that a ``folding`` table does not turn into spaces, and the offsets of each text's runs."""
     folded = texts.values.tobytes().translate(table)
     inside = np.frombuffer(folded, np.uint8) != SPACE
     continues = np.zeros(len(inside) + 1, bool)
@@ -42,8 +42,14 @@ def split_words(texts: Ragged, table: bytes = AT_WHITE_SPACE) -> Words:
     continues[texts.offsets] = False
     firsts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
     letters = np.frombuffer(folded.translate(None, b" "), np.uint8)
-    encoded = Ragged(letters, offsets_of(lasts - firsts + 1)).to_binary().dictionary_encode()
-    return Words(Ragged(np.asarray(encoded.indices), np.searchsorted(firsts, texts.offsets)), encoded.dictionary)
+    return Ragged(letters, offsets_of(lasts - firsts + 1)).to_binary(), np.searchsorted(firsts, texts.offsets)
+
+
+def split_words(texts: Ragged, table: bytes = AT_WHITE_SPACE) -> Words:
+    """The words that ``cut_words`` gives, with each distinct one spelled out once."""
+    words, offsets = cut_words(texts, table)
+    encoded = words.dictionary_encode()
+    return Words(Ragged(np.asarray(encoded.indices), offsets), encoded.dictionary)
 
 
 def odd_multipliers(purpose: str, count: int) -> list[np.uint64]:

@@ -1,3 +1,4 @@
+import cProfile
 import hashlib
 import json
 import random
@@ -70,6 +71,24 @@ def test_a_full_cache_and_a_tokenizer_that_cannot_be_cut_change_no_id(monkeypatc
             ]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_accented_letters_beside_signs_and_line_feeds_get_the_ids_of_the_library(name):
+    _, codec, cached = coders(name)
+    texts = [f"a{x}{sign}\n{x}{sign}s {x}\u0301{sign}" for x in map(chr, range(0x80, 0x180)) for sign in "!',-./"]
+    for encode in (codec.encode, cached):
+        assert [row.tolist() for row in encode(as_slice(texts))] == library_ids(name, texts)
+
+
+def test_remembered_pieces_cost_no_python_call_each():
+    draw, encoder = random.Random(0), library_encoder(read_definition(tokenizer_file(WORD_TOKENIZER)))
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(20_000))]
+    encoder(as_slice(texts))
+    with cProfile.Profile() as profile:
+        again = encoder(as_slice(texts))
+    assert sum(entry.callcount for entry in profile.getstats()) < 1_000
+    assert [row.tolist() for row in again] == library_ids(WORD_TOKENIZER, texts)
+
+
 def test_settings_that_would_change_the_ids_are_refused(tmp_path):
     definition = json.loads(Path(tokenizer_file(WORD_TOKENIZER)).read_text())
     definition["model"]["dropout"] = 0.1

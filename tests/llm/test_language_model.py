@@ -1,6 +1,8 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -85,6 +87,38 @@ def test_the_gradient_is_that_of_the_log_probability(model):
         model.weights[at] -= 1e-7
 
 
+@pytest.fixture
+def full_batches():
+    shape = Architecture()
+    windows = np.random.default_rng(0).integers(500, size=(12, shape.batch_windows, shape.window + 1))
+    return AttentionModel.untrained(shape, 501, windows[0], seed=0), windows, np.ones(windows[..., 1:].shape, bool)
+
+
+def test_a_training_step_reuses_the_memory_of_the_one_before(full_batches):
+    model, windows, counted = full_batches
+    model.gradient(windows[0], counted[0])
+    tracemalloc.start()
+    try:
+        model.gradient(windows[1], counted[1])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    one_layer = counted[1].size * model.shape.width * model.weights.itemsize
+    assert peak < 7 * one_layer
+
+
+def test_gradients_do_not_depend_on_earlier_batches_or_other_threads(full_batches):
+    model, windows, counted = full_batches
+    backwards = list(map(model.gradient, windows[::-1], counted))
+    with ThreadPoolExecutor(4) as threads:
+        assert np.array_equal(list(threads.map(model.gradient, windows, counted)), backwards[::-1])
+
+
+def test_huge_weights_still_give_finite_scores(model):
+    model.weights = (model.weights * 100).astype(np.float32)
+    assert np.isfinite(model.log_probabilities(id_rows([*range(END), END])).values).all()
+
+
 def test_held_out_text_is_likelier_when_it_keeps_a_rule_that_needs_attention(spark):
     def text(seed, keeps_rule):
         colors = np.random.default_rng(seed).choice(["red", "green", "blue", "black"], (40, 2))
