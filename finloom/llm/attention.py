@@ -24,6 +24,10 @@ CLUSTERING_CONTEXTS = 256
 # Up to this many rows, BLAS multiplies narrow matrices where they lie instead of repacking them first.
 PRODUCT_ROWS = 1024
 LINE_BYTES = 64
+# What is the same for every window is laid out for this many, since NumPy is slow to repeat a short operand.
+TILE_WINDOWS = 32
+# Scores do not depend on how windows are batched, and the layers of this many stay in the processor's cache.
+SCORED_WINDOWS = 128
 
 
 @dataclass(frozen=True)
@@ -113,59 +117,89 @@ def assign_tokens(counts: np.ndarray, contexts: np.ndarray, shape: Architecture)
     return embeddings, np.where(from_last <= clusters, from_last, np.append(cluster, clusters)[np.minimum(rank, seen)])
 
 
-def _exponentials(scores: np.ndarray, out: np.ndarray | None) -> np.ndarray:
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
     if scores.max() > LARGEST_SCORE or scores.min() < -LARGEST_SCORE:
         scores.clip(-LARGEST_SCORE, LARGEST_SCORE, out=scores)
-    return np.exp(scores, out=out)
+    return np.exp(scores, out=scores)
 
 
 class _Buffer:
-    """An array with one matrix for each of a batch's ``windows``, also seen as ``rows`` and as ``slabs`` of rows."""
+    """A matrix for each of a batch's ``windows``, also seen as ``rows``, ``slabs`` of rows and ``tiles`` of windows."""
 
     def __init__(self, memory: np.ndarray, windows: int, rows: int, columns: int):
         self.windows = memory[: windows * rows * columns].reshape(windows, rows, columns)
         self.rows = self.windows.reshape(-1, columns)
         self.slabs = self.windows.reshape(-1, math.gcd(windows * rows, PRODUCT_ROWS), columns)
+        self.tiles = self.windows.reshape(-1, math.gcd(windows, TILE_WINDOWS), rows, columns)
+
+
+def _aligned(size: int, dtype: np.dtype) -> np.ndarray:
+    """Zeros that start a cache line, which vector instructions prefer to NumPy's own placement."""
+    memory = np.zeros(size + LINE_BYTES, dtype)
+    return memory[-memory.ctypes.data % LINE_BYTES // dtype.itemsize :][:size]
 
 
 class _Workspace:
     """The buffers for batches of one size. Those that are never needed at the same time share their memory.
 
-    They lie end to end and each starts a cache line, which vector instructions prefer to NumPy's own placement.
+    In ``training``, a layer's values are needed until its gradient is known, and otherwise only by the next layers.
     """
 
-    def __init__(self, shape: Architecture, windows: int, first: int, dtype: np.dtype):
+    def __init__(self, shape: Architecture, windows: int, first: int, training: bool, dtype: np.dtype):
         window, width, places = shape.window, shape.width, shape.window - first
-        room = windows * window * max(window, width, shape.hidden, shape.classes) + LINE_BYTES
-        free = np.empty(7 * room, dtype)
-
-        def sharing(*matrices: tuple[int, int]) -> list[_Buffer]:
-            nonlocal free
-            aligned = free[-free.ctypes.data % LINE_BYTES // dtype.itemsize :]
-            free = aligned[windows * max(map(math.prod, matrices)) :]
-            return [_Buffer(aligned, windows, *matrix) for matrix in matrices]
-
-        self.inputs, self.d_direct = sharing((window, width), (window, width))
-        self.keys, self.d_inputs = sharing((width, window), (window, width))
-        self.queries, self.d_queries = sharing((places, width), (places, width))
-        self.attention, self.d_part = sharing((places, window), (window, width))
-        self.context, self.d_affinities = sharing((places, width), (places, window))
-        self.hidden, self.d_hidden = sharing((places, shape.hidden), (places, shape.hidden))
-        self.tokens, self.part, self.scores, self.d_context = sharing(
-            (places, width), (places, shape.hidden), (places, shape.classes), (places, width)
-        )
-        self.identity, self.causal_mask = np.eye(window, dtype=dtype), np.tri(window, dtype=dtype)[first:]
+        room = windows * window * max(window, width, shape.hidden, math.ceil(shape.classes / 2))
+        memory = _aligned((8 if training else 5) * room, dtype)
+
+        def sharing(number: int, *matrices: tuple[int, int]) -> list[_Buffer]:
+            return [_Buffer(memory[number * room :], windows, *matrix) for matrix in matrices]
+
+        whole, keys, narrow, square = (window, width), (width, window), (places, width), (places, window)
+        hidden, scores = (places, shape.hidden), (places, shape.classes)
+        # The scores take up two rooms.
+        if training:
+            self.inputs, self.d_direct = sharing(0, whole, whole)
+            self.keys, self.d_inputs = sharing(1, keys, whole)
+            self.queries, self.d_queries = sharing(2, narrow, narrow)
+            self.attention, self.d_part = sharing(3, square, whole)
+            self.context, self.d_affinities = sharing(4, narrow, square)
+            self.hidden, self.d_hidden = sharing(5, hidden, hidden)
+            self.part, self.scores, self.d_context = sharing(6, hidden, scores, narrow)
+        else:
+            self.inputs, self.part, self.scores = sharing(0, whole, hidden, scores)
+            self.queries, self.context = sharing(1, narrow, narrow)
+            self.attention, self.hidden = sharing(2, square, hidden)
+            self.keys, self.tokens = sharing(3, keys) + sharing(4, narrow)
+
+        def tile(like: _Buffer) -> np.ndarray:
+            return _aligned(like.tiles[0].size, dtype).reshape(like.tiles[0].shape)
+
+        self.position, self.causal_mask, self.zeros = tile(self.inputs), tile(self.attention), tile(self.hidden)
+        self.causal_mask[:], self.identity = np.tri(window)[first:], np.eye(window, dtype=dtype)
+        # Where each place's first class lies among the flattened scores.
+        self.first_classes = np.arange(windows * places) * shape.classes
+        slabs, slab_rows, _ = self.scores.slabs.shape
+        self._row_values = np.zeros((slabs, 2, slab_rows), dtype)
+        self._across = _aligned(slab_rows * max(window, shape.classes), dtype)
+
+    def by_row(self, operation: np.ufunc, matrix: _Buffer, values: np.ndarray) -> None:
+        """Combine each row of ``matrix`` with its one of the ``values``, in place.
+
+        For short rows, a product with ones repeats a value faster than broadcasting does. BLAS only takes
+        that product on if it has two terms, so the second is zero.
+        """
+        slabs = matrix.slabs
+        across, ones = self._across[: slabs[0].size].reshape(slabs.shape[1:]), _ones((2, slabs.shape[2]), slabs.dtype)
+        self._row_values[:, 0] = values.reshape(slabs.shape[:2])
+        for slab, terms in zip(slabs, self._row_values.mT):
+            operation(slab, np.matmul(terms, ones, out=across), out=slab)
 
 
 @lru_cache(maxsize=6)
-def _workspace(thread: int, shape: Architecture, windows: int, first: int, dtype: np.dtype) -> _Workspace:
+def _workspace(
+    thread: int, shape: Architecture, windows: int, first: int, training: bool, dtype: np.dtype
+) -> _Workspace:
     """A workspace that ``thread`` has to itself from batch to batch."""
-    return _Workspace(shape, windows, first, dtype)
-
-
-def _across(values: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """One value for each row of ``like``, repeated along it. For short rows this is faster than broadcasting."""
-    return values.repeat(like.shape[-1]).reshape(like.shape)
+    return _Workspace(shape, windows, first, training, dtype)
 
 
 @cache
@@ -181,8 +215,8 @@ def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 
 @cache
-def _ones(size: int, dtype: np.dtype) -> np.ndarray:
-    return np.ones(size, dtype)
+def _ones(shape: int | tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    return np.ones(shape, dtype)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -190,6 +224,10 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ _ones(matrix.shape[1], matrix.dtype)
 
 
+def _batches(windows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, windows, size))
+
+
 @dataclass
 class AttentionModel:
     """All ``weights`` lie in one vector, so that copies trained apart are easily averaged."""
@@ -220,22 +258,44 @@ class AttentionModel:
 
     def log_probabilities(self, ids: Ragged) -> Ragged:
         """The natural log of the probability of each id after those before it. Rows end in ``end_id``."""
-        windows, counted = cut_windows(ids, self.end_id, self.shape.window, self.shape.overlap)
+        codes = self._token_codes()
+        coded = ids.with_values(codes.take(ids.values))
+        windows, counted = cut_windows(coded, codes[self.end_id], self.shape.window, self.shape.overlap)
         of_class, layers = np.empty(counted.shape, self.weights.dtype), self._layers(self.weights)
         # Past a text's first window, the overlap is only context and needs no predictions.
         for first, group in ((0, np.flatnonzero(counted[:, 0])), (self.shape.overlap, np.flatnonzero(~counted[:, 0]))):
-            for batch in self.batches(len(group)):
-                of_class[group[batch], first:] = self._class_scores(layers, windows.take(group[batch], axis=0), first)
+            of_class[group, first:] = self._class_scores(layers, windows.take(group, axis=0), first)
         counts = self.token_counts + TOKEN_PSEUDO_COUNT
         in_class = np.log(counts / np.bincount(self.token_class, counts)[self.token_class])
         return ids.with_values(of_class[counted] + in_class.take(ids.values))
 
     def gradient(self, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy of the counted predictions."""
-        layers, rows = self._layers(self.weights), self.token_embedding.take(windows[:, :-1])
-        work, odds = self._forward(layers, rows, in_place=True)
+        return self._gradient(self._layers(self.weights), *self._decoded(self._token_codes().take(windows)), counted)
+
+    def gradients(self, windows: np.ndarray, counted: np.ndarray) -> Iterator[np.ndarray]:
+        """The ``gradient`` of one batch after another. The weights may be updated in place between them."""
+        layers, (rows, classes) = self._layers(self.weights), self._decoded(self._token_codes().take(windows))
+        for batch in _batches(len(windows), self.shape.batch_windows):
+            yield self._gradient(layers, rows[batch], classes[batch], counted[batch])
+
+    def _token_codes(self) -> np.ndarray:
+        """Each token's embedding and class as one small number, so that a single lookup gives both."""
+        codes = self.token_embedding * self.shape.classes + self.token_class
+        return codes.astype(np.min_scalar_type(max(self.shape.classes, codes.max())))
+
+    def _decoded(self, windows: np.ndarray, first: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The embeddings in windows of codes, and the classes that the places from ``first`` on have to predict."""
+        rows = windows // self.shape.classes
+        return rows[:, :-1], (windows - rows * self.shape.classes)[:, first + 1 :]
+
+    def _gradient(
+        self, layers: dict[str, np.ndarray], rows: np.ndarray, classes: np.ndarray, counted: np.ndarray
+    ) -> np.ndarray:
+        rows = rows.astype(np.intp)
+        work, odds = self._forward(layers, rows, training=True)
         inputs, attention, context, hidden = work.inputs, work.attention, work.context, work.hidden
-        gradient = np.zeros_like(self.weights)
+        gradient = np.empty_like(self.weights)
         into = self._layers(gradient)
 
         def back(d_outputs: np.ndarray, layer: str, out: _Buffer) -> _Buffer:
@@ -243,8 +303,9 @@ class AttentionModel:
             return out
 
         share = counted.ravel() * odds.dtype.type(1 / max(1, np.count_nonzero(counted)))
-        d_scores = np.multiply(odds, _across(share / _row_sums(odds), odds), out=odds)
-        d_scores.ravel()[self._targets(windows)] -= share
+        work.by_row(np.multiply, work.scores, share / _row_sums(odds))
+        d_scores = work.scores.rows
+        np.subtract.at(d_scores.ravel(), work.first_classes + classes.ravel(), share)
         np.matmul(hidden.rows.T, d_scores, out=into["to_class"])
         active = hidden.rows > 0
         d_hidden = back(work.scores.slabs, "to_class", work.d_hidden)
@@ -255,7 +316,7 @@ class AttentionModel:
         d_context, d_affinities = back(d_hidden.slabs, "from_context", work.d_context), work.d_affinities
         expected = _row_sums(np.multiply(d_context.rows, context.rows, out=context.rows))
         np.matmul(d_context.windows, work.keys.windows, out=d_affinities.windows)
-        d_affinities.rows -= _across(expected, d_affinities.rows)
+        work.by_row(np.subtract, d_affinities, expected)
         d_affinities.rows *= attention.rows
 
         d_inputs, d_queries = work.d_inputs.windows, work.d_queries
@@ -267,31 +328,33 @@ class AttentionModel:
         d_direct.rows += back(d_hidden.slabs, "from_token", work.d_part).rows
         d_inputs += d_direct.windows
         d_inputs.sum(0, out=into["position"])
+        into["embedding"].fill(0)
         _add_rows(into["embedding"], rows, d_inputs)
         return gradient
 
-    def batches(self, windows: int) -> Iterator[slice]:
-        step = self.shape.batch_windows
-        return (slice(start, start + step) for start in range(0, windows, step))
-
     def _class_scores(self, layers: dict[str, np.ndarray], windows: np.ndarray, first: int) -> np.ndarray:
-        """The log probability of the next token's class at the places from ``first`` on."""
-        odds = self._forward(layers, self.token_embedding.take(windows[:, :-1]), first)[-1]
-        chosen = odds.take(self._targets(windows[:, first:]))
-        return np.log(chosen / _row_sums(odds)).reshape(len(windows), -1)
+        """The log probability of the next token's class at the places from ``first`` on, in windows of codes."""
+        rows, classes = self._decoded(windows, first)
+        chances = np.empty(classes.shape, self.weights.dtype)
+        for batch in _batches(len(windows), SCORED_WINDOWS):
+            work, odds = self._forward(layers, rows[batch], first)
+            chosen = odds.take(work.first_classes + classes[batch].ravel())
+            np.divide(chosen, _row_sums(odds), out=chances[batch].ravel())
+        return np.log(chances, out=chances)
 
     def _forward(
-        self, layers: dict[str, np.ndarray], rows: np.ndarray, first: int = 0, in_place: bool = False
+        self, layers: dict[str, np.ndarray], rows: np.ndarray, first: int = 0, training: bool = False
     ) -> tuple[_Workspace, np.ndarray]:
-        """Every layer's values, and the odds of the classes at the places from ``first`` on.
+        """A workspace, and in it the odds of the classes at the places from ``first`` on.
 
-        The next batch overwrites the workspace, and also the odds if they are computed ``in_place``.
+        In ``training`` it also holds every layer's values. The next batch overwrites it.
         """
-        work = _workspace(threading.get_ident(), self.shape, len(rows), first, self.weights.dtype)
+        work = _workspace(threading.get_ident(), self.shape, len(rows), first, training, self.weights.dtype)
         inputs, attention, hidden = work.inputs.windows, work.attention, work.hidden
         # No row is out of range; the mode only spares NumPy a copy of the result.
         layers["embedding"].take(rows, axis=0, out=inputs, mode="clip")
-        inputs += layers["position"]
+        work.position[:] = layers["position"]
+        work.inputs.tiles += work.position
         tokens = work.tokens if first else work.inputs
         if first:
             tokens.windows[:] = inputs[:, first:]
@@ -299,20 +362,15 @@ class AttentionModel:
         # A product with the identity transposes faster than a copy does.
         np.matmul(inputs.mT, work.identity, out=work.keys.windows)
         np.matmul(work.queries.windows, work.keys.windows, out=attention.windows)
-        _exponentials(attention.rows, attention.rows)
-        attention.windows *= work.causal_mask
-        attention.rows *= _across(1 / _row_sums(attention.rows), attention.rows)
+        _exponentiate(attention.rows)
+        attention.tiles *= work.causal_mask
+        work.by_row(np.multiply, attention, 1 / _row_sums(attention.rows))
         np.matmul(attention.windows, inputs, out=work.context.windows)
         np.matmul(tokens.slabs, layers["from_token"], out=hidden.slabs)
         hidden.slabs += np.matmul(work.context.slabs, layers["from_context"], out=work.part.slabs)
-        hidden.rows.clip(0, np.inf, out=hidden.rows)
+        np.maximum(hidden.tiles, work.zeros, out=hidden.tiles)
         np.matmul(hidden.slabs, layers["to_class"], out=work.scores.slabs)
-        return work, _exponentials(work.scores.rows, work.scores.rows if in_place else None)
-
-    def _targets(self, windows: np.ndarray) -> np.ndarray:
-        """Where the class of each predicted token lies among the flattened scores."""
-        classes = self.token_class.take(windows[:, 1:]).ravel()
-        return np.arange(0, len(classes) * self.shape.classes, self.shape.classes) + classes
+        return work, _exponentiate(work.scores.rows)
 
     def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         layers, start = {}, 0

@@ -19,6 +19,7 @@ from finloom.llm.attention import (
     cut_windows,
     token_ranks,
 )
+from finloom.llm.bulk_merges import BulkEncoder
 from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_sample, stage, sum_vectors
 from finloom.llm.ragged import Ragged
@@ -103,9 +104,8 @@ def _train_epoch(stored: DataFrame, model: AttentionModel, schedule: Schedule, e
             counts += np.bincount(ids.values, minlength=vocabulary)
             windows, counted = cut_windows(ids, copy.end_id, copy.shape.window, 0)
             order = random.permutation(len(windows))
-            windows, counted = windows.take(order, axis=0), counted.take(order, axis=0)
-            for batch in copy.batches(len(windows)):
-                optimizer.step(copy.gradient(windows[batch], counted[batch]), schedule.rate)
+            for gradient in copy.gradients(windows.take(order, axis=0), counted.take(order, axis=0)):
+                optimizer.step(gradient, schedule.rate)
         if counts.any():
             yield pa.record_batch({"vector": [np.concatenate([counts, copy.weights * counts.sum()]).tobytes()]})
 
@@ -131,7 +131,7 @@ def score_with_attention(
     that end mark alone. Without any training document, the scores are those of the untrained model.
     The model depends on the seed and on how the documents are partitioned.
     """
-    keep, tokenizer = kept_names(keep, RESULTS), SharedTokenizer.load(docs.sparkSession, tokenizer_path)
+    keep, tokenizer = kept_names(keep, RESULTS), SharedTokenizer.load(docs.sparkSession, tokenizer_path, BulkEncoder)
     end_id = tokenizer.size
     id_type = np.min_scalar_type(end_id)
 

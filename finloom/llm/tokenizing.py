@@ -4,6 +4,7 @@ import operator
 import os
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -126,13 +127,13 @@ class PieceEncoder:
         return Ragged(spelled.values, spelled.offsets[offsets]).to_binary().cast(words.type)
 
 
-def library_encoder(definition: str) -> PieceEncoder:
-    """An encoder that leaves all tokenizing to the ``tokenizers`` library."""
+def library_encoder(definition: str, kind: type[PieceEncoder] = PieceEncoder) -> PieceEncoder:
+    """An encoder that leaves single texts and words to the ``tokenizers`` library."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenize = tokenizer.model.tokenize
-    return PieceEncoder(
+    return kind(
         tokenizer,
         lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
         lambda word: [token.id for token in tokenize(word)],
@@ -147,10 +148,10 @@ class SharedTokenizer:
     _encoder: Callable[[], PieceEncoder]
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
+    def load(cls, spark: SparkSession, path: str, kind: type[PieceEncoder] = PieceEncoder) -> "SharedTokenizer":
         definition = Path(path).read_text(encoding="utf-8")
         size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(size, per_worker(spark, definition, library_encoder))
+        return cls(size, per_worker(spark, definition, partial(library_encoder, kind=kind)))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of whole texts, without added special tokens, truncation or padding."""

@@ -1,30 +1,80 @@
 """An add-one word unigram model, the yardstick for other language models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finloom.llm.columns import hidden, kept_names, restored, text_bytes
 from finloom.llm.frames import collect_most_frequent, stage
-from finloom.llm.lexicon import Lexicon
+from finloom.llm.lexicon import KEY_BYTES, Lexicon
 from finloom.llm.ragged import Ragged
-from finloom.llm.tasks import derive, map_slices, per_worker
-from finloom.llm.words import cut_words, split_words
+from finloom.llm.tasks import batch_builder, derive, per_worker, slices
+from finloom.llm.words import cut_words
 from finloom.session import materialize_with
 
 FREQUENT_WORDS = 200_000
 FREQUENT_WORD_BYTES = 64
+TALLIED_WORDS = 500_000
 RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score"]
+WORD_COUNTS = "word binary, count bigint, uses bigint"
 PARTIAL_SUMS = "n_words bigint, known bigint, logs double, others array<binary>"
 
 
-def _count_words(in_training: pa.Array, texts: Ragged) -> list:
-    words = split_words(texts)
-    trained = words.codes.values[np.repeat(np.asarray(in_training), words.codes.lengths)]
-    return [words.vocabulary, np.bincount(trained, minlength=len(words.vocabulary)), np.bincount(words.codes.values)]
+class _Tally:
+    """How often each of at most ``TALLIED_WORDS`` short words was used, in training and in all."""
+
+    def __init__(self):
+        self._lexicon, self._words = Lexicon(TALLIED_WORDS), []
+        self._counts = np.zeros((2, TALLIED_WORDS), np.int64)
+
+    @property
+    def room(self) -> int:
+        return TALLIED_WORDS - len(self._lexicon)
+
+    def add(self, in_training: pa.Array, texts: Ragged) -> list:
+        """Count the words of a slice. Those that are too long or find no room are returned with their counts."""
+        words, offsets = cut_words(texts)
+        known, numbers = len(self._lexicon), self._lexicon.find(words)
+        missing = np.flatnonzero(numbers < 0)
+        new = words.take(missing).dictionary_encode()
+        numbers[missing] = known + np.asarray(new.indices)
+        uses = np.bincount(numbers, minlength=known)
+        held_out = numbers[np.repeat(~np.asarray(in_training), np.diff(offsets))]
+        counts = np.stack([uses - np.bincount(held_out, minlength=len(uses)), uses])
+        self._counts[:, :known] += counts[:, :known]
+
+        kept = np.asarray(pc.binary_length(new.dictionary)) < KEY_BYTES
+        kept &= kept.cumsum() <= self.room
+        self._words.append(new.dictionary.filter(kept))
+        self._lexicon.add(self._words[-1])
+        self._counts[:, known : len(self._lexicon)] = counts[:, known:][:, kept]
+        return [new.dictionary.filter(~kept), *counts[:, known:][:, ~kept]]
+
+    def totals(self) -> Iterator[list]:
+        """The tallied words with their counts, in parts no larger than a slice."""
+        ends = np.cumsum([len(words) for words in self._words], dtype=np.int64)
+        return ([words, *counts] for words, counts in zip(self._words, np.split(self._counts, ends, axis=1)))
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Parts of each word's ``count`` in training and of its ``uses`` in all. Tasks add up across their slices."""
+    build = batch_builder(WORD_COUNTS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
+        for (in_training,), content in slices(batches):
+            yield build(*tally.add(in_training, content))
+            if not tally.room:
+                yield from starmap(build, tally.totals())
+                tally = _Tally()
+        yield from starmap(build, tally.totals())
+
+    return texts.select("training", "text").mapInArrow(count, WORD_COUNTS)
 
 
 def _log_counts(counted: pa.Table) -> tuple[Lexicon, np.ndarray]:
@@ -49,7 +99,8 @@ def score_unigrams(
     """
     keep = kept_names(keep, RESULTS)
     texts = docs.select(*hidden(keep), training.eqNullSafe(True).alias("training"), text_bytes().alias("text"))
-    counts = map_slices(texts.select("training", "text"), "word binary, count bigint, uses bigint", _count_words)
+    # The tasks have added up their words already, so Spark need not try that again before the shuffle.
+    counts = _count_words(texts).repartition("word")
     counts = counts.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     counts, words, distinct = materialize_with(counts, F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0))
     ends = texts.where("training").count()

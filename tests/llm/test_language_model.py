@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from finloom.llm import queries
+from finloom.llm import attention, queries, unigrams
 from finloom.llm.attention import Architecture, AttentionModel, cut_windows
 from finloom.llm.language_model import Schedule, _warm_up, score_with_attention
 from finloom.llm.ragged import Ragged, offsets_of
+from finloom.llm.tasks import SLICE_ROWS
 from finloom.llm.tokenizing import tokenizer_file
 from finloom.llm.unigrams import score_unigrams
 from tests.llm.samples import documents, odd_rows
@@ -114,6 +115,24 @@ def test_gradients_do_not_depend_on_earlier_batches_or_other_threads(full_batche
         assert np.array_equal(list(threads.map(model.gradient, windows, counted)), backwards[::-1])
 
 
+def test_a_run_of_batches_follows_the_weights_as_they_are_updated(model):
+    windows, counted = cut_windows(id_rows([*range(END)] * 3 + [END], [END]), END, TINY.window, 0)
+    starts = range(0, len(windows), TINY.batch_windows)
+    for start, gradient in zip(starts, model.gradients(windows, counted), strict=True):
+        batch = slice(start, start + TINY.batch_windows)
+        assert np.array_equal(gradient, model.gradient(windows[batch], counted[batch]))
+        model.weights -= gradient
+
+
+@pytest.mark.parametrize("scored_windows", [7, 256])
+def test_scores_do_not_depend_on_how_windows_are_batched(full_batches, monkeypatch, scored_windows):
+    model, windows, _ = full_batches
+    ids = id_rows(*(np.append(text, model.end_id) for text in windows[:3]))
+    expected = model.log_probabilities(ids).values
+    monkeypatch.setattr(attention, "SCORED_WINDOWS", scored_windows)
+    assert np.allclose(model.log_probabilities(ids).values, expected, rtol=1e-6, atol=0)
+
+
 def test_huge_weights_still_give_finite_scores(model):
     model.weights = (model.weights * 100).astype(np.float32)
     assert np.isfinite(model.log_probabilities(id_rows([*range(END), END])).values).all()
@@ -151,6 +170,26 @@ def test_word_counts_are_exact_however_few_are_broadcast(spark, frequent_words):
     assert_rows(scored, unigram_scores(records, lambda doc_id: doc_id is not None and doc_id % 2 == 0))
 
 
+def test_a_task_hands_on_each_word_once_however_many_slices_it_has(spark):
+    records = [(at % 3 > 0, b"One two one") for at in range(3 * SLICE_ROWS)]
+    parts = unigrams._count_words(frame(spark, "training boolean, text binary", records).coalesce(1))
+    assert_rows(parts, [(b"one", 4 * SLICE_ROWS, 6 * SLICE_ROWS), (b"two", 2 * SLICE_ROWS, 3 * SLICE_ROWS)])
+
+
+def test_words_that_are_long_or_overflow_a_tally_are_still_counted(spark):
+    distinct = unigrams.TALLIED_WORDS + 70_000
+    texts = [[b"w%d" % (word % distinct) for word in range(60 * at, 60 * at + 60)] for at in range(4 * SLICE_ROWS)]
+    texts = [[*words, b"the", b"long" * 9] for words in texts]
+    records = [(at % 3 > 0, b" ".join(words)) for at, words in enumerate(texts)]
+    parts = unigrams._count_words(frame(spark, "training boolean, text binary", records).coalesce(1))
+    counts, uses = Counter(), Counter()
+    for word, count, used in rows(parts):
+        counts[word] += count
+        uses[word] += used
+    assert uses == Counter(word for words in texts for word in words)
+    assert counts == Counter(word for at, words in enumerate(texts) if at % 3 for word in words)
+
+
 def is_held_out(doc_id):
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
