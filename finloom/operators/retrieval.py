retrieve_passages: match terms after the shuffle

Symptom: retrieve_passages shuffled about seven times the 14 MB that it read.
Evidence: Of 96 MB, 37 MB were questions and passages sent as one row per term, and 27 MB were partial sums of pairs whose terms had landed in different tasks.
Fix: Join questions and passages by company, one row per text, and look the terms up afterwards, so each pair is summed in one task. Busy companies are still tiled. Document texts are redistributed only if the scan has fewer splits than cores.
Effect: at 1 GB of input CPU 608 -> 480 s, shuffle 1.21 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1902 -> 1463 s, shuffle 8.86 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 268 -> 537 MB; with hot keys, at 1 GB of input CPU 600 -> 397 s, shuffle 1.19 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -19,10 +19,10 @@ from finloom.functions.term_counts import Scored, best_of_all, listed_pairs
 from finloom.functions.text import term_hashes
 from finloom.operators.audits import AUDIT_GROWTH, FIRST_AUDIT, attained_share
 from finloom.operators.documents import chunk_documents, latest_documents
-from finloom.operators.joins import TILE, join_tiles, lookup_join, tile_hot_keys
+from finloom.operators.joins import join_tiles, lookup_join, tile_hot_keys
 from finloom.operators.ordering import top_per_key
 from finloom.operators.questions import company_mentions
-from finloom.session import materialize, materialize_all, materialize_with, shuffle_width
+from finloom.session import materialize, materialize_all, materialize_with, shuffle_width, task_slots
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +87,13 @@ def _best(scored: DataFrame, limit: int, *within: str) -> DataFrame:
 
 
 def current_passages(documents: DataFrame) -> DataFrame:
-    """The chunks of each company's latest document of each type."""
-    latest = latest_documents(documents, "text").repartition(shuffle_width(documents.sparkSession), "doc_id")
+    """The chunks of each company's latest document of each type.
+
+    The texts are cut where they are read, unless ``documents`` has too few splits to keep every core busy.
+    """
+    spark, latest = documents.sparkSession, latest_documents(documents, "text")
+    if documents.rdd.getNumPartitions() < task_slots(spark):
+        latest = latest.repartition(shuffle_width(spark), "doc_id")
     return chunk_documents(latest, ["ticker", "doc_id", "doc_type"])
 
 
@@ -103,15 +108,17 @@ def company_hits(
     """Exactly the best passages for each question among, or ``per_company``, the companies that it mentions.
 
     The inputs are the materialized results of ``count_questions``, ``company_mentions`` and
-    ``count_passages``. They meet in an inverted index on company and term, so only shared terms cost
-    anything, and a company that many questions name is spread over many tasks. If the mentions have a
-    ``source`` that is not null, only documents of that type are searched.
+    ``count_passages``. They meet by company, each text in one row, and a question's terms are looked up in
+    the passage only after that shuffle. So the products of a pair are summed in one task before they travel
+    on. A company that many questions name is spread over many tasks. If the mentions have a ``source``
+    that is not null, only documents of that type are searched.
     """
     mentions, tiled = tile_hot_keys(mentions, held, ["ticker"])
-    wanted = _postings(mentions.join(asked.hint("merge"), "question_id"), "asked", *mentions.columns)
-    matches = join_tiles(wanted, _postings(tiled, "held", "ticker", "doc_type", *PASSAGE, *TILE), ["term", "ticker"])
+    pairs = join_tiles(mentions.join(asked.hint("merge"), "question_id"), tiled, ["ticker"])
     if "source" in mentions.columns:
-        matches = matches.where(F.coalesce("source", "doc_type") == F.col("doc_type"))
+        pairs = pairs.where(F.coalesce("source", "doc_type") == F.col("doc_type"))
+    wanted = _postings(pairs, "asked", "question_id", "ticker", *PASSAGE, "held", "held_squares")
+    matches = wanted.withColumn("held_count", F.col("held")[F.col("term")]).where(F.isnotnull("held_count"))
     within = ["ticker"] if per_company else []
     scored = _sum_matches(matches, *within).withColumn("score", F.round("score", 6))
     best = materialize(_best(scored.where(F.col("score") >= min_score), limit, *within).drop("ticker"))

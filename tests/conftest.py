@@ -6,7 +6,7 @@ import pytest
 from finloom.sources.landing import Landing
 from finloom.sources.location import Location
 from finloom.sources.warehouse import Warehouse
-from tests.support import local_session
+from tests.support import local_session, planned_shuffles
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +40,18 @@ def warehouse(spark):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """The shuffles of every step that is stored, planned as for tables too large for Spark to broadcast."""
+    found, frame_type = [], type(spark.range(0))
+
+    def recording(store):
+        return lambda step: found.extend(planned_shuffles(step)) or store(step)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield found
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

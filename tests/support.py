@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -91,6 +92,19 @@ def evaluate(spark: SparkSession, data_type: str, values: list, expression: Colu
     return [row[0] for row in rows(frame(spark, f"x {data_type}", [(x,) for x in values]).select(expression))]
 
 
+class Shuffle(NamedTuple):
+    """The names of the columns that a shuffle moves, and of those that it partitions by."""
+
+    columns: set[str]
+    keys: set[str]
+
+
+def planned_shuffles(step: DataFrame) -> list[Shuffle]:
+    plan = step.sparkSession._jvm.PythonSQLUtils.explainString(step._jdf.queryExecution(), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)
+    return [Shuffle(*(set(re.findall(r"(\w+)#\d+", part)) for part in exchange)) for exchange in exchanges]
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))

@@ -11,7 +11,7 @@ from finloom.operators import questions, retrieval
 from finloom.operators.cited_answers import DECLINED
 from finloom.operators.documents import chunk_documents
 from finloom.plans import corpus, research
-from tests.support import add_file, assert_rows, cosine, count_terms, frame, read_records, rows, utc
+from tests.support import add_file, assert_rows, cosine, count_terms, frame, planned_shuffles, read_records, rows, utc
 
 COMPANIES = [
     ("AB", "Acmé Tool & Die", ["Big Two", "?", None]),
@@ -61,6 +61,32 @@ def test_retrieval_cites_only_the_latest_documents_or_says_why_not(spark, librar
     assert [row[:3] for row in report[1:]] == [(1, 1, "found"), (2, 0, "not_found"), (3, 0, "out_of_scope")]
 
 
+def test_retrieval_shuffles_no_single_terms(spark, library, shuffles):
+    research.retrieve_passages(spark, library).checkpoint()
+    assert shuffles and not any("term" in shuffle.columns for shuffle in shuffles)
+
+
+@pytest.mark.parametrize(("splits", "shuffled"), [(1, True), (4, False)])
+def test_document_texts_are_shuffled_only_to_use_idle_cores(spark, splits, shuffled):
+    documents = frame(spark, "parsed_docs", [(at, "10k", f"T{at}") for at in range(8)]).repartition(splits).checkpoint()
+    planned = planned_shuffles(retrieval.current_passages(documents))
+    assert any("text" in shuffle.columns for shuffle in planned) == shuffled
+
+
+def test_retrieval_with_missing_texts_and_repeated_ids(spark, tmp_path):
+    texts = [(1, "CD", "debt rose again today"), (2, "AB", None), (3, None, "debt"), *[(4, "EF", "a b c debt")] * 2]
+    documents = [(doc_id, "10k", ticker, 2024, None, utc(2025, 1, 1), text) for doc_id, ticker, text in texts]
+    add_file(tmp_path, "parsed_docs", [*documents, (5, "10q", "CD", None, None, utc(2025, 1, 1), "?!")])
+    add_file(tmp_path, "companies", COMPANIES)
+    add_file(tmp_path, "questions", asked("Has Crate any debt", "Has Ember any debt", "Acmé Tool Die debt", "", None))
+    add_file(tmp_path, "questions", [(question_id, None, "Has Crate any debt") for question_id in (5, 5, None)])
+    report = research.retrieve_passages(spark, str(tmp_path)).drop("doc_type", "section", "chunk_no")
+    expected = [(0, 1, "found", 1, 0.25), (2, 0, "not_found", None, None)]
+    expected += [(question_id, 0, "out_of_scope", None, None) for question_id in (3, 4, None)]
+    # The matches of rows that share an id add up, and each of those rows is reported.
+    assert_rows(report, expected + [(1, 1, "found", 4, 0.5), (5, 1, "found", 1, 0.5)] * 2)
+
+
 def test_answers_cite_their_sources_and_decline_strangers(spark, tmp_path, library):
     add_file(tmp_path, "questions", [(4, None, "Rank the Big Two by revenue and debt in 2024")])
     add_file(
