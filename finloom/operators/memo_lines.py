analyst_memos: shuffle only the rows that need it

Symptom: analyst_memos shuffled over six times the 15 MB that it read.
Evidence: Of 100 MB, line texts took 25 MB in two shuffles, deduplicating facts 23 MB, guidance benchmarks for every metric 19 MB, and a second spread of the scorecard 4 MB.
Fix: Leave out segment facts that no line uses before deduplicating, and metrics without guidance before benchmarking. Rank lines only in quarters too crowded for a memo, so other texts move once. Format the scorecard where it is computed. The detail table keeps every line.
Effect: at 1 GB of input CPU 718 -> 803 s, shuffle 1.13 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 117 -> 107 MB; at 6 GB of input CPU 1843 -> 1577 s, shuffle 6.86 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.75 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 848 -> 707 s, shuffle 1.13 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 117 -> 107 MB.

@@ -12,7 +12,8 @@ from finloom.operators import earnings
 from finloom.operators.earnings import GUIDED_METRICS, SCORED_METRICS
 from finloom.operators.facts import QUARTER, current_facts, shift_quarter
 from finloom.operators.guidance import guidance_issues, guidance_math, last_revisions
-from finloom.session import concurrently, materialize_all, shuffle_width
+from finloom.operators.joins import lookup_join
+from finloom.session import concurrently, materialize_all
 
 METRIC_LABELS = {
     "revenue": "Revenue",
@@ -55,8 +56,7 @@ def _scorecard_lines(current: DataFrame) -> DataFrame:
     expected = F.coalesce(plain_decimal(F.col("consensus")), F.lit("NA"))
     row = stated("| {} | {} | {} | {} | {} | {} |", label, actual, expected, verdict, yearly, percent(F.col("qoq_pct")))
     place, headline = F.array_position(text_array(LINE_ITEMS), item), stated("{}, {} YoY", actual, yearly)
-    scorecard = earnings.earnings_scorecard(current).repartition(shuffle_width(current.sparkSession), *QUARTER)
-    return _lines(scorecard, "scorecard", place, label, row, mark=verdict, headline=headline)
+    return _lines(earnings.earnings_scorecard(current), "scorecard", place, label, row, mark=verdict, headline=headline)
 
 
 def _segment_lines(current: DataFrame, detailed: bool) -> DataFrame:
@@ -101,7 +101,9 @@ def _guidance_lines(current: DataFrame, last_guidance: DataFrame) -> DataFrame:
         F.when(metric == "operating_margin", margin).otherwise(""),
     )
     usual_first = -F.array_position(text_array(reversed(METRIC_LABELS)), metric)
-    return shift_quarter(_lines(guidance_math(last_guidance, current), "guidance", usual_first, label, bullet), -1)
+    # Guidance is only compared with facts of its own metric, so the others need not be shuffled.
+    guided = lookup_join(current, last_guidance.select("metric").distinct(), ["metric"], "inner")
+    return shift_quarter(_lines(guidance_math(last_guidance, guided), "guidance", usual_first, label, bullet), -1)
 
 
 def _flag_lines(current: DataFrame, last_guidance: DataFrame) -> DataFrame:
@@ -116,7 +118,9 @@ def memo_lines(facts: DataFrame, *, detailed: bool = False) -> DataFrame:
 
     ``detailed`` adds each segment's volume, price and currency effects, and the quarter's unit economics.
     """
-    current, last_guidance = materialize_all(current_facts(facts), last_revisions(guidance_issues(facts)))
+    # Only detailed lines use more of a segment than its revenue.
+    used = facts if detailed else facts.where(F.col("segment").isNull() | (F.col("metric") == "revenue"))
+    current, last_guidance = materialize_all(current_facts(used), last_revisions(guidance_issues(facts)))
     builders = [
         lambda: _scorecard_lines(current),
         lambda: _segment_lines(current, detailed),

@@ -54,13 +54,22 @@ BODY = """
 {}"""
 
 
+def _leading_lines(lines: DataFrame) -> DataFrame:
+    """The first ``MOST_LINES`` of each section. Only quarters with more lines than that are shuffled to find them."""
+    crowded = lines.groupBy(*QUARTER).count().where(F.col("count") > MOST_LINES)
+    marked = lookup_join(lines, crowded, QUARTER)
+    few, many = marked.where(F.isnull("count")), marked.where(F.isnotnull("count"))
+    first = top_per_key(many, [*QUARTER, "section"], ["rank", "name", "text"], MOST_LINES, "place")
+    return few.select(*lines.columns).union(first.select(*lines.columns))
+
+
 def _quarter_sections(lines: DataFrame, sourced: bool) -> DataFrame:
     """One row per quarter: the counts of all its lines, and as many of their texts as a memo could hold."""
     section, mark = F.col("section"), F.col("mark")
     text = F.concat_ws(" ", "text", F.when(F.lit(sourced) & (section != "scorecard"), F.col("source")))
 
     def listed(wanted: Column, value: Column = text) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct("place", value.alias("text"), "amount"))))
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("rank", "name", value.alias("text"), "amount"))))
 
     def joined(wanted: Column, value: Column = text, separator: str = "\n") -> Column:
         return F.nullif(F.array_join(listed(wanted, value)["text"], separator), F.lit(""))
@@ -70,8 +79,8 @@ def _quarter_sections(lines: DataFrame, sourced: bool) -> DataFrame:
         *(F.count_if(section == name).alias(f"{name}_count") for name in ("segments", "guidance")),
         F.sum("amount").alias("segments_amount"),
     )
-    leading = top_per_key(lines, [*QUARTER, "section"], ["rank", "name", "text"], MOST_LINES, "place")
-    texts = leading.groupBy(*QUARTER).agg(
+    # Partial lists would be larger than the lines that they hold, so the lines themselves are shuffled.
+    texts = _leading_lines(lines).repartition(*QUARTER).groupBy(*QUARTER).agg(
         *(listed(section == name).alias(name) for name in ("segments", "guidance")),
         *(joined(section == name).alias(name) for name in ("scorecard", "economics", "flags")),
         *(joined(mark == COUNTS[name], F.col("name"), ", ").alias(f"{name}_named") for name in ("beats", "misses")),

@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from unittest.mock import patch
 
 import duckdb
 
@@ -13,6 +14,7 @@ from finloom.operators.facts import current_facts
 from finloom.operators.guidance import spoken_guidance_vs_actual
 from finloom.operators.investment_view import investment_views
 from finloom.operators.memo_lines import FACT_SOURCE
+from finloom.operators.ordering import top_per_key
 from finloom.plans import corpus
 from finloom.plans.definitions import sql_definition
 from tests.support import assert_rows, frame, rows
@@ -110,6 +112,38 @@ def test_a_memo_lists_everything_that_fits(spark, warehouse):
     assert sentence in memo
 
 
+def test_memos_shuffle_only_the_facts_and_lines_that_need_it(spark, warehouse, shuffles):
+    facts = [fact(2024, 3, "reported", "revenue", n, f"Segment {n}") for n in range(100)]
+    facts += [fact(2024, 4, "reported", metric, 5, "Tools") for metric in ("revenue", "units_sold")]
+    with (
+        patch("finloom.operators.memo_lines.current_facts", wraps=current_facts) as deduplicated,
+        patch("finloom.operators.memos.top_per_key", wraps=top_per_key) as ranked,
+    ):
+        write_memos(calls(spark, CALL), fact_table(spark, facts), warehouse)
+    assert shuffles and not any("line_item" in shuffle.columns for shuffle in shuffles)
+    assert set(rows(deduplicated.call_args.args[0], "metric")) == {("revenue",)}
+    assert set(rows(ranked.call_args.args[0], "fiscal_quarter")) == {(3,)}
+
+
+def test_memos_with_missing_values_repeated_rows_and_a_crowded_quarter(spark, warehouse):
+    facts = [fact(2024, 3, "reported", "revenue", n + 1, f"Segment {n}") for n in range(100)]
+    facts += [fact(2024, 4, "reported", "revenue", 5, segment) for segment in ("Tools", "", "Dies")]
+    facts += [fact(2024, 4, "reported", None, 5, "Tools"), fact(2024, 4, "reported", "users", 100)]
+    facts += [fact(2025, 1, "guidance", "users", 119)]
+    held = [(0, "A", 3, ""), *[(1, "A", 4, None)] * 2, (2, None, 4, None), (3, "A", None, None)]
+    documents = [(at, "call_transcripts", ticker, 2024, quarter, None, text) for at, ticker, quarter, text in held]
+    table = fact_table(spark, facts)
+    written = write_memos(frame(spark, "parsed_docs", documents), table.union(table), warehouse)
+    crowded, usual, repeated, *unplaced = (memo for _, memo in sorted(rows(written, "doc_id", "memo")))
+    shown = [int(n) for n in re.findall(r"Segment (\d+)", crowded)]
+    assert shown == list(range(99, 99 - len(shown), -1)) and f"- {100 - len(shown)} more in the detail table" in crowded
+    assert usual == repeated and re.findall(r"- (\w*): revenue 5,", usual) == ["", "Dies", "Tools"]
+    assert "- users: midpoint 120, implying null YoY, +20.0% QoQ" in usual
+    assert ["- Segment revenue: null" in memo for memo in unplaced] == [True, True]
+    sections = warehouse.table("analyst_memo_lines").groupBy("section").count()
+    assert_rows(sections, [("segments", 103), ("scorecard", 7), ("guidance", 1)])
+
+
 def test_a_complete_memo_has_its_view_and_a_source_for_every_figure(spark, warehouse):
     factors = {3: {"units_sold": 1_000_000, "unit_price": 10, "fx_rate": 1, "revenue": 10}}
     factors[4] = {"units_sold": 2_000_000, "unit_price": 11, "fx_rate": 2, "revenue": 44}
