merge_price_updates: keep untouched history out of shuffles

Symptom: merge_price_updates shuffled nearly four times the 34 MB that it read.
Evidence: Of 126 MB, 87 MB were the whole price table, sent twice in full and once as keys to label its rows, though the download touched 198,001 of 1,346,612 stored rows.
Fix: Work out the span of days downloaded for each ticker, in a fixed number of buckets so that its broadcast stays small at any size. Rows outside it are returned as kept without a shuffle. MergeTable.read and merge take an optional scope for this, and the bars are read once.
Effect: at 1 GB of input CPU 660 -> 532 s, shuffle 2.61 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 126 MB; at 6 GB of input CPU 1826 -> 1510 s, shuffle 15.87 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.98 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 310 -> 268 MB; with hot keys, at 1 GB of input CPU 662 -> 530 s, shuffle 2.61 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.00 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 310 -> 126 MB.

@@ -15,12 +15,15 @@ from finloom.operators.prices import (
     PRICE_KEY,
     attach_fundamentals,
     coerce_types,
+    date_spans,
     download_report,
+    filter_by_spans,
     newest_bars,
     normalize_bars,
     union_feeds,
 )
 from finloom.operators.versions import replace_rows
+from finloom.session import materialize
 from finloom.sources.csv_files import export_csv, read_raw_csv
 from finloom.sources.incremental import MergeTable
 from finloom.sources.landing import Landing
@@ -67,15 +70,19 @@ def price_store(folder: Location) -> MergeTable:
 def merge_download(
     store: MergeTable, bars: DataFrame, companies: DataFrame, days: tuple[date, date] = HISTORY
 ) -> DataFrame:
-    """Upsert fresh bars, and return the table with each row marked ``inserted``, ``replaced`` or ``kept``."""
-    normalized, before = normalize_bars(bars, days), store.read()
-    store.merge(attach_fundamentals(newest_bars(normalized), companies), partial(replace_rows, keys=PRICE_KEY))
-    existing = before.select(*PRICE_KEY, F.lit("replaced").alias("outcome"))
-    outcomes = (
-        normalized.select(*PRICE_KEY).distinct().join(existing, PRICE_KEY, "left").fillna({"outcome": "inserted"})
-    )
-    marked = store.read().join(outcomes, PRICE_KEY, "left").fillna({"outcome": "kept"})
-    return marked.select(*before.columns, "outcome")
+    """Upsert fresh bars, and return the table with each row marked ``inserted``, ``replaced`` or ``kept``.
+
+    A stored row outside the span of days downloaded for its ticker cannot change, so it bypasses every shuffle.
+    """
+    newest = materialize(newest_bars(normalize_bars(bars, days)).drop("bar_time", "fetched_at"))
+    spans = materialize(date_spans(newest))
+    downloaded = partial(filter_by_spans, spans=spans)
+    untouched = filter_by_spans(store.read(), spans, inside=False)
+    existing = store.read(scope=downloaded).select(*PRICE_KEY, F.lit("replaced").alias("outcome"))
+    store.merge(attach_fundamentals(newest, companies), partial(replace_rows, keys=PRICE_KEY), scope=downloaded)
+    outcomes = newest.select(*PRICE_KEY).join(existing, PRICE_KEY, "left").fillna({"outcome": "inserted"})
+    marked = store.read(scope=downloaded).join(outcomes, PRICE_KEY, "left")
+    return untouched.unionByName(marked, allowMissingColumns=True).fillna({"outcome": "kept"})
 
 
 def export_prices(

@@ -33,6 +33,8 @@ PRICE_KEY = ["company_name", "date"]
 PRICE_PLACES = 4
 # The days that are loaded by default; the end is excluded.
 HISTORY = (date(2022, 1, 1), date(2025, 12, 31))
+# Bounds the spans of a download to a few megabytes, however many tickers it has.
+TICKER_BUCKETS = 2**17
 
 # What the price table calls each column of a company's snapshot.
 FUNDAMENTALS = {
@@ -89,6 +91,22 @@ def newest_bars(normalized: DataFrame) -> DataFrame:
     return dedup_by_key(normalized, PRICE_KEY, ["fetched_at", "bar_time"])
 
 
+def _ticker_bucket() -> Column:
+    return F.pmod(F.xxhash64("company_name"), F.lit(TICKER_BUCKETS))
+
+
+def date_spans(prices: DataFrame) -> DataFrame:
+    """The first and last day of each ticker's rows. Tickers that hash to the same bucket share one span."""
+    by_bucket = prices.groupBy(_ticker_bucket().alias("bucket"))
+    return by_bucket.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+
+
+def filter_by_spans(prices: DataFrame, spans: DataFrame, *, inside: bool = True) -> DataFrame:
+    """The rows that lie ``inside`` their ticker's span of ``date_spans``, or else all others. None is shuffled."""
+    covered = (_ticker_bucket() == F.col("bucket")) & F.col("date").between(F.col("first_day"), F.col("last_day"))
+    return prices.join(F.broadcast(spans), covered, "left_semi" if inside else "left_anti")
+
+
 def attach_fundamentals(normalized: DataFrame, companies: DataFrame) -> DataFrame:
     """Price rows from bars and each company's snapshot. A bar without a ticker fails the job.
 

@@ -16,6 +16,8 @@ from finloom.sources.location import Location
 from finloom.sources.tables import FILE_STREAM_OPTIONS
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Keeps some of the rows that it is given, judging by their keys alone.
+Scope = Callable[[DataFrame], DataFrame]
 
 SCHEMA_FILE = "_schema.json"
 # A table is compacted once it has this many batches of changes, and they have this share of its size.
@@ -141,12 +143,16 @@ class MergeTable:
     def holds(self, batch_id: int | None) -> bool:
         return batch_id is not None and any(batch_id <= step.batch_id for step in self._steps())
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its rows that match one of ``among``. Later merges do not change the result."""
+    def read(self, among: DataFrame | None = None, scope: Scope | None = None) -> DataFrame:
+        """The table as it is now, or its rows that match one of ``among``. Later merges do not change the result.
+
+        Rows outside ``scope`` are dropped as they are read, before any shuffle.
+        """
         whole, *later = self._current_steps()
         schema = self._schema(whole)
 
         def wanted(rows: DataFrame) -> DataFrame:
+            rows = rows if scope is None else scope(rows)
             return rows if among is None else null_safe_join(rows, among, among.columns, "left_semi")
 
         rows = wanted(self.folder.spark.read.schema(schema).parquet((self.folder / whole).pattern))
@@ -174,12 +180,17 @@ class MergeTable:
         """Make ``rows`` the whole table. ``replace(read())`` compacts it."""
         self._publish(rows, "whole", batch_id)
 
-    def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Replace the stored rows that have the keys of ``updates`` with ``combine(those rows, updates)``."""
+    def merge(
+        self, updates: DataFrame, combine: Combine, batch_id: int | None = None, scope: Scope | None = None
+    ) -> None:
+        """Replace the stored rows that have the keys of ``updates`` with ``combine(those rows, updates)``.
+
+        Those rows are only looked for in ``scope``, which must keep every key of ``updates``.
+        """
         if not self.exists():
             self.replace(combine(empty_table(self.folder.spark, updates.schema), updates), batch_id)
         elif not self.holds(batch_id):
-            self._append(self._differences(updates, combine), batch_id)
+            self._append(self._differences(updates, combine, scope), batch_id)
 
     def write(self, rows: DataFrame, removing: DataFrame, batch_id: int | None = None) -> None:
         """Delete the stored rows that match one of ``removing`` on its key columns, and then store ``rows``."""
@@ -194,10 +205,10 @@ class MergeTable:
         """The folders from before the last compaction, which a retention policy may remove between runs."""
         return [(self.folder / step).path for step in self._steps()[: -len(self._current_steps())]]
 
-    def _differences(self, updates: DataFrame, combine: Combine) -> DataFrame:
+    def _differences(self, updates: DataFrame, combine: Combine, scope: Scope | None) -> DataFrame:
         updates, key_bytes = materialize_with(updates, total_bytes(updates.select(*self.keys)))
         keys = updates.select(*self.keys)
-        stored = materialize(self.read(F.broadcast(keys) if key_bytes <= BROADCAST_BYTES else keys.distinct()))
+        stored = materialize(self.read(F.broadcast(keys) if key_bytes <= BROADCAST_BYTES else keys.distinct(), scope))
 
         row, before, after = F.struct(*stored.columns), F.col("_before"), F.col("_after")
         old = stored.select(*self.keys, row.alias("_before"))

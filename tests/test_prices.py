@@ -1,5 +1,6 @@
 import math
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -63,6 +64,46 @@ def test_merging_a_download_twice_changes_nothing(spark, folder):
     assert_rows(store.read(), once)
 
 
+def shuffled_rows(plan):
+    """The number of rows that each shuffle of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    return sum((shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size())), own)
+
+
+@pytest.mark.usefixtures("shuffles")
+def test_merging_does_not_shuffle_the_history_that_a_download_leaves_alone(spark, folder):
+    store = jobs.price_store(folder)
+    store.replace(table(spark, *((MON - timedelta(age), ticker) for age in range(300) for ticker in "AB")))
+    bars = frame(spark, "feed_bars", [bar("A", "2024-03-04"), bar("A", "2024-03-05")])
+    merged = jobs.merge_download(store, bars, frame(spark, "companies", []))
+    assert Counter(row.outcome for row in merged.collect()) == {"kept": 599, "replaced": 1, "inserted": 1}
+    assert max(shuffled_rows(merged._jdf.queryExecution().executedPlan())) == 2
+
+
+@pytest.mark.parametrize("buckets", [1, 1_000])
+def test_merging_with_gaps_null_keys_repeated_rows_and_no_bars(spark, folder, monkeypatch, buckets):
+    monkeypatch.setattr(prices, "TICKER_BUCKETS", buckets)
+    kept = [(TUE, "A", 7.0), (None, "A", 7.0), (MON, None, 7.0), (WED, "B", 7.0), *[(MON, "C", 7.0)] * 2]
+    stored = [*kept, (MON, "A", 1.0), *[(MON, "B", 7.0)] * 2]
+    store = jobs.price_store(folder)
+    store.replace(table(spark, *((day, ticker, None, close) for day, ticker, close in stored)))
+
+    def merged(*bars):
+        result = jobs.merge_download(store, frame(spark, "feed_bars", bars), frame(spark, "companies", []))
+        return result.select("date", "company_name", "price_close", "outcome")
+
+    bars = [bar("A", "2024-03-04"), *[bar("A", "2024-03-06")] * 2, bar("A", None), bar("B", "2024-03-04")]
+    expected = [(*row, "kept") for row in kept] + [(MON, "A", 1.0, "replaced")]
+    # A key that is stored twice is reported once per pair of old and new rows, and a second merge leaves one.
+    assert_rows(merged(*bars), [*expected, (WED, "A", 1.0, "inserted"), *[(MON, "B", 1.0, "replaced")] * 4])
+    assert_rows(merged(*bars), [*expected, (WED, "A", 1.0, "replaced"), *[(MON, "B", 1.0, "replaced")] * 2])
+    assert_rows(merged(), [(*row, "kept") for row in [*kept, (MON, "A", 1.0), (WED, "A", 1.0), (MON, "B", 1.0)]])
+
+
 def test_an_unreadable_date_fails_the_load(landing, uploads):
     land(uploads, {"p/a.csv": ",".join(prices.PRICE_COLUMNS) + "\n03/05/2024,A\n"})
     with pytest.raises(Exception, match="Unreadable date.*03/05/2024"):
